@@ -112,3 +112,20 @@ def table_violations(
         missing = orphans(offered, key.column, parents[key.parent], required=spec[key.column].required)
         findings.append(missing.select(row_key, F.col(key.column).alias("missing_id"), *named(ORPHAN, key.column)))
     return union_all(findings).select("rule", "column_name", "missing_id", "row_key", "measured", "allowed")
+
+
+def rule_counts(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule of the table, kept ones too: rule, column_name and failing_rows."""
+
+    def counted(rule: str, columns: Sequence[str], count: str) -> str:
+        return f"named_struct('rule', '{rule}', 'column_name', '{', '.join(columns)}', 'failing_rows', {count})"
+
+    values = (counted(rule.kind, [rule.column], f"count_if({rule.broken})") for rule in value_rules(spec.fields))
+    checks = [(rows, ", ".join(values))]
+    for columns in ((spec.key,), *spec.unique):
+        checks.append((repeated_values(rows, columns, spec.key), counted(UNIQUE, columns, "nvl(sum(row_count), 0)")))
+    for key in spec.enforced_keys:
+        missing = orphans(rows, key.column, parents[key.parent], required=False)
+        checks.append((missing, counted(ORPHAN, [key.column], "count(*)")))
+    totals = union_all(checked.selectExpr(f"array({counts}) AS counts") for checked, counts in checks)
+    return totals.select(F.inline("counts"))

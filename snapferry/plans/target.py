@@ -72,3 +72,17 @@ def offer_views(target: TableStore, names: Iterable[str] = tuple(VIEWS)) -> None
             version.view(name).createOrReplaceTempView(name)
 
     target.follow(register)
+
+
+def offer_catalog_views(target: TableStore, database: str) -> None:
+    """Like `offer_views`, but as lasting views in a catalog database, where other sessions find them."""
+
+    def register(version: Version) -> None:
+        tables = {
+            name: "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in version.paths(name)) + ")"
+            for name in version.manifest.folders
+        }
+        for name, sql in version.manifest.views.items():
+            target.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**tables)}")
+
+    target.follow(register)

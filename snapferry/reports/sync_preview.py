@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from snapferry.fleet import controllers, grants, users
 from snapferry.fleet.schema import ASSIGNMENT, COMPANY, CONTROLLER, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, USER
+from snapferry.fleet.violations import sync_violations
 from snapferry.functions.values import lenient_flag
 from snapferry.operators.changes import changed_columns, side_by_side
 from snapferry.operators.references import flag_known, keep_valid_refs
 from snapferry.operators.relational import labelled, lookup, union_all
 from snapferry.reports.sync_rules import access_from_source, kept_grants
 from snapferry.sources.parquet import Tables, read_table, read_tables
+from snapferry.spec import TableSpec
+
+
+def sync_blockers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every value for which the sync would be refused. No rows means that it commits."""
+    return sync_violations(*read_tables(spark, tables, SRC_USER, SRC_CONTROLLER))
 
 
 def user_change_set(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, IDENTITY, MFA_FACTOR, SRC_CONTROLLER, USER
+from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, IDENTITY, MFA_FACTOR, SRC_CONTROLLER, TARGET_TABLES, USER
 from snapferry.operators.changes import side_by_side
 from snapferry.operators.relational import labelled, labels_where, lookup, union_all
+from snapferry.operators.rules import rule_counts
 from snapferry.operators.survivors import keep_best
-from snapferry.sources.parquet import Tables, read_tables
+from snapferry.sources.parquet import Tables, read_table, read_tables
+
+
+def target_rule_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every rule of the six target tables, with the number of stored rows that break it.
+
+    Parquet enforces no rule, so this is the check to run on tables that other tools have written. It includes
+    the company manager key, even while that is switched off.
+    """
+    stored = {spec.name: read_table(spark, tables, spec) for spec in TARGET_TABLES}
+    keys = {spec.name: stored[spec.name].select(spec.key).distinct() for spec in TARGET_TABLES}
+    audits = {spec.name: rule_counts(spec.fully_enforced(), stored[spec.name], keys) for spec in TARGET_TABLES}
+    return labelled("table_name", audits)
 
 
 def user_access_summary(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ class Folder:
     """A folder, reached through Hadoop's file system interface with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

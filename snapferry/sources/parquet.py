@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapferry.sources.files import Folder
 from snapferry.spec import TableSpec
 
 # Where a report finds its input: such a folder, or tables that are already open, by name.
@@ -16,6 +17,10 @@ def table_path(folder: str, spec: TableSpec) -> str:
     return f"{str(folder).rstrip('/')}/{spec.name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return Folder(spark, folder).has(f"{spec.name}.parquet")
+
+
 def read_table(spark: SparkSession, tables: Tables, spec: TableSpec) -> DataFrame:
     """Read one table with its declared schema."""
     if isinstance(tables, Mapping):

@@ -153,7 +153,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).uri()
         self.versions = Journal(spark, f"{self.root}/versions")
         self.followers: list[Callable[[Version], None]] = []
 

@@ -34,8 +34,15 @@ class Notice:
 
 
 class Inbox:
-    def __init__(self, spark: SparkSession, folder: str):
+    """An inbox, for its sender or its reader.
+
+    One without notices, such as a finished export, cannot tell which polls are complete. For it, `all_arrived`
+    is the caller's word that no more rows will come for the polls that it holds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *, all_arrived: bool = False):
         self.spark = spark
+        self._all_arrived = all_arrived
         self.folder = str(folder).rstrip("/")
         self._notices = Journal(spark, f"{self.folder}/notices")
 
@@ -65,8 +72,9 @@ class Inbox:
         poll = notice.poll
         self._notices.append({"poll_no": poll.number, "polled_at": poll.time.isoformat(), "rows": dict(notice.rows)})
 
-    def has_notices(self) -> bool:
-        return self._notices.last_number() > 0
+    def is_finished_export(self) -> bool:
+        """Whether every poll counts as complete. Where there are notices, they decide."""
+        return self._all_arrived and not self._notices.last_number()
 
     def announced(self, after: int | None) -> list[Notice]:
         """The notices of the polls after the given one, ascending."""

@@ -81,7 +81,7 @@ def stream_last_seen_controllers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay(spark: SparkSession, folder: str, consumer: PollConsumer) -> None:
     with Scratch(spark, "landing") as landing:
-        PollService(Inbox(spark, folder), landing.path, [consumer]).run_once(all_arrived=True)
+        PollService(Inbox(spark, folder, all_arrived=True), landing.path, [consumer]).run_once()
 
 
 def _fed(spark: SparkSession, folder: str, kind: type[SomeFeed]) -> SomeFeed:

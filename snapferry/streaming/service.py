@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapferry.fleet.polls import Poll, find_polls
 from snapferry.runtime import Scratch
-from snapferry.sources.files import Folder
+from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import UnreadableSnapshot
 from snapferry.spec import TableSpec
 from snapferry.streaming.inbox import Inbox, Notice
@@ -89,27 +89,23 @@ class PollService(Service):
         self._consumers = consumers
         self._files_per_batch = files_per_batch
 
-    def run_once(self, *, all_arrived: bool = False) -> None:
-        """Land the new rows and pass on the polls that are complete.
-
-        An inbox without notices, such as a finished export, cannot tell which those are. For it, `all_arrived`
-        is the caller's word that no more rows will come for the polls that it holds.
-        """
-        trusting = all_arrived and not self._inbox.has_notices()
-        if trusting:
+    def run_once(self) -> None:
+        """Land the new rows and pass on the polls that are complete."""
+        finished = self._inbox.is_finished_export()
+        if finished:
             self._require_tables()
         self.landing.catch_up(self._inbox.folder, self._files_per_batch)
         for consumer in self._consumers:
-            polls = self._landed_polls(consumer) if trusting else self._complete_polls(consumer)
+            polls = self._landed_polls(consumer) if finished else self._complete_polls(consumer)
             for start in range(0, len(polls), consumer.polls_at_once):
                 if self.stopping.is_set():
                     return
                 consumer.consume(self.landing, polls[start : start + consumer.polls_at_once])
 
     def _require_tables(self) -> None:
-        folder = Folder(self.spark, self._inbox.folder)
-        if missing := [spec.name for spec in self.landing.tables if not folder.has(f"{spec.name}.parquet")]:
-            raise UnreadableSnapshot(f"{self._inbox.folder} lacks {', '.join(missing)}")
+        folder = self._inbox.folder
+        if missing := [spec.name for spec in self.landing.tables if not has_table(self.spark, folder, spec)]:
+            raise UnreadableSnapshot(f"{folder} lacks {', '.join(missing)}")
 
     def _landed_polls(self, consumer: PollConsumer) -> list[Poll]:
         after = consumer.last_poll()

@@ -1,15 +1,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
 
 from snapferry.session import build_session
+from snapferry.sources.jdbc import Database
+from snapferry.sources.jdbc_schema import recreate_schema
+from snapferry.spec import TableSpec
 from tests.worlds import WORLDS, write_world
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -39,3 +46,24 @@ def dataset(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
         return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
     return folder
+
+
+@pytest.fixture(scope="session")
+def uncoalesced(spark: SparkSession) -> SparkSession:
+    """A session that spreads even tiny tables over many tasks and broadcasts none, as if they were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def new_database(spark: SparkSession) -> Callable[..., Database]:
+    """Makes embedded Derby databases, which live in the test's own JVM, with empty tables of the given specs."""
+
+    def create(specs: Sequence[TableSpec] = (), **settings: Any) -> Database:
+        database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", **settings)
+        recreate_schema(spark, database, specs, {})
+        return database
+
+    return create

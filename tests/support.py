@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
@@ -11,7 +11,10 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snapferry.crosscheck import crosscheck_sql
+from snapferry.fleet.schema import SOURCE_TABLES, TARGET_TABLES
 from snapferry.runtime import small_table
+from snapferry.spec import TableSpec
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -44,3 +47,28 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     for path in Path(folder).glob("*.parquet"):
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
+
+
+def assert_matches_sql(query: Callable[..., DataFrame], spark: SparkSession, folder: str) -> None:
+    expected = duckdb_over(folder).sql(crosscheck_sql(query))
+    found = query(spark, folder)
+    assert found.columns == expected.columns
+    assert bag(found) == bag(expected.fetchall())
+
+
+def frame(spark: SparkSession, spec: TableSpec, records: Iterable[dict[str, Any]]) -> DataFrame:
+    """Records as a table with the declared schema. Columns that a record omits are null."""
+    return small_table(spark, records, spec.schema.toDDL())
+
+
+def source_of(spark: SparkSession, accounts: Iterable = (), devices: Iterable = (), grants: Iterable = ()) -> dict:
+    parts = zip(SOURCE_TABLES, (accounts, devices, grants), strict=True)
+    return {spec.name: frame(spark, spec, records) for spec, records in parts}
+
+
+def state_of(read: Callable[[TableSpec], DataFrame], *, stamps: bool = True) -> dict[str, Counter]:
+    """The rows of all six target tables, with or without their update times."""
+    return {
+        spec.name: bag(read(spec).select(spec.columns if stamps else spec.columns_except(spec.stamp)))
+        for spec in TARGET_TABLES
+    }
