@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error("--resume needs --target, which remembers the steps; with --target-db use --set-aside")
     if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
         parser.error("--feed and --all-arrived need --inbox")
+    if options.run is commands.serve and options.target_db and options.shadow:
+        parser.error("--shadow needs --target")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -88,6 +90,7 @@ def _parser() -> ArgumentParser:
     serve = command(commands.serve, ["--inbox", "--source-db"], TARGET, ["--state"])
     serve.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between runs (default: %(default)s)")
     serve.add_argument("--feed", action="append", default=[], choices=commands.FEEDS, help="also keep this feed")
+    serve.add_argument("--shadow", action="store_true", help="log how syncs would fare; --target may be a new folder")
     serve.add_argument("--once", action="store_true", help="run once and exit")
     serve.add_argument("--all-arrived", action="store_true", help="run once over a finished export without notices")
     for syncing in (sync, serve):
@@ -95,7 +98,7 @@ def _parser() -> ArgumentParser:
             "--max-delete-share", type=float, default=1.0, help="refuse a sync that deletes more of a table than this"
         )
     for writing in (migrate, sync, serve):
-        writing.add_argument("--views-in", metavar="DATABASE", help="keep --target's views current in this catalog database")
+        writing.add_argument("--views-in", metavar="DATABASE", help="keep --target's views in this catalog database")
 
     command(commands.status, ["--state"])
     command(commands.poll, SOURCE, ["--inbox"])

@@ -26,6 +26,7 @@ from snapferry.sources.jdbc import Database
 from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import open_snapshot
 from snapferry.sources.store import TableStore
+from snapferry.spec import TableSpec
 from snapferry.streaming.devices import ControllerQuarantine
 from snapferry.streaming.feeds import GrantChanges, PollViolations, SkippedGrants
 from snapferry.streaming.inbox import Inbox
@@ -101,7 +102,7 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     if options.target_db:
         apply = into_database(Database.from_file(options.target_db), options.max_delete_share)
     else:
-        apply = into_store(_store(spark, options), options.max_delete_share)
+        apply = into_store(_store(spark, options), options.max_delete_share, shadow=options.shadow)
 
     if options.source_db:
         service = DatabaseSync(spark, Database.from_file(options.source_db), apply, run_log)

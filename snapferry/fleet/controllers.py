@@ -35,9 +35,10 @@ OPTIONAL = {
     "spare_parts": "serials",
     "notes": "notes",
 }
+OWN_COLUMNS = {**COPIED, **OPTIONAL}
 
 # The target's rules, restated for the source columns that feed them.
-SOURCE_FIELDS = tuple(CONTROLLER[target].renamed(source) for target, source in {**COPIED, **OPTIONAL}.items())
+SOURCE_FIELDS = tuple(CONTROLLER[target].renamed(source) for target, source in OWN_COLUMNS.items())
 
 # The columns that a sync overwrites.
 SYNCED_COLUMNS = tuple(CONTROLLER.columns_except("unit_id", "date_created", "date_last_updated"))
@@ -45,7 +46,7 @@ SYNCED_COLUMNS = tuple(CONTROLLER.columns_except("unit_id", "date_created", "dat
 
 def with_manager(controllers: DataFrame, users: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
     """Add columns of the account that manages each device; they are null if there is none."""
-    on = {**{column: column for column in within}, "acc_manager_id": "user_id"}
+    on = {"acc_manager_id": "user_id", **{column: column for column in within}}
     return lookup(controllers, users.select(*within, "user_id", *columns), on)
 
 
@@ -59,11 +60,10 @@ def _shared_columns(managed: DataFrame) -> dict[str, Column | str]:
     }
 
 
-def migrated_controllers(controllers: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def migrated_controllers(controllers: DataFrame, users: DataFrame) -> DataFrame:
     """What the migration offers: every device, with its owner and company even if they do not exist."""
-    managed = with_manager(controllers, users, "company_id", "email", within=within)
-    scope = {column: column for column in within}
-    return map_columns(managed, {**scope, **_shared_columns(managed), "activated": strict_flag(managed, "activated")})
+    managed = with_manager(controllers, users, "company_id", "email")
+    return map_columns(managed, {**_shared_columns(managed), "activated": strict_flag(managed, "activated")})
 
 
 def synced_controllers(

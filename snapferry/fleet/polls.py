@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapferry.operators.relational import union_all
+from snapferry.spec import TableSpec
 
 
 @dataclass(frozen=True, order=True)
@@ -32,6 +33,11 @@ def poll_numbers(*tables: DataFrame) -> list[int]:
     return [poll.number for poll in find_polls(*tables)]
 
 
+def polled_columns(spec: TableSpec, *columns: str) -> TableSpec:
+    """A poll table cut down to its poll, its key and the given columns."""
+    return spec.only("poll_no", "polled_at", spec.key, *columns)
+
+
 def once_each(rows: DataFrame, *columns: str) -> DataFrame:
     """poll_no and the columns, which include the key, with each delivered row once."""
     return rows.select("poll_no", *columns).distinct()

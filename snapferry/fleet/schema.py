@@ -229,6 +229,8 @@ MFA_FACTOR = TableSpec(
 
 SOURCE_TABLES = (SRC_USER, SRC_CONTROLLER, SRC_ASSIGNMENT)
 POLL_TABLES = (POLL_USER, POLL_CONTROLLER, POLL_ASSIGNMENT)
+# Only the application writes these; a sync reaches them by cascade.
+LOGIN_TABLES = (IDENTITY, MFA_FACTOR)
 # Parents come before their children.
-TARGET_TABLES = (USER, COMPANY, CONTROLLER, ASSIGNMENT, IDENTITY, MFA_FACTOR)
+TARGET_TABLES = (USER, COMPANY, CONTROLLER, ASSIGNMENT, *LOGIN_TABLES)
 TARGET_BY_NAME = {spec.name: spec for spec in TARGET_TABLES}

@@ -20,6 +20,9 @@ from snapferry.operators.survivors import keep_best
 # Values of user_type_id that carry a role.
 SUPER_USER, MANAGER = 22, 24
 
+# The source columns, besides user_id, that decide which accounts survive.
+DECIDING_COLUMNS = ("email", "activated", "user_type_id")
+
 # The columns that a sync overwrites. The application owns the others.
 SYNCED_COLUMNS = (
     "company_id",
@@ -51,7 +54,7 @@ def priorities(users: DataFrame) -> dict[str, Column]:
 def survivors(users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The source row that a sync keeps for each email, with its email_key."""
     order = [priority.desc() for priority in priorities(users).values()]
-    return keep_best(with_email_key(users), [*within, "email_key"], order)
+    return keep_best(with_email_key(users), ["email_key", *within], order)
 
 
 def survivor_ids(users: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def with_fates(users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     dropped_as is 'no_email' or 'duplicate'. survivor_id is the account that keeps a duplicate's email.
     """
     winners = survivors(users, within).select(*within, "email_key", F.col("user_id").alias("survivor_id"))
-    judged = lookup(users.withColumn("email_key", normalize_key(F.col("email"))), winners, [*within, "email_key"])
+    judged = lookup(users.withColumn("email_key", normalize_key(F.col("email"))), winners, ["email_key", *within])
     lost = F.col("survivor_id") != F.col("user_id")
     return judged.withColumns(
         {

@@ -9,22 +9,40 @@ from pyspark.sql import functions as F
 
 from snapferry.fleet import controllers, users
 from snapferry.fleet.schema import CONTROLLER, USER
-from snapferry.operators.relational import labelled
-from snapferry.operators.rules import value_rules, value_violations
+from snapferry.operators.relational import map_columns, union_all
+from snapferry.operators.rules import breaks_any, value_rules, value_violations
+
+# The device's own columns that have a rule, by their name in the target. Mapping them changes no verdict.
+_RULED = {target: source for target, source in controllers.OWN_COLUMNS.items() if value_rules([CONTROLLER[target]])}
+
+# The source columns, besides the keys, that `sync_violations` needs.
+CHECKED_OF_DEVICES = ("acc_manager_id", *(source for source in _RULED.values() if source != CONTROLLER.key))
+CHECKED_OF_ACCOUNTS = (
+    *users.DECIDING_COLUMNS,
+    *("company_id", "mobile", "user_name", "name", "password_hash", "production", "last_login_time"),
+)
 
 
 def sync_violations(accounts: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per mapped value that breaks a required-value, length or range rule of the target.
 
-    Accounts that do not survive are not checked, but their email can fail as a device's billing email.
+    Accounts that do not survive are not checked, but their email can fail as a device's billing email. Only the
+    few accounts with such an email are joined to the devices, whose own values are checked where they lie.
     """
-    # Repairing a device's owner and company changes no value that these rules look at, so it is left out.
+    billing = CONTROLLER["billing_email"]
+    unfit = accounts.withColumnRenamed("email", billing.name).where(breaks_any(value_rules([billing])))
     checks = (
         (USER, users.SYNCED_COLUMNS, users.synced_users(accounts, within=within)),
-        (CONTROLLER, controllers.SYNCED_COLUMNS, controllers.migrated_controllers(devices, accounts, within)),
+        (CONTROLLER, _RULED, map_columns(devices, {**{column: column for column in within}, **_RULED})),
+        (CONTROLLER, [billing.name], controllers.with_manager(devices, unfit, billing.name, within=within)),
+    )
+    return union_all(
+        value_violations(
+            rows,
+            value_rules(spec[column] for column in columns),
+            *within,
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).alias("row_key"),
+        )
+        for spec, columns, rows in checks
     )
-    found = {}
-    for spec, supplied, rows in checks:
-        rules = value_rules(spec[column] for column in supplied)
-        found[spec.name] = value_violations(rows, rules, *within, F.col(spec.key).alias("row_key"))
-    return labelled("table_name", found)

@@ -10,11 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.operators.numbering import number_rows
 from snapferry.operators.relational import lookup
+from snapferry.runtime import Scratch
 
 
 def strongest_pairs(records: DataFrame, fields: Sequence[str], holdings: DataFrame) -> DataFrame:
-    """Pairs of records that include each record's closest matches: id_a, id_b, entity_a, entity_b, pattern.
+    """Pairs of records that include each record's closest matches: id_a, entity_a, id_b, entity_b, pattern.
 
     `records` has id, entity (what is known to be one thing; never null) and the fields, where null agrees with
     nothing. `holdings` has id and item; sharing an item is the pattern's highest bit.
@@ -24,28 +26,43 @@ def strongest_pairs(records: DataFrame, fields: Sequence[str], holdings: DataFra
     another entity, one of its pairs joins it to another entity in at least those fields. The ends of a block
     are also ends of its finer blocks, so a pair is found under exactly the combinations that make its pattern.
     """
-    item_bit = 1 << len(fields)
-
-    def blocks(rows: DataFrame, patterns: range) -> DataFrame:
-        keys = []
-        for pattern in patterns:
-            columns = [f"`{name}`" for bit, name in enumerate([*fields, "item"]) if pattern >> bit & 1]
-            complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-            keys.append(f"{pattern}, IF({complete}, xxhash64({', '.join(columns)}), NULL)")
-        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (pattern, block)"
-        return rows.selectExpr("struct(entity, id) AS record", stacked).where("block IS NOT NULL")
-
-    holders = lookup(holdings.distinct(), records, "id", "inner")
-    members = blocks(records, range(1, item_bit)).union(blocks(holders, range(item_bit, 2 * item_bit)))
-    ends = members.groupBy("pattern", "block").agg(F.min("record").alias("first"), F.max("record").alias("last"))
-    return (
-        lookup(members, ends.where("first.id != last.id"), ["pattern", "block"], "inner")
-        .selectExpr("pattern", "record", "explode(array(first, last)) AS other")
-        .where("record.id != other.id")
-        .selectExpr("pattern", "IF(record.id < other.id, record, other) AS a", "IF(record.id < other.id, other, record) AS b")
-        .groupBy(*(F.col(f"{side}.{part}").alias(f"{part}_{side}") for part in ("id", "entity") for side in "ab"))
+    scratch = Scratch(records.sparkSession, "linkage")
+    placed = scratch.save(number_rows(records, ["entity", "id"], "place"))
+    columns, item_bit = [*fields, "item"], 1 << len(fields)
+    by_fields = scratch.save(_with_block_ends(placed, columns, range(1, item_bit)))
+
+    # There are many more holdings than records, so they leave out the values that no other record has.
+    shared = by_fields.groupBy("place").agg(F.bit_or("pattern").alias("shared"))
+    common = (f"IF(getbit(shared, {bit}) = 1, xxhash64(`{name}`), NULL) AS `{name}`" for bit, name in enumerate(fields))
+    holders = placed.join(shared, "place", "left").selectExpr("id", "place", *common)
+    held = scratch.save(lookup(holdings, holders, "id", "inner").drop("id"))
+    by_items = _with_block_ends(held, columns, range(item_bit, 2 * item_bit))
+
+    pairs = (
+        by_fields.union(by_items)
+        .selectExpr("pattern", "place", "explode(array(first, last)) AS other")
+        .where("place != other")
+        .groupBy(F.least("place", "other").alias("one"), F.greatest("place", "other").alias("two"))
         .agg(F.bit_or("pattern").alias("pattern"))
     )
+    for side in ("one", "two"):
+        pairs = lookup(pairs, placed.selectExpr("place", f"struct(id, entity) AS record_{side}"), {side: "place"})
+    ordered = pairs.selectExpr("least(record_one, record_two) AS a", "greatest(record_one, record_two) AS b", "pattern")
+    return ordered.select("a.*", "b.*", "pattern").toDF("id_a", "entity_a", "id_b", "entity_b", "pattern")
+
+
+def _with_block_ends(rows: DataFrame, columns: Sequence[str], patterns: range) -> DataFrame:
+    """place, pattern, first and last, for each row and each block that it shares with another record."""
+    keys = []
+    for pattern in patterns:
+        agreeing = [f"`{name}`" for bit, name in enumerate(columns) if pattern >> bit & 1]
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in agreeing)
+        keys.append(f"IF({complete}, xxhash64({pattern}, {', '.join(agreeing)}), NULL)")
+    members = rows.selectExpr("place", f"posexplode(array({', '.join(keys)})) AS (index, block)").dropna()
+    ends = members.groupBy("block").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # Spark's size estimates ignore the explosion, so without the hint it could broadcast a large side.
+    met = lookup(members, ends.where("first != last").hint("merge"), "block", "inner")
+    return met.selectExpr("place", f"index + {patterns.start} AS pattern", "first", "last")
 
 
 def match_probabilities(counts: Mapping[int, tuple[int, int]], bits: int) -> list[float]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.operators.relational import sort_rows
 from snapferry.runtime import checkpointed
 from snapferry.spec import Generated, TableSpec
 
@@ -20,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     The rows are sorted by range and checkpointed, so their places survive the loss of an executor. A row's
     number is its place in its partition plus the sizes of the partitions before; only those are collected.
     """
-    placed = checkpointed(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = checkpointed(sort_rows(rows, *order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = [first]

@@ -62,7 +62,9 @@ def fit_rates(rows: DataFrame, label: str, cell_columns: Sequence[str], effect_c
     scratch = Scratch(rows.sparkSession, "rates")
     grouped = rows.groupBy(*cell_columns, *effect_columns).agg(F.count("*").alias("_rows"), F.sum(label).alias("_yes"))
     grouped, totals = scratch.save_measured(grouped, overall=F.expr("coalesce(sum(_yes) / sum(_rows), 0.5D)"))
-    cells = grouped.groupBy(_level(cell_columns)).agg(F.sum("_rows").alias("_cell_rows"), F.sum("_yes").alias("_cell_yes"))
+    cells = grouped.groupBy(_level(cell_columns)).agg(
+        F.sum("_rows").alias("_cell_rows"), F.sum("_yes").alias("_cell_yes")
+    )
     model = RateModel(totals["overall"], cell_columns, scratch.save(cells))
 
     for column in effect_columns:

@@ -45,9 +45,12 @@ def nullify_dangling_refs(rows: DataFrame, column: str, parents: DataFrame) -> D
     return marked.withColumn(column, F.when(F.col("_known"), F.col(column))).drop("_known")
 
 
-def orphan_counts(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """One row: child_rows, null_rows, orphan_rows, and missing_ids, the distinct values among the orphans."""
-    per_parent = rows.groupBy(F.col(column).alias("parent")).count()
+def orphan_counts(rows: DataFrame, column: str, parents: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: child_rows, null_rows, orphan_rows, and missing_ids, the distinct values among the orphans.
+
+    The rows are counted per value before the join. `weight` names a column with how many rows each stands for.
+    """
+    per_parent = rows.groupBy(F.col(column).alias("parent")).agg(F.sum(weight or F.lit(1)).alias("count"))
     judged = per_parent.join(parents.toDF("parent").withColumn("known", F.lit(True)), "parent", "left")
     return judged.selectExpr(
         "coalesce(sum(count), 0) AS child_rows",

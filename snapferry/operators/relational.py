@@ -30,6 +30,11 @@ def labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items())
 
 
+def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort by range. That reads its input twice, so a shuffle comes first and spares computing the rows again."""
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the labels whose condition is true, in the given order."""
     return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
@@ -41,7 +46,8 @@ def lookup(
     """Join `rows`, where one key may be very frequent, to a table that has one row per key.
 
     `on` names the key columns, or maps those of `rows` to those of `table`. The result has the columns of
-    `rows`, followed by the table's other columns. Null keys match nothing.
+    `rows`, followed by the table's other columns. Null keys match nothing. Name the most selective key
+    column first: Spark sorts by that one fastest.
 
     Adaptive execution splits a hot key's partition only if both sides of the join come straight from a
     shuffle and no later step relies on the join's partitioning. That fails whenever a neighbouring step

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.operators.references import orphans
+from snapferry.operators.references import orphan_counts, orphans
 from snapferry.operators.relational import labels_where, union_all
 from snapferry.spec import Field, TableSpec
 
@@ -125,7 +125,7 @@ def rule_counts(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFram
     for columns in ((spec.key,), *spec.unique):
         checks.append((repeated_values(rows, columns, spec.key), counted(UNIQUE, columns, "nvl(sum(row_count), 0)")))
     for key in spec.enforced_keys:
-        missing = orphans(rows, key.column, parents[key.parent], required=False)
-        checks.append((missing, counted(ORPHAN, [key.column], "count(*)")))
+        missing = orphan_counts(rows, key.column, parents[key.parent])
+        checks.append((missing, counted(ORPHAN, [key.column], "orphan_rows")))
     totals = union_all(checked.selectExpr(f"array({counts}) AS counts") for checked, counts in checks)
     return totals.select(F.inline("counts"))

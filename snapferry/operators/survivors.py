@@ -17,6 +17,11 @@ def keep_best(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def keep_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows per key, where they are copies. It is `dropDuplicates` without rebuilding every row."""
+    return keep_best(rows, keys, keys[:1])
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The row with the largest `sequence` per key, and in `copies` the number of rows that had the key.
 

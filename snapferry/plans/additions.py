@@ -29,7 +29,9 @@ def add_factors(target: TableStore, wanted: DataFrame, now: datetime) -> DataFra
     return add_rows(target, MFA_FACTOR, wanted, ("user_id", "factor_type"), now)
 
 
-def add_rows(target: TableStore, spec: TableSpec, wanted: DataFrame, same_by: Sequence[str], now: datetime) -> DataFrame:
+def add_rows(
+    target: TableStore, spec: TableSpec, wanted: DataFrame, same_by: Sequence[str], now: datetime
+) -> DataFrame:
     """Append one row for each value of `same_by` that the table lacks, and return the new rows.
 
     They get generated keys, and defaults in the columns that `wanted` omits. Rows whose parents are not

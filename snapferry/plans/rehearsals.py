@@ -31,7 +31,7 @@ from snapferry.fleet.views import VIEWS
 from snapferry.operators.merge import STAYS
 from snapferry.operators.quarantine import quarantine_of
 from snapferry.operators.references import flag_orphans
-from snapferry.operators.relational import labelled, lookup, with_child_counts
+from snapferry.operators.relational import labelled, lookup, union_all, with_child_counts
 from snapferry.operators.rules import repeated_values
 from snapferry.plans.additions import add_grants
 from snapferry.plans.migrate import ASSIGNMENTS, COMPANIES, CONTROLLERS, STEPS, USERS, Migration, Step, parent_keys
@@ -199,8 +199,9 @@ def sync_all(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -
     outcome = sync(open_snapshot(spark, folder, SOURCE_TABLES), target, now)
     after = target.current()
     records = [{"table_name": name, **asdict(table)} for name, table in outcome.tables.items()]
+    schema = "table_name string, cascaded bigint, stale bigint, inserted bigint, updated bigint"
     tables = _with_row_counts(
-        small_table(spark, records, "table_name string, cascaded bigint, stale bigint, inserted bigint, updated bigint"),
+        small_table(spark, records, schema),
         "table_name",
         rows_before={spec.name: before.read(spec) for spec in TARGET_TABLES},
         rows_after={spec.name: after.read(spec) for spec in TARGET_TABLES},
@@ -255,7 +256,8 @@ def _load_alone(spark: SparkSession, folder: str, step: Step, now: datetime, *pa
     rows = final.read(spec) if committed else migration.offered(step, final)
     keys = parent_keys(final, spec)
     for key in spec.enforced_keys:
-        rows = flag_orphans(rows, key.column, keys[key.parent], f"{key.role}_orphan", required=spec[key.column].required)
+        flag = f"{key.role}_orphan"
+        rows = flag_orphans(rows, key.column, keys[key.parent], flag, required=spec[key.column].required)
     return rows.withColumn("committed", F.lit(committed))
 
 
@@ -278,7 +280,7 @@ def _sync_alone(
 def _with_row_counts(listing: DataFrame, label: str, **counted: Mapping[str, DataFrame]) -> DataFrame:
     """Add one column per keyword: the number of rows in the table that each row's `label` names."""
     children = {
-        count: labelled(label, {name: rows.select() for name, rows in tables.items()})
+        count: union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in tables.items())
         for count, tables in counted.items()
     }
     return with_child_counts(listing, label, children)

@@ -36,7 +36,11 @@ def email_handover_order(spark: SparkSession, tables: Tables) -> DataFrame:
         .agg(F.min("blocker_id"))
     )
     return follow_chains(waiting).selectExpr(
-        "node AS user_id", "successor AS blocker_id", "int(steps) AS wave", "steps IS NULL AS in_ring", "chain_end AS chain_id"
+        "node AS user_id",
+        "successor AS blocker_id",
+        "int(steps) AS wave",
+        "steps IS NULL AS in_ring",
+        "chain_end AS chain_id",
     )
 
 

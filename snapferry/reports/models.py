@@ -80,7 +80,7 @@ def duplicate_account_model(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     scratch = Scratch(spark, "duplicates")
     holdings = grants.where("unit_id != 0").selectExpr("user_id AS id", "unit_id AS item")
-    pairs = scratch.save(strongest_pairs(scratch.save(accounts), AGREEMENTS[:-1], holdings))
+    pairs = scratch.save(strongest_pairs(accounts, AGREEMENTS[:-1], holdings))
 
     examples = pairs.where("(entity_a | entity_b) & 1 = 0")
     counted = examples.groupBy("pattern").agg(F.expr("count_if(entity_a = entity_b)"), F.count("*")).collect()

@@ -27,17 +27,19 @@ def check_foreign_keys(spark: SparkSession, tables: Tables) -> DataFrame:
     hand_kept, identities, factors = read_tables(spark, tables, COMPANY, IDENTITY, MFA_FACTOR)
     user_ids = migrated_user_ids(users)
     companies = migrated_companies(users, hand_kept)
-    controllers = migrated_controllers(devices, users)
-    checks = (
-        ("company", companies, "manager_id", user_ids),
-        ("identity", identities, "user_id", user_ids),
-        ("factor", factors, "user_id", user_ids),
-        ("controller", controllers, "owner_id", user_ids),
-        ("controller", controllers, "company_id", companies.select("company_id")),
-        ("assignment", grants, "user_id", user_ids),
-        ("assignment", grants, "unit_id", devices.select("unit_id")),
+    per_manager = devices.groupBy("acc_manager_id").agg(F.count("*").alias("units"))
+    fleets = with_manager(per_manager, users, "company_id").selectExpr(
+        "nullif(acc_manager_id, 0) AS owner_id", "nullif(company_id, 0) AS company_id", "units"
     )
-    counts = {f"{child}.{column}": orphan_counts(rows, column, parents) for child, rows, column, parents in checks}
+    counts = {
+        "company.manager_id": orphan_counts(companies, "manager_id", user_ids),
+        "identity.user_id": orphan_counts(identities, "user_id", user_ids),
+        "factor.user_id": orphan_counts(factors, "user_id", user_ids),
+        "controller.owner_id": orphan_counts(fleets, "owner_id", user_ids, weight="units"),
+        "controller.company_id": orphan_counts(fleets, "company_id", companies.select("company_id"), weight="units"),
+        "assignment.user_id": orphan_counts(grants, "user_id", user_ids),
+        "assignment.unit_id": orphan_counts(grants, "unit_id", devices.select("unit_id")),
+    }
     passed = "orphan_rows = 0 AND (null_rows = 0 OR reference_name NOT LIKE 'assignment.%')"
     return labelled("reference_name", counts).withColumn("passed", F.expr(passed))
 

@@ -33,7 +33,7 @@ def user_access_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     users, devices, grants = read_tables(spark, tables, USER, CONTROLLER, ASSIGNMENT)
     ways = {
-        "granted": lookup(grants.select("user_id", "unit_id"), devices.select("unit_id", "company_id"), "unit_id", "inner"),
+        "granted": lookup(grants, devices.select("unit_id", "company_id"), "unit_id", "inner"),
         "owned": devices.where("owner_id IS NOT NULL").selectExpr("owner_id AS user_id", "unit_id", "company_id"),
     }
     held = (
@@ -68,8 +68,9 @@ def login_method_consistency(spark: SparkSession, tables: Tables) -> DataFrame:
     """The users whose login flags, which the sync never updates, disagree with their identities and factors."""
     users, identities, factors = read_tables(spark, tables, USER, IDENTITY, MFA_FACTOR)
     listed = users.selectExpr("user_id", "explode(linked_providers) AS provider", "true AS listed")
+    backed = identities.selectExpr("user_id", "provider", "false AS listed")
     providers = (
-        union_all([listed.where("provider IS NOT NULL"), identities.selectExpr("user_id", "provider", "false AS listed")])
+        union_all([listed.where("provider IS NOT NULL"), backed])
         .groupBy("user_id", "provider")
         .agg(F.expr("NOT any(listed) AS unlisted"), F.expr("every(listed) AS unbacked"))
     )

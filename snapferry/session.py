@@ -11,6 +11,8 @@ SETTINGS = {
     # Joins on foreign keys rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged on compressed bytes, and rows that share a key compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A standing sync repeats more than the default hundred generated classes on every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each column expression takes longer than planning a small job.

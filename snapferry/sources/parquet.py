@@ -32,6 +32,11 @@ def read_tables(spark: SparkSession, tables: Tables, *specs: TableSpec) -> list[
     return [read_table(spark, tables, spec) for spec in specs]
 
 
+def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
+    return spark.read.schema(spec.schema).parquet().limit(0)
+
+
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """Read one table's files as they appear, with its declared schema."""
     reader = spark.readStream.schema(spec.schema)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from snapferry.operators.numbering import next_id
 from snapferry.runtime import write_measured
 from snapferry.sources.files import Folder, Journal
+from snapferry.sources.parquet import empty_table
 from snapferry.spec import TableSpec
 
 
@@ -66,7 +67,7 @@ class Version:
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """For tables that come into being with their first rows."""
-        return self.read(spec) if self.has(spec) else self.store.spark.read.schema(spec.schema).parquet()
+        return self.read(spec) if self.has(spec) else empty_table(self.store.spark, spec)
 
     def latest_part(self, spec: TableSpec) -> DataFrame:
         """The rows that were appended to the table last."""

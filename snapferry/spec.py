@@ -42,6 +42,10 @@ class Field:
     def renamed(self, name: str) -> Field:
         return replace(self, name=name)
 
+    def unruled(self) -> Field:
+        """The column without rules or default, so that it takes any value."""
+        return Field(self.name, self.type)
+
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapferry.fleet.controllers import SOURCE_FIELDS
-from snapferry.fleet.polls import poll_numbers
+from snapferry.fleet.polls import poll_numbers, polled_columns
 from snapferry.fleet.schema import BIGINT, INT, POLL_CONTROLLER, POLLED_AT, SRC_CONTROLLER
 from snapferry.operators.changes import with_neighbours
 from snapferry.operators.quarantine import quarantine_of
@@ -37,12 +38,13 @@ class ControllerQuarantine(Feed):
     held = TableSpec("good_controllers", POLL_CONTROLLER.key, POLL_CONTROLLER.fields)
 
     def find(self, landing: Landing, numbers: Sequence[int]) -> DataFrame:
-        return landing.read(POLL_CONTROLLER, numbers).where(breaks_any(RULES)).withColumn("reasons", broken_rules(RULES))
+        bad = landing.read(POLL_CONTROLLER, numbers).where(breaks_any(RULES))
+        return bad.withColumn("reasons", broken_rules(RULES))
 
     def write(self, draft: Draft, landing: Landing, numbers: Sequence[int]) -> None:
         merged = self._last_good(draft.read_or_empty(self.held), landing.read(POLL_CONTROLLER, numbers), numbers)
-        bad = self.find(landing, numbers)
-        concurrently(self.store.spark, [lambda: draft.replace(self.held, merged), lambda: draft.append(self.output, bad)])
+        set_aside = partial(super().write, draft, landing, numbers)
+        concurrently(self.store.spark, [set_aside, partial(draft.replace, self.held, merged)])
 
     def overview(self) -> DataFrame:
         """Per device of the last poll: its stored row's poll and main values, and how often it was bad."""
@@ -81,7 +83,7 @@ class LastSeenControllers:
     """
 
     values = ("acc_manager_id", "firmware_version", "production_status", "activated")
-    sightings = POLL_CONTROLLER.only("poll_no", "polled_at", "unit_id", *values)
+    sightings = polled_columns(POLL_CONTROLLER, *values)
     output = TableSpec(
         "last_seen_controllers",
         "unit_id",
@@ -113,8 +115,8 @@ class LastSeenControllers:
         numbers = poll_numbers(batch)
         with self.store.draft() as draft:
             known = draft.read_or_empty(self.sightings).where(F.col("poll_no").isin(numbers))
-            identity = ["poll_no", "unit_id"]
-            if not draft.append(self.sightings, batch.distinct().join(known.select(*identity), identity, "left_anti")):
+            unseen = batch.distinct().join(known, ["unit_id", "poll_no"], "left_anti")
+            if not draft.append(self.sightings, unseen):
                 return
             fresh = draft.latest_part(self.sightings)
             draft.replace(self.output, self._merged(draft.read_or_empty(self.output), fresh))

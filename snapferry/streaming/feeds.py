@@ -8,19 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.fleet.polls import Poll
+from snapferry.fleet.polls import Poll, polled_columns
 from snapferry.fleet.schema import (
     BIGINT,
     POLL_ASSIGNMENT,
     POLL_CONTROLLER,
     POLL_NO,
-    POLL_TABLES,
     POLL_USER,
     SRC_ASSIGNMENT,
     TEXT,
 )
-from snapferry.fleet.users import with_fates
-from snapferry.fleet.violations import sync_violations
+from snapferry.fleet.users import DECIDING_COLUMNS, with_fates
+from snapferry.fleet.violations import CHECKED_OF_ACCOUNTS, CHECKED_OF_DEVICES, sync_violations
 from snapferry.operators.changes import snapshot_changes
 from snapferry.operators.relational import lookup
 from snapferry.sources.store import Draft, TableStore
@@ -66,7 +65,7 @@ class Feed(ABC):
 class PollViolations(Feed):
     """Every value that makes a poll's sync roll back. A poll has no rows here exactly when it commits."""
 
-    tables = (POLL_USER, POLL_CONTROLLER)
+    tables = (polled_columns(POLL_USER, *CHECKED_OF_ACCOUNTS), polled_columns(POLL_CONTROLLER, *CHECKED_OF_DEVICES))
     output = TableSpec(
         "poll_violations",
         "row_key",
@@ -81,7 +80,11 @@ class PollViolations(Feed):
 class SkippedGrants(Feed):
     """The grants that each poll's sync skips, and why. Each is judged against its own poll only."""
 
-    tables = POLL_TABLES
+    tables = (
+        polled_columns(POLL_USER, *DECIDING_COLUMNS),
+        polled_columns(POLL_CONTROLLER),
+        polled_columns(POLL_ASSIGNMENT, "user_id", "unit_id"),
+    )
     output = TableSpec(
         "skipped_grants",
         "seq_key",
@@ -97,7 +100,7 @@ class SkippedGrants(Feed):
         accounts, devices, grants = (landing.read(spec, numbers) for spec in self.tables)
         fates = with_fates(accounts, PER_POLL).selectExpr("poll_no", "user_id", "dropped_as", "true AS user_known")
         units = devices.selectExpr("poll_no", "unit_id", "true AS unit_known")
-        judged = lookup(lookup(grants, fates, ["poll_no", "user_id"]), units, ["poll_no", "unit_id"])
+        judged = lookup(lookup(grants, fates, ["user_id", "poll_no"]), units, ["unit_id", "poll_no"])
         return judged.selectExpr(
             "*",
             "CASE WHEN user_id IS NULL THEN 'unset' WHEN user_known THEN dropped_as ELSE 'unknown' END AS user_reason",

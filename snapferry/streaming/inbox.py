@@ -55,9 +55,10 @@ class Inbox:
         latest = next(self._notices.newest_first(), {"poll_no": 0})
         poll = Poll(latest["poll_no"] + 1, polled_at)
         self._notices.append({"poll_no": poll.number})
+        stamps = {"poll_no": F.lit(poll.number), "polled_at": timestamp(polled_at)}
 
         def send(origin: TableSpec, polled: TableSpec) -> tuple[str, int]:
-            stamped = source[origin.name].withColumns({"poll_no": F.lit(poll.number), "polled_at": timestamp(polled_at)})
+            stamped = source[origin.name].withColumns(stamps)
             sent = Observation()
             rows = stamped.select(*polled.columns).observe(sent, F.count("*").alias("rows"))
             rows.write.mode("append").parquet(table_path(self.folder, polled))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapferry.operators.relational import labelled
+from snapferry.operators.survivors import keep_one
 from snapferry.runtime import concurrently
 from snapferry.sources.files import Folder, Journal
-from snapferry.sources.parquet import stream_table
+from snapferry.sources.parquet import empty_table, stream_table
 from snapferry.spec import TableSpec
 
 
@@ -40,6 +41,7 @@ class Landing:
         """Land all files that have arrived in the inbox since the last call, with one stream per table."""
 
         def land_table(spec: TableSpec) -> None:
+            self._fix_columns(spec)
             stream = stream_table(self.spark, inbox, spec, files_per_batch)
             drain(stream, partial(self.land_batch, spec), f"{self._folder.path}/_checkpoints/{spec.name}")
 
@@ -52,7 +54,7 @@ class Landing:
             return
         received = dict(batch.groupBy("poll_no").count().collect())
         identity = ["poll_no", spec.key]
-        fresh = batch.dropDuplicates(identity)
+        fresh = keep_one(batch, identity)
         if begun := self._landed_among(spec, received):
             fresh = fresh.join(self.read(spec, begun).select(*identity), identity, "left_anti")
 
@@ -73,8 +75,9 @@ class Landing:
             paths = [table] if self._folder.has(spec.name) else []
         else:
             paths = [f"{table}/poll_no={number}" for number in self._landed_among(spec, numbers)]
-        reader = self.spark.read.schema(spec.schema)
-        return (reader.option("basePath", table) if paths else reader).parquet(*paths).select(*spec.columns)
+        if not paths:
+            return empty_table(self.spark, spec)
+        return self.spark.read.schema(spec.schema).option("basePath", table).parquet(*paths).to(spec.schema)
 
     def contents(self, tables: Sequence[TableSpec], numbers: Sequence[int] | None = None) -> DataFrame:
         """Per table and poll: polled_at, rows_landed, min_key and max_key."""
@@ -100,5 +103,13 @@ class Landing:
         entries = receipts.select("table_name", F.inline("polls"))
         return entries.groupBy("table_name", "poll_no").agg(F.sum("rows").alias("rows_received"))
 
+    def _fix_columns(self, spec: TableSpec) -> None:
+        """Remember which columns are landed. One that was added later would read as null in the older polls."""
+        record = f"_columns/{spec.name}.json"
+        if not self._folder.has(record):
+            self._folder.create_record(record, {"columns": spec.columns})
+        elif self._folder.read_record(record)["columns"] != spec.columns:
+            raise ValueError(f"{self._folder.path} holds other columns of {spec.name}; use a new landing folder")
+
     def _landed_among(self, spec: TableSpec, numbers: Iterable[int]) -> list[int]:
         return [number for number in numbers if self._folder.has(f"{spec.name}/poll_no={number}")]

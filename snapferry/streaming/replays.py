@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from snapferry.fleet.schema import POLL_TABLES, USER
-from snapferry.plans.target import adopt, reset, scratch_copy
+from snapferry.plans.target import scratch_copy
 from snapferry.runtime import Scratch
 from snapferry.sources.store import TableStore
 from snapferry.streaming.devices import ControllerQuarantine, LastSeenControllers
@@ -33,15 +33,13 @@ def continuous_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log of the attempts, with outcomes and row counts. Of the target, only the users bear on it."""
-    target = _empty_target(spark)
-    adopt(target, folder, [USER])
-    return _sync_polls(folder, target).attempts()
+    """The log of the attempts, with outcomes and row counts. Only the stored users bear on it: a shadow sync."""
+    return _sync_polls(folder, scratch_copy(spark, folder, [USER]), shadow=True).attempts()
 
 
 def sync_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The service's health just after each attempt starts and ends. The target's rows do not bear on it."""
-    return _sync_polls(folder, _empty_target(spark)).status_history()
+    """The service's health just after each attempt starts and ends. No stored row bears on it: a shadow sync."""
+    return _sync_polls(folder, scratch_copy(spark, folder, []), shadow=True).status_history()
 
 
 def stream_poll_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,13 +88,7 @@ def _fed(spark: SparkSession, folder: str, kind: type[SomeFeed]) -> SomeFeed:
     return feed
 
 
-def _empty_target(spark: SparkSession) -> TableStore:
-    target = TableStore(spark, Scratch(spark, "target").path)
-    reset(target)
-    return target
-
-
-def _sync_polls(folder: str, target: TableStore) -> RunLog:
+def _sync_polls(folder: str, target: TableStore, *, shadow: bool = False) -> RunLog:
     run_log = RunLog(target.spark, Scratch(target.spark, "run-log").path)
-    _replay(target.spark, folder, PollSync(into_store(target), run_log, raise_errors=True))
+    _replay(target.spark, folder, PollSync(into_store(target, shadow=shadow), run_log, raise_errors=True))
     return run_log

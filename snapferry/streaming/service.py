@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapferry.fleet.polls import Poll, find_polls
+from snapferry.fleet.schema import POLL_TABLES
 from snapferry.runtime import Scratch
 from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import UnreadableSnapshot
@@ -66,7 +67,10 @@ class Service(ABC):
 
 
 class PollConsumer(Protocol):
-    """Something that takes complete polls in ascending order and stores how far it has come."""
+    """Something that takes complete polls in ascending order and stores how far it has come.
+
+    `tables` are the poll tables, cut down to the columns that it reads.
+    """
 
     tables: Sequence[TableSpec]
     polls_at_once: int
@@ -76,6 +80,13 @@ class PollConsumer(Protocol):
     def consume(self, landing: Landing, polls: Sequence[Poll]) -> None: ...
 
 
+def _needed_by(consumers: Sequence[PollConsumer]) -> list[TableSpec]:
+    """The poll tables with just the columns that some consumer reads."""
+    read = {(spec.name, column) for consumer in consumers for spec in consumer.tables for column in spec.columns}
+    needed = (spec.only(*(column for column in spec.columns if (spec.name, column) in read)) for spec in POLL_TABLES)
+    return [spec for spec in needed if spec.fields]
+
+
 class PollService(Service):
     """Lands what arrives in an inbox, and hands each poll to the consumers once all of its rows are there."""
 
@@ -83,8 +94,7 @@ class PollService(Service):
         self, inbox: Inbox, landing_folder: str, consumers: Sequence[PollConsumer], files_per_batch: int | None = None
     ):
         super().__init__(inbox.spark)
-        tables = {spec.name: spec for consumer in consumers for spec in consumer.tables}
-        self.landing = Landing(inbox.spark, landing_folder, list(tables.values()))
+        self.landing = Landing(inbox.spark, landing_folder, _needed_by(consumers))
         self._inbox = inbox
         self._consumers = consumers
         self._files_per_batch = files_per_batch
@@ -121,6 +131,7 @@ class PollService(Service):
         landed = {(row.table_name, row.poll_no): row.rows_landed for row in contents.collect()}
 
         def is_complete(notice: Notice) -> bool:
-            return all(landed.get((spec.name, notice.poll.number), 0) >= notice.rows[spec.name] for spec in consumer.tables)
+            names = (spec.name for spec in consumer.tables)
+            return all(landed.get((name, notice.poll.number), 0) >= notice.rows[name] for name in names)
 
         return [notice.poll for notice in takewhile(is_complete, notices)]

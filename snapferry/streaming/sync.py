@@ -24,14 +24,14 @@ log = logging.getLogger(__name__)
 ApplyPoll = Callable[[Mapping[str, DataFrame], Poll], SyncOutcome]
 
 
-def into_store(target: TableStore, max_delete_share: float = 1.0) -> ApplyPoll:
+def into_store(target: TableStore, max_delete_share: float = 1.0, *, shadow: bool = False) -> ApplyPoll:
     """Apply polls to a table store. It keeps the outcome with the tables, so no poll is applied twice."""
 
     def apply(source: Mapping[str, DataFrame], poll: Poll) -> SyncOutcome:
         published = last_sync(target.current())
         if published is not None and published.poll == str(poll):
             return published
-        return sync(source, target, poll.time, max_delete_share=max_delete_share, poll=str(poll))
+        return sync(source, target, poll.time, max_delete_share=max_delete_share, poll=str(poll), shadow=shadow)
 
     return apply
 
@@ -90,5 +90,8 @@ class DatabaseSync(Service):
 
     def run_once(self) -> None:
         poll = Poll((self._run_log.status()["last_finished_poll"] or 0) + 1, utc_now())
+        _attempt(self._run_log, poll, lambda: self._extract_and_apply(poll))
+
+    def _extract_and_apply(self, poll: Poll) -> SyncOutcome:
         with Scratch(self.spark, "poll") as scratch:
-            _attempt(self._run_log, poll, lambda: self._apply(extract_source(self.spark, self._source, scratch.path), poll))
+            return self._apply(extract_source(self.spark, self._source, scratch.path), poll)

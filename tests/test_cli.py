@@ -43,7 +43,8 @@ def test_polls_are_served_and_the_status_is_printed(run, dataset, tmp_path, caps
     target, inbox, state = (tmp_path / name for name in ("target", "inbox", "state"))
     assert run("reset", "--target", target) == 0
     assert run("poll", "--snapshot", dataset("dirty"), "--inbox", inbox) == 0
-    assert run("serve", "--inbox", inbox, "--target", target, "--state", state, "--feed", "grant-changes", "--once") == 0
+    places = ("--inbox", inbox, "--target", target, "--state", state)
+    assert run("serve", *places, "--feed", "grant-changes", "--once") == 0
     assert run("status", "--state", state) == 0
     assert json.loads(capsys.readouterr().out)["sync_count"] == 1
     assert run("read", "grant_changes", "--target", state / "feeds") == 0

@@ -26,11 +26,9 @@ CASES = [(name, data) for data, starts in DATASETS.items() for name in QUERIES i
 def comparisons(request, spark, dataset):
     """The selected cases, started side by side, as each of these small jobs leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.function is test_matches_its_sql]
+    cases = [(case["name"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(assert_matches_sql, QUERIES[case["name"]], spark, dataset(case["data"]))
-        for case in selected
-    }
+    yield {(name, data): pool.submit(assert_matches_sql, QUERIES[name], spark, dataset(data)) for name, data in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -19,7 +19,7 @@ ACCOUNTS = [
     account(2, company_id=30),
     account(3, email=None, company_id=4, production=1, user_name="Ghost"),
 ]
-DEVICES = [device(10, acc_manager_id=1), device(11, acc_manager_id=9), device(12, acc_manager_id=3), device(13, acc_manager_id=2)]
+DEVICES = [device(unit_id, acc_manager_id=manager) for unit_id, manager in {10: 1, 11: 9, 12: 3, 13: 2}.items()]
 GRANTS = [grant(5, 1, 10), grant(6, 1, 10), grant(7, 1, 11), grant(8, None, 10)]
 
 

@@ -193,10 +193,19 @@ def test_changes_runs_and_turnover_all_rebuild_the_snapshots(spark):
     earlier = {}
     for n, state in states.items():
         expected = {key: ("delete", value) for key, value in earlier.items() if key not in state}
-        expected |= {key: ("update" if key in earlier else "insert", value) for key, value in state.items() - earlier.items()}
+        for key, value in state.items() - earlier.items():
+            expected[key] = ("update" if key in earlier else "insert", value)
         assert {row.key: (row.change_kind, row.value) for row in changes if row.n == n} == expected
         covering = [run for run in runs if run.from_snapshot <= n and (run.to_snapshot is None or n < run.to_snapshot)]
         assert bag((run.key, run.value) for run in covering) == bag(state.items())
         assert turnover[n][1:] == (len(state), len(earlier), len(state.keys() - earlier), len(earlier.keys() - state))
         earlier = state
     assert len(runs) == sum(row.change_kind != "delete" for row in changes)
+
+
+def test_turnover_carries_over_between_blocks_of_snapshots(spark):
+    numbers = list(range(200))
+    rows = table(spark, "n int, key int", [(n, key) for n in range(126) for key in (0, n + 1, n + 2)])
+    turnover = {n: row[1:] for n, row in by_key(key_turnover(rows, "n", numbers, "key")).items()}
+    ends = {0: (3, 0, 3, 0), 126: (0, 3, 0, 3)}
+    assert turnover == {n: ends.get(n, (3, 3, 1, 1) if n < 126 else (0, 0, 0, 0)) for n in numbers}

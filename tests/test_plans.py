@@ -47,8 +47,8 @@ def large(spark):
 
 def generated(session, spec, **values):
     values = {spec.key: "id", **values}
-    columns = (f"CAST({values.get(one.name, 'NULL')} AS {one.type.simpleString()}) AS {one.name}" for one in spec.fields)
-    return session.range(ROWS).selectExpr(*columns)
+    columns = (F.expr(values.get(one.name, "NULL")).cast(one.type).alias(one.name) for one in spec.fields)
+    return session.range(ROWS).select(*columns)
 
 
 def test_a_lookup_is_split_even_between_aggregations_on_its_key(large):
@@ -74,7 +74,8 @@ def test_the_syncs_joins_are_split_on_a_hot_user_device_manager_or_email(large):
 
 
 def test_survivors_are_chosen_before_the_shuffle_too(large):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(survivors(generated(large, SRC_USER, email="id"))))
+    plan = plan_of(survivors(generated(large, SRC_USER, email="id")))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_the_merge_reads_only_the_stored_columns_that_stay(spark, dataset):

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapferry.operators.profile import distinct_sketch, frequent_values, quantiles
-from snapferry.reports.sizing import PARENT_COLUMNS, approx_fanout_quantiles, approx_poll_cardinality, hot_reference_keys
+from snapferry.reports.sizing import (
+    PARENT_COLUMNS,
+    approx_fanout_quantiles,
+    approx_poll_cardinality,
+    hot_reference_keys,
+)
 from tests.support import by_key, duckdb_over
 
 

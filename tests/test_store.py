@@ -14,7 +14,8 @@ from snapferry.sources.store import ConcurrentRun, TableStore
 from snapferry.spec import Field, Generated, TableSpec
 from tests.support import frame
 
-LEFT, RIGHT = (TableSpec(name, "id", (Field("id", LongType(), default=Generated.SERIAL),)) for name in ("left", "right"))
+SERIAL_ID = Field("id", LongType(), default=Generated.SERIAL)
+LEFT, RIGHT = (TableSpec(name, "id", (SERIAL_ID,)) for name in ("left", "right"))
 
 
 @pytest.fixture
@@ -40,7 +41,8 @@ def test_tables_appear_together_and_old_versions_stay_readable(spark, store):
         draft.publish({"run": 2})
     after = TableStore(spark, store.root).current()
     assert (sizes(before), before.manifest.next_ids) == ([3, 0], {"left": 3, "right": 1})
-    assert (sizes(after), after.manifest.next_ids, after.manifest.notes) == ([5, 4], {"left": 12, "right": 4}, {"run": 2})
+    assert (sizes(after), after.manifest.next_ids) == ([5, 4], {"left": 12, "right": 4})
+    assert after.manifest.notes == {"run": 2}
 
 
 def test_a_run_that_fails_leaves_no_trace(spark, store, tmp_path):

@@ -8,7 +8,15 @@ import pytest
 
 from snapferry.crosscheck import crosscheck_sql
 from snapferry.fleet.polls import Poll
-from snapferry.fleet.schema import POLL_ASSIGNMENT, POLL_CONTROLLER, POLL_TABLES, POLL_USER, SOURCE_TABLES, SRC_USER, USER
+from snapferry.fleet.schema import (
+    POLL_ASSIGNMENT,
+    POLL_CONTROLLER,
+    POLL_TABLES,
+    POLL_USER,
+    SOURCE_TABLES,
+    SRC_USER,
+    USER,
+)
 from snapferry.plans.target import reset, scratch_copy
 from snapferry.sources.files import Journal
 from snapferry.sources.jdbc import append_rows
@@ -197,3 +205,9 @@ def test_an_unreachable_source_is_logged_and_the_service_goes_on(spark, new_data
     finally:
         service.stop()
     assert set(by_key(target.current().read(USER))) == {1}
+
+
+def test_a_landing_keeps_the_columns_that_it_began_with(tmp_path, inbox, target):
+    PollService(inbox, str(tmp_path / "landing"), [SkippedGrants(target)]).run_once()
+    with pytest.raises(ValueError, match="other columns"):
+        PollService(inbox, str(tmp_path / "landing"), [GrantChanges(target)]).run_once()

@@ -150,3 +150,11 @@ def test_named_views_follow_the_target(spark, target):
     add_grants(target, table(spark, "user_id bigint, unit_id bigint", [(3, 10)]), LATER)
     assert spark.table("user_controllers").count() == spark.newSession().table("fleet.user_controllers").count() == 4
     assert "password_hash" not in spark.table("fleet.user_full_info").columns
+
+
+def test_only_a_shadow_sync_takes_a_target_without_tables(spark, tmp_path):
+    source, bare = source_of(spark, ACCOUNTS, DEVICES, GRANTS), TableStore(spark, str(tmp_path))
+    with pytest.raises(Refused, match="lacks tgt_user"):
+        sync(source, bare, NOW)
+    assert sync(source, bare, NOW, shadow=True).tables[ASSIGNMENT.name].upserted == 3
+    assert list(bare.current().manifest.folders) == [USER.name]

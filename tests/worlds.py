@@ -233,7 +233,8 @@ class _Generator(random.Random):
                 {**login(), "provider": self.pick("alpha", "beta"), "provider_user_id": str(n)} for n in range(40)
             ],
             "tgt_mfa_factor": [
-                {**login(), "factor_type": "totp", **flags("is_enabled", "is_verified", "is_primary")} for _ in range(50)
+                {**login(), "factor_type": "totp", **flags("is_enabled", "is_verified", "is_primary")}
+                for _ in range(50)
             ],
         }
 
