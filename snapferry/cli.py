@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from snapferry import commands
 from snapferry.catalog import REHEARSALS, REPORTS
+from snapferry.fleet.schema import TARGET_BY_NAME
 from snapferry.plans.migrate import STEPS
 from snapferry.plans.target import Refused
 from snapferry.session import build_session
@@ -36,15 +38,19 @@ SOURCE, TARGET = ("--snapshot", "--source-db"), ("--target", "--target-db")
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "resume", False) and options.target_db:
+    if options.resume and options.target_db:
         parser.error("--resume needs --target, which remembers the steps; with --target-db use --set-aside")
     if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
         parser.error("--feed and --all-arrived need --inbox")
     if options.run is commands.serve and options.target_db and options.shadow:
         parser.error("--shadow needs --target")
+    if options.run is commands.report and options.ids and options.name != "lookup_listed_managers":
+        parser.error("only lookup_listed_managers takes --ids")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    # A local JVM inherits this. JDBC reads and writes times without a zone in the JVM's own zone.
+    os.environ["TZ"] = "UTC"
     try:
         options.run(spark or build_session(options.master), options)
     except (Refused, UnreadableSnapshot, ConcurrentRun) as error:
@@ -62,6 +68,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="snapferry", description="Migrate and sync users, companies, devices and grants.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--now", type=_utc_time, help="a fixed time for a single job, in place of the clock")
+    parser.set_defaults(resume=False, views_in=None, keep_versions=None)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[SparkSession, Namespace], None], *places: Sequence[str]) -> ArgumentParser:
@@ -90,7 +97,8 @@ def _parser() -> ArgumentParser:
     serve = command(commands.serve, ["--inbox", "--source-db"], TARGET, ["--state"])
     serve.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between runs (default: %(default)s)")
     serve.add_argument("--feed", action="append", default=[], choices=commands.FEEDS, help="also keep this feed")
-    serve.add_argument("--shadow", action="store_true", help="log how syncs would fare; --target may be a new folder")
+    serve.add_argument("--shadow", action="store_true", help="only log how syncs would fare, using a new --target")
+    serve.add_argument("--keep-versions", type=int, help="remove this run's own versions of --target beyond these")
     serve.add_argument("--once", action="store_true", help="run once and exit")
     serve.add_argument("--all-arrived", action="store_true", help="run once over a finished export without notices")
     for syncing in (sync, serve):
@@ -100,6 +108,8 @@ def _parser() -> ArgumentParser:
     for writing in (migrate, sync, serve):
         writing.add_argument("--views-in", metavar="DATABASE", help="keep --target's views in this catalog database")
 
+    repair = command(commands.repair, ["--rows"], TARGET)
+    repair.add_argument("table", choices=TARGET_BY_NAME)
     command(commands.status, ["--state"])
     command(commands.poll, SOURCE, ["--inbox"])
     command(commands.prune, SOURCE, TARGET)
@@ -111,6 +121,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--tables", action="append", default=[], metavar="PATH", help=_PLACES["--tables"])
     report.add_argument("--target", metavar="PATH", help=_PLACES["--target"])
+    report.add_argument("--ids", metavar="PATH", help="for lookup_listed_managers: a text file of user ids")
     rehearse = command(commands.rehearse, ["--tables"])
     rehearse.add_argument("name", choices=REHEARSALS, metavar="NAME", help=", ".join(REHEARSALS))
     read = command(commands.read, ["--target"])

@@ -13,12 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from snapferry.catalog import REHEARSALS, REPORTS
-from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, TARGET_TABLES
+from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, TARGET_BY_NAME, TARGET_TABLES
 from snapferry.plans import additions, database
 from snapferry.plans import target as targets
 from snapferry.plans.migrate import FAILED, STEPS, Migration
 from snapferry.plans.prune import prune as prune_target
-from snapferry.plans.resume import resume
+from snapferry.plans.resume import load_repairs, resume
 from snapferry.plans.sync import sync as sync_target
 from snapferry.plans.target import Refused
 from snapferry.runtime import Scratch, utc_now
@@ -83,6 +83,12 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
         raise Refused(f"the step '{failed.step_name}' was refused: {failed.violations}")
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Upsert corrected rows into a table, and take them out of its quarantine."""
+    with _target(spark, options) as target:
+        load_repairs(target, TARGET_BY_NAME[options.table], spark.read.parquet(options.rows), _now(options))
+
+
 def sync(spark: SparkSession, options: Namespace) -> None:
     """Apply one full snapshot to the target, all tables together or none."""
     limit = options.max_delete_share
@@ -161,7 +167,8 @@ def report(spark: SparkSession, options: Namespace) -> None:
     if options.target:
         version = TableStore(spark, options.target).current()
         tables |= {spec.name: version.read(spec) for spec in TARGET_TABLES}
-    _deliver(REPORTS[options.name](spark, tables), options.output)
+    given = {"listed": spark.read.csv(options.ids, "user_id bigint", mode="FAILFAST")} if options.ids else {}
+    _deliver(REPORTS[options.name](spark, tables, **given), options.output)
 
 
 def rehearse(spark: SparkSession, options: Namespace) -> None:
@@ -192,8 +199,8 @@ def _source(
 
 
 def _store(spark: SparkSession, options: Namespace) -> TableStore:
-    store = TableStore(spark, options.target)
-    if getattr(options, "views_in", None):
+    store = TableStore(spark, options.target, options.keep_versions)
+    if options.views_in:
         targets.offer_catalog_views(store, options.views_in)
     return store
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from snapferry.fleet.schema import NO_LOGO
 from snapferry.functions.values import empty_to_default, empty_to_null, strict_flag
-from snapferry.operators.merge import insert_if_absent
 from snapferry.operators.relational import map_columns
 from snapferry.operators.survivors import keep_best
 
@@ -43,8 +42,8 @@ def as_companies(users: DataFrame) -> DataFrame:
 
 
 def migrated_companies(users: DataFrame, hand_kept: DataFrame | None = None) -> DataFrame:
-    """The source's companies (origin 'source'), and the hand-kept ones that it lacks (origin 'manual')."""
-    companies = as_companies(founders(users)).withColumn("origin", F.lit("source"))
-    if hand_kept is None:
-        return companies
-    return insert_if_absent(companies, hand_kept.withColumn("origin", F.lit("manual")), "company_id")
+    """The founders' companies (origin 'source'), and the hand-kept ones that have none (origin 'manual')."""
+    companies = as_companies(candidates(users)).withColumn("origin", F.lit("source"))
+    if hand_kept is not None:
+        companies = companies.unionByName(hand_kept.withColumn("origin", F.lit("manual")))
+    return keep_best(companies, ["company_id"], [F.col("origin") != "source", "manager_id", "company_name"])

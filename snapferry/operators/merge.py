@@ -81,3 +81,10 @@ def merge_snapshot(
     passed = [f"new.`{column}`" for column in incoming.columns if column not in spec.columns]
     joined = new.alias("new").join(old.alias("old"), spec.key, "full")
     return joined.selectExpr(*map(merged, spec.columns), *passed, action)
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
+    """Insert new keys, overwrite the columns that `incoming` has in stored ones, and delete nothing."""
+    overwrite = [column for column in spec.columns_except(spec.key, spec.stamp) if column in incoming.columns]
+    merged = merge_snapshot(stored, incoming, spec, now, overwrite=overwrite).where(STAYS)
+    return insert_if_absent(merged.select(*spec.columns), stored, spec.key)

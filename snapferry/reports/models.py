@@ -16,7 +16,6 @@ from snapferry.operators.rates import fit_rates
 from snapferry.operators.relational import labels_where, lookup
 from snapferry.operators.survivors import keep_best
 from snapferry.runtime import Scratch
-from snapferry.sources.files import Folder
 from snapferry.sources.parquet import Tables, read_tables
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def access_level_model(spark: SparkSession, tables: Tables) -> DataFrame:
         f"avg(power(baseline - label, 2)) {held_out} AS baseline_error",
     ).first()
     log.info("access level model: %s", errors.asDict())
-    Folder(spark, scratch.path).create_record("errors.json", errors.asDict())
+    scratch.create_record("errors.json", errors.asDict())
     return scores.selectExpr("seq_key", "label", "split_name", "probability AS read_only_probability")
 
 

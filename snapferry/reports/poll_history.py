@@ -13,7 +13,7 @@ from snapferry.fleet.schema import IDENTITY, MFA_FACTOR, POLL_CONTROLLER, POLL_T
 from snapferry.fleet.users import survivors
 from snapferry.functions.text import has_text
 from snapferry.functions.values import empty_to_null
-from snapferry.operators.changes import key_turnover, snapshot_changes, unbroken_runs
+from snapferry.operators.changes import key_turnover, snapshot_changes, unbroken_runs, with_calendar
 from snapferry.operators.relational import labelled, lookup, with_child_counts
 from snapferry.runtime import Scratch, small_table, written
 from snapferry.sources.parquet import Tables, read_table, read_tables
@@ -65,7 +65,7 @@ def cursor_missed_changes(spark: SparkSession, tables: Tables) -> DataFrame:
         "poll_no int, cursor_time timestamp_ntz",
     )
     return (
-        lookup(changes, cursors, "poll_no", "inner")
+        with_calendar(changes, cursors, "poll_no")
         .withColumn("date_last_update", F.expr("IF(change_kind = 'delete', NULL, date_last_update)"))
         .where("(date_last_update > cursor_time) IS NOT TRUE")
         .select("poll_no", "unit_id", "change_kind", "cursor_time", "date_last_update")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapferry.sources.files import Folder
+from snapferry.sources.files import FreshFolder
 
 T = TypeVar("T")
 
@@ -63,15 +63,12 @@ def write_measured(rows: DataFrame, path: str, /, **measures: Column) -> dict[st
     return observation.get
 
 
-class Scratch:
-    """A new folder below the shared one. What is saved there outlives any executor.
-
-    Used in a `with` block, it is removed at the end of the block.
-    """
+class Scratch(FreshFolder):
+    """A fresh folder below the shared one. What is saved there outlives any executor."""
 
     def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, shared_folder(spark), purpose)
         self.spark = spark
-        self.path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage and tells Spark their size."""
@@ -83,12 +80,6 @@ class Scratch:
         measured = write_measured(rows, path, **measures)
         return self.spark.read.schema(rows.schema).parquet(path), measured
 
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        Folder(self.spark, self.path).remove()
-
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; wait for all of them, then raise the first error."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,10 +56,26 @@ class Folder:
         if self._files.exists(destination) or not self._files.rename(self._child(name), destination):
             raise FileExistsError(f"cannot create {self.path}/{new_name}")
 
+
+class FreshFolder(Folder):
+    """A folder below `parent` under a name never used before. It is the only kind that can be removed.
+
+    Used in a `with` block, it is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
     def remove(self) -> None:
-        """Remove the folder. Only for folders that the caller has made itself under a fresh name."""
         self._files.delete(self._root, True)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
 
 class Journal:
     """An append-only series of JSON records, one file each, numbered from 1 without gaps."""

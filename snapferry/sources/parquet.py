@@ -39,7 +39,8 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """Read one table's files as they appear, with its declared schema."""
-    reader = spark.readStream.schema(spec.schema)
+    # By default a file stream ignores files that are a week older than the newest one.
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a single file unless a pattern names it; this one matches a file or a folder.

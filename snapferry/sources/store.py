@@ -2,7 +2,7 @@
 
 Every write goes to a new folder under `data/`. A small record under `versions/` then says which folders
 make up each table, and readers use the newest record. A run that stops before it has written its record has
-changed nothing, and published files are never altered or removed.
+changed nothing, and published files are never altered.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import copy
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import islice
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snapferry.operators.numbering import next_id
 from snapferry.runtime import write_measured
-from snapferry.sources.files import Folder, Journal
+from snapferry.sources.files import Folder, FreshFolder, Journal
 from snapferry.sources.parquet import empty_table
 from snapferry.spec import TableSpec
 
@@ -91,7 +93,7 @@ class Draft(Version):
     def __init__(self, base: Version):
         super().__init__(base.store, base.number + 1, copy.deepcopy(base.manifest))
         self.base = base
-        self._folder = f"data/{self.number:010d}-{uuid.uuid4().hex}"
+        self.folder = FreshFolder(self.store.spark, f"{self.store.root}/data", f"{self.number:010d}")
         self._abandoned = True
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> int:
@@ -128,15 +130,14 @@ class Draft(Version):
         except FileExistsError as error:
             self._abandoned = True
             raise ConcurrentRun(f"{self.store.root} has changed since this run began") from error
-        for follower in self.store.followers:
-            follower(self)
+        self.store.published(self)
 
     def _declare(self, spec: TableSpec, folders: list[str]) -> None:
         self.manifest.schemas[spec.name] = ", ".join(f"`{one.name}` {one.type.simpleString()}" for one in spec.fields)
         self.manifest.folders[spec.name] = folders
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, dict[str, int]]:
-        folder = f"{self._folder}/{spec.name}-{uuid.uuid4().hex[:8]}"
+        folder = f"data/{self.folder.name}/{spec.name}-{uuid.uuid4().hex[:8]}"
         typed = rows.selectExpr(*(f"CAST(`{one.name}` AS {one.type.simpleString()})" for one in spec.fields))
         measures = {"rows": F.count("*"), **({"next_id": next_id(spec.key)} if spec.is_serial else {})}
         return folder, write_measured(typed, f"{self.store.root}/{folder}", **measures)
@@ -146,17 +147,25 @@ class Draft(Version):
 
     def __exit__(self, *error: object) -> None:
         if self._abandoned:
-            Folder(self.store.spark, f"{self.store.root}/{self._folder}").remove()
+            self.folder.remove()
 
 
 class TableStore:
-    """A set of tables in one folder. It has one writer at a time and any number of readers."""
+    """A set of tables in one folder. It has one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A standing service would fill any disk with versions. With `keep_versions`, this object removes the folders
+    that it has written itself once that many newer versions do without them. It leaves those of other runs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("the current version has to be kept")
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.versions = Journal(spark, f"{self.root}/versions")
-        self.followers: list[Callable[[Version], None]] = []
+        self._keep_versions = keep_versions
+        self._own_folders: list[FreshFolder] = []
+        self._followers: list[Callable[[Version], None]] = []
 
     def current(self) -> Version:
         return self.version(self.versions.last_number())
@@ -170,6 +179,19 @@ class TableStore:
 
     def follow(self, follower: Callable[[Version], None]) -> None:
         """Call `follower` with the current version, if there is one, and with each that this object publishes."""
-        self.followers.append(follower)
+        self._followers.append(follower)
         if (version := self.current()).number:
             follower(version)
+
+    def published(self, draft: Draft) -> None:
+        """Called by a draft that has become the current version."""
+        for follower in self._followers:
+            follower(draft)
+        if self._keep_versions is None:
+            return
+        self._own_folders.append(draft.folder)
+        kept = islice(self.versions.newest_first(), self._keep_versions)
+        in_use = {dirname(path) for record in kept for paths in record["folders"].values() for path in paths}
+        for folder in [folder for folder in self._own_folders if f"data/{folder.name}" not in in_use]:
+            folder.remove()
+            self._own_folders.remove(folder)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from snapferry.operators.relational import labelled
 from snapferry.operators.survivors import keep_one
 from snapferry.runtime import concurrently
-from snapferry.sources.files import Folder, Journal
+from snapferry.sources.files import Folder, FreshFolder, Journal
 from snapferry.sources.parquet import empty_table, stream_table
 from snapferry.spec import TableSpec
 
@@ -59,12 +58,11 @@ class Landing:
             fresh = fresh.join(self.read(spec, begun).select(*identity), identity, "left_anti")
 
         # Appending in place would also commit whatever a crashed write had left in the same folder.
-        delivery = f"batch{batch_id}-{uuid.uuid4().hex}"
-        fresh.write.partitionBy("poll_no").parquet(f"{self._folder.path}/_staging/{delivery}")
-        for number in received:
-            if self._folder.has(staged := f"_staging/{delivery}/poll_no={number}"):
-                self._folder.move(staged, f"{spec.name}/poll_no={number}/delivery={delivery}")
-        Folder(self.spark, f"{self._folder.path}/_staging/{delivery}").remove()
+        with FreshFolder(self.spark, f"{self._folder.path}/_staging", f"batch{batch_id}") as delivery:
+            fresh.write.partitionBy("poll_no").parquet(delivery.path)
+            for number in received:
+                if self._folder.has(staged := f"_staging/{delivery.name}/poll_no={number}"):
+                    self._folder.move(staged, f"{spec.name}/poll_no={number}/delivery={delivery.name}")
         polls = [{"poll_no": number, "rows": rows} for number, rows in received.items()]
         receipts.append({"polls": polls}, after=batch_id)
 

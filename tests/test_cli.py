@@ -66,6 +66,13 @@ def test_from_one_database_to_another(spark, run, dataset, new_database, tmp_pat
     assert [row.updated_at > started for row in read_database_table(spark, target, USER).collect()] == [True] * 19
 
 
+def test_managers_are_looked_up_from_a_list_with_repeats(spark, run, dataset, tmp_path):
+    (tmp_path / "ids.txt").write_text("3\n3\n999\n")
+    places = ("--tables", dataset("tidy"), "--ids", tmp_path / "ids.txt", "--output", tmp_path / "found")
+    assert run("report", "lookup_listed_managers", *places) == 0
+    assert sorted(row.unit_id for row in spark.read.parquet(str(tmp_path / "found")).collect()) == [3, 15]
+
+
 def test_wrong_usage_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["migrate", "--snapshot", "tables", "--target-db", "database.json", "--resume"])

@@ -28,7 +28,10 @@ def comparisons(request, spark, dataset):
     selected = [item.callspec.params for item in request.session.items if item.function is test_matches_its_sql]
     cases = [(case["name"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(4)
-    yield {(name, data): pool.submit(assert_matches_sql, QUERIES[name], spark, dataset(data)) for name, data in cases}
+    yield {
+        (name, data): pool.submit(assert_matches_sql, QUERIES[name], spark.newSession(), dataset(data))
+        for name, data in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,12 +1,13 @@
 """What the migration stores, refuses and remembers. All accounts here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapferry.fleet.schema import ASSIGNMENT, COMPANY, CONTROLLER, NO_LOGO, NO_PHONE, TARGET_TABLES, USER
 from snapferry.fleet.views import VIEWS
 from snapferry.operators.quarantine import quarantine_of
 from snapferry.plans.migrate import COMPANIES, CONTROLLERS, USERS, Migration, recorded_outcomes
-from snapferry.plans.resume import resume
+from snapferry.plans.resume import load_repairs, resume
 from snapferry.plans.sync import sync
 from snapferry.plans.target import Refused, reset, scratch_copy
 from snapferry.reports.target_review import target_rule_audit
@@ -78,6 +79,21 @@ def test_a_stopped_migration_reports_all_orphans_and_can_be_resumed(spark, targe
     assert target.current().number == final.number
 
 
+def test_repaired_rows_leave_the_quarantine_only_if_all_are_valid(spark, target):
+    migration = Migration(source_of(spark, ACCOUNTS, DEVICES), target, NOW)
+    migration.run()
+    resume(migration)
+    set_aside = target.current().read(quarantine_of(CONTROLLER))
+    with pytest.raises(Refused, match="company_id"):
+        load_repairs(target, CONTROLLER, set_aside.withColumn("owner_id", F.lit(2)), NOW)
+
+    load_repairs(target, CONTROLLER, set_aside.where("unit_id < 13").withColumn("owner_id", F.lit(2)), NOW)
+    load_repairs(target, CONTROLLER, table(spark, "unit_id bigint, owner_id bigint", [(10, None)]), NOW)
+    stored = target.current().read(CONTROLLER).select("unit_id", "sim_card_no", "owner_id", "date_last_updated")
+    assert bag(stored) == bag([(10, "SIM10", None, NOW), (11, "SIM11", 2, None), (12, "SIM12", 2, None)])
+    assert set(by_key(target.current().read(quarantine_of(CONTROLLER)))) == {13}
+
+
 def test_resuming_is_refused_once_a_sync_has_filled_the_tables(spark, target):
     migration = Migration(source_of(spark, [account(1), account(2, email="u1@example.com")]), target, NOW)
     assert migration.run()[0].violations == {"email: unique": 1}

@@ -64,6 +64,16 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert sizes(store.current()) == [2, 0]
 
 
+def test_a_run_removes_only_its_own_folders_and_only_when_no_kept_version_needs_them(spark, store, tmp_path):
+    service = TableStore(spark, store.root, keep_versions=2)
+    for spec, size in [(RIGHT, 7), (LEFT, 4), (LEFT, 5), (LEFT, 6)]:
+        with service.draft() as draft:
+            draft.replace(spec, spark.range(size))
+            draft.publish()
+    assert [sizes(store.version(number)) for number in (1, 4, 5)] == [[3, 0], [5, 7], [6, 7]]
+    assert sorted(int(path.name[:10]) for path in (tmp_path / "a store" / "data").iterdir()) == [1, 2, 4, 5]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(LookupError, match="no table left"):
         TableStore(spark, str(tmp_path)).current().read(LEFT)

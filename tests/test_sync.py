@@ -152,9 +152,11 @@ def test_named_views_follow_the_target(spark, target):
     assert "password_hash" not in spark.table("fleet.user_full_info").columns
 
 
-def test_only_a_shadow_sync_takes_a_target_without_tables(spark, tmp_path):
+def test_a_shadow_sync_and_a_real_one_cannot_share_a_target(spark, target, tmp_path):
     source, bare = source_of(spark, ACCOUNTS, DEVICES, GRANTS), TableStore(spark, str(tmp_path))
-    with pytest.raises(Refused, match="lacks tgt_user"):
+    with pytest.raises(Refused, match="lacks tables"):
         sync(source, bare, NOW)
+    with pytest.raises(Refused, match="real target"):
+        sync(source, target, NOW, shadow=True)
     assert sync(source, bare, NOW, shadow=True).tables[ASSIGNMENT.name].upserted == 3
     assert list(bare.current().manifest.folders) == [USER.name]
