@@ -43,7 +43,7 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows`, where one key may be very frequent, to a table that has one row per key.
+    """Join `rows`, where one key may be very frequent, to a table that has one row per key, or a few.
 
     `on` names the key columns, or maps those of `rows` to those of `table`. The result has the columns of
     `rows`, followed by the table's other columns. Null keys match nothing. Name the most selective key

@@ -13,9 +13,9 @@ from snapferry.fleet.schema import IDENTITY, MFA_FACTOR, POLL_CONTROLLER, POLL_T
 from snapferry.fleet.users import survivors
 from snapferry.functions.text import has_text
 from snapferry.functions.values import empty_to_null
-from snapferry.operators.changes import key_turnover, snapshot_changes, unbroken_runs, with_calendar
+from snapferry.operators.changes import key_turnover, snapshot_changes, unbroken_runs
 from snapferry.operators.relational import labelled, lookup, with_child_counts
-from snapferry.runtime import Scratch, small_table, written
+from snapferry.runtime import Scratch, side_table, written
 from snapferry.sources.parquet import Tables, read_table, read_tables
 
 # A poll raises the alarm when more than one in this many keys has vanished.
@@ -59,13 +59,13 @@ def cursor_missed_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     compared = SRC_CONTROLLER.columns_except("unit_id", "date_last_update")
     series = once_each(devices, *SRC_CONTROLLER.columns)
     changes = snapshot_changes(series, "poll_no", [poll.number for poll in polls], "unit_id", compared)
-    cursors = small_table(
+    cursors = side_table(
         spark,
-        ({"poll_no": poll.number, "cursor_time": previous.time} for previous, poll in pairwise(polls)),
+        [{"poll_no": poll.number, "cursor_time": previous.time} for previous, poll in pairwise(polls)],
         "poll_no int, cursor_time timestamp_ntz",
     )
     return (
-        with_calendar(changes, cursors, "poll_no")
+        lookup(changes, cursors, "poll_no", "inner")
         .withColumn("date_last_update", F.expr("IF(change_kind = 'delete', NULL, date_last_update)"))
         .where("(date_last_update > cursor_time) IS NOT TRUE")
         .select("poll_no", "unit_id", "change_kind", "cursor_time", "date_last_update")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any, TypeVar
@@ -12,6 +12,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from snapferry.sources.files import FreshFolder
 
 T = TypeVar("T")
 
+BROADCAST_RECORDS = 100_000
+
 
 def utc_now() -> datetime:
     """The current time in the form that the tables hold: UTC, without a zone."""
@@ -93,3 +96,9 @@ def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     """A few records, such as a job's counts, as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+
+
+def side_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """Narrow records to join large tables to. Up to `BROADCAST_RECORDS` are broadcast; more are shuffled."""
+    table = small_table(spark, records, schema)
+    return F.broadcast(table) if len(records) <= BROADCAST_RECORDS else table

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import takewhile
@@ -33,7 +34,6 @@ class Service(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.stopping = threading.Event()
-        self._running = threading.Lock()
         self._query: StreamingQuery | None = None
 
     @abstractmethod
@@ -50,20 +50,24 @@ class Service(ABC):
     def stop(self) -> None:
         """Let the current run finish, and start no other."""
         self.stopping.set()
-        with self._running:
-            if self._query is not None:
-                self._query.stop()
+        if self._query is None:
+            return
+        # Stopping a query interrupts its batch. Batches after this one do nothing, so they need no waiting for.
+        finished = self._last_finished_batch()
+        while self._query.status["isTriggerActive"] and self._last_finished_batch() == finished:
+            time.sleep(0.05)
+        self._query.stop()
+
+    def _last_finished_batch(self) -> int | None:
+        progress = self._query.lastProgress
+        return None if progress is None else progress["batchId"]
 
     def _tick(self, _ticks: DataFrame, _batch_id: int) -> None:
-        if not self._running.acquire(blocking=False):
-            return
         try:
             if not self.stopping.is_set():
                 self.run_once()
         except Exception:
             log.exception("the run failed; the next one will try again")
-        finally:
-            self._running.release()
 
 
 class PollConsumer(Protocol):
