@@ -38,27 +38,39 @@ SOURCE, TARGET = ("--snapshot", "--source-db"), ("--target", "--target-db")
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.resume and options.target_db:
-        parser.error("--resume needs --target, which remembers the steps; with --target-db use --set-aside")
-    if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
-        parser.error("--feed and --all-arrived need --inbox")
-    if options.run is commands.serve and options.target_db and options.shadow:
-        parser.error("--shadow needs --target")
-    if options.run is commands.report and options.ids and options.name != "lookup_listed_managers":
-        parser.error("only lookup_listed_managers takes --ids")
+    if problem := _conflict(options):
+        parser.error(problem)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     # A local JVM inherits this. JDBC reads and writes times without a zone in the JVM's own zone.
     os.environ["TZ"] = "UTC"
     try:
-        options.run(spark or build_session(options.master), options)
+        options.run(spark or build_session(options.master, dict(options.conf)), options)
     except (Refused, UnreadableSnapshot, ConcurrentRun) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _conflict(options: Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if options.resume and options.target_db:
+        return "--resume needs --target, which remembers the steps; with --target-db use --set-aside"
+    if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
+        return "--feed and --all-arrived need --inbox"
+    if options.run is commands.serve and options.target_db and options.shadow:
+        return "--shadow needs --target"
+    if options.run is commands.report and options.ids and options.name != "lookup_listed_managers":
+        return "only lookup_listed_managers takes --ids"
+    return None
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -67,6 +79,7 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="snapferry", description="Migrate and sync users, companies, devices and grants.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     parser.add_argument("--now", type=_utc_time, help="a fixed time for a single job, in place of the clock")
     parser.set_defaults(resume=False, views_in=None, keep_versions=None)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -91,7 +104,7 @@ def _parser() -> ArgumentParser:
     mode = migrate.add_mutually_exclusive_group()
     mode.add_argument("--step", choices=[step.name for step in STEPS], help="run only this load, without a reset")
     mode.add_argument("--resume", action="store_true", help="finish a stopped migration, setting bad rows aside")
-    mode.add_argument("--set-aside", action="store_true", help="migrate, and resume at once if a step is refused")
+    mode.add_argument("--set-aside", metavar="PATH", help="resume at once, and copy the refused rows to this folder")
 
     sync = command(commands.sync, SOURCE, TARGET)
     serve = command(commands.serve, ["--inbox", "--source-db"], TARGET, ["--state"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapferry.catalog import REHEARSALS, REPORTS
 from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, TARGET_BY_NAME, TARGET_TABLES
+from snapferry.operators.quarantine import quarantine_of
 from snapferry.plans import additions, database
 from snapferry.plans import target as targets
 from snapferry.plans.migrate import FAILED, STEPS, Migration
@@ -23,7 +24,7 @@ from snapferry.plans.sync import sync as sync_target
 from snapferry.plans.target import Refused
 from snapferry.runtime import Scratch, utc_now
 from snapferry.sources.jdbc import Database
-from snapferry.sources.parquet import has_table
+from snapferry.sources.parquet import has_table, table_path
 from snapferry.sources.snapshot import open_snapshot
 from snapferry.sources.store import TableStore
 from snapferry.spec import TableSpec
@@ -76,6 +77,9 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
                 outcomes = [] if options.resume else migration.run()
             if options.resume or options.set_aside:
                 outcomes = resume(migration)
+            if options.set_aside:
+                for quarantine in (quarantine_of(step.table) for step in STEPS):
+                    _deliver(target.current().read_or_empty(quarantine), table_path(options.set_aside, quarantine))
             failed = next((outcome for outcome in outcomes if outcome.status == FAILED), None)
             if failed:
                 _deliver(target.current().read(steps[failed.step_name].report), options.violations)

@@ -12,7 +12,8 @@ FROM (
            nullif(controller_model, '') AS model_type, nullif(linux_time_zone_id, '') AS timezone_id,
            production_status AS status, coalesce(device.activated = 1, false) AS activated, device.date_created,
            date_last_update AS date_last_updated, nullif(site_location, '') AS creator,
-           [trim(piece, spaces) FOR piece IN string_split(coalesce(suburb, ''), ',') IF trim(piece, spaces) <> ''] AS tags,
+           [trim(piece, spaces) FOR piece IN string_split(coalesce(suburb, ''), ',')
+               IF trim(piece, spaces) <> ''] AS tags,
            nullif(manager.email, '') AS billing_email, nullif(barcode, '') AS bar_code,
            nullif(cust_po, '') AS po_number, nullif(serials, '') AS spare_parts, nullif(notes, '') AS notes
     FROM (SELECT *, (FROM white_space) AS spaces FROM src_controller) device

@@ -1,7 +1,8 @@
 -- The user table after a sync; `bad` rows break a value rule.
 -- uses: survivors
 SELECT *,
-       (company_id IS NULL OR password_hash IS NULL OR length(rtrim(email, ' ')) > 100 OR length(rtrim(mobile, ' ')) > 50
+       (company_id IS NULL OR password_hash IS NULL OR length(rtrim(email, ' ')) > 100
+           OR length(rtrim(mobile, ' ')) > 50
         OR length(rtrim(name, ' ')) > 100 OR length(rtrim(password_hash, ' ')) > 255) IS TRUE AS bad
 FROM (
     SELECT user_id, s.company_id, s.email,

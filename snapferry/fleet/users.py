@@ -1,6 +1,6 @@
 """Accounts: which ones survive the deduplication by email, and what they become in the target.
 
-Functions with a `within` argument judge each value of those columns, such as each poll, on its own.
+Functions with a `within` argument treat each value of those columns, such as each poll, on its own.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@ WITH people AS (
 ), judged AS (
     SELECT *,
            (owner_id IN (FROM people)) IS TRUE AS owner_gone,
-           (company_id IN (SELECT company_id FROM tgt_company WHERE manager_id IN (FROM people))) IS TRUE AS company_gone
+           (company_id IN (SELECT company_id FROM tgt_company WHERE manager_id IN (FROM people)))
+               IS TRUE AS company_gone
     FROM tgt_controller
 )
 SELECT unit_id, if(owner_gone, NULL, owner_id) AS owner_id, if(company_gone, NULL, company_id) AS company_id,

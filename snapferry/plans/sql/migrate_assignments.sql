@@ -5,6 +5,7 @@ FROM (
            TIMESTAMP '2025-07-01' AS created_at, TIMESTAMP '2025-07-01' AS updated_at,
            (user_id IN (SELECT user_id FROM tgt_user)) IS NOT TRUE AS user_orphan,
            (unit_id IN (SELECT unit_id FROM tgt_controller)) IS NOT TRUE AS unit_orphan,
-           user_id IS NOT NULL AND unit_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id, unit_id) > 1 AS pair_repeated
+           user_id IS NOT NULL AND unit_id IS NOT NULL
+               AND count(*) OVER (PARTITION BY user_id, unit_id) > 1 AS pair_repeated
     FROM mapped_grants
 )

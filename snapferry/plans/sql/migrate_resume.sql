@@ -17,5 +17,6 @@ WITH people AS (
     UNION ALL SELECT 3, count(*) FROM devices
     UNION ALL SELECT 4, count(*) FROM grants
 )
-SELECT step_name, status <> 'committed' AS resumed, rows_offered, rows_offered - rows_stored AS rows_quarantined, rows_stored
+SELECT step_name, status <> 'committed' AS resumed, rows_offered, rows_offered - rows_stored AS rows_quarantined,
+       rows_stored
 FROM migration_steps JOIN kept USING (step_no)

@@ -9,7 +9,8 @@ WITH counted(table_name, rows_before, cascaded_rows, stale, synced) AS (
     FROM tgt_controller
     UNION ALL
     SELECT 'tgt_assignment', count(*), count(*) FILTER (is_cascaded),
-           count(*) FILTER (NOT is_cascaded AND id NOT IN (SELECT id FROM kept_grants)), (SELECT count(*) FROM kept_grants)
+           count(*) FILTER (NOT is_cascaded AND id NOT IN (SELECT id FROM kept_grants)),
+           (SELECT count(*) FROM kept_grants)
     FROM stored_grants
     UNION ALL
     SELECT 'tgt_company', count(*), 0, 0, NULL FROM tgt_company

@@ -15,6 +15,7 @@ from snapferry.functions.text import has_text
 from snapferry.functions.values import empty_to_null
 from snapferry.operators.changes import key_turnover, snapshot_changes, unbroken_runs
 from snapferry.operators.relational import labelled, lookup, with_child_counts
+from snapferry.operators.survivors import keep_one
 from snapferry.runtime import Scratch, side_table, written
 from snapferry.sources.parquet import Tables, read_table, read_tables
 
@@ -57,7 +58,7 @@ def cursor_missed_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     devices = read_table(spark, tables, POLL_CONTROLLER)
     polls = find_polls(devices)
     compared = SRC_CONTROLLER.columns_except("unit_id", "date_last_update")
-    series = once_each(devices, *SRC_CONTROLLER.columns)
+    series = keep_one(devices, ["unit_id", "poll_no"])
     changes = snapshot_changes(series, "poll_no", [poll.number for poll in polls], "unit_id", compared)
     cursors = side_table(
         spark,

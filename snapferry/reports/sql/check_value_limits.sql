@@ -15,6 +15,7 @@ SELECT table_name, row_key, column_name, 'length' AS rule, length(rtrim(text, '
 FROM cells
 WHERE measured > allowed
 UNION ALL
-SELECT 'src_controller', unit_id, 'serial_no', 'range', serial_no, CAST(if(serial_no < 0, -2147483648, 2147483647) AS BIGINT)
+SELECT 'src_controller', unit_id, 'serial_no', 'range', serial_no,
+       CAST(if(serial_no < 0, -2147483648, 2147483647) AS BIGINT)
 FROM src_controller
 WHERE serial_no NOT BETWEEN -2147483648 AND 2147483647

@@ -1,7 +1,8 @@
 WITH polls AS (
     SELECT poll_no, row_number() OVER (ORDER BY poll_no) AS place FROM poll_controller GROUP BY poll_no
 ), states AS (
-    SELECT DISTINCT unit_id, place, c.poll_no, nullif(acc_manager_id, 0) AS manager_id, nullif(company_id, 0) AS company_id
+    SELECT DISTINCT unit_id, place, c.poll_no, nullif(acc_manager_id, 0) AS manager_id,
+           nullif(company_id, 0) AS company_id
     FROM poll_controller c
     JOIN polls USING (poll_no)
     LEFT JOIN poll_user u ON u.poll_no = c.poll_no AND user_id = nullif(acc_manager_id, 0)

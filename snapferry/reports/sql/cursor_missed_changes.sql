@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT poll_no, lag(poll_no) OVER (ORDER BY poll_no) AS previous, lag(max(polled_at)) OVER (ORDER BY poll_no) AS cursor_time
+    SELECT poll_no, lag(poll_no) OVER (ORDER BY poll_no) AS previous,
+           lag(max(polled_at)) OVER (ORDER BY poll_no) AS cursor_time
     FROM poll_controller
     GROUP BY poll_no
     QUALIFY previous IS NOT NULL

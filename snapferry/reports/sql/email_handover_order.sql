@@ -10,7 +10,8 @@ WITH RECURSIVE waiting AS (
     FROM walk JOIN waiting ON waiting.user_id = reached
     WHERE reached <> walk.user_id
 )
-SELECT user_id, blocker_id, if(bool_or(reached = user_id), NULL, max(steps)) AS wave, bool_or(reached = user_id) AS in_ring,
+SELECT user_id, blocker_id, if(bool_or(reached = user_id), NULL, max(steps)) AS wave,
+       bool_or(reached = user_id) AS in_ring,
        if(in_ring, min(reached), arg_max(reached, steps)) AS chain_id
 FROM walk
 GROUP BY user_id, blocker_id

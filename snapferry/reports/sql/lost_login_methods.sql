@@ -1,6 +1,7 @@
 -- uses: accounts
 SELECT m.*,
-       CASE WHEN a.user_id IS NULL THEN 'not_in_source' WHEN email_key IS NULL THEN 'no_email' ELSE 'duplicate' END AS reason,
+       CASE WHEN a.user_id IS NULL THEN 'not_in_source'
+            WHEN email_key IS NULL THEN 'no_email' ELSE 'duplicate' END AS reason,
        winner_id AS survivor_id
 FROM (
     SELECT 'identity' AS kind, id, user_id, provider AS method_name FROM tgt_identity

@@ -8,7 +8,8 @@ FROM (
     SELECT 'src_controller', count(*), count(*), count(*) FROM src_controller
     UNION ALL
     SELECT 'src_assignment', count(*),
-           count(*) FILTER (user_id IN (SELECT user_id FROM survivors) AND unit_id IN (SELECT unit_id FROM src_controller)),
+           count(*) FILTER (user_id IN (SELECT user_id FROM survivors)
+               AND unit_id IN (SELECT unit_id FROM src_controller)),
            (SELECT count(*) FROM kept_grants)
     FROM src_assignment
 )

@@ -4,7 +4,8 @@ WITH held(user_id, unit_id, way) AS (
     SELECT owner_id, unit_id, 'owned' FROM tgt_controller
     UNION ALL
     SELECT user_id, unit_id, 'managed'
-    FROM (SELECT user_id, unnest(managed_company_ids) AS company_id FROM tgt_user) JOIN tgt_controller USING (company_id)
+    FROM (SELECT user_id, unnest(managed_company_ids) AS company_id FROM tgt_user)
+    JOIN tgt_controller USING (company_id)
 )
 SELECT user_id,
        count(DISTINCT unit_id) FILTER (way = 'granted') AS granted_units,

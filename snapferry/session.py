@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged on compressed bytes, and rows that share a key compress well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2000 partitions Spark otherwise reports only the average size of shuffle blocks, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A standing sync repeats more than the default hundred generated classes on every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each column expression takes longer than planning a small job.

@@ -23,9 +23,11 @@ def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
 
 def read_table(spark: SparkSession, tables: Tables, spec: TableSpec) -> DataFrame:
     """Read one table with its declared schema."""
-    if isinstance(tables, Mapping):
-        return tables[spec.name]
-    return spark.read.schema(spec.schema).parquet(table_path(tables, spec))
+    if not isinstance(tables, Mapping):
+        return spark.read.schema(spec.schema).parquet(table_path(tables, spec))
+    if spec.name not in tables:
+        raise LookupError(f"{spec.name} is needed, but the given tables are {sorted(tables)}")
+    return tables[spec.name]
 
 
 def read_tables(spark: SparkSession, tables: Tables, *specs: TableSpec) -> list[DataFrame]:

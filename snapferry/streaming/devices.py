@@ -15,7 +15,7 @@ from snapferry.operators.changes import with_neighbours
 from snapferry.operators.quarantine import quarantine_of
 from snapferry.operators.relational import union_all
 from snapferry.operators.rules import breaks_any, broken_rules, value_rules
-from snapferry.operators.survivors import keep_best
+from snapferry.operators.survivors import keep_best, keep_one
 from snapferry.runtime import concurrently
 from snapferry.sources.parquet import stream_table
 from snapferry.sources.store import Draft, TableStore
@@ -115,7 +115,8 @@ class LastSeenControllers:
         numbers = poll_numbers(batch)
         with self.store.draft() as draft:
             known = draft.read_or_empty(self.sightings).where(F.col("poll_no").isin(numbers))
-            unseen = batch.distinct().join(known, ["unit_id", "poll_no"], "left_anti")
+            identity = ["unit_id", "poll_no"]
+            unseen = keep_one(batch, identity).join(known, identity, "left_anti")
             if not draft.append(self.sightings, unseen):
                 return
             fresh = draft.latest_part(self.sightings)

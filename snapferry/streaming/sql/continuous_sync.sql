@@ -19,7 +19,8 @@ WITH applied AS (
     GROUP BY seq_key
 )
 SELECT seq_key AS id, user_id, display_name AS user_name, email AS user_email, unit_id, system_id, sim_card_no,
-       CAST(if(access_level = 0, 0, 50) AS SMALLINT) AS permission, coalesce(send_sms_alarm = 1, false) AS send_sms_alarm,
+       CAST(if(access_level = 0, 0, 50) AS SMALLINT) AS permission,
+       coalesce(send_sms_alarm = 1, false) AS send_sms_alarm,
        coalesce(send_email_alarm IN ('1', 'true'), false) AS send_email_alarm,
        coalesce(inserted_at, (SELECT created_at FROM tgt_assignment WHERE tgt_assignment.id = seq_key)) AS created_at,
        started_at AS updated_at

@@ -22,5 +22,6 @@ SELECT poll_no, started_at, if(failed_table IS NULL, 'ok', 'failed') AS status,
        (SELECT count(DISTINCT unit_id) FROM poll_controller p WHERE p.poll_no = a.poll_no) AS controllers_read,
        (SELECT count(*) FROM grants p WHERE p.poll_no = a.poll_no) AS grants_read,
        (SELECT count(*) FROM grants p WHERE p.poll_no = a.poll_no AND skipped) AS grants_skipped,
-       (SELECT count(DISTINCT (user_id, unit_id)) FROM grants p WHERE p.poll_no = a.poll_no AND NOT skipped) AS grants_kept
+       (SELECT count(DISTINCT (user_id, unit_id)) FROM grants p WHERE p.poll_no = a.poll_no
+           AND NOT skipped) AS grants_kept
 FROM attempts a

@@ -8,6 +8,7 @@ SELECT poll_no, false AS is_running, started_at AS last_sync_time, sync_count, e
        failed_table AS last_error_table
 FROM ended
 UNION ALL
-SELECT poll_no, true, started_at, lag(sync_count, 1, 0) OVER polls, lag(error_poll) OVER polls, lag(failed_table) OVER polls
+SELECT poll_no, true, started_at, lag(sync_count, 1, 0) OVER polls, lag(error_poll) OVER polls,
+       lag(failed_table) OVER polls
 FROM ended
 WINDOW polls AS (ORDER BY poll_no)

@@ -8,6 +8,7 @@ from snapferry.runtime import utc_now
 from snapferry.sources.jdbc import append_rows, read_database_table
 from snapferry.sources.parquet import read_table
 from snapferry.sources.store import TableStore
+from tests.worlds import account, write_world
 
 
 @pytest.fixture
@@ -66,6 +67,17 @@ def test_from_one_database_to_another(spark, run, dataset, new_database, tmp_pat
     assert [row.updated_at > started for row in read_database_table(spark, target, USER).collect()] == [True] * 19
 
 
+def test_rows_set_aside_on_the_way_into_a_database_are_kept(spark, run, new_database, tmp_path):
+    target = new_database()
+    (tmp_path / "target.json").write_text(json.dumps({"url": target.url}))
+    world = {"src_user": [account(1), account(2, company_id=None)]}
+    places = ("--snapshot", write_world(tmp_path / "snapshot", world), "--target-db", tmp_path / "target.json")
+    assert run("migrate", *places, "--set-aside", tmp_path / "aside") == 0
+    assert [row.user_id for row in read_database_table(spark, target, USER).collect()] == [1]
+    (refused,) = spark.read.parquet(str(tmp_path / "aside" / "quarantine_tgt_user.parquet")).collect()
+    assert (refused.user_id, refused.reasons) == (2, ["company_id: required"])
+
+
 def test_managers_are_looked_up_from_a_list_with_repeats(spark, run, dataset, tmp_path):
     (tmp_path / "ids.txt").write_text("3\n3\n999\n")
     places = ("--tables", dataset("tidy"), "--ids", tmp_path / "ids.txt", "--output", tmp_path / "found")

@@ -58,6 +58,16 @@ def test_a_lookup_is_split_even_between_aggregations_on_its_key(large):
     assert "skew=true" in final_plan_of(above)
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2100")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    rows = session.range(0, ROWS, numPartitions=4).selectExpr(f"{A_THIRD_IS_ONE} AS key", "xxhash64(id) AS value")
+    assert "skew=true" in final_plan_of(lookup(rows, session.range(ROWS).selectExpr("id AS key", "id"), "key"))
+
+
 def test_the_syncs_joins_are_split_on_a_hot_user_device_manager_or_email(large):
     users = generated(large, SRC_USER, email=f"concat({A_THIRD_IS_ONE}, '@example.com')", company_id="id")
     devices = generated(large, SRC_CONTROLLER, acc_manager_id=A_THIRD_IS_ONE, system_id="md5(string(id))")

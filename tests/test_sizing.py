@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from snapferry.fleet.schema import POLL_ASSIGNMENT
 from snapferry.operators.profile import distinct_sketch, frequent_values, quantiles
 from snapferry.reports.sizing import (
     PARENT_COLUMNS,
@@ -13,7 +14,8 @@ from snapferry.reports.sizing import (
     approx_poll_cardinality,
     hot_reference_keys,
 )
-from tests.support import by_key, duckdb_over
+from tests.support import bag, by_key, duckdb_over, frame
+from tests.worlds import grant, polled
 
 
 @pytest.fixture(params=["sf0.01", "dirty", "empty"])
@@ -35,6 +37,12 @@ def test_poll_cardinalities_are_within_five_percent(spark, folder):
         assert row[2:] == pytest.approx(tuple(map(len, (users, units, pairs, so_far))), rel=0.05, abs=2)
 
 
+def test_a_poll_without_ids_has_estimates_of_zero(spark):
+    rows = polled(1, [grant(1, None, None)]) + polled(2, [grant(1, 0, 0)] * 2) + polled(3, [grant(1, 0, None)])
+    found = approx_poll_cardinality(spark, {POLL_ASSIGNMENT.name: frame(spark, POLL_ASSIGNMENT, rows)})
+    assert bag(found) == bag([(1, 1, 0, 0, 0, 0), (2, 2, 1, 1, 1, 1), (3, 1, 1, 0, 0, 1)])
+
+
 def test_fanout_quantiles_are_within_a_thousandth_in_rank(spark, folder):
     found = approx_fanout_quantiles(spark, folder).collect()
     for spec, _, column in PARENT_COLUMNS:
