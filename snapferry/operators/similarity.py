@@ -29,6 +29,7 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
         .selectExpr(f"`{key}` AS id", f"`{text}`", f"explode(sequence({_WHOLE}, char_length(`{text}`))) AS position")
         .selectExpr("id", "position", f"xxhash64({without_position}) AS variant")
     )
+    # Only texts that are one insertion away share a variant, so the alphabet bounds these groups.
     alike = Window.partitionBy("variant")
     shared = variants.withColumn("shared", F.min("id").over(alike) != F.max("id").over(alike)).where("shared")
     shared = scratch.save(shared.drop("shared"))

@@ -53,12 +53,13 @@ def test_polls_are_served_and_the_status_is_printed(run, dataset, tmp_path, caps
 
 
 def test_from_one_database_to_another(spark, run, dataset, new_database, tmp_path):
-    source, target = new_database(SOURCE_TABLES), new_database()
+    source, target = new_database(SOURCE_TABLES, pascal_case=True), new_database(pascal_case=True)
     for spec in SOURCE_TABLES:
-        append_rows(read_table(spark, dataset("tidy"), spec), source, source.table(spec.name))
+        names = (source.column_name(spec, column) for column in spec.columns)
+        append_rows(read_table(spark, dataset("tidy"), spec).toDF(*names), source, source.table(spec.name))
     places = []
     for option, database in (("--source-db", source), ("--target-db", target)):
-        (tmp_path / option).write_text(json.dumps({"url": database.url}))
+        (tmp_path / option).write_text(json.dumps({"url": database.url, "pascal_case": True}))
         places += [option, tmp_path / option]
 
     assert run("migrate", *places) == 0
