@@ -25,7 +25,7 @@ from snapferry.plans.target import Refused
 from snapferry.runtime import Scratch, utc_now
 from snapferry.sources.jdbc import Database
 from snapferry.sources.parquet import has_table, table_path
-from snapferry.sources.snapshot import open_snapshot
+from snapferry.sources.snapshot import open_snapshot, require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.spec import TableSpec
 from snapferry.streaming.devices import ControllerQuarantine
@@ -195,11 +195,13 @@ def _now(options: Namespace) -> datetime:
 def _source(
     spark: SparkSession, options: Namespace, specs: Sequence[TableSpec] = SOURCE_TABLES
 ) -> Iterator[dict[str, DataFrame]]:
-    if options.snapshot:
-        yield open_snapshot(spark, options.snapshot, specs)
-    else:
-        with Scratch(spark, "snapshot") as scratch:
-            yield database.extract_source(spark, Database.from_file(options.source_db), scratch.path, specs)
+    with Scratch(spark, "snapshot") as scratch:
+        if options.snapshot:
+            source = open_snapshot(spark, options.snapshot, specs)
+        else:
+            source = database.extract_source(spark, Database.from_file(options.source_db), scratch.path, specs)
+        require_sound_keys(source, specs)
+        yield source
 
 
 def _store(spark: SparkSession, options: Namespace) -> TableStore:

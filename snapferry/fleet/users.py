@@ -77,8 +77,8 @@ def with_fates(users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _shared_columns(users: DataFrame) -> dict[str, Column | str]:
-    """The part of the mapping on which the migration and the sync agree."""
+def role_columns(users: DataFrame) -> dict[str, Column]:
+    """An account's roles, by the first rule that applies, and the companies that they let it manage."""
     is_super = F.col("user_type_id").eqNullSafe(SUPER_USER)
     is_manager = F.col("user_type_id").eqNullSafe(MANAGER)
     is_owner = strict_flag(users, "production")
@@ -88,13 +88,18 @@ def _shared_columns(users: DataFrame) -> dict[str, Column | str]:
         .when(is_manager, F.lit(["manager"]))
         .otherwise(F.lit(["operator"]))
     )
+    managed = F.when(~is_super & (is_owner | is_manager), F.array("company_id")).otherwise(F.array())
+    return {"roles": roles, "managed_company_ids": managed}
+
+
+def _shared_columns(users: DataFrame) -> dict[str, Column | str]:
+    """The part of the mapping on which the migration and the sync agree."""
     return {
         "user_id": "user_id",
         "company_id": "company_id",
         "email": "email",
         "name": first_non_empty(F.col("user_name"), F.col("name"), F.col("email")),
-        "roles": roles,
-        "managed_company_ids": F.when(~is_super & (is_owner | is_manager), F.array("company_id")).otherwise(F.array()),
+        **role_columns(users),
         "last_login_time": "last_login_time",
     }
 

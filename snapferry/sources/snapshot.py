@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapferry.operators.relational import labelled
 from snapferry.runtime import concurrently, write_measured
 from snapferry.sources.files import Folder
 from snapferry.sources.parquet import read_table, table_path
@@ -17,7 +18,7 @@ STARTED, COMPLETE = "_STARTED", "_COMPLETE"
 
 
 class UnreadableSnapshot(RuntimeError):
-    """Part of a snapshot is missing. Syncing it would delete rows that the source still has."""
+    """A snapshot is not one whole read of its tables, so syncing it would damage the target."""
 
 
 def land_snapshot(
@@ -52,3 +53,10 @@ def open_snapshot(spark: SparkSession, folder: str, specs: Sequence[TableSpec])
         return spec.name, read_table(spark, folder, spec)
 
     return dict(concurrently(spark, (partial(open_table, spec) for spec in specs)))
+
+
+def require_sound_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
+    """Refuse a snapshot in which a key is null or repeats; a merge would multiply such rows."""
+    keys = labelled("table_name", {spec.name: tables[spec.name].selectExpr(f"{spec.key} AS key") for spec in specs})
+    if unsound := keys.groupBy("key", "table_name").count().where("count > 1 OR key IS NULL").first():
+        raise UnreadableSnapshot(f"{unsound.table_name} has {unsound['count']} rows with the key {unsound.key}")

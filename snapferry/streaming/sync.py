@@ -13,6 +13,7 @@ from snapferry.plans.database import extract_source, sync_database
 from snapferry.plans.sync import SyncOutcome, last_sync, sync
 from snapferry.runtime import Scratch, utc_now
 from snapferry.sources.jdbc import Database
+from snapferry.sources.snapshot import require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.streaming.landing import Landing
 from snapferry.streaming.run_log import RunLog
@@ -94,4 +95,6 @@ class DatabaseSync(Service):
 
     def _extract_and_apply(self, poll: Poll) -> SyncOutcome:
         with Scratch(self.spark, "poll") as scratch:
-            return self._apply(extract_source(self.spark, self._source, scratch.path), poll)
+            source = extract_source(self.spark, self._source, scratch.path)
+            require_sound_keys(source, SOURCE_TABLES)
+            return self._apply(source, poll)

@@ -8,7 +8,7 @@ from snapferry.runtime import utc_now
 from snapferry.sources.jdbc import append_rows, read_database_table
 from snapferry.sources.parquet import read_table
 from snapferry.sources.store import TableStore
-from tests.worlds import account, write_world
+from tests.worlds import account, device, write_world
 
 
 @pytest.fixture
@@ -40,6 +40,13 @@ def test_a_refused_sync_exits_with_an_error(spark, run, dataset, tmp_path):
     assert TableStore(spark, str(tmp_path)).current().number == 1
 
 
+@pytest.mark.parametrize("keys", [(1, 1), (1, None)])
+def test_a_snapshot_with_repeated_or_null_keys_is_refused(run, tmp_path, caplog, keys):
+    snapshot = write_world(tmp_path / "snapshot", {"src_controller": [device(key) for key in keys]})
+    assert run("sync", "--snapshot", snapshot, "--target", tmp_path / "target") == 1
+    assert f"rows with the key {keys[1]}" in caplog.text
+
+
 def test_polls_are_served_and_the_status_is_printed(run, dataset, tmp_path, capsys):
     target, inbox, state = (tmp_path / name for name in ("target", "inbox", "state"))
     assert run("reset", "--target", target) == 0

@@ -40,6 +40,11 @@ def test_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
+@pytest.mark.parametrize("name", ["sync_all", "sync_assignments", "assign_grant_ids", "assignment_orphans"])
+def test_results_do_not_depend_on_partitioning(uncoalesced, dataset, name):
+    assert_matches_sql(QUERIES[name], uncoalesced, dataset("dirty"))
+
+
 def test_only_estimates_and_models_go_without_sql():
     assert set(REPORTS) - set(QUERIES) == {
         "approx_poll_cardinality",
