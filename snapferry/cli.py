@@ -111,7 +111,8 @@ def _parser() -> ArgumentParser:
     serve.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between runs (default: %(default)s)")
     serve.add_argument("--feed", action="append", default=[], choices=commands.FEEDS, help="also keep this feed")
     serve.add_argument("--shadow", action="store_true", help="only log how syncs would fare, using a new --target")
-    serve.add_argument("--keep-versions", type=int, help="remove this run's own versions of --target beyond these")
+    serve.add_argument("--keep-versions", type=int, help="remove this run's own table versions beyond these")
+    serve.add_argument("--drop-applied", action="store_true", help="remove the polls this run has landed and applied")
     serve.add_argument("--once", action="store_true", help="run once and exit")
     serve.add_argument("--all-arrived", action="store_true", help="run once over a finished export without notices")
     for syncing in (sync, serve):

@@ -117,10 +117,10 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     if options.source_db:
         service = DatabaseSync(spark, Database.from_file(options.source_db), apply, run_log)
     else:
-        feeds = [FEEDS[name](TableStore(spark, f"{options.state}/feeds")) for name in options.feed]
-        consumers = [PollSync(apply, run_log), *feeds]
+        feeds = TableStore(spark, f"{options.state}/feeds", options.keep_versions)
+        consumers = [PollSync(apply, run_log), *(FEEDS[name](feeds) for name in options.feed)]
         inbox = Inbox(spark, options.inbox, all_arrived=options.all_arrived)
-        service = PollService(inbox, f"{options.state}/landing", consumers)
+        service = PollService(inbox, f"{options.state}/landing", consumers, drop_applied=options.drop_applied)
 
     if options.once or options.all_arrived:
         service.run_once()

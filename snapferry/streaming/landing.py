@@ -35,6 +35,7 @@ class Landing:
         self.tables = tables
         self._folder = Folder(spark, root)
         self._receipts = {spec.name: Journal(spark, f"{self._folder.path}/_receipts/{spec.name}") for spec in tables}
+        self._own_deliveries: dict[int, list[FreshFolder]] = {}
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Land all files that have arrived in the inbox since the last call, with one stream per table."""
@@ -58,14 +59,22 @@ class Landing:
             fresh = fresh.join(self.read(spec, begun).select(*identity), identity, "left_anti")
 
         # Appending in place would also commit whatever a crashed write had left in the same folder.
-        with FreshFolder(self.spark, f"{self._folder.path}/_staging", f"batch{batch_id}") as delivery:
-            fresh.write.partitionBy("poll_no").parquet(delivery.path)
+        with FreshFolder(self.spark, f"{self._folder.path}/_staging", f"batch{batch_id}") as staging:
+            fresh.write.partitionBy("poll_no").parquet(staging.path)
             for number in received:
-                if self._folder.has(staged := f"_staging/{delivery.name}/poll_no={number}"):
-                    self._folder.move(staged, f"{spec.name}/poll_no={number}/delivery={delivery.name}")
+                if staging.has(poll := f"poll_no={number}"):
+                    delivery = FreshFolder(self.spark, f"{self._folder.path}/{spec.name}/{poll}", "delivery=batch")
+                    self._folder.move(f"_staging/{staging.name}/{poll}", f"{spec.name}/{poll}/{delivery.name}")
+                    self._own_deliveries.setdefault(number, []).append(delivery)
         polls = [{"poll_no": number, "rows": rows} for number, rows in received.items()]
         receipts.append({"polls": polls}, after=batch_id)
 
+    def drop_before(self, poll_no: int) -> None:
+        """Remove what this object has landed of the earlier polls. What other runs have landed stays."""
+        for number in [number for number in self._own_deliveries if number < poll_no]:
+            for delivery in self._own_deliveries.pop(number):
+                delivery.remove()
+
     def read(self, spec: TableSpec, numbers: Sequence[int] | None = None) -> DataFrame:
         """The landed rows of the given polls, or of all. A table without rows in a poll is empty then."""
         table = f"{self._folder.path}/{spec.name}"

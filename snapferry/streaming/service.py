@@ -92,16 +92,26 @@ def _needed_by(consumers: Sequence[PollConsumer]) -> list[TableSpec]:
 
 
 class PollService(Service):
-    """Lands what arrives in an inbox, and hands each poll to the consumers once all of its rows are there."""
+    """Lands what arrives in an inbox, and hands each poll to the consumers once all of its rows are there.
+
+    With `drop_applied`, it removes a poll that it has landed once every consumer has taken a later one.
+    """
 
     def __init__(
-        self, inbox: Inbox, landing_folder: str, consumers: Sequence[PollConsumer], files_per_batch: int | None = None
+        self,
+        inbox: Inbox,
+        landing_folder: str,
+        consumers: Sequence[PollConsumer],
+        *,
+        files_per_batch: int | None = None,
+        drop_applied: bool = False,
     ):
         super().__init__(inbox.spark)
         self.landing = Landing(inbox.spark, landing_folder, _needed_by(consumers))
         self._inbox = inbox
         self._consumers = consumers
         self._files_per_batch = files_per_batch
+        self._drop_applied = drop_applied
 
     def run_once(self) -> None:
         """Land the new rows and pass on the polls that are complete."""
@@ -115,6 +125,8 @@ class PollService(Service):
                 if self.stopping.is_set():
                     return
                 consumer.consume(self.landing, polls[start : start + consumer.polls_at_once])
+        if self._drop_applied and None not in (reached := [consumer.last_poll() for consumer in self._consumers]):
+            self.landing.drop_before(min(reached))
 
     def _require_tables(self) -> None:
         folder = self._inbox.folder

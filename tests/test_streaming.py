@@ -207,6 +207,16 @@ def test_an_unreachable_source_is_logged_and_the_service_goes_on(spark, new_data
     assert set(by_key(target.current().read(USER))) == {1}
 
 
+def test_applied_polls_are_dropped_but_the_last_one_stays_for_comparing(spark, tmp_path, inbox, target):
+    feed = GrantChanges(target)
+    service = PollService(inbox, str(tmp_path / "landing"), [feed], drop_applied=True)
+    for unit_id in (1, 2, 3):
+        inbox.deliver(source_of(spark, grants=[grant(1, 1, unit_id)]), NOW)
+        service.run_once()
+    assert bag(feed.read().select("poll_no", "change_kind")) == bag([(1, "insert"), (2, "update"), (3, "update")])
+    assert set(by_key(service.landing.read(POLL_ASSIGNMENT))) == {3}
+
+
 def test_a_landing_keeps_the_columns_that_it_began_with(tmp_path, inbox, target):
     PollService(inbox, str(tmp_path / "landing"), [SkippedGrants(target)]).run_once()
     with pytest.raises(ValueError, match="other columns"):
