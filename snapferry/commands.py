@@ -53,7 +53,7 @@ def reset(spark: SparkSession, options: Namespace) -> None:
 
 def adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a target from six existing Parquet tables, without copying or changing them."""
-    open_snapshot(spark, options.tables, TARGET_TABLES)
+    require_sound_keys(open_snapshot(spark, options.tables, TARGET_TABLES), TARGET_TABLES)
     targets.adopt(TableStore(spark, options.target), options.tables)
 
 

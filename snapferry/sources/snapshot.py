@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapferry.operators.relational import labelled
 from snapferry.runtime import concurrently, write_measured
 from snapferry.sources.files import Folder
 from snapferry.sources.parquet import read_table, table_path
@@ -56,7 +55,8 @@ def open_snapshot(spark: SparkSession, folder: str, specs: Sequence[TableSpec])
 
 
 def require_sound_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
-    """Refuse a snapshot in which a key is null or repeats; a merge would multiply such rows."""
-    keys = labelled("table_name", {spec.name: tables[spec.name].selectExpr(f"{spec.key} AS key") for spec in specs})
-    if unsound := keys.groupBy("key", "table_name").count().where("count > 1 OR key IS NULL").first():
-        raise UnreadableSnapshot(f"{unsound.table_name} has {unsound['count']} rows with the key {unsound.key}")
+    """Refuse tables in which a key is null or repeats; a merge would multiply such rows."""
+    for spec in specs:
+        counts = tables[spec.name].groupBy(F.col(spec.key).alias("key")).count()
+        if unsound := counts.where("count > 1 OR key IS NULL").first():
+            raise UnreadableSnapshot(f"{spec.name} has {unsound['count']} rows with the key {unsound.key}")

@@ -8,7 +8,7 @@ from snapferry.runtime import utc_now
 from snapferry.sources.jdbc import append_rows, read_database_table
 from snapferry.sources.parquet import read_table
 from snapferry.sources.store import TableStore
-from tests.worlds import account, device, write_world
+from tests.worlds import account, write_world
 
 
 @pytest.fixture
@@ -41,9 +41,11 @@ def test_a_refused_sync_exits_with_an_error(spark, run, dataset, tmp_path):
 
 
 @pytest.mark.parametrize("keys", [(1, 1), (1, None)])
-def test_a_snapshot_with_repeated_or_null_keys_is_refused(run, tmp_path, caplog, keys):
-    snapshot = write_world(tmp_path / "snapshot", {"src_controller": [device(key) for key in keys]})
-    assert run("sync", "--snapshot", snapshot, "--target", tmp_path / "target") == 1
+@pytest.mark.parametrize("command", [("sync", "--snapshot"), ("adopt", "--tables")])
+def test_tables_with_repeated_or_null_keys_are_refused(run, tmp_path, caplog, command, keys):
+    devices = [{"unit_id": key} for key in keys]
+    tables = write_world(tmp_path / "tables", {"src_controller": devices, "tgt_controller": devices})
+    assert run(*command, tables, "--target", tmp_path / "target") == 1
     assert f"rows with the key {keys[1]}" in caplog.text
 
 
