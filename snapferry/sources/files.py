@@ -39,11 +39,14 @@ class Folder:
             stream.close()
 
     def create_record(self, name: str, record: Record) -> None:
-        """Write a new JSON file that readers see whole or not at all."""
+        self.create_file(name, json.dumps(record).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Write a new file that readers see whole or not at all."""
         unfinished = f"_unfinished-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(unfinished), False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, name)
