@@ -1,0 +1,69 @@
+"""Shuffling token-sized records as compressed arrays, many to a row, instead of as a row each."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from snapferry.llm.tasks import offsets_of, run_starts
+
+PARCELS = "slot int, parcel binary"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One kind of parcel: the mark that it starts with, and the types of its arrays."""
+
+    mark: bytes
+    types: Sequence[type[np.generic]]
+
+    def pack(self, *arrays: np.ndarray) -> bytes:
+        parts = [array.astype(kind, copy=False).tobytes() for array, kind in zip(arrays, self.types, strict=True)]
+        sizes = np.array([len(part) for part in parts], np.int64)
+        return self.mark + zstandard.compress(b"".join([sizes.tobytes(), *parts]), 1)
+
+    def unpack(self, parcel: bytes) -> list[np.ndarray]:
+        content = memoryview(zstandard.decompress(parcel[len(self.mark) :]))
+        sizes = np.frombuffer(content, np.int64, len(self.types))
+        ends = pairwise(sizes.nbytes + offsets_of(sizes))
+        return [np.frombuffer(content[start:stop], kind) for (start, stop), kind in zip(ends, self.types, strict=True)]
+
+
+def parcel_rows(parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+    schema = pa.schema({"slot": pa.int32(), "parcel": pa.binary()})
+    return pa.RecordBatch.from_pylist([{"slot": slot, "parcel": parcel} for slot, parcel in parcels], schema)
+
+
+def slot_runs(slots: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each slot of a sorted array, with the run of records that go there."""
+    for start, stop in pairwise([*np.flatnonzero(run_starts(slots)).tolist(), len(slots)]):
+        yield int(slots[start]), slice(start, stop)
+
+
+def map_slots(
+    parcels: DataFrame, work: Callable[[int, Iterator[bytes]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each run of parcels that share a slot through `work`."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (slot.as_py(), parcel.as_py())
+            for batch in batches
+            for slot, parcel in zip(batch["slot"], batch["parcel"], strict=True)
+        )
+        for slot, group in groupby(rows, itemgetter(0)):
+            yield from work(slot, map(itemgetter(1), group))
+
+    return parcels.mapInArrow(run, schema)
+
+
+def deliver(parcels: DataFrame, *order: str) -> DataFrame:
+    """Bring the parcels of each slot together, in the given order."""
+    return parcels.repartition("slot").sortWithinPartitions("slot", *order)

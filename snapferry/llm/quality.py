@@ -8,6 +8,7 @@ judging a document needs no shuffle.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "other")
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _PUNCTUATION = r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 # The most common words of a language are short, so only words of up to this many characters are counted.
 _COMMON_WORD_CHARS = 5
-_PLACE_MASK = 2**31 - 1
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -50,16 +51,18 @@ class QualityRules:
     word_min_words: int = 150
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10, min_share: float = 0.001) -> list[Reference]:
+def fit_references(
+    docs: DataFrame, common_words: int = 24, min_docs: int = 10, min_share: float = 0.001
+) -> list[Reference]:
     """Measure a reference for each `lang` that has at least `min_docs` texts and `min_share` of all.
 
     There are thus at most 1 / `min_share` references. All texts count. Class shares are medians over the
     documents, so junk does not move them as long as it is the lesser part.
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where("text != ''")
-    shares = F.transform(_shares(_class_counts(F.col("text"))), lambda share: F.round(share, 3))
-    medians = F.array(*(F.median(F.col("shares")[place]) for place in range(len(CHARACTER_CLASSES))))
-    measured = texts.where("lang IS NOT NULL").select("lang", _once(shares).alias("shares"))
+    measured = texts.where("lang IS NOT NULL").select("lang", _once(_character_counts(F.col("text"))).alias("chars"))
+    # Rounded shares take few values, so their exact median needs little memory.
+    medians = F.array(*(F.median(F.round(_share(F.col("chars"), name), 3)) for name in CHARACTER_CLASSES))
     languages = measured.groupBy("lang").agg(F.count("*").alias("docs"), medians.alias("medians"))
     languages = languages.where(F.col("docs") >= max(min_docs, min_share * docs.count())).collect()
 
@@ -68,7 +71,7 @@ def fit_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10,
     short = F.when(F.length("word") <= _COMMON_WORD_CHARS, F.col("word"))
     counts = words.groupBy("lang", short.alias("word")).count()
     # Beside its own row, every word adds to a row without a word, which holds the total and ranks first.
-    plain = F.when(F.col("word").rlike(r"^[\p{Ll}\p{Lo}\p{M}]+\z"), F.array("word", F.lit(None)))
+    plain = F.when(F.col("word").rlike(rf"^{_SMALL_LETTERS}\z"), F.array("word", F.lit(None)))
     counts = counts.select("lang", "count", F.explode_outer(plain).alias("word"))
     counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("uses"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
@@ -104,24 +107,25 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
     return judged.select(row.alias("row")).select("row.*")
 
 
-def drop_low_quality(docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns."""
     return _judged(docs, references, rules).where("verdict.kept").select("row.*")
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
-    """The Jensen-Shannon distance, to base 2, of two arrays of shares."""
+    """The Jensen-Shannon distance, to base 2, of two arrays of shares that each add up to 1."""
 
-    def part(share: Column, mean: Column) -> Column:
-        return F.when(share > 0, share * F.log2(share / mean) / 2).otherwise(0.0)
+    def overlap(p: Column, q: Column) -> Column:
+        return F.when(p * q > 0.0, p * F.log1p(q / p) + q * F.log1p(p / q)).otherwise(0.0)
 
-    parts = F.zip_with(one, other, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
-    return F.sqrt(F.greatest(_total(parts), F.lit(0.0)))
+    return F.sqrt(F.greatest(1 - _total(F.zip_with(one, other, overlap)) / math.log(4), F.lit(0.0)))
 
 
 def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     """Each input row as the struct `row`, beside the struct `verdict`."""
-    text, words = F.coalesce("row.text", F.lit("")), F.col("words")
+    text, words, chars = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("chars")
     known = F.from_json(
         F.lit(json.dumps([asdict(reference) for reference in references])),
         "array<struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>>",
@@ -130,11 +134,11 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     measures = F.struct(
         F.size(words).cast("bigint").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-        F.length(F.regexp_replace(text, _NOT_SYMBOLS, "")).cast("bigint").alias("n_symbols"),
+        (chars.all - chars.space).cast("bigint").alias("word_chars"),
+        chars.symbol.cast("bigint").alias("n_symbols"),
         _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-        _repeat_words(words).cast("bigint").alias("n_repeat_words"),
-        _class_distance(text, known).alias("class_distance"),
+        _repeat_words(words, F.col("runs")).cast("bigint").alias("n_repeat_words"),
+        _class_distance(chars, known).alias("class_distance"),
         _word_distance(words, known, vocabulary).alias("word_distance"),
     )
 
@@ -149,6 +153,7 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
     return (
         docs.select(F.struct("*").alias("row"))
         .select("row", _once(_words(text)).alias("words"))
+        .withColumns({"chars": _character_counts(text), "runs": _sorted_runs(words)})
         .select("row", _once(measures).alias("found"))
         .select("row", found.withField("base_failed", base_failed).withField("kept", kept).alias("verdict"))
     )
@@ -168,38 +173,50 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _shares(counts: Column) -> Column:
-    return _let(counts, lambda counts: F.transform(counts, lambda count: F.try_divide(count, _total(counts))))
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _class_counts(text: Column) -> Column:
-    """The number of characters in each of `CHARACTER_CLASSES`. The rarer ones are sought only in what is left."""
+def _character_counts(text: Column) -> Column:
+    """A struct with the number of all characters, of symbols, and of those in each of `CHARACTER_CLASSES`.
+
+    One quick pass removes the plain letters and spaces, and the other classes are sought only in what is left.
+    """
 
-    def counts(rest: Column, spaces: Column) -> Column:
-        capitals, digits, punctuation = (
-            F.length(rest) - F.length(F.regexp_replace(rest, pattern, ""))
-            for pattern in (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", _PUNCTUATION)
+    def matching(text: Column, pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+
+    def counts(rest: Column) -> Column:
+        plain_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return F.struct(
+            F.length(text).alias("all"),
+            F.length(rest).alias("rest"),
+            plain_spaces.alias("plain_spaces"),
+            matching(rest, r"[\x09-\x0D]+").alias("breaks"),
+            matching(rest, r"[\p{Lu}\p{Lt}]+").alias("capital"),
+            matching(rest, r"\p{N}+").alias("digit"),
+            matching(rest, _PUNCTUATION).alias("punctuation"),
+            F.length(F.regexp_replace(rest, _NOT_SYMBOLS, "")).alias("symbol"),
         )
-        letters = F.length(text) - F.length(rest) - spaces
-        return F.array(spaces, letters, capitals, digits, punctuation, F.length(rest) - capitals - digits - punctuation)
 
-    unspaced = text
-    for space in " \t\n\v\f\r":
-        unspaced = F.replace(unspaced, F.lit(space))
-    spaces = F.octet_length(text) - F.octet_length(unspaced)
-    rest = F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, "")
-    return _let(F.struct(rest.alias("rest"), spaces.alias("spaces")), lambda part: counts(part.rest, part.spaces))
+    def completed(found: Column) -> Column:
+        return (
+            found.withField("space", found.plain_spaces + found.breaks)
+            .withField("letter", found.all - found.plain_spaces - found.rest)
+            .withField("other", found.rest - found.breaks - found.capital - found.digit - found.punctuation)
+        )
+
+    return _let(_let(F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), _SMALL_LETTERS, ""), counts), completed)
+
 
+def _share(chars: Column, name: str) -> Column:
+    return chars[name] / chars.all
 
-def _class_distance(text: Column, references: Column) -> Column:
-    def nearest(shares: Column) -> Column:
-        return F.array_min(F.transform(references, lambda reference: jensen_shannon(shares, reference.class_shares)))
 
-    return F.when(text != "", _let(_shares(_class_counts(text)), nearest))
+def _class_distance(chars: Column, references: Column) -> Column:
+    shares = F.array(*(_share(chars, name) for name in CHARACTER_CLASSES))
+    distances = F.transform(references, lambda reference: jensen_shannon(shares, reference.class_shares))
+    return F.when(chars.all > 0, F.array_min(distances))
 
 
 def _word_distance(words: Column, references: Column, vocabulary: list[str]) -> Column:
@@ -223,30 +240,37 @@ def _word_distance(words: Column, references: Column, vocabulary: list[str]) ->
     return F.when(F.size(words) > 0, nearest)
 
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a run of three which occurs twice or more.
+def _after(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
-    Sorting numbers that hold each run's hash and place finds the few runs that may repeat. Only those are then
-    compared by their words, so the count is exact.
-    """
 
-    def run_at(place: Column) -> list[Column]:
-        return [F.get(words, (place + step).cast("int")) for step in range(3)]
+def _sorted_runs(words: Column) -> Column:
+    """For each run of three words, a number with its hash above its place; sorted, so that equal runs are neighbours."""
+    runs = F.arrays_zip(words, _after(words, 1), _after(words, 2))
+    return F.sort_array(F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), _PLACE_BITS) + place))
 
-    def with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
-        def twinned(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda value, at: key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
-            )
 
-        return _let(F.sort_array(values), twinned)
+def _repeat_words(words: Column, runs: Column) -> Column:
+    """The number of words that lie in a run of three which occurs twice or more.
+
+    The hashes find the few runs that may repeat. Those are then compared by their words, so the count is exact.
+    """
+
+    def twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        pairs = F.zip_with(
+            ordered,
+            _after(ordered, 1),
+            lambda one, other: F.when(alike(one, other), F.array(one, other)).otherwise(F.array()),
+        )
+        return F.flatten(pairs)
 
     def spelled(number: Column) -> Column:
-        place = number.bitwiseAND(_PLACE_MASK)
-        return F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("place"))
-
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    hashed = F.transform(places, lambda place: F.xxhash64(*run_at(place)).bitwiseAND(~_PLACE_MASK) + place)
-    suspects = F.transform(with_twin(hashed, lambda number: number.bitwiseAND(~_PLACE_MASK)), spelled)
-    covered = F.transform(with_twin(suspects, lambda suspect: suspect.run), lambda hit: F.sequence(hit.place, hit.place + 2))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        run = F.concat_ws(" ", F.get(words, place), F.get(words, place + 1), F.get(words, place + 2))
+        return F.struct(run.alias("run"), place.alias("place"))
+
+    suspects = F.array_distinct(twins(runs, lambda one, other: F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0))
+    in_order = F.sort_array(F.transform(suspects, spelled))
+    repeated = _let(in_order, lambda in_order: twins(in_order, lambda one, other: one.run == other.run))
+    covered = F.transform(F.array_distinct(repeated.place), lambda place: F.array(place, place + 1, place + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))

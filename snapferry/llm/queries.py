@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapferry.llm.minhash import MinHash, near_duplicates
+from snapferry.llm.packing import cut_into_pieces, pack_pieces
 from snapferry.llm.passages import remove_repeats
+from snapferry.llm.pieces import PieceTokenizer
 from snapferry.llm.quality import fit_references, judge_quality
+from snapferry.llm.suffix_tree import train_suffix_tree
+from snapferry.llm.tasks import safe_text
+from snapferry.llm.templates import deduce_templates, extract_main_text
+from snapferry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapferry.llm.vectors import similar_vectors
 
 
@@ -14,6 +21,38 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the doc_id's digits leaves this remainder; never for a null one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree that has learned from six sevenths of them."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(7, 2)
+    scored = train_suffix_tree(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    tokenizer = PieceTokenizer(spark)
+    encoded = read_corpus_table(spark, folder, "documents").withColumn("ids", tokenizer.encode("text"))
+    round_trip = tokenizer.decode("ids") == safe_text()
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), round_trip.alias("round_trip"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+    """The network for these documents, trained on two thirds of the folder's labels so that the rest can test it."""
+    return train_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~_in_fold(3, 1)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether it is among those whose labels training did not see."""
+    docs = read_corpus_table(spark, folder, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", _in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines and passages that an earlier place holds, and the spans that went."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -33,6 +72,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, by the templates deduced from all pages."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, deduce_templates(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by two-word shingles at a similarity of 0.8."""
     return near_duplicates(read_corpus_table(spark, folder, "documents"), MinHash(shingle_words=2, threshold=0.8))
+
+
+def packing_index(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum of its ids in place of them."""
+    pieces = cut_into_pieces(docs)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens, one row per piece."""
+    return packing_index(read_corpus_table(spark, folder, "documents"))
