@@ -245,7 +245,7 @@ def _after(values: Column, skipped: int) -> Column:
 
 
 def _sorted_runs(words: Column) -> Column:
-    """For each run of three words, a number with its hash above its place; sorted, so that equal runs are neighbours."""
+    """For each run of three words, a number with its hash above its place; sorted, so equal runs are neighbours."""
     runs = F.arrays_zip(words, _after(words, 1), _after(words, 2))
     return F.sort_array(F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), _PLACE_BITS) + place))
 

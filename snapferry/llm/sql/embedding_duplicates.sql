@@ -1,6 +1,7 @@
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x != 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ), links AS (
     SELECT a.vec_id AS a, b.vec_id AS b FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.vec_id != b.vec_id
     WHERE list_cosine_similarity(a.v, b.v) >= 0.9

@@ -293,7 +293,8 @@ class _Shard:
         for level in tree.contexts.levels(self.nodes):
             nodes, inherited = self.nodes[level], found[self._above[level]]
             freed = tree.discount * (tree.kinds[nodes] - (counts[level] == 0))
-            mass, total = np.maximum(counts[level] - tree.discount, 0) + freed * inherited, tree.totals[nodes] - left_out
+            mass = np.maximum(counts[level] - tree.discount, 0) + freed * inherited
+            total = tree.totals[nodes] - left_out
             found[level] = np.divide(mass, total, out=inherited, where=total > 0)
         return found
 

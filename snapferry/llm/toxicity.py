@@ -240,7 +240,8 @@ def _untrained(
     words = np.union1d(markers, keys[np.argsort(-evidence.docs_by_form, kind="stable")[: settings.common_words]])
     grams = np.concatenate([evidence.markers(*spelling.grams(size), most) for size in _GRAM_BYTES])
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
-    for name, marking in {"words": np.append(False, np.isin(words, markers)), "grams": np.full(len(grams), 0.2)}.items():
+    markings = {"words": np.append(False, np.isin(words, markers)), "grams": np.full(len(grams), 0.2)}
+    for name, marking in markings.items():
         start = 0.5 * marking[:, None] + random.normal(0, 0.01, (len(marking), settings.embedding))
         weights[name] = start.astype(np.float32)
     return ToxicityModel(settings, words, grams, weights)

@@ -51,8 +51,8 @@ def test_random_logs_read_back_as_a_plain_replay_leaves_them(uncoalesced):
         role = chance.choice(["user", "assistant", "<body>\n"])
         text = ODD_TEXTS[seq % 7] if seq > 8900 else "".join(chance.choices(bits, k=4))
         events.append((*key, 0, seq, kind, role, text))
-        _, before, deleted = messages.get(key, (None, "", False))
-        messages[key] = (role, before + (text or ""), deleted) if kind == "delta" else (role, text or "", kind == "delete")
+        _, before, deleted = messages.get(key, (None, "", False)) if kind == "delta" else (None, "", kind == "delete")
+        messages[key] = role, before + (text or ""), deleted
     chance.shuffle(events)
 
     parts = {}

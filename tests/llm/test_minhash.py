@@ -47,7 +47,8 @@ def test_groups_equal_brute_force_when_they_span_many_tiles(uncoalesced):
     chance.shuffle(texts)
     sets = [shingles(text, 2) for text in texts]
     pairs = combinations(enumerate(sets), 2)
-    lowest = components(range(len(sets)), [(m, n) for (m, a), (n, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)])
+    links = [(m, n) for (m, a), (n, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
+    lowest = components(range(len(sets)), links)
 
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[7])]
     expected = [(n, len(sets[n]), lowest[n], lowest[n] == n) for n, _ in rows[:-1]] + [(None, len(sets[7]), None, True)]

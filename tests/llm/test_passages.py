@@ -40,9 +40,8 @@ def test_passages_pasted_into_lines_are_found(uncoalesced):
     chance = random.Random(7)
     sentences = prose(chance, 60)
     plain = [prose(chance, PASSAGE_WORDS).lower().replace(".", "") for _ in range(40)]
-    hosts = [(prose(chance, 45)[:-1], prose(chance, 45).lower()) for _ in range(120)]
     pasted = [sentences] * 40 + plain + plain
-    rows = [(n, f"{head} {passage} {tail}") for n, ((head, tail), passage) in enumerate(zip(hosts, pasted, strict=True))]
+    rows = [(n, f"{prose(chance, 45)[:-1]} {passage} {prose(chance, 45).lower()}") for n, passage in enumerate(pasted)]
     found = by_key(remove_repeats(table(uncoalesced, SCHEMA, rows).repartition(4)))
 
     assert all(found[n].text == rows[n][1] for n in [0, *range(40, 80)])

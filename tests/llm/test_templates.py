@@ -42,7 +42,8 @@ def test_the_template_finds_the_article_where_markup_gives_no_hint(uncoalesced):
             title, article = prose(chance, 4), article if number else ["Tiny."]
             replies = "".join(f"<div class=k><p>{prose(chance, 30)}</p></div>" for _ in range(chance.randint(1, 9)))
             source = (
-                f"<div class=a><a href=/>Home</a> <a href=/{number}>{prose(chance, 3)}</a></div><div class=b>{legal}</div>"
+                f"<div class=a><a href=/>Home</a> <a href=/{number}>{prose(chance, 3)}</a></div>"
+                f"<div class=b>{legal}</div>"
                 f"<div class=c{number}><h1>{title}</h1>{''.join(f'<p>{text}</p>' for text in article)}"
                 f"<p>Follow {host} for more.</p><div class=e><h4>Read next</h4><p>{prose(chance, 2)}</p></div></div>"
                 f"<div class=d><h3>Your views</h3>{replies}</div>"

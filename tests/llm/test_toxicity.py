@@ -61,7 +61,8 @@ def test_filtering_keeps_rows_and_columns_as_they_are(spark, model):
 
 def test_nothing_is_toxic_when_no_example_fits_the_sample(spark):
     docs = table(spark, "doc_id bigint, text string, toxic int", [(1, "grumzka " * 9, 1)])
-    assert score_toxicity(docs, train_toxicity(docs, docs, ToxicitySettings(sample_bytes=20, steps=30))).first().score < 0.1
+    untaught = train_toxicity(docs, docs, ToxicitySettings(sample_bytes=20, steps=30))
+    assert score_toxicity(docs, untaught).first().score < 0.1
 
 
 def test_held_out_documents_are_classified_well(spark, dataset):
