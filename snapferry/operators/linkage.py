@@ -1,6 +1,8 @@
 """Record linkage on exact agreement, at a cost that is linear in the number of records.
 
-Two records are compared by their *pattern*: the bit set of the fields in which they agree.
+Records are compared by their *pattern*: the bit set of the fields in which they agree, and above those one bit for
+sharing an item. The records that agree in all that a pattern names form a *block*. Pairs are only ever counted,
+from the sizes of blocks, and never listed.
 """
 
 from __future__ import annotations
@@ -10,66 +12,103 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.operators.numbering import number_rows
 from snapferry.operators.relational import lookup
+from snapferry.operators.survivors import keep_best
 from snapferry.runtime import Scratch
 
 
-def strongest_pairs(records: DataFrame, fields: Sequence[str], holdings: DataFrame) -> DataFrame:
-    """Pairs of records that include each record's closest matches: id_a, entity_a, id_b, entity_b, pattern.
+class Blocks:
+    """All blocks of two or more records, under every pattern.
 
-    `records` has id, entity (what is known to be one thing; never null) and the fields, where null agrees with
-    nothing. `holdings` has id and item; sharing an item is the pattern's highest bit.
-
-    For every combination of fields, the records that agree on it form a block, and each of them is paired
-    with the block's first and last record in order of entity. Hence, if a record agrees with any record of
-    another entity, one of its pairs joins it to another entity in at least those fields. The ends of a block
-    are also ends of its finer blocks, so a pair is found under exactly the combinations that make its pattern.
+    `records` has id, entity (what is known to be one thing; null if nothing is known) and the fields, where null
+    agrees with nothing. `holdings` has id and item.
     """
-    scratch = Scratch(records.sparkSession, "linkage")
-    placed = scratch.save(number_rows(records, ["entity", "id"], "place"))
-    columns, item_bit = [*fields, "item"], 1 << len(fields)
-    by_fields = scratch.save(_with_block_ends(placed, columns, range(1, item_bit)))
-
-    # There are many more holdings than records, so they leave out the values that no other record has.
-    shared = by_fields.groupBy("place").agg(F.bit_or("pattern").alias("shared"))
-    common = (f"IF(getbit(shared, {bit}) = 1, xxhash64(`{name}`), NULL) AS `{name}`" for bit, name in enumerate(fields))
-    holders = placed.join(shared, "place", "left").selectExpr("id", "place", *common)
-    held = scratch.save(lookup(holdings, holders, "id", "inner").drop("id"))
-    by_items = _with_block_ends(held, columns, range(item_bit, 2 * item_bit))
-
-    pairs = (
-        by_fields.union(by_items)
-        .selectExpr("pattern", "place", "explode(array(first, last)) AS other")
-        .where("place != other")
-        .groupBy(F.least("place", "other").alias("one"), F.greatest("place", "other").alias("two"))
-        .agg(F.bit_or("pattern").alias("pattern"))
-    )
-    for side in ("one", "two"):
-        pairs = lookup(pairs, placed.selectExpr("place", f"struct(id, entity) AS record_{side}"), {side: "place"})
-    ordered = pairs.selectExpr("least(record_one, record_two) AS a", "greatest(record_one, record_two) AS b", "pattern")
-    return ordered.select("a.*", "b.*", "pattern").toDF("id_a", "entity_a", "id_b", "entity_b", "pattern")
 
-
-def _with_block_ends(rows: DataFrame, columns: Sequence[str], patterns: range) -> DataFrame:
-    """place, pattern, first and last, for each row and each block that it shares with another record."""
+    def __init__(self, records: DataFrame, fields: Sequence[str], holdings: DataFrame):
+        scratch = Scratch(records.sparkSession, "linkage")
+        self._field_bits = len(fields)
+        columns, item_bit = [*fields, "item"], 1 << len(fields)
+        records = scratch.save(records)
+        by_fields = _memberships(records, columns, range(1, item_bit))
+        field_blocks = scratch.save(_shared_blocks(by_fields))
+
+        # There are many more holdings than records, so they leave out the values that no other record has.
+        shared = lookup(by_fields, field_blocks.select("block"), "block", "left_semi")
+        shared = shared.groupBy("id").agg(F.bit_or("pattern").alias("shared"))
+        common = (f"IF(getbit(shared, {bit}) = 1, `{name}`, NULL) AS `{name}`" for bit, name in enumerate(fields))
+        holders = records.join(shared, "id", "left").selectExpr("id", "entity", *common)
+        held = scratch.save(lookup(holdings.distinct(), holders, "id", "inner"))
+        by_items = _memberships(held, columns, range(item_bit, 2 * item_bit))
+        self._blocks = field_blocks.union(scratch.save(_shared_blocks(by_items)))
+        self._members = by_fields.union(by_items).select("block", "id")
+
+    def pair_counts(self) -> dict[int, tuple[int, int]]:
+        """By pattern, the exact number of matches and of all pairs among the records whose entity is known.
+
+        A pair counts under exactly the fields that it agrees in: once without the item bit, and once with it for
+        every item that it shares.
+        """
+        sums = self._blocks.groupBy("pattern").agg(F.sum("matches"), F.sum("pairs")).collect()
+        counts = {pattern: (int(matches), int(pairs)) for pattern, matches, pairs in sums}
+        # A block also holds the pairs that agree in more; take those away, field by field.
+        for bit in (1 << place for place in range(self._field_bits)):
+            for pattern, (matches, pairs) in counts.items():
+                if not pattern & bit:
+                    finer_matches, finer_pairs = counts.get(pattern | bit, (0, 0))
+                    counts[pattern] = matches - finer_matches, pairs - finer_pairs
+        return {pattern: found for pattern, found in counts.items() if found[1]}
+
+    def groups(self, probabilities: Sequence[float], least: float) -> DataFrame:
+        """The blocks of several entities whose pattern's probability is at least `least`.
+
+        They have block, pattern, size, first_id and probability. Blocks of the very same records count once, under
+        the likeliest pattern.
+        """
+        scored = self._blocks.withColumn("probability", F.lit(list(probabilities))[F.col("pattern")])
+        order = [F.desc("probability"), F.bit_count("pattern").desc(), "block"]
+        groups = keep_best(scored.where(f"entities > 1 AND probability >= {least}"), ["members", "size"], order)
+        return groups.select("block", "pattern", "size", "first_id", "probability")
+
+    def members_of(self, groups: DataFrame) -> DataFrame:
+        """One row for each record of each group: the group's columns and id."""
+        return lookup(self._members, groups, "block", "inner")
+
+
+def _memberships(rows: DataFrame, columns: Sequence[str], patterns: range) -> DataFrame:
+    """id, entity, pattern and block, for each row and each pattern whose columns it has values in."""
     keys = []
     for pattern in patterns:
         agreeing = [f"`{name}`" for bit, name in enumerate(columns) if pattern >> bit & 1]
         complete = " AND ".join(f"{column} IS NOT NULL" for column in agreeing)
         keys.append(f"IF({complete}, xxhash64({pattern}, {', '.join(agreeing)}), NULL)")
-    members = rows.selectExpr("place", f"posexplode(array({', '.join(keys)})) AS (index, block)").dropna()
-    ends = members.groupBy("block").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    # Spark's size estimates ignore the explosion, so without the hint it could broadcast a large side.
-    met = lookup(members, ends.where("first != last").hint("merge"), "block", "inner")
-    return met.selectExpr("place", f"index + {patterns.start} AS pattern", "first", "last")
+    members = rows.selectExpr("id", "entity", f"posexplode(array({', '.join(keys)})) AS (index, block)")
+    return members.where("block IS NOT NULL").selectExpr("id", "entity", f"index + {patterns[0]} AS pattern", "block")
+
+
+def _shared_blocks(memberships: DataFrame) -> DataFrame:
+    """The counts of each block of two or more records, and in `members` a hash of who they are."""
+    by_entity = memberships.groupBy("block", "pattern", "entity").agg(
+        F.expr("count(*) AS size"),
+        F.expr("CAST(count(entity) AS DECIMAL(14)) AS known"),
+        F.expr("min(id) AS first_id"),
+        F.expr("bit_xor(xxhash64(id)) AS members"),
+    )
+    blocks = by_entity.groupBy("block", "pattern").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("sum(IF(entity IS NULL, size, 1)) AS entities"),
+        F.expr("sum(known * (known - 1)) / 2 AS matches"),
+        F.expr("sum(known) * (sum(known) - 1) / 2 AS pairs"),
+        F.expr("min(first_id) AS first_id"),
+        F.expr("bit_xor(members) AS members"),
+    )
+    return blocks.where("size > 1")
 
 
 def match_probabilities(counts: Mapping[int, tuple[int, int]], bits: int) -> list[float]:
     """The probability of a match for each pattern, from (matches, pairs) by pattern.
 
     A pattern starts from the best of those with one agreement less and never falls below it. So unseen
-    patterns get a value, and a record's best partner is always among its `strongest_pairs`.
+    patterns get a value, and a block's probability holds at least for every pair in it.
     """
     probabilities = [0.0]
     for pattern in range(1, 1 << bits):

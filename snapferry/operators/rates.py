@@ -13,6 +13,8 @@ from snapferry.runtime import Scratch
 
 # Effects are rounded so that the order in which tasks add up their sums cannot show in a probability.
 EFFECT_DIGITS = 6
+# Rates stay this far from 0 and 1, so that their log-odds are finite.
+_RATE_MARGIN = 1e-9
 
 
 def _level(columns: Sequence[str]) -> Column:
@@ -20,6 +22,16 @@ def _level(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *(F.col(column).isNull() for column in columns)).alias("_level")
 
 
+def _log_odds(rate: Column) -> Column:
+    inside = F.least(F.greatest(rate, F.lit(_RATE_MARGIN)), F.lit(1 - _RATE_MARGIN))
+    return F.log(inside / (1 - inside))
+
+
+def _shifted(rate: Column, shift: Column) -> Column:
+    """The rate with `shift` added to its log-odds. Unlike an exponential, the hyperbolic tangent cannot overflow."""
+    return (1 + F.tanh((_log_odds(rate) + shift) / 2)) / 2
+
+
 def _with_level_values(rows: DataFrame, columns: Sequence[str], table: DataFrame) -> DataFrame:
     return lookup(rows.select("*", _level(columns)), table, "_level").drop("_level")
 
@@ -44,23 +56,24 @@ class RateModel:
             scored = scored.withColumn("_shift", F.expr("_shift + coalesce(_effect, 0)")).drop("_effect")
         # One imaginary row at the overall rate keeps rare cells away from 0 and 1.
         rate = F.coalesce((F.col("_cell_yes") + self.overall) / (F.col("_cell_rows") + 1), F.lit(self.overall))
-        weighted = rate * F.exp("_shift")
         return scored.select(
             *rows.columns,
-            (weighted / (weighted + (1 - rate))).alias("probability"),
+            _shifted(rate, F.col("_shift")).alias("probability"),
             F.coalesce(F.col("_cell_yes") / F.col("_cell_rows"), F.lit(self.overall)).alias("baseline"),
         )
 
 
-def fit_rates(rows: DataFrame, label: str, cell_columns: Sequence[str], effect_columns: Sequence[str]) -> RateModel:
+def fit_rates(
+    rows: DataFrame, label: str, cell_columns: Sequence[str], effect_columns: Sequence[str], validates: Column
+) -> RateModel:
     """Fit a model to rows whose `label` is 0 or 1.
 
-    Each effect is one Newton step on what the model so far leaves unexplained, shrunk as a random effect whose
-    variance is estimated by the method of moments. So a column that explains nothing gets no weight, and a
-    rare value little, without a parameter to tune.
+    A column's effects are first fitted without the rows for which `validates` holds. Only if they lower the squared
+    error on those rows does the column join the model, with effects fitted on all rows.
     """
     scratch = Scratch(rows.sparkSession, "rates")
-    grouped = rows.groupBy(*cell_columns, *effect_columns).agg(F.count("*").alias("_rows"), F.sum(label).alias("_yes"))
+    grouped = rows.groupBy(*cell_columns, *effect_columns, validates.alias("_validates"))
+    grouped = grouped.agg(F.count("*").alias("_rows"), F.sum(label).alias("_yes"))
     grouped, totals = scratch.save_measured(grouped, overall=F.expr("coalesce(sum(_yes) / sum(_rows), 0.5D)"))
     cells = grouped.groupBy(_level(cell_columns)).agg(
         F.sum("_rows").alias("_cell_rows"), F.sum("_yes").alias("_cell_yes")
@@ -68,14 +81,40 @@ def fit_rates(rows: DataFrame, label: str, cell_columns: Sequence[str], effect_c
     model = RateModel(totals["overall"], cell_columns, scratch.save(cells))
 
     for column in effect_columns:
-        sums = model.score(grouped).groupBy(_level([column]))
-        sums = sums.agg(
-            F.expr("sum(_yes - _rows * probability) AS residual"),
-            F.expr("sum(_rows * probability * (1 - probability)) AS information"),
-        )
-        excess = "try_divide(sum(try_divide(residual * residual, information) - 1), sum(information))"
-        sums, moments = scratch.save_measured(sums, variance=F.expr(f"greatest({excess}, 0D)"))
-        effect = moments["variance"] * F.col("residual") / (moments["variance"] * F.col("information") + 1)
-        effects = sums.select("_level", F.round(effect, EFFECT_DIGITS).alias("_effect"))
-        model = replace(model, effects=(*model.effects, (column, effects)))
+        scored = scratch.save(model.score(grouped))
+        trial = _effects(scored.where("NOT _validates"), column, scratch)
+        if _error_saved(_with_level_values(scored.where("_validates"), [column], trial)) > 0:
+            model = replace(model, effects=(*model.effects, (column, _effects(scored, column, scratch))))
     return model
+
+
+def _effects(scored: DataFrame, column: str, scratch: Scratch) -> DataFrame:
+    """For each value of the column, the step in log-odds from its expected rate to its smoothed one.
+
+    The smoothed rate lies between the expected and the observed one, so no step overshoots. How far it goes follows
+    from the variance between the values, estimated by the method of moments: a column that explains nothing gets no
+    weight, and a rare value little, without a parameter to tune.
+    """
+    sums = scored.groupBy(_level([column])).agg(
+        F.expr("sum(_yes) / sum(_rows) AS observed"),
+        F.expr("sum(_rows * probability) / sum(_rows) AS expected"),
+        F.expr("sum(_yes - _rows * probability) AS residual"),
+        F.expr("sum(_rows * probability * (1 - probability)) AS information"),
+    )
+    excess = "try_divide(sum(try_divide(residual * residual, information) - 1), sum(information))"
+    sums, moments = scratch.save_measured(sums, variance=F.expr(f"greatest({excess}, 0D)"))
+    trust = 1 - 1 / (moments["variance"] * F.col("information") + 1)
+    smoothed = trust * F.col("observed") + (1 - trust) * F.col("expected")
+    effect = _log_odds(smoothed) - _log_odds(F.col("expected"))
+    return sums.select("_level", F.round(effect, EFFECT_DIGITS).alias("_effect"))
+
+
+def _error_saved(scored: DataFrame) -> float:
+    """By how much `_effect` lowers the rows' summed squared error."""
+
+    def error(probability: Column) -> Column:
+        return F.col("_yes") * (1 - probability) ** 2 + (F.col("_rows") - F.col("_yes")) * probability**2
+
+    before = F.col("probability")
+    saved = scored.agg(F.sum(error(before) - error(_shifted(before, F.col("_effect"))))).first()[0]
+    return round(saved or 0, EFFECT_DIGITS)

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from snapferry.fleet.schema import SRC_ASSIGNMENT, SRC_USER
 from snapferry.functions.text import first_non_empty, has_text, normalize_key, phone_key
 from snapferry.functions.values import empty_to_null
-from snapferry.operators.linkage import match_probabilities, strongest_pairs
+from snapferry.operators.linkage import Blocks, match_probabilities
 from snapferry.operators.numbering import number_rows
 from snapferry.operators.rates import fit_rates
 from snapferry.operators.relational import labels_where, lookup
-from snapferry.operators.survivors import keep_best
 from snapferry.runtime import Scratch
 from snapferry.sources.parquet import Tables, read_tables
 
@@ -46,6 +45,7 @@ def access_level_model(spark: SparkSession, tables: Tables) -> DataFrame:
         "label",
         cell_columns=["user_type_id", "send_sms_alarm"],
         effect_columns=["send_email_alarm", "company_id"],
+        validates=F.pmod(F.xxhash64("seq_key"), F.lit(HELD_OUT_ONE_IN)) == 0,
     )
     scratch = Scratch(spark, "access-levels")
     held_out = "FILTER (WHERE split_name = 'test')"
@@ -60,41 +60,31 @@ def access_level_model(spark: SparkSession, tables: Tables) -> DataFrame:
     return scores.selectExpr("seq_key", "label", "split_name", "probability AS read_only_probability")
 
 
-def duplicate_account_model(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each account with the account under another email that is most likely the same person, ranked for review.
+def duplicate_account_model(spark: SparkSession, tables: Tables, min_probability: float = 0.01) -> DataFrame:
+    """Groups of accounts under different emails that may be one person, ranked for review; a row per member.
 
-    Accounts that share an email are the examples: they show how often agreeing in name, phone, company and
-    devices means one person. The best partner is exact among all accounts, though most pairs are never formed.
+    Accounts that share an email are the examples: counted over all pairs, they show how often agreeing in name,
+    phone, company and devices means one person. A group is all the accounts that agree in `agrees_on`, so equally
+    likely partners stand together, and every pair of at least `min_probability` is in a group that says so.
     """
     users, grants = read_tables(spark, tables, SRC_USER, SRC_ASSIGNMENT)
     email, name = F.col("email"), first_non_empty(F.col("user_name"), F.col("name"))
-    # An account without an email is an entity of its own, and its odd number keeps it out of the examples.
-    entity = F.when(has_text(email), F.xxhash64(normalize_key(email)).bitwiseAND(-2))
     accounts = users.select(
         F.col("user_id").alias("id"),
-        entity.otherwise(F.xxhash64("user_id").bitwiseOR(1)).alias("entity"),
+        F.when(has_text(email), F.xxhash64(normalize_key(email))).alias("entity"),
         F.when(has_text(name), F.xxhash64(normalize_key(name))).alias("name"),
         phone_key(F.col("mobile")).alias("phone"),
         empty_to_null(users, "company_id").alias("company"),
     )
-    scratch = Scratch(spark, "duplicates")
     holdings = grants.where("unit_id != 0").selectExpr("user_id AS id", "unit_id AS item")
-    pairs = scratch.save(strongest_pairs(accounts, AGREEMENTS[:-1], holdings))
-
-    examples = pairs.where("(entity_a | entity_b) & 1 = 0")
-    counted = examples.groupBy("pattern").agg(F.expr("count_if(entity_a = entity_b)"), F.count("*")).collect()
-    probabilities = match_probabilities({pattern: (same, total) for pattern, same, total in counted}, len(AGREEMENTS))
-
-    scored = pairs.where("entity_a != entity_b").select(
-        F.col("id_a").alias("user_id_a"),
-        F.col("id_b").alias("user_id_b"),
-        "pattern",
-        F.lit(probabilities)[F.col("pattern")].alias("match_probability"),
-    )
-    order = [F.desc("match_probability"), F.bit_count("pattern").desc(), "user_id_a", "user_id_b"]
-    per_account = scored.withColumn("user_id", F.explode(F.array("user_id_a", "user_id_b")))
-    best = keep_best(per_account, ["user_id"], order).drop("user_id").distinct()
+    blocks = Blocks(accounts, AGREEMENTS[:-1], holdings)
+    groups = blocks.groups(match_probabilities(blocks.pair_counts(), len(AGREEMENTS)), min_probability)
+    order = [F.desc("probability"), F.bit_count("pattern").desc(), "size", "first_id", "block"]
     agrees_on = labels_where({name: F.expr(f"getbit(pattern, {bit}) = 1") for bit, name in enumerate(AGREEMENTS)})
-    return number_rows(best, order, "review_rank").select(
-        "review_rank", "user_id_a", "user_id_b", agrees_on.alias("agrees_on"), "match_probability"
+    return blocks.members_of(number_rows(groups, order, "review_rank")).select(
+        "review_rank",
+        F.col("id").alias("user_id"),
+        F.col("size").alias("group_size"),
+        agrees_on.alias("agrees_on"),
+        F.col("probability").alias("match_probability"),
     )

@@ -3,14 +3,15 @@
 import logging
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapferry.fleet.schema import SRC_ASSIGNMENT, SRC_USER
-from snapferry.operators.linkage import match_probabilities, strongest_pairs
+from snapferry.operators.linkage import Blocks, match_probabilities
 from snapferry.reports.models import access_level_model, duplicate_account_model
 from snapferry.sources.parquet import read_table
 from tests.support import by_key, duckdb_over, source_of, table
@@ -57,30 +58,46 @@ def test_every_grant_is_scored_even_without_usable_labels(spark, levels):
     assert [0 <= row.read_only_probability <= 1 for row in scores] == [True] * len(levels)
 
 
-def test_strongest_pairs_dominate_every_other_pair(spark):
-    chance = random.Random(2)
-    records = {n: (chance.randrange(50), chance.choice([None, 1, 2, 3]), chance.randrange(30)) for n in range(-5, 70)}
-    holdings = [(chance.randrange(-5, 80), chance.choice([None, 0, chance.randrange(60)])) for _ in range(150)]
+@pytest.mark.parametrize(("companies", "odd_rate", "usual_rate"), [(20, 0.3, 0.01), (1000, 1, 0)])
+def test_one_odd_company_does_not_make_the_model_overshoot(spark, caplog, companies, odd_rate, usual_rate):
+    chance = random.Random(3)
+    holders = [chance.randrange(companies) for _ in range(50_000)]
+    levels = [int(chance.random() >= (usual_rate if holder else odd_rate)) for holder in holders]
+    grants = [grant(key, holders[key], 1, access_level=level) for key, level in enumerate(levels)]
+    accounts = [account(holder, company_id=holder) for holder in range(companies)]
+    with caplog.at_level(logging.INFO, "snapferry"):
+        scores = access_level_model(spark, source_of(spark, accounts, grants=grants)).collect()
+    errors = caplog.records[-1].args
+    assert errors["model_error"] <= errors["baseline_error"]
+    assert all(0 <= row.read_only_probability <= 1 for row in scores)
+    odd = [row.read_only_probability for row in scores if not holders[row.seq_key]]
+    assert odd == pytest.approx([odd_rate] * len(odd), abs=0.05)
 
-    def pattern(a, b):
-        items = [{item for holder, item in holdings if holder == n} - {None} for n in (a, b)]
-        agree = [x is not None and x == y for x, y in zip(records[a][1:], records[b][1:], strict=True)]
-        return sum(bool(holds) << bit for bit, holds in enumerate([*agree, items[0] & items[1]]))
 
-    found = strongest_pairs(
+def test_pair_counts_equal_brute_force_and_groups_hold_every_pair(spark):
+    chance = random.Random(2)
+    entities = [None, *range(25)]
+    records = {n: (chance.choice(entities), chance.choice([None, 1, 2]), chance.randrange(9)) for n in range(-5, 70)}
+    holdings = [(chance.randrange(-5, 80), chance.choice([None, 0, 1, chance.randrange(60)])) for _ in range(200)]
+    blocks = Blocks(
         table(spark, "id bigint, entity bigint, colour int, size int", [(n, *values) for n, values in records.items()]),
         ["colour", "size"],
         table(spark, "id bigint, item bigint", holdings),
-    ).collect()
-    assert all(row.id_a < row.id_b and row.pattern == pattern(row.id_a, row.id_b) for row in found)
-    offered = defaultdict(set)
-    for row in found:
-        if row.entity_a != row.entity_b:
-            offered[row.id_a].add(row.pattern)
-            offered[row.id_b].add(row.pattern)
-    for a, b in combinations(records, 2):
-        if records[a][0] != records[b][0] and (wanted := pattern(a, b)):
-            assert all(any(held & wanted == wanted for held in offered[n]) for n in (a, b))
+    )
+    groups = defaultdict(set)
+    for row in blocks.members_of(blocks.groups([pattern / 8 for pattern in range(8)], 0)).collect():
+        groups[row.block, row.pattern].add(row.id)
+
+    counts = defaultdict(lambda: (0, 0))
+    for (a, (entity, *values)), (b, (other, *others)) in combinations(records.items(), 2):
+        fields = sum((x is not None and x == y) << bit for bit, (x, y) in enumerate(zip(values, others, strict=True)))
+        shared = {item for holder, item in holdings if holder == a and item is not None and (b, item) in holdings}
+        patterns = [fields] * bool(fields) + [fields | 4] * len(shared)
+        for pattern in patterns if None not in (entity, other) else []:
+            counts[pattern] = counts[pattern][0] + (entity == other), counts[pattern][1] + 1
+        if patterns and (entity is None or entity != other):
+            assert max(pattern for (_, pattern), members in groups.items() if {a, b} <= members) == patterns[-1]
+    assert blocks.pair_counts() == counts
 
 
 def test_more_agreement_never_lowers_the_probability():
@@ -104,11 +121,18 @@ def test_second_accounts_under_another_email_are_ranked_first(spark):
             if not person % 2:
                 hidden.add((person, 1000 + person))
 
-    ranked = sorted(duplicate_account_model(spark, source_of(spark, accounts, grants=grants)).collect())
-    assert [row.review_rank for row in ranked] == list(range(1, len(ranked) + 1))
-    assert len(hidden & {(row.user_id_a, row.user_id_b) for row in ranked[: len(hidden)]}) >= 0.9 * len(hidden)
-    assert ranked[0].agrees_on == ["name", "company", "device"]
-    assert not any(row.user_id_a % 2 and row.user_id_b == 1000 + row.user_id_a for row in ranked)
+    quadruplet = (2000, 2001, 2002, 2003)
+    accounts += [account(user_id, user_name="Four Times") for user_id in quadruplet]
+    grants += [grant(9000 + user_id, user_id, 5000) for user_id in quadruplet]
+
+    rows = sorted(duplicate_account_model(spark, source_of(spark, accounts, grants=grants)).collect())
+    ranked = {rank: tuple(row.user_id for row in members) for rank, members in groupby(rows, itemgetter(0))}
+    leading = set(list(ranked.values())[: len(hidden)])
+    assert list(ranked) == list(range(1, len(ranked) + 1))
+    assert len(hidden & leading) >= 0.9 * len(hidden)
+    assert quadruplet in {ranked[row.review_rank] for row in rows if row.match_probability == rows[0].match_probability}
+    assert rows[0].agrees_on == ["name", "company", "device"]
+    assert not any((person, 1000 + person) in ranked.values() for person in range(1, 100, 2))
 
 
 @pytest.mark.parametrize("name", ["dirty", "empty"])
@@ -116,5 +140,5 @@ def test_duplicate_ranking_copes_with_odd_rows(spark, dataset, name):
     ranked = sorted(duplicate_account_model(spark, dataset(name)).collect())
     probabilities = [row.match_probability for row in ranked]
     assert probabilities == sorted(probabilities, reverse=True)
-    assert len({(row.user_id_a, row.user_id_b) for row in ranked}) == len(ranked)
+    assert len({(row.review_rank, row.user_id) for row in ranked}) == len(ranked)
     assert bool(ranked) == (name == "dirty")
