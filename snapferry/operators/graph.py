@@ -1,4 +1,4 @@
-"""Connected components and chains, in a number of passes that grows with the logarithm of their length."""
+"""Components, chains and trees, in a number of passes that grows with the logarithm of their length."""
 
 from __future__ import annotations
 
@@ -134,3 +134,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
         if not counts["changed"] or not counts["left"]:
             chains = finished.selectExpr("node", "successor", "steps", "reached AS chain_end")
             return union_all([chains, walking.selectExpr("node", "successor", "smallest AS chain_end")])
+
+
+def tree_heights(links: DataFrame) -> DataFrame:
+    """The longest way down from each linked node to one without children: node, height. It is null in a ring.
+
+    `links` has two columns, a node and its parent; no node has two. Every pass doubles the distance to the ancestor
+    that each node tells its height. Once a pass settles no further node, those left are the rings.
+    """
+    scratch = Scratch(links.sparkSession, "heights")
+    ends = links.toDF("child", "parent").selectExpr("stack(2, child, parent, parent, NULL) AS (node, ancestor)")
+    nodes = ends.groupBy("node").agg(F.max("ancestor").alias("ancestor"), F.lit(0).cast("bigint").alias("height"))
+    distance, unsettled = 1, None
+    while True:
+        nodes, counts = scratch.save_measured(nodes, unsettled=F.count_if(F.col("height") == distance - 1))
+        if counts["unsettled"] in (0, unsettled):
+            return nodes.select("node", F.nullif("height", F.lit(distance - 1)).alias("height"))
+        told = nodes.groupBy(F.col("ancestor").alias("node")).agg((F.max("height") + distance).alias("told"))
+        jumped = lookup(nodes, nodes.selectExpr("node", "ancestor AS above"), {"ancestor": "node"})
+        nodes = jumped.join(told, "node", "left").selectExpr("node", "above AS ancestor", "nvl(told, height) AS height")
+        distance, unsettled = 2 * distance, counts["unsettled"]

@@ -9,10 +9,11 @@ from snapferry.fleet.controllers import with_manager
 from snapferry.fleet.schema import SOURCE_TABLES, SRC_USER, USER
 from snapferry.fleet.users import SUPER_USER, survivors
 from snapferry.functions.text import normalize_key, phone_key
-from snapferry.operators.graph import connected_components, follow_chains
+from snapferry.operators.graph import connected_components, follow_chains, tree_heights
 from snapferry.operators.relational import lookup
 from snapferry.operators.rules import repeated_values
 from snapferry.operators.similarity import one_edit_pairs
+from snapferry.runtime import Scratch
 from snapferry.sources.parquet import Tables, read_table, read_tables
 
 
@@ -25,22 +26,23 @@ def _with_component(rows: DataFrame, node: str, links: DataFrame, name: str) ->
 def email_handover_order(spark: SparkSession, tables: Tables) -> DataFrame:
     """The waves in which to update users whose new email another account still holds, and the rings.
 
-    Applied in order, the waves never store an email twice. No order solves a ring, such as a swap.
+    Applied in order, the waves never store an email twice. No order solves a ring, such as a swap. Several
+    accounts may hold an email; a user waits for all of them, and blocker_id names the first.
     """
     source, stored = read_tables(spark, tables, SRC_USER, USER)
     holders = stored.selectExpr("user_id AS blocker_id", "email")
-    waiting = (
-        lookup(holders, survivors(source).select("user_id", "email"), "email", "inner")
-        .where("blocker_id != user_id")
-        .groupBy("user_id")
-        .agg(F.min("blocker_id"))
+    blocked = lookup(holders, survivors(source).select("user_id", "email"), "email", "inner")
+    blocked = Scratch(spark, "handovers").save(blocked.where("blocker_id != user_id").select("blocker_id", "user_id"))
+    heights = tree_heights(blocked)
+    waiting = blocked.join(heights.toDF("blocker_id", "height"), "blocker_id").groupBy("user_id")
+    waiting = waiting.agg(
+        F.expr("min(blocker_id) AS blocker_id"), F.expr("min(blocker_id) FILTER (WHERE height IS NULL) AS next_in_ring")
     )
-    return follow_chains(waiting).selectExpr(
-        "node AS user_id",
-        "successor AS blocker_id",
-        "int(steps) AS wave",
-        "steps IS NULL AS in_ring",
-        "chain_end AS chain_id",
+    ends = follow_chains(waiting.selectExpr("user_id", "coalesce(next_in_ring, blocker_id)"))
+    return (
+        waiting.join(heights.toDF("user_id", "wave"), "user_id")
+        .join(ends.selectExpr("node AS user_id", "chain_end AS chain_id"), "user_id")
+        .selectExpr("user_id", "blocker_id", "int(wave) AS wave", "wave IS NULL AS in_ring", "chain_id")
     )
 
 

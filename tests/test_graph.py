@@ -3,7 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from snapferry.operators.graph import connected_components, follow_chains
+from snapferry.operators.graph import connected_components, follow_chains, tree_heights
 from snapferry.operators.similarity import one_edit_pairs
 from tests.support import bag, table
 
@@ -50,6 +50,14 @@ def test_chains_and_rings_of_any_length(spark, chains, rings):
     assert bag(follow_chains(table(spark, "a bigint, b bigint", [row[:2] for row in expected]))) == bag(expected)
 
 
+def test_heights_of_trees_that_stand_alone_or_hang_on_rings(spark):
+    path, fork = list(pairwise(range(100, 120))), [(21, 22), (20, 22), (19, 20)]
+    ring_with_tail = [(1, 2), (2, 3), (3, 1), (4, 3), (5, 4)]
+    found = tree_heights(table(spark, "child bigint, parent bigint", path + fork + ring_with_tail))
+    others = {19: 0, 20: 1, 21: 0, 22: 2, 1: None, 2: None, 3: None, 4: 1, 5: 0}
+    assert dict(found.collect()) == {**{100 + height: height for height in range(20)}, **others}
+
+
 def one_edit_apart(a, b):
     shorter, longer = sorted((a, b), key=len)
     if len(shorter) == len(longer):
