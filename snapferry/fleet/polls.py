@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.functions.values import lenient_flag, strict_flag, timestamp
 from snapferry.operators.relational import union_all
 from snapferry.spec import TableSpec
 
@@ -23,6 +24,19 @@ class Poll:
         return f"poll {self.number} of {self.time.isoformat()}"
 
 
+def as_polled(rows: DataFrame, spec: TableSpec, poll: Poll) -> DataFrame:
+    """A source table as rows of its poll table.
+
+    All polls share one schema, so a flag of another type becomes the 1 or 0 that a sync would read it as.
+    """
+    values = {"poll_no": F.lit(poll.number), "polled_at": timestamp(poll.time)}
+    for field in spec.fields:
+        if field.is_flag and rows.schema[field.name].dataType != field.type:
+            flag = (strict_flag if field.name == "production" else lenient_flag)(rows, field.name)
+            values[field.name] = F.when(F.col(field.name).isNotNull(), flag.cast("int")).cast(field.type)
+    return rows.withColumns(values).select(*spec.columns)
+
+
 def find_polls(*tables: DataFrame) -> list[Poll]:
     """The polls that have rows in any of the tables, ascending. One row per poll is collected."""
     stamps = union_all(rows.select("poll_no", "polled_at") for rows in tables)

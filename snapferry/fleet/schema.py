@@ -28,15 +28,15 @@ SRC_USER = TableSpec(
         Field("user_name", TEXT),
         Field("name", TEXT),
         Field("password_hash", TEXT),
-        Field("production", INT),
-        Field("activated", INT),
+        Field("production", INT, is_flag=True),
+        Field("activated", INT, is_flag=True),
         Field("last_login_time", TIME),
         Field("date_created", TIME),
         Field("last_update_date", TIME),
         Field("logo", TEXT),
         Field("jw_code", TEXT),
-        Field("is_phone_verified", INT),
-        Field("requires_two_factor_auth", BOOLEAN),
+        Field("is_phone_verified", INT, is_flag=True),
+        Field("requires_two_factor_auth", BOOLEAN, is_flag=True),
     ),
 )
 
@@ -53,7 +53,7 @@ SRC_CONTROLLER = TableSpec(
         Field("controller_model", TEXT),
         Field("linux_time_zone_id", TEXT),
         Field("production_status", INT),
-        Field("activated", INT),
+        Field("activated", INT, is_flag=True),
         Field("date_created", TIME),
         Field("date_last_update", TIME),
         Field("site_location", TEXT),
@@ -73,8 +73,8 @@ SRC_ASSIGNMENT = TableSpec(
         Field("user_id", BIGINT),
         Field("unit_id", BIGINT),
         Field("access_level", INT),
-        Field("send_sms_alarm", INT),
-        Field("send_email_alarm", TEXT),
+        Field("send_sms_alarm", INT, is_flag=True),
+        Field("send_email_alarm", TEXT, is_flag=True),
     ),
 )
 
@@ -234,3 +234,8 @@ LOGIN_TABLES = (IDENTITY, MFA_FACTOR)
 # Parents come before their children.
 TARGET_TABLES = (USER, COMPANY, CONTROLLER, ASSIGNMENT, *LOGIN_TABLES)
 TARGET_BY_NAME = {spec.name: spec for spec in TARGET_TABLES}
+
+
+def user_column(spec: TableSpec) -> str:
+    """The column by which a row of the target is a user or names one."""
+    return next((key.column for key in spec.foreign_keys if key.parent == USER.name), USER.key)

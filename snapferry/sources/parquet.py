@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapferry.runtime import concurrently
 from snapferry.sources.files import Folder
 from snapferry.spec import TableSpec
 
 # Where a report finds its input: such a folder, or tables that are already open, by name.
 Tables = str | Mapping[str, DataFrame]
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(folder: str, spec: TableSpec) -> str:
     return f"{str(folder).rstrip('/')}/{spec.name}.parquet"
@@ -22,16 +26,18 @@ def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
 
 
 def read_table(spark: SparkSession, tables: Tables, spec: TableSpec) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema; only its flags keep the types that the files give them."""
     if not isinstance(tables, Mapping):
-        return spark.read.schema(spec.schema).parquet(table_path(tables, spec))
+        path, has_flags = table_path(tables, spec), any(field.is_flag for field in spec.fields)
+        schema = spec.schema_for(spark.read.parquet(path).schema) if has_flags else spec.schema
+        return spark.read.schema(schema).parquet(path)
     if spec.name not in tables:
         raise LookupError(f"{spec.name} is needed, but the given tables are {sorted(tables)}")
     return tables[spec.name]
 
 
 def read_tables(spark: SparkSession, tables: Tables, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, tables, spec) for spec in specs]
+    return concurrently(spark, [partial(read_table, spark, tables, spec) for spec in specs])
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -40,10 +46,15 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """Read one table's files as they appear, with its declared schema."""
+    """Read one table's files as they appear, with its declared schema.
+
+    A backlog comes in batches of `files_per_batch`, or else of `BATCH_BYTES_PER_CORE`, so a failure repeats little.
+    """
     # By default a file stream ignores files that are a week older than the newest one.
     reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A file stream refuses a single file unless a pattern names it; this one matches a file or a folder.
     return reader.parquet(f"{str(folder).rstrip('/')}/{{{spec.name}.parquet}}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapferry.runtime import concurrently, write_measured
 from snapferry.sources.files import Folder
-from snapferry.sources.parquet import read_table, table_path
+from snapferry.sources.parquet import table_path
 from snapferry.spec import TableSpec
 
 STARTED, COMPLETE = "_STARTED", "_COMPLETE"
@@ -46,10 +46,11 @@ def open_snapshot(spark: SparkSession, folder: str, specs: Sequence[TableSpec])
         raise UnreadableSnapshot(f"the snapshot in {folder} was never completed")
 
     def open_table(spec: TableSpec) -> tuple[str, DataFrame]:
-        found = {column.lower() for column in spark.read.parquet(table_path(folder, spec)).columns}
+        stored = spark.read.parquet(table_path(folder, spec)).schema
+        found = {column.lower() for column in stored.names}
         if missing := [column for column in spec.columns if column.lower() not in found]:
             raise UnreadableSnapshot(f"{spec.name} in {folder} lacks the columns {', '.join(missing)}")
-        return spec.name, read_table(spark, folder, spec)
+        return spec.name, spark.read.schema(spec.schema_for(stored)).parquet(table_path(folder, spec))
 
     return dict(concurrently(spark, (partial(open_table, spec) for spec in specs)))
 

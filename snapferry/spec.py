@@ -10,7 +10,7 @@ from enum import Enum
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
 
 
 class Generated(Enum):
@@ -30,7 +30,10 @@ class OnDelete(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One column. `default` fills it when a load omits the column; an explicit null stays null."""
+    """One column. `default` fills it when a load omits the column; an explicit null stays null.
+
+    A source column that `is_flag` says yes or no. Sources do that in any type, so `type` is only the usual one.
+    """
 
     name: str
     type: DataType
@@ -38,6 +41,11 @@ class Field:
     max_length: int | None = None
     bounds: tuple[int, int] | None = None
     default: Any = None
+    is_flag: bool = False
+
+    def read_as(self, found: DataType | None) -> DataType:
+        """The type in which to read the column where it is stored as `found`."""
+        return found if self.is_flag and isinstance(found, BooleanType | NumericType | StringType) else self.type
 
     def renamed(self, name: str) -> Field:
         return replace(self, name=name)
@@ -84,6 +92,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    def schema_for(self, stored: StructType) -> StructType:
+        """The declared schema, with each flag in the type that it is stored in."""
+        found = {field.name.lower(): field.dataType for field in stored}
+        return StructType([StructField(field.name, field.read_as(found.get(field.name))) for field in self.fields])
+
     @property
     def is_serial(self) -> bool:
         return self[self.key].default is Generated.SERIAL

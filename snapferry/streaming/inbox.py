@@ -16,9 +16,8 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapferry.fleet.polls import Poll
+from snapferry.fleet.polls import Poll, as_polled
 from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES
-from snapferry.functions.values import timestamp
 from snapferry.runtime import concurrently
 from snapferry.sources.files import Journal
 from snapferry.sources.parquet import table_path
@@ -55,12 +54,10 @@ class Inbox:
         latest = next(self._notices.newest_first(), {"poll_no": 0})
         poll = Poll(latest["poll_no"] + 1, polled_at)
         self._notices.append({"poll_no": poll.number})
-        stamps = {"poll_no": F.lit(poll.number), "polled_at": timestamp(polled_at)}
 
         def send(origin: TableSpec, polled: TableSpec) -> tuple[str, int]:
-            stamped = source[origin.name].withColumns(stamps)
             sent = Observation()
-            rows = stamped.select(*polled.columns).observe(sent, F.count("*").alias("rows"))
+            rows = as_polled(source[origin.name], polled, poll).observe(sent, F.count("*").alias("rows"))
             rows.write.mode("append").parquet(table_path(self.folder, polled))
             return polled.name, sent.get["rows"]
 
