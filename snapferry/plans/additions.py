@@ -45,6 +45,7 @@ def add_rows(
         added = apply_defaults(assign_keys(unseen, stored, spec, same_by), spec, now)
         if broken := added.where(breaks_any(value_rules(spec.fields))).count():
             raise Refused(f"{broken} new rows break a rule of {spec.name}")
-        if draft.append(spec, added):
+        draft.append(spec, added)
+        if draft.manifest != draft.base.manifest:
             draft.publish()
     return added

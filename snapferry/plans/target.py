@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ from snapferry.fleet.schema import COMPANY, TARGET_TABLES, USER
 from snapferry.fleet.views import VIEWS
 from snapferry.operators.references import orphans
 from snapferry.runtime import Scratch, concurrently
+from snapferry.sources.named_views import refresh_views, show_in_session
 from snapferry.sources.parquet import table_path
 from snapferry.sources.store import Manifest, TableStore, Version
 from snapferry.spec import TableSpec
@@ -25,12 +27,14 @@ class Refused(RuntimeError):
 def reset(target: TableStore) -> None:
     """Drop all tables and views and create them again, empty. A failed reset leaves the old target."""
     with target.draft() as draft:
-        draft.manifest = Manifest(views=dict(VIEWS))
+        draft.manifest = Manifest(views=dict(VIEWS), view_database=draft.manifest.view_database)
         concurrently(target.spark, [partial(draft.replace, spec, draft.read_or_empty(spec)) for spec in TARGET_TABLES])
         draft.publish()
 
 
-def adopt(target: TableStore, folder: str, specs: Sequence[TableSpec] = TARGET_TABLES) -> None:
+def adopt(
+    target: TableStore, folder: str, specs: Sequence[TableSpec] = TARGET_TABLES, notes: Mapping[str, Any] | None = None
+) -> None:
     """Start the target from the tables in a Parquet folder, as a copy-on-write copy.
 
     No data is moved. Jobs write their results into the target, and the folder is never changed.
@@ -39,6 +43,14 @@ def adopt(target: TableStore, folder: str, specs: Sequence[TableSpec] = TARGET_T
         for spec in specs:
             draft.link(spec, table_path(folder, spec))
         draft.manifest.views.update(VIEWS)
+        draft.publish(notes)
+
+
+def copy_tables(version: Version, specs: Sequence[TableSpec], store: TableStore) -> None:
+    """Replace these tables of another store by the version's."""
+    with store.draft() as draft:
+        for spec in specs:
+            draft.replace(spec, version.read_or_empty(spec))
         draft.publish()
 
 
@@ -64,25 +76,15 @@ def enforce_manager_key(target: TableStore) -> None:
 
 
 def offer_views(target: TableStore, names: Iterable[str] = tuple(VIEWS)) -> None:
-    """Register the stored views in the session by name, and again whenever this store object publishes."""
-    names = list(names)
-
-    def register(version: Version) -> None:
-        for name in names:
-            version.view(name).createOrReplaceTempView(name)
-
-    target.follow(register)
+    """Register the stored views in the session by name. They follow every job that this process runs on the target."""
+    show_in_session(target.current(), names)
 
 
 def offer_catalog_views(target: TableStore, database: str) -> None:
-    """Like `offer_views`, but as lasting views in a catalog database, where other sessions find them."""
-
-    def register(version: Version) -> None:
-        tables = {
-            name: "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in version.paths(name)) + ")"
-            for name in version.manifest.folders
-        }
-        for name, sql in version.manifest.views.items():
-            target.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**tables)}")
-
-    target.follow(register)
+    """Keep the views in a catalog database. The target remembers that, so they follow the jobs of any process."""
+    with target.draft() as draft:
+        if draft.manifest.view_database == database:
+            refresh_views(draft.base)
+        else:
+            draft.manifest.view_database = database
+            draft.publish()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import islice
 from posixpath import dirname
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from snapferry.operators.numbering import next_id
 from snapferry.runtime import write_measured
 from snapferry.sources.files import Folder, FreshFolder, Journal
+from snapferry.sources.named_views import refresh_views
 from snapferry.sources.parquet import empty_table
 from snapferry.spec import TableSpec
 
@@ -34,12 +35,14 @@ class Manifest:
     """What one version consists of.
 
     `folders` are relative to the store, except for linked tables. `views` are SQL texts that name their
-    tables as `{table}`. `notes` are whatever jobs must remember together with the tables.
+    tables as `{table}`; whoever publishes also defines them in the catalog's `view_database`, if there is one.
+    `notes` are whatever jobs must remember together with the tables.
     """
 
     schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
+    view_database: str | None = None
     next_ids: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -71,9 +74,9 @@ class Version:
         """For tables that come into being with their first rows."""
         return self.read(spec) if self.has(spec) else empty_table(self.store.spark, spec)
 
-    def latest_part(self, spec: TableSpec) -> DataFrame:
-        """The rows that were appended to the table last."""
-        return self.store.spark.read.schema(spec.schema).parquet(self.paths(spec.name)[-1])
+    def through(self, session: SparkSession) -> Version:
+        """The same version, read by another session."""
+        return Version(TableStore(session, self.store.root), self.number, self.manifest)
 
     def keys(self, spec: TableSpec) -> DataFrame:
         return self.read(spec).select(spec.key)
@@ -115,6 +118,11 @@ class Draft(Version):
             self.manifest.next_ids[spec.name] = self.read(spec).agg(next_id(spec.key)).first()[0]
         return measured["rows"]
 
+    def join_last_parts(self, spec: TableSpec, count: int) -> None:
+        """Rewrite the table's newest `count` folders as one."""
+        rows = self.store.spark.read.schema(spec.schema).parquet(*self.paths(spec.name)[-count:])
+        self.manifest.folders[spec.name][-count:] = [self._write(spec, rows)[0]]
+
     def link(self, spec: TableSpec, path: str) -> None:
         """Let the table be a copy-on-write copy of Parquet data elsewhere, which the store only ever reads."""
         self._declare(spec, [Folder(self.store.spark, path).uri()])
@@ -165,7 +173,6 @@ class TableStore:
         self.versions = Journal(spark, f"{self.root}/versions")
         self._keep_versions = keep_versions
         self._own_folders: list[FreshFolder] = []
-        self._followers: list[Callable[[Version], None]] = []
 
     def current(self) -> Version:
         return self.version(self.versions.last_number())
@@ -177,16 +184,9 @@ class TableStore:
     def draft(self) -> Draft:
         return Draft(self.current())
 
-    def follow(self, follower: Callable[[Version], None]) -> None:
-        """Call `follower` with the current version, if there is one, and with each that this object publishes."""
-        self._followers.append(follower)
-        if (version := self.current()).number:
-            follower(version)
-
     def published(self, draft: Draft) -> None:
         """Called by a draft that has become the current version."""
-        for follower in self._followers:
-            follower(draft)
+        refresh_views(draft)
         if self._keep_versions is None:
             return
         self._own_folders.append(draft.folder)

@@ -15,15 +15,15 @@ from snapferry.operators.changes import with_neighbours
 from snapferry.operators.quarantine import quarantine_of
 from snapferry.operators.relational import union_all
 from snapferry.operators.rules import breaks_any, broken_rules, value_rules
-from snapferry.operators.survivors import keep_best, keep_one
+from snapferry.operators.survivors import keep_best
 from snapferry.runtime import concurrently
-from snapferry.sources.parquet import stream_table
 from snapferry.sources.store import Draft, TableStore
 from snapferry.spec import Field, TableSpec
 from snapferry.streaming.feeds import Feed
-from snapferry.streaming.landing import Landing, drain
+from snapferry.streaming.landing import Landing
 
 RULES = value_rules(SOURCE_FIELDS)
+MERGED_BATCHES_NOTE = "merged_sighting_batches"
 
 
 class ControllerQuarantine(Feed):
@@ -78,8 +78,9 @@ class ControllerQuarantine(Feed):
 class LastSeenControllers:
     """Keeps each device's latest values and deletes none.
 
-    Nothing here depends on a poll being complete, so every batch is merged as it arrives. The sightings, one
-    per device and poll, are stored with the result; they make repeated rows and replayed batches count once.
+    Nothing here depends on a poll being complete, so rows are merged as they arrive. They are first landed as
+    sightings, one per device and poll, which makes repeated rows count once. The result is published together with
+    the number of landed batches that it includes.
     """
 
     values = ("acc_manager_id", "firmware_version", "production_status", "activated")
@@ -99,11 +100,19 @@ class LastSeenControllers:
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.landing = Landing(store.spark, f"{store.root}/sightings", [self.sightings])
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Merge all device rows that have arrived in the inbox since the last call."""
-        stream = stream_table(self.store.spark, inbox, POLL_CONTROLLER, files_per_batch)
-        drain(stream.select(*self.sightings.columns), self._merge_batch, f"{self.store.root}/_checkpoints/last_seen")
+        self.landing.catch_up(inbox, files_per_batch)
+        with self.store.draft() as draft:
+            notes = draft.manifest.notes
+            batches = range(notes.get(MERGED_BATCHES_NOTE, 0), self.landing.batch_count(self.sightings))
+            fresh = self.landing.read_batches(self.sightings, batches)
+            if numbers := poll_numbers(fresh):
+                draft.replace(self.output, self._merged(draft.read_or_empty(self.output), fresh))
+                newest = max(numbers[-1], notes.get(self.output.name, numbers[-1]))
+                draft.publish({self.output.name: newest, MERGED_BATCHES_NOTE: batches.stop})
 
     def read(self) -> DataFrame:
         """Every device ever seen. `vanished` tells that the newest poll lacks it, so far."""
@@ -111,18 +120,6 @@ class LastSeenControllers:
         newest = F.lit(version.manifest.notes.get(self.output.name))
         return version.read_or_empty(self.output).withColumn("vanished", F.col("last_poll") < newest)
 
-    def _merge_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        numbers = poll_numbers(batch)
-        with self.store.draft() as draft:
-            known = draft.read_or_empty(self.sightings).where(F.col("poll_no").isin(numbers))
-            identity = ["unit_id", "poll_no"]
-            unseen = keep_one(batch, identity).join(known, identity, "left_anti")
-            if not draft.append(self.sightings, unseen):
-                return
-            fresh = draft.latest_part(self.sightings)
-            draft.replace(self.output, self._merged(draft.read_or_empty(self.output), fresh))
-            draft.publish({self.output.name: max(numbers[-1], draft.manifest.notes.get(self.output.name, numbers[-1]))})
-
     def _merged(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         arrived = sightings.selectExpr(
             "unit_id",

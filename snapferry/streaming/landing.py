@@ -25,9 +25,11 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoin
 class Landing:
     """The landed polls, in `<root>/<table>/poll_no=<n>/`, with each distinct row once.
 
-    Repeats are found by joining a batch to the keys already landed for the polls that it touches. Unlike
-    deduplication in a state store, that needs no watermark, which would drop late rows, and holds nothing in
-    memory. It also makes a replayed batch harmless: what was landed before a crash is not landed again.
+    A batch writes one delivery straight into the folder of each poll that it touches. The deliveries count once the
+    batch's receipt names them, so nothing is moved, and what a crashed batch has left behind is never read.
+
+    Repeats are found by joining a batch to the keys already landed for its own polls. Unlike deduplication in a
+    state store, that needs no watermark, which would drop late rows, and holds nothing in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[TableSpec]):
@@ -37,37 +39,40 @@ class Landing:
         self._receipts = {spec.name: Journal(spark, f"{self._folder.path}/_receipts/{spec.name}") for spec in tables}
         self._own_deliveries: dict[int, list[FreshFolder]] = {}
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Land all files that have arrived in the inbox since the last call, with one stream per table."""
+    def catch_up(self, inbox: str, files_per_batch: int | None = None, given_up: Sequence[str] = ()) -> None:
+        """Land the files that have arrived since the last call, but for those whose paths end as in `given_up`."""
 
         def land_table(spec: TableSpec) -> None:
             self._fix_columns(spec)
             stream = stream_table(self.spark, inbox, spec, files_per_batch)
+            for ending in given_up:
+                stream = stream.where(~F.col("_metadata.file_path").endswith(ending))
             drain(stream, partial(self.land_batch, spec), f"{self._folder.path}/_checkpoints/{spec.name}")
 
         concurrently(self.spark, (partial(land_table, spec) for spec in self.tables))
 
     def land_batch(self, spec: TableSpec, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's unseen rows to their polls, then write its receipt."""
-        receipts = self._receipts[spec.name]
-        if batch_id < receipts.last_number():
+        if batch_id < self.batch_count(spec):
             return
         received = dict(batch.groupBy("poll_no").count().collect())
         identity = ["poll_no", spec.key]
-        fresh = keep_one(batch, identity)
-        if begun := self._landed_among(spec, received):
-            fresh = fresh.join(self.read(spec, begun).select(*identity), identity, "left_anti")
-
-        # Appending in place would also commit whatever a crashed write had left in the same folder.
-        with FreshFolder(self.spark, f"{self._folder.path}/_staging", f"batch{batch_id}") as staging:
-            fresh.write.partitionBy("poll_no").parquet(staging.path)
-            for number in received:
-                if staging.has(poll := f"poll_no={number}"):
-                    delivery = FreshFolder(self.spark, f"{self._folder.path}/{spec.name}/{poll}", "delivery=batch")
-                    self._folder.move(f"_staging/{staging.name}/{poll}", f"{spec.name}/{poll}/{delivery.name}")
-                    self._own_deliveries.setdefault(number, []).append(delivery)
-        polls = [{"poll_no": number, "rows": rows} for number, rows in received.items()]
-        receipts.append({"polls": polls}, after=batch_id)
+        fresh = keep_one(batch, identity).join(self.read(spec, list(received)).select(*identity), identity, "left_anti")
+
+        table, polls = f"{self._folder.path}/{spec.name}", []
+        for number, rows in received.items():
+            delivery = FreshFolder(self.spark, f"{table}/poll_no={number}", f"delivery={batch_id}")
+            self._own_deliveries.setdefault(number, []).append(delivery)
+            self._batches_of(spec, number).append({"batch_id": batch_id})
+            polls.append({"poll_no": number, "rows": rows, "delivery": delivery.name.removeprefix("delivery=")})
+        if polls:
+            names = F.create_map(*(F.lit(poll[field]) for poll in polls for field in ("poll_no", "delivery")))
+            addressed = fresh.withColumn("delivery", names[F.col("poll_no")])
+            addressed.write.partitionBy("poll_no", "delivery").mode("append").parquet(table)
+        self._receipts[spec.name].append({"polls": polls}, after=batch_id)
+
+    def batch_count(self, spec: TableSpec) -> int:
+        return self._receipts[spec.name].last_number()
 
     def drop_before(self, poll_no: int) -> None:
         """Remove what this object has landed of the earlier polls. What other runs have landed stays."""
@@ -77,14 +82,27 @@ class Landing:
 
     def read(self, spec: TableSpec, numbers: Sequence[int] | None = None) -> DataFrame:
         """The landed rows of the given polls, or of all. A table without rows in a poll is empty then."""
-        table = f"{self._folder.path}/{spec.name}"
         if numbers is None:
-            paths = [table] if self._folder.has(spec.name) else []
-        else:
-            paths = [f"{table}/poll_no={number}" for number in self._landed_among(spec, numbers)]
+            return self.read_batches(spec, range(self.batch_count(spec)))
+        batch_ids = {entry["batch_id"] for number in numbers for entry in self._batches_of(spec, number).newest_first()}
+        return self.read_batches(spec, batch_ids, numbers)
+
+    def read_batches(self, spec: TableSpec, batch_ids: Iterable[int], polls: Sequence[int] | None = None) -> DataFrame:
+        """The rows that these batches have added to the given polls, or to any. Only their folders are opened."""
+        receipts, landed = self._receipts[spec.name], self.batch_count(spec)
+        deliveries = [
+            f"{spec.name}/poll_no={poll['poll_no']}/delivery={poll['delivery']}"
+            for batch_id in batch_ids
+            if batch_id < landed
+            for poll in receipts.get(batch_id + 1)["polls"]
+            if polls is None or poll["poll_no"] in polls
+        ]
+        # A delivery has no folder if all of its rows were repeats, or once it has been dropped.
+        paths = [f"{self._folder.path}/{delivery}" for delivery in deliveries if self._folder.has(delivery)]
         if not paths:
             return empty_table(self.spark, spec)
-        return self.spark.read.schema(spec.schema).option("basePath", table).parquet(*paths).to(spec.schema)
+        reader = self.spark.read.schema(spec.schema).option("basePath", f"{self._folder.path}/{spec.name}")
+        return reader.parquet(*paths).to(spec.schema)
 
     def contents(self, tables: Sequence[TableSpec], numbers: Sequence[int] | None = None) -> DataFrame:
         """Per table and poll: polled_at, rows_landed, min_key and max_key."""
@@ -118,5 +136,6 @@ class Landing:
         elif self._folder.read_record(record)["columns"] != spec.columns:
             raise ValueError(f"{self._folder.path} holds other columns of {spec.name}; use a new landing folder")
 
-    def _landed_among(self, spec: TableSpec, numbers: Iterable[int]) -> list[int]:
-        return [number for number in numbers if self._folder.has(f"{spec.name}/poll_no={number}")]
+    def _batches_of(self, spec: TableSpec, number: int) -> Journal:
+        """The batches that have set out to add to a poll, so that reading it takes only their receipts."""
+        return Journal(self.spark, f"{self._folder.path}/_batches/{spec.name}/{number}")
