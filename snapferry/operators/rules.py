@@ -67,14 +67,19 @@ def broken_rules(rules: Sequence[ValueRule]) -> Column:
     return labels_where({rule.label: F.expr(rule.broken) for rule in rules})
 
 
-def value_violations(rows: DataFrame, rules: Sequence[ValueRule], *kept: Column | str) -> DataFrame:
-    """One row per failing value: the `kept` columns, column_name, rule, measured and allowed."""
+def _findings(rules: Sequence[ValueRule]) -> Column:
+    """A row's failing values, as a list of column_name, rule, measured and allowed."""
     findings = ", ".join(
         f"IF({rule.broken}, named_struct('column_name', '{rule.column}', 'rule', '{rule.kind}', "
         f"'measured', bigint({rule.measured}), 'allowed', bigint({rule.allowed})), NULL)"
         for rule in rules
     )
-    return rows.where(breaks_any(rules)).select(*kept, F.expr(f"inline(array_compact(array({findings})))"))
+    return F.expr(f"array_compact(array({findings}))")
+
+
+def value_violations(rows: DataFrame, rules: Sequence[ValueRule], *kept: Column | str) -> DataFrame:
+    """One row per failing value: the `kept` columns, column_name, rule, measured and allowed."""
+    return rows.where(breaks_any(rules)).select(*kept, F.inline(_findings(rules)))
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -90,11 +95,24 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], key: str) -> DataFr
     )
 
 
+def compared_columns(spec: TableSpec) -> list[str]:
+    """The columns whose rules depend on other rows: the key, unique values and enforced references."""
+    unique = (column for columns in spec.unique for column in columns)
+    return list(dict.fromkeys([spec.key, *unique, *(key.column for key in spec.enforced_keys)]))
+
+
+def for_checking(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """All that `table_violations` needs of the rows: their `compared_columns`, and their failing values."""
+    rules = value_rules(spec.fields)
+    return rows.select(*compared_columns(spec), F.when(breaks_any(rules), _findings(rules)).alias("findings"))
+
+
 def table_violations(
     spec: TableSpec, offered: DataFrame, final: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Everything that forbids a load: rule, column_name, missing_id, row_key, measured and allowed.
 
+    `offered` comes from `for_checking`. Each rule reads it anew, so it is best saved first.
     Values and foreign keys are checked on the `offered` rows, uniqueness on the `final` table that the load
     would leave. A repeated value is listed once, under its last key, with its number of rows as `measured`.
     `parents` holds the keys of each parent table, by the table's name.
@@ -104,7 +122,7 @@ def table_violations(
     def named(rule: str, *columns: str) -> list[Column]:
         return [F.lit(rule).alias("rule"), F.lit(", ".join(columns)).alias("column_name")]
 
-    findings = [value_violations(offered, value_rules(spec.fields), row_key, F.expr("bigint(NULL) AS missing_id"))]
+    findings = [offered.select(row_key, F.expr("bigint(NULL) AS missing_id"), F.inline("findings"))]
     for columns in ((spec.key,), *spec.unique):
         repeats = repeated_values(final, columns, spec.key).selectExpr("last_key AS row_key", "row_count AS measured")
         findings.append(repeats.select("*", *named(UNIQUE, *columns)))

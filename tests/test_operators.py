@@ -15,7 +15,7 @@ from snapferry.operators.numbering import assign_keys, number_rows
 from snapferry.operators.quarantine import with_reasons
 from snapferry.operators.references import keep_valid_refs, nullify_dangling_refs, orphan_counts, orphans
 from snapferry.operators.relational import lookup, map_columns
-from snapferry.operators.rules import rule_counts, table_violations
+from snapferry.operators.rules import for_checking, rule_counts, table_violations
 from snapferry.operators.survivors import keep_best, keep_latest
 from snapferry.runtime import Scratch
 from snapferry.spec import Field, ForeignKey, Generated, OnDelete, TableSpec
@@ -78,7 +78,8 @@ def test_dangling_references_can_be_dropped_cleared_listed_or_counted(spark):
 
 
 def test_every_broken_rule_is_listed(spark, faulty_books):
-    assert bag(table_violations(BOOK, faulty_books, faulty_books, {"shelf": keys(spark, 1)})) == bag(
+    checked = for_checking(BOOK, faulty_books)
+    assert bag(table_violations(BOOK, checked, faulty_books, {"shelf": keys(spark, 1)})) == bag(
         [
             ("length", "title", None, 2, 4, 3),
             ("required", "title", None, 3, None, None),
