@@ -95,6 +95,9 @@ REHEARSALS = _by_name(
     rehearsals.sync_controllers,
     rehearsals.sync_assignments,
     rehearsals.sync_all,
+    rehearsals.sync_with_manager_key,
+    rehearsals.sync_delete_limit,
+    rehearsals.merge_duplicate_accounts,
     rehearsals.cascade_deletes,
     rehearsals.clear_deleted_references,
     rehearsals.assign_grant_ids,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapferry.fleet.schema import CONTROLLER
 from snapferry.functions.text import split_tags
 from snapferry.functions.values import empty_to_null, first_time, lenient_flag, strict_flag
-from snapferry.operators.references import flag_known, nullify_dangling_refs
+from snapferry.operators.references import flag_listed, nullify_dangling_refs
 from snapferry.operators.relational import lookup, map_columns
 
 # Target columns and the source columns that feed them: copied as they are, or with 0 and '' as null.
@@ -76,7 +76,7 @@ def synced_controllers(
     and the wide device rows go through a single join.
     """
     managers = nullify_dangling_refs(users.select("user_id", "company_id", "email"), "company_id", company_ids)
-    managers = flag_known(managers, "user_id", user_ids, "survives")
+    managers = flag_listed(managers, "user_id", user_ids, "survives")
     managed = with_manager(controllers, managers, "company_id", "email", "survives")
     mapping = {
         **_shared_columns(managed),

@@ -127,15 +127,19 @@ def migrated_users(users: DataFrame) -> DataFrame:
     )
 
 
-def synced_users(users: DataFrame, now: datetime | None = None, within: Sequence[str] = ()) -> DataFrame:
-    """What a sync supplies for each survivor. With `now`, also the times that a new account starts with."""
-    mapping = {
-        **{column: column for column in within},
+def synced_values(users: DataFrame) -> dict[str, Column | str]:
+    """How a sync maps an account to its key and the `SYNCED_COLUMNS`."""
+    return {
         **_shared_columns(users),
         "mobile": blank_to_default(F.col("mobile"), NO_PHONE),
         "password_hash": "password_hash",
         "activated": lenient_flag(users, "activated"),
     }
+
+
+def synced_users(users: DataFrame, now: datetime | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """What a sync supplies for each survivor. With `now`, also the times that a new account starts with."""
+    mapping = {**{column: column for column in within}, **synced_values(users)}
     if now is not None:
         mapping["created_at"] = first_time("date_created", now=now)
         mapping["updated_at"] = first_time("last_update_date", "date_created", now=now)

@@ -23,6 +23,19 @@ CHECKED_OF_ACCOUNTS = (
 )
 
 
+def judged_survivors(accounts: DataFrame) -> DataFrame:
+    """Each survivor's id and whether it breaks a rule. That is judged first, so only narrow rows are shuffled."""
+    mapped = map_columns(accounts, {**users.synced_values(accounts), "user_type_id": "user_type_id"})
+    bad = breaks_any(value_rules(USER[column] for column in users.SYNCED_COLUMNS))
+    return users.survivors(mapped.withColumn("bad", bad)).select("user_id", "bad")
+
+
+def judged_devices(devices: DataFrame) -> DataFrame:
+    """Each device's id and whether one of its own values breaks a rule."""
+    bad = breaks_any(value_rules(CONTROLLER[column] for column in _RULED))
+    return map_columns(devices, _RULED).select("unit_id", bad.alias("bad"))
+
+
 def sync_violations(accounts: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per mapped value that breaks a required-value, length or range rule of the target.
 

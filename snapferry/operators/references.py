@@ -6,11 +6,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.operators.relational import lookup
+from snapferry.operators.relational import labelled, lookup
+from snapferry.runtime import Scratch
+
+# Up to this many missing keys are broadcast, which takes some 50 MB; more are shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def keep_valid_refs(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,6 +31,12 @@ def flag_known(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> D
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_listed(rows: DataFrame, key: str, listed: DataFrame, flag: str) -> DataFrame:
+    """Like `flag_known`, for the table's own key. That is never hot, so a plain join serves."""
+    marked = rows.join(listed.toDF(key).withColumn(flag, F.lit(True)), key, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
 def flag_orphans(rows: DataFrame, column: str, parents: DataFrame, flag: str, *, required: bool) -> DataFrame:
     """Add `flag`: whether the parent is missing. Null counts only if the column is `required`."""
     missing = ~F.col(flag) if required else ~F.col(flag) & F.col(column).isNotNull()
@@ -58,3 +69,43 @@ def orphan_counts(rows: DataFrame, column: str, parents: DataFrame, weight: str
         "coalesce(sum(count) FILTER (WHERE parent IS NOT NULL AND known IS NULL), 0) AS orphan_rows",
         "count(parent) FILTER (WHERE known IS NULL) AS missing_ids",
     )
+
+
+@dataclass(frozen=True)
+class Census:
+    """A parent table's keys, the keys that are referred to but `missing`, and counts by referring table."""
+
+    parents: DataFrame
+    missing: DataFrame
+    flagged_parents: int
+    rows: dict[str, int]
+    orphans: dict[str, int]
+
+
+def take_census(flagged_parents: DataFrame, children: Mapping[str, DataFrame], scratch: Scratch) -> Census:
+    """Hold several columns of references against their parents, which come with a flag to count, in one shuffle.
+
+    Only keys are shuffled, counted per task. Few are usually missing, so a large table can then be joined to
+    those where it lies, even if the parents are far too many to broadcast. A null reference is an orphan.
+    """
+    sides = {"": flagged_parents.toDF("key", "flag"), **{name: keys.toDF("key") for name, keys in children.items()}}
+    mentions = [F.expr(f"count_if(side = '{name}') AS `{name}`") for name in children]
+    sums = {
+        f"{measure} of {name}": F.expr(f"coalesce(sum(IF({counted}, `{name}`, 0)), 0)")
+        for measure, counted in (("rows", "true"), ("orphans", "flag IS NULL"))
+        for name in children
+    }
+    keys, measured = scratch.save_measured(
+        labelled("side", sides).groupBy("key").agg(F.max("flag").alias("flag"), *mentions),
+        flagged=F.count_if("flag"),
+        missing=F.count_if(F.col("flag").isNull()),
+        **sums,
+    )
+    missing = keys.where("flag IS NULL").select("key")
+    return Census(
+        keys.where("flag IS NOT NULL").select("key"),
+        F.broadcast(missing) if measured["missing"] <= BROADCAST_KEYS else missing,
+        measured["flagged"],
+        rows={name: measured[f"rows of {name}"] for name in children},
+        orphans={name: measured[f"orphans of {name}"] for name in children},
+    )

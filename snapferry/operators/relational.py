@@ -53,6 +53,7 @@ def lookup(
     shuffle and no later step relies on the join's partitioning. That fails whenever a neighbouring step
     groups or joins on the same key. Joining on a computed copy of the key, whose partitioning Spark cannot
     share with any other step, keeps the join splittable. A table that Spark finds small is still broadcast.
+    Spark infers no filters across such a copy, so where the key of `rows` is unique, use a plain join.
     """
     if not isinstance(on, Mapping):
         on = {column: column for column in ([on] if isinstance(on, str) else on)}
@@ -62,6 +63,8 @@ def lookup(
         return [f"greatest(`{column}`, `{column}`) AS {copy}" for column, copy in zip(columns, copies, strict=True)]
 
     fetched = [f"`{column}`" for column in table.columns if column not in on.values()]
+    if how in ("inner", "left_semi"):
+        rows = rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in on))
     left = rows.selectExpr("*", *copied(on))
     right = table.selectExpr(*fetched, *copied(on.values()))
     return left.join(right, copies, how).drop(*copies)

@@ -26,6 +26,7 @@ from snapferry.fleet.schema import (
     SRC_USER,
     TARGET_TABLES,
     USER,
+    user_column,
 )
 from snapferry.fleet.views import VIEWS
 from snapferry.operators.merge import STAYS
@@ -33,6 +34,7 @@ from snapferry.operators.quarantine import quarantine_of
 from snapferry.operators.references import flag_orphans
 from snapferry.operators.relational import labelled, lookup, union_all, with_child_counts
 from snapferry.operators.rules import repeated_values
+from snapferry.plans.accounts import merge_accounts
 from snapferry.plans.additions import add_grants
 from snapferry.plans.migrate import ASSIGNMENTS, COMPANIES, CONTROLLERS, STEPS, USERS, Migration, Step, parent_keys
 from snapferry.plans.prune import prune
@@ -210,6 +212,54 @@ def sync_all(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -
     return tables.select("table_name", *counts, F.lit(outcome.committed).alias("committed"))
 
 
+def sync_with_manager_key(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
+    """One whole sync in which companies go with their managers: every stored row's user, company and update time."""
+    target = scratch_copy(spark, folder)
+    outcome = sync(open_snapshot(spark, folder, SOURCE_TABLES), target, now, manager_key=True)
+    after = target.current()
+    listed = {
+        spec.name: after.read(spec).selectExpr(
+            f"string({spec.key}) AS row_key",
+            f"{user_column(spec)} AS user_id",
+            "company_id" if "company_id" in spec.columns else "NULL AS company_id",
+            f"{spec.stamp or 'NULL'} AS updated_at",
+        )
+        for spec in TARGET_TABLES
+    }
+    return labelled("table_name", listed).withColumn("committed", F.lit(outcome.committed))
+
+
+def sync_delete_limit(
+    spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME, percents: Sequence[int] = (10, 30)
+) -> DataFrame:
+    """Attempt the sync under one limit on deletes after another: what each table would lose, and what came of it."""
+    source, target = open_snapshot(spark, folder, SOURCE_TABLES), scratch_copy(spark, folder)
+    attempts = []
+    for percent in percents:
+        before = target.current()
+        outcome = sync(source, target, now, max_delete_share=percent / 100)
+        after = target.current()
+        verdict = "committed" if outcome.committed else "invalid" if outcome.breaks_rules else "over_limit"
+        records = (
+            {"table_name": name, "rows_lost": table.lost, "over_limit": table.over_limit}
+            for name, table in outcome.tables.items()
+        )
+        tables = _with_row_counts(
+            small_table(spark, records, "table_name string, rows_lost bigint, over_limit boolean"),
+            "table_name",
+            rows_before={spec.name: before.read(spec) for spec in TARGET_TABLES},
+            rows_after={spec.name: after.read(spec) for spec in TARGET_TABLES},
+        )
+        attempts.append(tables.withColumns({"limit_percent": F.lit(percent), "outcome": F.lit(verdict)}))
+    counts = ("rows_before", "rows_lost", "over_limit", "outcome", "rows_after")
+    return union_all(attempts).select("limit_percent", "table_name", *counts)
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
+    """Fold the stored accounts that share an email into one: every row that was deleted or moved, and to whom."""
+    return merge_accounts(scratch_copy(spark, folder), read_table(spark, folder, SRC_USER), now)
+
+
 def cascade_deletes(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
     """Prune with the company manager key switched on: every deleted row, and what caused it."""
     source = open_snapshot(spark, folder, [SRC_USER, SRC_CONTROLLER])

@@ -22,7 +22,7 @@ from snapferry.fleet.users import priorities, survivor_ids, synced_users, with_e
 from snapferry.functions.text import has_text
 from snapferry.functions.values import lenient_flag, strict_flag
 from snapferry.operators.numbering import next_id
-from snapferry.operators.references import flag_known, keep_valid_refs
+from snapferry.operators.references import flag_known, flag_listed, keep_valid_refs
 from snapferry.operators.relational import labelled, labels_where, lookup, union_all
 from snapferry.sources.parquet import Tables, read_table, read_tables
 
@@ -178,7 +178,7 @@ def migrate_sync_differences(spark: SparkSession, tables: Tables) -> DataFrame:
         return rows.select(F.col(key).alias("row_key"), F.explode(labels_where(differences)).alias("difference"))
 
     kept, mobile = F.col("kept"), F.col("mobile")
-    accounts = flag_known(users, "user_id", survivor_ids(users), "kept")
+    accounts = flag_listed(users, "user_id", survivor_ids(users), "kept")
     account_differences = {
         "dropped": ~kept & F.col("email").isNotNull(),
         "mobile": kept & (mobile != "") & ~has_text(mobile),
@@ -193,7 +193,7 @@ def migrate_sync_differences(spark: SparkSession, tables: Tables) -> DataFrame:
         "company_id": F.expr("company_id != 0 AND NOT company_known"),
     }
 
-    judged = flag_known(grants, "seq_key", kept_grants(users, devices, grants).select("id"), "kept")
+    judged = flag_listed(grants, "seq_key", kept_grants(users, devices, grants).select("id"), "kept")
     read_differently = lenient_flag(grants, "send_email_alarm") != strict_flag(grants, "send_email_alarm")
     grant_differences = {"dropped": ~kept, "send_email_alarm": kept & read_differently}
 

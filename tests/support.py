@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -49,10 +50,23 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _kind(type_name: str) -> str:
+    """A Spark or DuckDB type without the width of its integers, which the two derive differently."""
+    name = re.sub(r"array<(.*)>", r"\1[]", type_name.lower())
+    return re.sub(r"\w*int(eger)?", "integer", name).replace("varchar", "string").replace("_ntz", "")
+
+
+def assert_result(rows: DataFrame, schema: str, expected: Iterable[tuple]) -> None:
+    """The exact names and types of the columns, and the rows in any order."""
+    assert rows.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+    assert bag(rows) == bag(expected)
+
+
 def assert_matches_sql(query: Callable[..., DataFrame], spark: SparkSession, folder: str) -> None:
     expected = duckdb_over(folder).sql(crosscheck_sql(query))
     found = query(spark, folder)
     assert found.columns == expected.columns
+    assert [_kind(name) for _, name in found.dtypes] == [_kind(str(name)) for name in expected.types]
     assert bag(found) == bag(expected.fetchall())
 
 

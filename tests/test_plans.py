@@ -9,11 +9,15 @@ from snapferry.fleet.controllers import synced_controllers
 from snapferry.fleet.grants import flag_cascaded, synced_grants
 from snapferry.fleet.schema import ASSIGNMENT, SOURCE_TABLES, SRC_ASSIGNMENT, SRC_CONTROLLER, SRC_USER
 from snapferry.fleet.users import survivor_ids, survivors, with_fates
+from snapferry.operators import references
 from snapferry.operators.relational import lookup
+from snapferry.plans.migrate import ASSIGNMENTS, CONTROLLERS, Migration
+from snapferry.plans.rehearsals import sync_assignments
 from snapferry.plans.sync import SyncRun
 from snapferry.plans.target import scratch_copy
 from snapferry.reports.sync_rules import access_from_source
 from snapferry.sources.snapshot import open_snapshot
+from tests.support import assert_matches_sql
 from tests.worlds import NOW
 
 ROWS = 60_000
@@ -100,3 +104,37 @@ def test_filters_and_columns_reach_the_scan(spark, dataset):
     plan = plan_of(access_from_source(spark, dataset("dirty")))
     assert "EqualNullSafe(activated,1)" in plan
     assert not re.search("password_hash|notes", plan)
+
+
+def test_the_grants_are_shuffled_three_times_even_if_no_parent_table_can_be_broadcast(large, dataset):
+    with scratch_copy(large, dataset("dirty")).draft() as draft:
+        plan = plan_of(SyncRun(open_snapshot(large, dataset("dirty"), SOURCE_TABLES), draft, NOW).merged_grants())
+    shuffled_by = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+    assert sorted(shuffled_by) == ["id", "id", "user_id, unit_id"]
+
+
+def test_too_many_missing_parents_are_shuffled_with_the_same_result(uncoalesced, dataset, monkeypatch):
+    monkeypatch.setattr(references, "BROADCAST_KEYS", 0)
+    assert_matches_sql(sync_assignments, uncoalesced, dataset("dirty"))
+
+
+@pytest.mark.parametrize("step", [CONTROLLERS, ASSIGNMENTS])
+def test_a_refused_migration_step_reads_its_source_once(spark, dataset, step):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = open_snapshot(spark, dataset("dirty"), SOURCE_TABLES)
+    rows = source[step.reads[0].name]
+    source[step.reads[0].name] = rows.mapInArrow(counted, rows.schema)
+    assert not Migration(source, scratch_copy(spark, dataset("dirty")), NOW).load(step).committed
+    assert reads.value == rows.count()
+
+
+def test_an_inner_lookup_leaves_null_keys_in_the_files(spark, dataset):
+    source = open_snapshot(spark, dataset("dirty"), SOURCE_TABLES)
+    joined = lookup(source[SRC_ASSIGNMENT.name], spark.range(9).toDF("unit_id"), "unit_id", "inner")
+    assert "IsNotNull(unit_id)" in plan_of(joined)

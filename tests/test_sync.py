@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapferry.fleet.schema import ASSIGNMENT, COMPANY, CONTROLLER, MFA_FACTOR, TARGET_TABLES, USER
+from snapferry.plans.accounts import merge_accounts
 from snapferry.plans.additions import add_factors, add_grants
 from snapferry.plans.migrate import Migration
 from snapferry.plans.prune import prune
+from snapferry.plans.resume import load_repairs
 from snapferry.plans.sync import last_sync, sync
-from snapferry.plans.target import Refused, enforce_manager_key, offer_catalog_views, offer_views, scratch_copy
+from snapferry.plans.target import Refused, enforce_manager_key, offer_catalog_views, offer_views, reset, scratch_copy
 from snapferry.sources.store import Draft, TableStore
 from tests.support import bag, by_key, source_of, state_of, table
 from tests.worlds import NOW, account, device, grant
@@ -151,6 +153,56 @@ def test_named_views_follow_the_target(spark, target):
     assert spark.table("user_controllers").count() == spark.newSession().table("fleet.user_controllers").count() == 4
     assert "password_hash" not in spark.table("fleet.user_full_info").columns
 
+    elsewhere = TableStore(spark.newSession(), target.root)
+    prune(source_of(spark, ACCOUNTS[:2], DEVICES), elsewhere, LATER)
+    assert spark.table("user_controllers").count() == spark.table("fleet.user_controllers").count() == 2
+    reset(elsewhere)
+    assert spark.table("user_full_info").count() == spark.table("fleet.user_full_info").count() == 0
+    sync(source_of(spark, ACCOUNTS), elsewhere, LATER)
+    assert spark.table("user_full_info").count() == spark.table("fleet.user_full_info").count() == 3
+
+
+def test_login_tables_keep_their_files_unless_one_of_their_users_goes(spark, target):
+    before = target.current()
+    sync(source_of(spark, ACCOUNTS[1:], DEVICES, GRANTS), target, LATER)
+    assert target.current().paths(MFA_FACTOR.name) == before.paths(MFA_FACTOR.name)
+
+
+@pytest.mark.parametrize(
+    ("accounts", "devices"), [([account(1, company_id=None)], []), (ACCOUNTS, [device(10, system_id=None)])]
+)
+def test_a_sync_with_a_bad_value_writes_no_table(spark, target, monkeypatch, accounts, devices):
+    monkeypatch.delattr(Draft, "replace")
+    assert sync(source_of(spark, accounts, devices, GRANTS), target, LATER).breaks_rules
+
+
+def test_the_delete_limit_covers_cascades_but_not_grants_that_come_back(spark, target):
+    moved = [grant(1, 1, 10), grant(2, 2, 10), grant(3, 1, 11)]
+    outcome = sync(source_of(spark, ACCOUNTS[:2], DEVICES, moved), target, LATER, max_delete_share=0.5)
+    assert {name: one.lost for name, one in outcome.tables.items() if one.lost} == {USER.name: 1, MFA_FACTOR.name: 1}
+    assert (outcome.failed_table, outcome.breaks_rules) == (MFA_FACTOR.name, False)
+    assert sync(source_of(spark, ACCOUNTS, DEVICES[:1], GRANTS), target, LATER, max_delete_share=0.5).committed
+
+
+def test_the_next_grant_id_is_recorded_even_if_no_grant_is_new(spark, target):
+    add_grants(target, table(spark, "user_id bigint, unit_id bigint", [(1, 10)]), LATER)
+    assert target.current().manifest.next_ids[ASSIGNMENT.name] == 4
+
+
+def test_merged_accounts_pass_on_what_they_hold(spark, target):
+    emails = table(spark, "user_id bigint, email string", [(1, "U2@example.com"), (3, " u2@example.com")])
+    load_repairs(target, USER, emails, NOW)
+    types = source_of(spark, [account(2, user_type_id=24)])["src_user"]
+    assert merge_accounts(target, types, LATER).count() == 7
+
+    merged = target.current()
+    assert bag(merged.read(USER).select("user_id")) == bag(merged.read(MFA_FACTOR).select("user_id")) == bag([(2,)])
+    assert bag(merged.read(COMPANY).select("manager_id", "updated_at")) == bag([(2, LATER)])
+    assert bag(merged.read(CONTROLLER).select("owner_id", "date_last_updated")) == bag([(2, LATER), (2, None)])
+    assert bag(merged.read(ASSIGNMENT).select("id", "user_id", "updated_at")) == bag([(2, 2, NOW), (3, 2, LATER)])
+    assert merge_accounts(target, types, LATER).isEmpty()
+    assert target.current().number == merged.number
+
 
 def test_a_shadow_sync_and_a_real_one_cannot_share_a_target(spark, target, tmp_path):
     source, bare = source_of(spark, ACCOUNTS, DEVICES, GRANTS), TableStore(spark, str(tmp_path))
