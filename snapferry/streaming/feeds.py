@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,11 +25,13 @@ from snapferry.operators.relational import lookup
 from snapferry.sources.store import Draft, TableStore
 from snapferry.spec import Field, TableSpec
 from snapferry.streaming.landing import Landing
+from snapferry.streaming.service import PollConsumer
 
 PER_POLL = ("poll_no",)
+PARTS_PER_JOIN = 16
 
 
-class Feed(ABC):
+class Feed(PollConsumer):
     """A table that grows poll by poll.
 
     Its rows and its progress are published together, so a restart neither loses nor repeats any. After a
@@ -56,7 +58,13 @@ class Feed(ABC):
             draft.publish({self.output.name: polls[-1].number})
 
     def write(self, draft: Draft, landing: Landing, numbers: Sequence[int]) -> None:
-        draft.append(self.output, self.find(landing, numbers))
+        """Append as one more folder. Folders are joined as the digits of a counter carry, so they stay few."""
+        if draft.append(self.output, self.find(landing, numbers)):
+            note = f"{self.output.name}_parts"
+            parts = draft.manifest.notes[note] = draft.manifest.notes.get(note, 0) + 1
+            while parts % PARTS_PER_JOIN == 0:
+                draft.join_last_parts(self.output, PARTS_PER_JOIN)
+                parts //= PARTS_PER_JOIN
 
     def read(self) -> DataFrame:
         return self.store.current().read_or_empty(self.output)

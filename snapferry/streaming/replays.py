@@ -6,14 +6,16 @@ a throwaway place in the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapferry.fleet.schema import POLL_TABLES, USER
-from snapferry.plans.target import scratch_copy
+from snapferry.plans.target import adopt, reset, scratch_copy
 from snapferry.runtime import Scratch
 from snapferry.sources.store import TableStore
+from snapferry.spec import TableSpec
 from snapferry.streaming.devices import ControllerQuarantine, LastSeenControllers
 from snapferry.streaming.feeds import Feed, GrantChanges, PollViolations, SkippedGrants
 from snapferry.streaming.inbox import Inbox
@@ -33,13 +35,13 @@ def continuous_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log of the attempts, with outcomes and row counts. Only the stored users bear on it: a shadow sync."""
-    return _sync_polls(folder, scratch_copy(spark, folder, [USER]), shadow=True).attempts()
+    """Apply every poll to a new target that starts with the folder's users, and read the log of the attempts."""
+    return _sync_polls(folder, _new_target(spark, folder, [USER])).attempts()
 
 
 def sync_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The service's health just after each attempt starts and ends. No stored row bears on it: a shadow sync."""
-    return _sync_polls(folder, scratch_copy(spark, folder, []), shadow=True).status_history()
+    """Apply every poll to a new, empty target, and read the service's health as each attempt starts and ends."""
+    return _sync_polls(folder, _new_target(spark, folder, [])).status_history()
 
 
 def stream_poll_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +90,14 @@ def _fed(spark: SparkSession, folder: str, kind: type[SomeFeed]) -> SomeFeed:
     return feed
 
 
-def _sync_polls(folder: str, target: TableStore, *, shadow: bool = False) -> RunLog:
+def _new_target(spark: SparkSession, folder: str, adopted: Sequence[TableSpec]) -> TableStore:
+    target = TableStore(spark, Scratch(spark, "target").path)
+    reset(target)
+    adopt(target, folder, adopted)
+    return target
+
+
+def _sync_polls(folder: str, target: TableStore) -> RunLog:
     run_log = RunLog(target.spark, Scratch(target.spark, "run-log").path)
-    _replay(target.spark, folder, PollSync(into_store(target, shadow=shadow), run_log, raise_errors=True))
+    _replay(target.spark, folder, PollSync(into_store(target), run_log, raise_errors=True))
     return run_log

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapferry.fleet.polls import Poll
 from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, USER
@@ -13,12 +15,15 @@ from snapferry.runtime import utc_now
 from snapferry.sources.files import Journal
 
 RUNNING, OK, FAILED = "running", "ok", "failed"
+# Entries that tell of no attempt, but of what keeps the service from making one, and of its end.
+HELD_UP, CLEARED = "held_up", "cleared"
 
 _ATTEMPT_SCHEMA = """
     poll_no int, started_at timestamp_ntz, status string, failed_table string, error_message string,
     users_read bigint, users_kept bigint, users_deleted bigint, controllers_read bigint,
     grants_read bigint, grants_skipped bigint, grants_kept bigint"""
 _HEALTH_SCHEMA = """
+    status string,
     health struct<poll_no: int, is_running: boolean, last_sync_time: timestamp_ntz, sync_count: bigint,
                   last_error_poll: int, last_error_table: string>"""
 _BEFORE_FIRST_RUN = {
@@ -30,6 +35,7 @@ _BEFORE_FIRST_RUN = {
     "last_error_poll": None,
     "last_error_table": None,
     "last_error_message": None,
+    "held_up": None,
 }
 
 
@@ -46,9 +52,22 @@ class RunLog:
     def status(self) -> dict[str, Any]:
         """Whether a run is active, when the last one started, the successes so far and the last error.
 
-        An error stays visible while the next attempt runs, and a success clears it.
+        An error stays visible while the next attempt runs, and a success clears it. `held_up` says what the service
+        is waiting for or stumbling over, and since when.
         """
-        return dict(next(self._entries.newest_first(), {"health": _BEFORE_FIRST_RUN})["health"])
+        return {**_BEFORE_FIRST_RUN, **next(self._entries.newest_first(), {}).get("health", {})}
+
+    def held_up(self, causes: Mapping[str, Any]) -> None:
+        """Log what keeps polls from being applied, if that has changed. A `landing_error` is the last error too."""
+        health = self.status()
+        before = dict(health["held_up"] or {})
+        since = before.pop("since", utc_now().isoformat())
+        if causes != before:
+            health["held_up"] = {**causes, "since": since} if causes else None
+            if "landing_error" in causes:
+                health.update(last_error_poll=None, last_error_table=None, last_error_message=causes["landing_error"])
+            entry = {"logged_at": utc_now().isoformat(), "status": HELD_UP if causes else CLEARED}
+            self._entries.append({**entry, "health": health})
 
     def started(self, poll: Poll) -> None:
         """Log the start, unless it is the one that a stopped service had logged last."""
@@ -79,11 +98,11 @@ class RunLog:
 
     def attempts(self) -> DataFrame:
         """One row per finished attempt, with its outcome and row counts."""
-        return self._entries.read(_ATTEMPT_SCHEMA).where(f"status != '{RUNNING}'")
+        return self._entries.read(_ATTEMPT_SCHEMA).where(F.col("status").isin(OK, FAILED))
 
     def status_history(self) -> DataFrame:
         """The status just after each attempt started and just after it ended."""
-        return self._entries.read(_HEALTH_SCHEMA).select("health.*")
+        return self._entries.read(_HEALTH_SCHEMA).where(F.col("status").isin(RUNNING, OK, FAILED)).select("health.*")
 
     def _ended(self, poll: Poll, error: str | None, failed_table: str | None, **counts: int) -> None:
         health = self.status()

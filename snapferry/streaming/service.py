@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+import re
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from itertools import takewhile
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +22,9 @@ from snapferry.runtime import Scratch
 from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import UnreadableSnapshot
 from snapferry.spec import TableSpec
-from snapferry.streaming.inbox import Inbox, Notice
+from snapferry.streaming.inbox import Inbox
 from snapferry.streaming.landing import Landing
+from snapferry.streaming.waivers import Waivers
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +73,7 @@ class Service(ABC):
             log.exception("the run failed; the next one will try again")
 
 
-class PollConsumer(Protocol):
+class PollConsumer(ABC):
     """Something that takes complete polls in ascending order and stores how far it has come.
 
     `tables` are the poll tables, cut down to the columns that it reads.
@@ -79,9 +82,28 @@ class PollConsumer(Protocol):
     tables: Sequence[TableSpec]
     polls_at_once: int
 
-    def last_poll(self) -> int | None: ...
+    @abstractmethod
+    def last_poll(self) -> int | None:
+        """The number of the last poll that it has taken."""
+
+    @abstractmethod
+    def consume(self, landing: Landing, polls: Sequence[Poll]) -> None:
+        """Take the next polls, at most `polls_at_once` of them."""
+
+    def pass_over(self, poll: Poll) -> None:
+        """Hear that the next poll has been given up."""
+        log.warning("%s passes over %s", type(self).__name__, poll)
 
-    def consume(self, landing: Landing, polls: Sequence[Poll]) -> None: ...
+    def held_up(self, causes: Mapping[str, Any]) -> None:
+        """Hear at the end of each run what, if anything, keeps further polls from coming."""
+        if causes:
+            log.warning("%s is held up: %s", type(self).__name__, causes)
+
+
+def _cause_of(error: Exception) -> str:
+    """One line about a failed landing; for a stream, the one that names an unreadable file if there is one."""
+    naming = isinstance(error, StreamingQueryException) and re.search(r"\[\w*READ_FILE.*", str(error))
+    return naming[0] if naming else f"{type(error).__name__}: {error}"
 
 
 def _needed_by(consumers: Sequence[PollConsumer]) -> list[TableSpec]:
@@ -94,6 +116,9 @@ def _needed_by(consumers: Sequence[PollConsumer]) -> list[TableSpec]:
 class PollService(Service):
     """Lands what arrives in an inbox, and hands each poll to the consumers once all of its rows are there.
 
+    A poll that lacks rows holds back the later ones, and an unreadable file the later rows of its table. The
+    consumers are told of either, until it is mended or given up in `waivers`.
+
     With `drop_applied`, it removes a poll that it has landed once every consumer has taken a later one.
     """
 
@@ -105,6 +130,7 @@ class PollService(Service):
         *,
         files_per_batch: int | None = None,
         drop_applied: bool = False,
+        waivers: Waivers | None = None,
     ):
         super().__init__(inbox.spark)
         self.landing = Landing(inbox.spark, landing_folder, _needed_by(consumers))
@@ -112,24 +138,45 @@ class PollService(Service):
         self._consumers = consumers
         self._files_per_batch = files_per_batch
         self._drop_applied = drop_applied
+        self.waivers = waivers or Waivers(inbox.spark, f"{landing_folder}/_waivers")
 
     def run_once(self) -> None:
-        """Land the new rows and pass on the polls that are complete."""
-        finished = self._inbox.is_finished_export()
-        if finished:
-            self._require_tables()
-        self.landing.catch_up(self._inbox.folder, self._files_per_batch)
+        """Land the new rows and pass on the polls that are complete. A failed landing is raised after that."""
+        finished, failure, causes = self._inbox.is_finished_export(), None, {}
+        try:
+            if finished:
+                self._require_whole_export()
+            self.landing.catch_up(self._inbox.folder, self._files_per_batch, self.waivers.files())
+        except Exception as error:
+            failure, causes = error, {"landing_error": _cause_of(error)}
+        given_up = self.waivers.polls()
         for consumer in self._consumers:
-            polls = self._landed_polls(consumer) if finished else self._complete_polls(consumer)
-            for start in range(0, len(polls), consumer.polls_at_once):
-                if self.stopping.is_set():
-                    return
-                consumer.consume(self.landing, polls[start : start + consumer.polls_at_once])
+            if finished:
+                polls, awaited = [] if failure else self._landed_polls(consumer), {}
+            else:
+                polls, awaited = self._announced_polls(consumer, given_up)
+            self._hand_over(consumer, polls, given_up)
+            consumer.held_up({**causes, **awaited})
+        if failure:
+            raise failure
         if self._drop_applied and None not in (reached := [consumer.last_poll() for consumer in self._consumers]):
             self.landing.drop_before(min(reached))
 
-    def _require_tables(self) -> None:
+    def _hand_over(self, consumer: PollConsumer, polls: Sequence[Poll], given_up: set[int]) -> None:
+        for passed_over, alike in groupby(polls, lambda poll: poll.number in given_up):
+            alike, step = list(alike), 1 if passed_over else consumer.polls_at_once
+            for start in range(0, len(alike), step):
+                if self.stopping.is_set():
+                    return
+                if passed_over:
+                    consumer.pass_over(alike[start])
+                else:
+                    consumer.consume(self.landing, alike[start : start + step])
+
+    def _require_whole_export(self) -> None:
         folder = self._inbox.folder
+        if self.waivers.files():
+            raise UnreadableSnapshot(f"{folder} has no notices to tell which polls the files given up leave incomplete")
         if missing := [spec.name for spec in self.landing.tables if not has_table(self.spark, folder, spec)]:
             raise UnreadableSnapshot(f"{folder} lacks {', '.join(missing)}")
 
@@ -138,16 +185,17 @@ class PollService(Service):
         pending = F.lit(True) if after is None else F.col("poll_no") > after
         return find_polls(*(self.landing.read(spec).where(pending) for spec in consumer.tables))
 
-    def _complete_polls(self, consumer: PollConsumer) -> list[Poll]:
-        """The announced polls up to the first that still lacks rows; later ones wait for it."""
+    def _announced_polls(self, consumer: PollConsumer, given_up: set[int]) -> tuple[list[Poll], dict[str, Any]]:
+        """The announced polls before the first that is still awaited, and what that one lacks."""
         notices = self._inbox.announced(after=consumer.last_poll())
         if not notices:
-            return []
-        contents = self.landing.contents(consumer.tables, [notice.poll.number for notice in notices])
+            return [], {}
+        polls = [notice.poll for notice in notices]
+        contents = self.landing.contents(consumer.tables, [poll.number for poll in polls])
         landed = {(row.table_name, row.poll_no): row.rows_landed for row in contents.collect()}
-
-        def is_complete(notice: Notice) -> bool:
-            names = (spec.name for spec in consumer.tables)
-            return all(landed.get((name, notice.poll.number), 0) >= notice.rows[name] for name in names)
-
-        return [notice.poll for notice in takewhile(is_complete, notices)]
+        for place, notice in enumerate(notices):
+            number, names = notice.poll.number, (spec.name for spec in consumer.tables)
+            missing = {name: rows for name in names if (rows := notice.rows[name] - landed.get((name, number), 0)) > 0}
+            if missing and number not in given_up:
+                return polls[:place], {"awaited_poll": number, "missing_rows": missing}
+        return polls, {}

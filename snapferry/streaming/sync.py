@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from snapferry.sources.snapshot import require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.streaming.landing import Landing
 from snapferry.streaming.run_log import RunLog
-from snapferry.streaming.service import Service
+from snapferry.streaming.service import PollConsumer, Service
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def _attempt(run_log: RunLog, poll: Poll, run: Callable[[], SyncOutcome], *, rai
         run_log.finished(poll, outcome)
 
 
-class PollSync:
+class PollSync(PollConsumer):
     """A poll consumer that applies each poll as one sync, with the poll's time as the clock.
 
     Every poll is a full read, so after a refusal or an error the next one makes up for it. With
@@ -79,6 +80,13 @@ class PollSync:
         source = {origin.name: landing.read(polled, [poll.number]) for origin, polled in pairs}
         _attempt(self._run_log, poll, lambda: self._apply(source, poll), raise_errors=self._raise_errors)
 
+    def pass_over(self, poll: Poll) -> None:
+        self._run_log.started(poll)
+        self._run_log.broke_off(poll, "the poll was given up")
+
+    def held_up(self, causes: Mapping[str, Any]) -> None:
+        self._run_log.held_up(causes)
+
 
 class DatabaseSync(Service):
     """A service that reads the source database in full on every run, and applies that as the next poll."""

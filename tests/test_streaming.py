@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from snapferry.crosscheck import crosscheck_sql
 from snapferry.fleet.polls import Poll
@@ -23,6 +24,7 @@ from snapferry.sources.jdbc import append_rows
 from snapferry.sources.jdbc_schema import recreate_schema
 from snapferry.sources.snapshot import UnreadableSnapshot
 from snapferry.sources.store import Draft, TableStore
+from snapferry.streaming import feeds as feed_module
 from snapferry.streaming import replays
 from snapferry.streaming.devices import ControllerQuarantine, LastSeenControllers
 from snapferry.streaming.feeds import GrantChanges, PollViolations, SkippedGrants
@@ -113,7 +115,7 @@ def test_a_batch_that_is_replayed_after_a_crash_lands_once(spark, tmp_path, monk
         landing.land_batch(POLL_USER, batch, 0)
     assert bag(landing.read(POLL_USER)) == bag(batch.distinct())
     assert bag(landing.received()) == bag([("poll_user", 1, 3), ("poll_user", 2, 1)])
-    assert sorted(path.name for path in (tmp_path / "poll_user").iterdir()) == ["poll_no=1", "poll_no=2"]
+    assert sorted(path.name for path in (tmp_path / "poll_user").glob("*/")) == ["poll_no=1", "poll_no=2"]
 
 
 def test_a_feed_that_crashes_before_publishing_repeats_nothing(spark, tmp_path, inbox, monkeypatch):
@@ -221,3 +223,61 @@ def test_a_landing_keeps_the_columns_that_it_began_with(tmp_path, inbox, target)
     PollService(inbox, str(tmp_path / "landing"), [SkippedGrants(target)]).run_once()
     with pytest.raises(ValueError, match="other columns"):
         PollService(inbox, str(tmp_path / "landing"), [GrantChanges(target)]).run_once()
+
+
+def test_a_poll_that_never_completes_is_shown_and_can_be_given_up(spark, tmp_path, inbox, target, run_log):
+    write_rows(tmp_path / "inbox/poll_user.parquet/part.parquet", POLL_USER, polled(1, [account(1)]))
+    inbox.announce(Notice(Poll(1, NOW), {"poll_user": 3, "poll_controller": 0, "poll_assignment": 0}))
+    inbox.deliver(source_of(spark, [account(2)]), NOW)
+    service = PollService(inbox, str(tmp_path / "landing"), [PollSync(into_store(target), run_log)])
+    service.run_once()
+    waiting = run_log.status()
+    assert (waiting["held_up"]["awaited_poll"], waiting["held_up"]["missing_rows"]) == (1, {"poll_user": 2})
+    assert waiting["sync_count"] == 0
+
+    service.waivers.give_up_poll(1)
+    service.run_once()
+    assert run_log.status()["held_up"] is None
+    assert bag(run_log.attempts().select("poll_no", "error_message")) == bag([(1, "the poll was given up"), (2, None)])
+    assert set(by_key(target.current().read(USER))) == {2}
+
+
+def test_an_unreadable_file_is_shown_and_can_be_given_up(spark, tmp_path, inbox, target, run_log):
+    inbox.deliver(source_of(spark, [account(1)]), NOW)
+    # This file is corrupt on purpose.
+    (corrupt := tmp_path / "inbox/poll_user.parquet/cut off.parquet").write_bytes(b"not a Parquet file")
+    service = PollService(inbox, str(tmp_path / "landing"), [PollSync(into_store(target), run_log)])
+    with pytest.raises(StreamingQueryException):
+        service.run_once()
+    stuck = run_log.status()
+    assert "cut%20off.parquet" in stuck["held_up"]["landing_error"] == stuck["last_error_message"]
+    assert len(stuck["last_error_message"]) < 1000
+
+    service.waivers.give_up_file(str(corrupt))
+    service.run_once()
+    assert [run_log.status()[field] for field in ("held_up", "last_error_message", "sync_count")] == [None, None, 1]
+
+
+def test_a_batch_opens_only_the_sightings_of_its_own_polls(tmp_path, target):
+    def arrive(name, poll_no, unit_ids):
+        rows = polled(poll_no, [{"unit_id": unit_id} for unit_id in unit_ids])
+        write_rows(tmp_path / f"inbox/poll_controller.parquet/{name}.parquet", POLL_CONTROLLER, rows)
+        LastSeenControllers(target).catch_up(str(tmp_path / "inbox"))
+
+    arrive("first", 1, [7])
+    arrive("second", 2, [7])
+    (of_first_poll,) = (tmp_path / "target/sightings/poll_controller/poll_no=1").rglob("*.parquet")
+    of_first_poll.write_bytes(b"corrupted on purpose, so that opening it fails")
+    arrive("third", 2, [7, 8])
+    assert bag(LastSeenControllers(target).read().select("unit_id", "polls_seen")) == bag([(7, 2), (8, 1)])
+
+
+def test_a_feed_joins_its_folders_as_it_grows(spark, tmp_path, inbox, target, monkeypatch):
+    monkeypatch.setattr(feed_module, "PARTS_PER_JOIN", 2)
+    monkeypatch.setattr(GrantChanges, "polls_at_once", 1)
+    rows = [row for number in range(1, 6) for row in polled(number, [grant(1, 1, number)])]
+    write_rows(tmp_path / "inbox/poll_assignment.parquet", POLL_ASSIGNMENT, rows)
+    feed = GrantChanges(target)
+    PollService(Inbox(spark, inbox.folder, all_arrived=True), str(tmp_path / "landing"), [feed]).run_once()
+    assert set(by_key(feed.read())) == {1, 2, 3, 4, 5}
+    assert len(target.current().paths(feed.output.name)) == 2
