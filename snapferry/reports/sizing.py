@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapferry.fleet.schema import POLL_ASSIGNMENT, POLL_CONTROLLER, POLL_USER, SRC_ASSIGNMENT, SRC_CONTROLLER, SRC_USER
-from snapferry.operators.profile import distinct_sketch, frequent_values, quantiles
+from snapferry.operators.profile import distinct_sketch, frequent_values, in_lanes, quantiles
 from snapferry.operators.relational import labelled
 from snapferry.sources.parquet import Tables, read_table
 
@@ -25,18 +25,21 @@ def approx_poll_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
 
     Only sketches are shuffled. The running union is over one sketch per poll.
     """
+    counted = ("user", "unit", "pair")
     sketches = (
-        read_table(spark, tables, POLL_ASSIGNMENT)
-        .groupBy("poll_no")
+        in_lanes(read_table(spark, tables, POLL_ASSIGNMENT).select("poll_no", "user_id", "unit_id"))
+        .groupBy("poll_no", "lane")
         .agg(
             F.count("*").alias("row_count"),
             distinct_sketch("user_id").alias("user"),
             distinct_sketch("unit_id").alias("unit"),
             distinct_sketch("user_id", "unit_id").alias("pair"),
         )
+        .groupBy("poll_no")
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted))
     )
     so_far = F.hll_union_agg("pair").over(Window.orderBy("poll_no"))
-    estimates = (F.hll_sketch_estimate(name).alias(f"{name}_count") for name in ("user", "unit", "pair"))
+    estimates = (F.hll_sketch_estimate(name).alias(f"{name}_count") for name in counted)
     return sketches.select("poll_no", "row_count", *estimates, F.hll_sketch_estimate(so_far).alias("pairs_so_far"))
 
 

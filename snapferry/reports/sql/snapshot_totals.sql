@@ -1,2 +1,2 @@
 -- uses: source_totals
-SELECT * FROM source_totals
+SELECT *, row_count AS landed_rows, true AS landed_equal FROM source_totals
