@@ -55,8 +55,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _conflict(options: Namespace) -> str | None:
     """What is wrong with a combination of options, if anything."""
-    if options.resume and options.target_db:
-        return "--resume needs --target, which remembers the steps; with --target-db use --set-aside"
+    if options.resume and options.target_db and not options.set_aside:
+        return "--resume with --target-db needs --set-aside, since the database has no room for refused rows"
+    if options.run is commands.migrate and options.step and options.set_aside:
+        return "--step sets no rows aside"
     if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
         return "--feed and --all-arrived need --inbox"
     if options.run is commands.serve and options.target_db and options.shadow:
@@ -92,11 +94,14 @@ def _parser() -> ArgumentParser:
             group = added.add_mutually_exclusive_group(required=True)
             for name in alternatives:
                 group.add_argument(name, metavar="PATH", help=_PLACES[name])
+        if any("--target" in alternatives for alternatives in places) and run is not commands.read:
+            added.add_argument("--views-in", metavar="DATABASE", help="keep the views in this catalog database")
         return added
 
     command(commands.reset, TARGET)
     command(commands.adopt, ["--tables"], ["--target"])
     command(commands.extract, ["--source-db"], ["--snapshot"])
+    command(commands.verify, ["--source-db"], ["--snapshot"])
 
     migrate = command(commands.migrate, SOURCE, TARGET)
     migrate.add_argument("--hand-kept", metavar="PATH", help="Parquet data with companies that the source lacks")
@@ -104,9 +109,10 @@ def _parser() -> ArgumentParser:
     mode = migrate.add_mutually_exclusive_group()
     mode.add_argument("--step", choices=[step.name for step in STEPS], help="run only this load, without a reset")
     mode.add_argument("--resume", action="store_true", help="finish a stopped migration, setting bad rows aside")
-    mode.add_argument("--set-aside", metavar="PATH", help="resume at once, and copy the refused rows to this folder")
+    migrate.add_argument("--set-aside", metavar="PATH", help="resume at once, and copy the refused rows to this store")
 
     sync = command(commands.sync, SOURCE, TARGET)
+    sync.add_argument("--manager-key", action="store_true", help="in this run, delete companies with their managers")
     serve = command(commands.serve, ["--inbox", "--source-db"], TARGET, ["--state"])
     serve.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between runs (default: %(default)s)")
     serve.add_argument("--feed", action="append", default=[], choices=commands.FEEDS, help="also keep this feed")
@@ -119,12 +125,14 @@ def _parser() -> ArgumentParser:
         syncing.add_argument(
             "--max-delete-share", type=float, default=1.0, help="refuse a sync that deletes more of a table than this"
         )
-    for writing in (migrate, sync, serve):
-        writing.add_argument("--views-in", metavar="DATABASE", help="keep --target's views in this catalog database")
 
     repair = command(commands.repair, ["--rows"], TARGET)
     repair.add_argument("table", choices=TARGET_BY_NAME)
     command(commands.status, ["--state"])
+    given_up = command(commands.give_up, ["--state"]).add_mutually_exclusive_group(required=True)
+    given_up.add_argument("--poll", type=int, metavar="NUMBER", help="the poll that the status shows as awaited")
+    given_up.add_argument("--file", metavar="PATH", help="the file that the status shows as unreadable")
+    merge = command(commands.merge_accounts, SOURCE, ["--target"])
     command(commands.poll, SOURCE, ["--inbox"])
     command(commands.prune, SOURCE, TARGET)
     command(commands.enforce_manager_key, ["--target"])
@@ -140,6 +148,6 @@ def _parser() -> ArgumentParser:
     rehearse.add_argument("name", choices=REHEARSALS, metavar="NAME", help=", ".join(REHEARSALS))
     read = command(commands.read, ["--target"])
     read.add_argument("name", metavar="NAME", help="a table or view of the store")
-    for reading in (report, rehearse, read):
+    for reading in (report, rehearse, read, merge):
         reading.add_argument("--output", metavar="PATH", help="a new folder for all rows; else the first are shown")
     return parser

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from snapferry.catalog import REHEARSALS, REPORTS
 from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, TARGET_BY_NAME, TARGET_TABLES
 from snapferry.operators.quarantine import quarantine_of
-from snapferry.plans import additions, database
+from snapferry.plans import accounts, additions, database
 from snapferry.plans import target as targets
 from snapferry.plans.migrate import FAILED, STEPS, Migration
 from snapferry.plans.prune import prune as prune_target
 from snapferry.plans.resume import load_repairs, resume
 from snapferry.plans.sync import sync as sync_target
 from snapferry.plans.target import Refused
+from snapferry.reports.preflight import snapshot_totals
 from snapferry.runtime import Scratch, utc_now
-from snapferry.sources.jdbc import Database
-from snapferry.sources.parquet import has_table, table_path
+from snapferry.sources.jdbc import Database, read_database_table
+from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import open_snapshot, require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.spec import TableSpec
@@ -34,6 +35,7 @@ from snapferry.streaming.inbox import Inbox
 from snapferry.streaming.run_log import RunLog
 from snapferry.streaming.service import PollService, Service
 from snapferry.streaming.sync import DatabaseSync, PollSync, into_database, into_store
+from snapferry.streaming.waivers import Waivers
 
 FEEDS = {
     "violations": PollViolations,
@@ -48,13 +50,13 @@ def reset(spark: SparkSession, options: Namespace) -> None:
     if options.target_db:
         database.reset_database(spark, Database.from_file(options.target_db))
     else:
-        targets.reset(TableStore(spark, options.target))
+        targets.reset(_store(spark, options))
 
 
 def adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a target from six existing Parquet tables, without copying or changing them."""
     require_sound_keys(open_snapshot(spark, options.tables, TARGET_TABLES), TARGET_TABLES)
-    targets.adopt(TableStore(spark, options.target), options.tables)
+    targets.adopt(_store(spark, options), options.tables)
 
 
 def extract(spark: SparkSession, options: Namespace) -> None:
@@ -62,24 +64,33 @@ def extract(spark: SparkSession, options: Namespace) -> None:
     database.extract_source(spark, Database.from_file(options.source_db), options.snapshot)
 
 
+def verify(spark: SparkSession, options: Namespace) -> None:
+    """Check that a snapshot equals the source database in every value."""
+    live = Database.from_file(options.source_db)
+    source = {spec.name: read_database_table(spark, live, spec) for spec in SOURCE_TABLES}
+    totals = snapshot_totals(spark, source, open_snapshot(spark, options.snapshot, SOURCE_TABLES)).collect()
+    if differing := sorted(row.table_name for row in totals if not row.landed_equal):
+        raise Refused(f"the snapshot differs from the database in {', '.join(differing)}")
+
+
 def migrate(spark: SparkSession, options: Namespace) -> None:
     """Reset the target and load users, companies, devices and grants, stopping at the first refused step."""
     steps = {step.name: step for step in STEPS}
     hand_kept = spark.read.parquet(options.hand_kept) if options.hand_kept else None
+    set_aside = TableStore(spark, options.set_aside) if options.set_aside else None
     with _source(spark, options, steps[options.step].reads if options.step else SOURCE_TABLES) as source:
-        if options.target_db and not options.step:
+        if not options.step and not options.resume:
             reset(spark, options)
-        with _target(spark, options) as target:
+        with _target(spark, options, set_aside) as target:
             migration = Migration(source, target, _now(options), hand_kept)
             if options.step:
                 outcomes = [migration.load(steps[options.step])]
             else:
-                outcomes = [] if options.resume else migration.run()
-            if options.resume or options.set_aside:
+                outcomes = [] if options.resume else migration.load_all()
+            if options.resume or set_aside:
                 outcomes = resume(migration)
-            if options.set_aside:
-                for quarantine in (quarantine_of(step.table) for step in STEPS):
-                    _deliver(target.current().read_or_empty(quarantine), table_path(options.set_aside, quarantine))
+            if set_aside and options.target:
+                targets.copy_tables(target.current(), [quarantine_of(step.table) for step in STEPS], set_aside)
             failed = next((outcome for outcome in outcomes if outcome.status == FAILED), None)
             if failed:
                 _deliver(target.current().read(steps[failed.step_name].report), options.violations)
@@ -95,15 +106,16 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def sync(spark: SparkSession, options: Namespace) -> None:
     """Apply one full snapshot to the target, all tables together or none."""
-    limit = options.max_delete_share
+    rules = {"max_delete_share": options.max_delete_share, "manager_key": options.manager_key}
     with _source(spark, options) as source:
         if options.target_db:
-            live = Database.from_file(options.target_db)
-            outcome = database.sync_database(source, live, _now(options), max_delete_share=limit)
+            outcome = database.sync_database(source, Database.from_file(options.target_db), _now(options), **rules)
         else:
-            outcome = sync_target(source, _store(spark, options), _now(options), max_delete_share=limit)
-    if not outcome.committed:
+            outcome = sync_target(source, _store(spark, options), _now(options), **rules)
+    if outcome.breaks_rules:
         raise Refused(f"{outcome.error}; the report sync_blockers names the rows")
+    if not outcome.committed:
+        raise Refused(f"{outcome.error}; the reports user_change_set and grant_change_set show what would go")
 
 
 def serve(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +132,8 @@ def serve(spark: SparkSession, options: Namespace) -> None:
         feeds = TableStore(spark, f"{options.state}/feeds", options.keep_versions)
         consumers = [PollSync(apply, run_log), *(FEEDS[name](feeds) for name in options.feed)]
         inbox = Inbox(spark, options.inbox, all_arrived=options.all_arrived)
-        service = PollService(inbox, f"{options.state}/landing", consumers, drop_applied=options.drop_applied)
+        landing, waivers = f"{options.state}/landing", _waivers(spark, options)
+        service = PollService(inbox, landing, consumers, drop_applied=options.drop_applied, waivers=waivers)
 
     if options.once or options.all_arrived:
         service.run_once()
@@ -133,6 +146,14 @@ def status(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(RunLog(spark, f"{options.state}/run_log").status(), indent=2))
 
 
+def give_up(spark: SparkSession, options: Namespace) -> None:
+    """Let the service go on without a poll whose rows will never all come, or without an unreadable file."""
+    if options.file:
+        _waivers(spark, options).give_up_file(options.file)
+    else:
+        _waivers(spark, options).give_up_poll(options.poll)
+
+
 def poll(spark: SparkSession, options: Namespace) -> None:
     """Deliver one full read of the source to an inbox."""
     with _source(spark, options) as source:
@@ -145,9 +166,15 @@ def prune(spark: SparkSession, options: Namespace) -> None:
         prune_target(source, target, _now(options))
 
 
+def merge_accounts(spark: SparkSession, options: Namespace) -> None:
+    """Fold stored accounts that share an email into one, which inherits their companies, devices, grants and logins."""
+    with _source(spark, options, [SRC_USER]) as source:
+        _deliver(accounts.merge_accounts(_store(spark, options), source[SRC_USER.name], _now(options)), options.output)
+
+
 def enforce_manager_key(spark: SparkSession, options: Namespace) -> None:
     """Require every company's manager to be a user from now on, and delete companies with their manager."""
-    targets.enforce_manager_key(TableStore(spark, options.target))
+    targets.enforce_manager_key(_store(spark, options))
 
 
 def add_grants(spark: SparkSession, options: Namespace) -> None:
@@ -211,9 +238,15 @@ def _store(spark: SparkSession, options: Namespace) -> TableStore:
     return store
 
 
-def _target(spark: SparkSession, options: Namespace) -> AbstractContextManager[TableStore]:
+def _waivers(spark: SparkSession, options: Namespace) -> Waivers:
+    return Waivers(spark, f"{options.state}/waivers")
+
+
+def _target(
+    spark: SparkSession, options: Namespace, set_aside: TableStore | None = None
+) -> AbstractContextManager[TableStore]:
     if options.target_db:
-        return database.live_target(spark, Database.from_file(options.target_db))
+        return database.live_target(spark, Database.from_file(options.target_db), set_aside)
     return nullcontext(_store(spark, options))
 
 

@@ -8,6 +8,7 @@ from snapferry.runtime import utc_now
 from snapferry.sources.jdbc import append_rows, read_database_table
 from snapferry.sources.parquet import read_table
 from snapferry.sources.store import TableStore
+from snapferry.streaming.waivers import Waivers
 from tests.worlds import account, write_world
 
 
@@ -84,10 +85,27 @@ def test_rows_set_aside_on_the_way_into_a_database_are_kept(spark, run, new_data
     places = ("--snapshot", write_world(tmp_path / "snapshot", world), "--target-db", tmp_path / "target.json")
     assert run("migrate", *places, "--set-aside", tmp_path / "aside") == 0
     assert [row.user_id for row in read_database_table(spark, target, USER).collect()] == [1]
-    (refused,) = spark.read.parquet(str(tmp_path / "aside" / "quarantine_tgt_user.parquet")).collect()
+    (refused,) = TableStore(spark, str(tmp_path / "aside")).current().table("quarantine_tgt_user").collect()
     assert (refused.user_id, refused.reasons) == (2, ["company_id: required"])
 
 
+def test_catalog_views_follow_commands_that_do_not_name_them(spark, run, dataset, tmp_path):
+    target = ("--target", tmp_path / "target")
+    assert run("adopt", "--tables", dataset("dirty"), *target, "--views-in", "served") == 0
+    kept = spark.table("served.user_full_info").first().user_id
+    assert run("prune", "--snapshot", write_world(tmp_path / "snapshot", {"src_user": [account(kept)]}), *target) == 0
+    assert [row.user_id for row in spark.table("served.user_full_info").collect()] == [kept]
+    assert run("reset", *target) == 0
+    assert spark.table("served.user_full_info").isEmpty()
+
+
+def test_what_is_given_up_reaches_the_services_state(spark, run, tmp_path):
+    assert run("give-up", "--state", tmp_path, "--poll", 0) == 0
+    assert run("give-up", "--state", tmp_path, "--file", "file:///inbox/poll_user.parquet/a%20b.parquet") == 0
+    waivers = Waivers(spark, str(tmp_path / "waivers"))
+    assert (waivers.polls(), waivers.files()) == ({0}, ["/inbox/poll_user.parquet/a%20b.parquet"])
+
+
 def test_managers_are_looked_up_from_a_list_with_repeats(spark, run, dataset, tmp_path):
     (tmp_path / "ids.txt").write_text("3\n3\n999\n")
     places = ("--tables", dataset("tidy"), "--ids", tmp_path / "ids.txt", "--output", tmp_path / "found")
