@@ -26,8 +26,8 @@ from snapferry.runtime import Scratch
 
 # In page order: a token, its parent's, how often it occurs, and for a text its slot's token and its length.
 _TOKEN_FIELDS = ("token", "parent", "uses", "slot", "chars")
-# How much more a slot weighs if HTML calls it the article or the main part.
-_NAMED_SLOT_WEIGHT = 5
+# How much more a slot weighs if HTML calls it the article or the main part, and if a changing h1 fills it.
+_NAMED_WEIGHT, _TITLED_WEIGHT = 5, 3
 _MENU_LINK_SHARE = 0.8
 
 
@@ -186,6 +186,7 @@ def _article_regions(page: Page, blocks: list[Block], usual: dict[int, float]) -
     slots, here = _slots(page), Counter()
     for block in blocks:
         here[slots[block.parent]] += _plain_chars(block)
+    titled = {slots[block.parent] for block in blocks if block.parent.tag == "h1"} - {page.root}
     articles, named = {None: None}, set()
     for element in page.elements:
         articles[element] = element if element.tag == "article" else articles[element.parent]
@@ -193,8 +194,8 @@ def _article_regions(page: Page, blocks: list[Block], usual: dict[int, float]) -
             named.add(element)
 
     def weight(slot: Element) -> tuple[float, int, bool]:
-        chars = usual.get(slot.token, here[slot])
-        return chars * (_NAMED_SLOT_WEIGHT if slot in named else 1), here[slot], slot in named
+        factor = (_NAMED_WEIGHT if slot in named else 1) * (_TITLED_WEIGHT if slot in titled else 1)
+        return usual.get(slot.token, here[slot]) * factor, here[slot], slot in named
 
     best = max((slot for slot in page.elements if slots[slot] is slot and not slot.furniture), key=weight)
     if articles[best]:
