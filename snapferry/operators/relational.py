@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.session import warn_if_hot_keys_go_unsplit
+
 
 def map_columns(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     """Select, rename and compute columns in one step, so that new names never hide old ones."""
@@ -55,6 +57,7 @@ def lookup(
     share with any other step, keeps the join splittable. A table that Spark finds small is still broadcast.
     Spark infers no filters across such a copy, so where the key of `rows` is unique, use a plain join.
     """
+    warn_if_hot_keys_go_unsplit(rows.sparkSession)
     if not isinstance(on, Mapping):
         on = {column: column for column in ([on] if isinstance(on, str) else on)}
     copies = [f"_lookup_key_{position}" for position in range(len(on))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,3 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without `master`, it is the one that spark-submit names."""
     builder = SparkSession.builder.appName("snapferry").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def warn_if_hot_keys_go_unsplit(spark: SparkSession) -> None:
+    """Warn about a session that was built without those `SETTINGS` on which joins on hot keys rely."""
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    averaged = int(setting("spark.sql.shuffle.partitions")) > 2000
+    hidden = averaged and float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0
+    if hidden or any(setting(switch).lower() != "true" for switch in switches):
+        warnings.warn("this session will not split hot keys; see snapferry.session.SETTINGS", stacklevel=2)

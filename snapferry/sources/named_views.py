@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from string import Formatter
+from threading import Lock
 from typing import TYPE_CHECKING
 from weakref import WeakKeyDictionary
 
@@ -17,22 +18,26 @@ if TYPE_CHECKING:
 
 # For each session, the root of the store that each of its views shows.
 _shown: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_shown_lock = Lock()
 
 
 def show_in_session(version: Version, names: Iterable[str]) -> None:
     """Define temporary views that follow whatever this process publishes to the store."""
-    _shown.setdefault(version.store.spark, {}).update(dict.fromkeys(names, version.store.root))
+    with _shown_lock:
+        _shown.setdefault(version.store.spark, {}).update(dict.fromkeys(names, version.store.root))
     refresh_views(version)
 
 
 def refresh_views(version: Version) -> None:
     """Point the store's views at this version: those in sessions, and those in its catalog database."""
     manifest = version.manifest
+    with _shown_lock:
+        shown = list(_shown.items())
     for name, sql in manifest.views.items():
         tables = {table for _, table, _, _ in Formatter().parse(sql) if table}
         if not tables <= manifest.folders.keys():
             continue
-        for session, roots in list(_shown.items()):
+        for session, roots in shown:
             if roots.get(name) == version.store.root:
                 version.through(session).view(name).createOrReplaceTempView(name)
         if manifest.view_database:

@@ -72,6 +72,8 @@ def test_from_one_database_to_another(spark, run, dataset, new_database, tmp_pat
         (tmp_path / option).write_text(json.dumps({"url": database.url, "pascal_case": True}))
         places += [option, tmp_path / option]
 
+    assert run("verify", *places[:2], "--snapshot", dataset("tidy")) == 0
+    assert run("verify", *places[:2], "--snapshot", dataset("dirty")) == 1
     assert run("migrate", *places) == 0
     started = utc_now()
     assert run("serve", *places, "--state", tmp_path / "state", "--once") == 0
@@ -92,6 +94,9 @@ def test_rows_set_aside_on_the_way_into_a_database_are_kept(spark, run, new_data
 def test_catalog_views_follow_commands_that_do_not_name_them(spark, run, dataset, tmp_path):
     target = ("--target", tmp_path / "target")
     assert run("adopt", "--tables", dataset("dirty"), *target, "--views-in", "served") == 0
+    adopted = spark.table("served.user_full_info").count()
+    assert run("merge-accounts", "--snapshot", dataset("dirty"), *target, "--output", tmp_path / "merged") == 0
+    assert spark.table("served.user_full_info").count() < adopted
     kept = spark.table("served.user_full_info").first().user_id
     assert run("prune", "--snapshot", write_world(tmp_path / "snapshot", {"src_user": [account(kept)]}), *target) == 0
     assert [row.user_id for row in spark.table("served.user_full_info").collect()] == [kept]

@@ -138,3 +138,10 @@ def test_an_inner_lookup_leaves_null_keys_in_the_files(spark, dataset):
     source = open_snapshot(spark, dataset("dirty"), SOURCE_TABLES)
     joined = lookup(source[SRC_ASSIGNMENT.name], spark.range(9).toDF("unit_id"), "unit_id", "inner")
     assert "IsNotNull(unit_id)" in plan_of(joined)
+
+
+def test_a_session_that_would_not_split_hot_keys_is_warned_of(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    with pytest.warns(UserWarning, match="hot keys"):
+        lookup(session.range(1), session.range(1), "id")

@@ -34,7 +34,7 @@ from snapferry.streaming.run_log import RunLog
 from snapferry.streaming.service import PollService
 from snapferry.streaming.sync import DatabaseSync, PollSync, into_store
 from tests.support import bag, by_key, duckdb_over, frame, source_of
-from tests.worlds import NOW, POLL_NUMBERS, account, dirty_world, grant, polled, write_rows
+from tests.worlds import NOW, POLL_NUMBERS, account, device, dirty_world, grant, polled, write_rows, write_world
 
 
 @pytest.fixture
@@ -105,6 +105,14 @@ def test_arrival_order_batches_and_restarts_do_not_matter(spark, dataset, tmp_pa
         assert bag(service.landing.read(spec)) == bag(tables.sql(f"SELECT DISTINCT * FROM {spec.name}").fetchall())
 
 
+def test_the_logged_syncs_really_store_devices_and_grants(spark, tmp_path, monkeypatch):
+    rows = {"poll_user": [account(1)], "poll_controller": [device(10)], "poll_assignment": [grant(5, 1, 10)]}
+    folder, targets = write_world(tmp_path, {name: polled(1, records) for name, records in rows.items()}), []
+    monkeypatch.setattr(replays, "into_store", lambda target: targets.append(target) or into_store(target))
+    assert replays.sync_run_log(spark, folder).first().status == "ok"
+    assert bag(targets[0].current().view("user_controllers").select("user_id", "unit_id")) == bag([(1, 10)])
+
+
 def test_a_batch_that_is_replayed_after_a_crash_lands_once(spark, tmp_path, monkeypatch):
     batch = frame(spark, POLL_USER, polled(1, [account(1), account(1), account(2)]) + polled(2, [account(1)]))
     landing = Landing(spark, str(tmp_path), [POLL_USER])
