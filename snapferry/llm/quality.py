@@ -12,9 +12,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.operators.survivors import keep_best
+
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "other")
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +25,9 @@ _PUNCTUATION = r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 # The most common words of a language are short, so only words of up to this many characters are counted.
 _COMMON_WORD_CHARS = 5
+_COMMON_WORD_SPREAD = 0.4
+# What the words of one text weigh together; whole numbers add up alike in any order.
+_TEXT_WEIGHT = 10**8
 _PLACE_BITS = 31
 
 
@@ -56,8 +61,9 @@ def fit_references(
 ) -> list[Reference]:
     """Measure a reference for each `lang` that has at least `min_docs` texts and `min_share` of all.
 
-    There are thus at most 1 / `min_share` references. All texts count. Class shares are medians over the
-    documents, so junk does not move them as long as it is the lesser part.
+    There are thus at most 1 / `min_share` references. All texts count, each alike whatever its length. Class shares
+    are medians, and a common word must be in `_COMMON_WORD_SPREAD` of the texts, so neither one huge piece of junk
+    nor a large group of copies can make the rest look foreign.
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where("text != ''")
     measured = texts.where("lang IS NOT NULL").select("lang", _once(_character_counts(F.col("text"))).alias("chars"))
@@ -67,23 +73,20 @@ def fit_references(
     languages = languages.where(F.col("docs") >= max(min_docs, min_share * docs.count())).collect()
 
     known = texts.where(F.col("lang").isin([language.lang for language in languages]))
-    words = known.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    short = F.when(F.length("word") <= _COMMON_WORD_CHARS, F.col("word"))
-    counts = words.groupBy("lang", short.alias("word")).count()
-    # Beside its own row, every word adds to a row without a word, which holds the total and ranks first.
-    plain = F.when(F.col("word").rlike(rf"^{_SMALL_LETTERS}\z"), F.array("word", F.lit(None)))
-    counts = counts.select("lang", "count", F.explode_outer(plain).alias("word"))
-    counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("uses"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    leading = counts.withColumn("place", place).where(F.col("place") <= common_words + 1).collect()
+    words = known.select("lang", _once(_words(F.col("text"))).alias("words")).where("size(words) > 0")
+    lists = f"stack(2, words, {_TEXT_WEIGHT} div size(words), 0, array_distinct(words), 0L, 1) AS (list, uses, texts)"
+    mentions = words.selectExpr("lang", lists).selectExpr("lang", "explode(list) AS word", "uses", "texts")
+    counts = mentions.where(F.length("word") <= _COMMON_WORD_CHARS).groupBy("lang", "word")
+    counts = counts.agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
+    plain = F.when(F.col("word").rlike(rf"^{_SMALL_LETTERS}\z"), F.col("texts")).otherwise(0)
+    leading = keep_best(counts.withColumn("texts", plain), ["lang"], [F.desc("texts"), "word"], common_words).collect()
 
     references = []
-    for language in sorted(languages):
-        rows = sorted((row for row in leading if row.lang == language.lang), key=lambda row: row.place)
-        total = sum(language.medians) or 1
-        class_shares = [median / total for median in language.medians]
-        word_shares = [row.uses / rows[0].uses for row in rows[1:]]
-        references.append(Reference(language.lang, class_shares, [row.word for row in rows[1:]], word_shares))
+    for lang, size, medians in sorted(languages):
+        common = [row for row in sorted(leading) if row.lang == lang and row.texts >= _COMMON_WORD_SPREAD * size]
+        class_shares = [median / (sum(medians) or 1) for median in medians]
+        word_shares = [row.uses / _TEXT_WEIGHT / size for row in common]
+        references.append(Reference(lang, class_shares, [row.word for row in common], word_shares))
     return references
 
 
@@ -97,7 +100,7 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
     - class_distance, word_distance: the distance to the nearest reference, so a wrong `lang` does no harm
     - kept: neither base_failed nor, where the text is long enough to tell, too distant
 
-    A null text is empty, and so fails. A text whose `lang` has no reference is not judged by its words, and
+    A null text is empty, and so fails. A text whose `lang` has no common words is not judged by its words, and
     without references both distances are null. Rows are judged one by one, repeated ones alike.
     """
     judged = _judged(docs, references, rules)
@@ -148,7 +151,7 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
     )
     odd_classes = (found.word_chars >= rules.class_min_chars) & (found.class_distance > rules.max_class_distance)
     odd_words = (found.n_words >= rules.word_min_words) & (found.word_distance > rules.max_word_distance)
-    has_reference = F.col("row.lang").cast("string").isin([reference.lang for reference in references])
+    has_reference = F.col("row.lang").cast("string").isin([one.lang for one in references if one.words])
     kept = ~F.coalesce(base_failed | odd_classes | (odd_words & has_reference), F.lit(False))
     return (
         docs.select(F.struct("*").alias("row"))
@@ -235,6 +238,7 @@ def _word_distance(words: Column, references: Column, vocabulary: list[str]) ->
         shares = F.transform(reference.words, lambda word: F.coalesce(F.try_element_at(found, word), F.lit(0.0)))
         return jensen_shannon(with_rest(shares), with_rest(reference.word_shares))
 
+    references = F.filter(references, lambda reference: F.size(reference.words) > 0)
     found = _let(F.filter(words, lambda word: word.isin(vocabulary)), histogram)
     nearest = _let(found, lambda found: F.array_min(F.transform(references, lambda known: distance(found, known))))
     return F.when(F.size(words) > 0, nearest)

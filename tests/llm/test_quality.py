@@ -55,6 +55,13 @@ def test_divergent_texts_go_and_prose_stays(spark):
     assert bag(drop_low_quality(docs, fit_references(docs))) == bag((*row, 1, 1, 1, 1) for row in good)
 
 
+def test_a_third_of_all_rows_being_one_piece_of_junk_does_not_spoil_the_reference(spark):
+    chance = random.Random(18)
+    good = documents((n, prose(chance, 200)) for n in range(40))
+    docs = table(spark, DOCUMENTS, good + documents((n, "buy NOW!! " * 2000) for n in range(40, 60)))
+    assert bag(drop_low_quality(docs, fit_references(docs))) == bag(good)
+
+
 def test_verdicts_agree_with_the_labels_and_need_no_python_or_shuffle(spark, dataset):
     verdicts = quality_verdicts(spark, dataset("sf0.01"))
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
