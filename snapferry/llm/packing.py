@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapferry.llm.cutting_stock import Plan, plan_sequences
-from snapferry.llm.tasks import list_array, map_blocks, offsets_of, ranges, safe_text, ship_package
+from snapferry.llm.tasks import map_blocks, offsets_of, ranges, safe_text, ship_package
 from snapferry.llm.words import WordCache, Words
 from snapferry.operators.numbering import number_rows
 
 CAPACITY = 4096
 END_ID = 1
 
-_WORDS_PER_CALL = 1000
-
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
@@ -128,7 +126,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         spaced = " one\ttwo,\n\v3\f\r  é "
         by_word = self._ids(spaced) == [id_ for word in spaced.split() for id_ in self._ids(word)]
-        self._cache = WordCache(self._encode_words) if by_word else None
+        self._cache = WordCache(self._ids, max(self._tokenizer.get_vocab().values())) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
@@ -139,15 +137,6 @@ class _Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return list_array(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> _Encoder:

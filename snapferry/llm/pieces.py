@@ -15,7 +15,6 @@ from collections import deque
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +24,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from snapferry.llm.tasks import list_array, map_texts, offsets_of, ship_package
-from snapferry.llm.words import WordCache, bytes_of
+from snapferry.llm.words import WordCache, bytes_of, strings_of
 
 # The model format's sign for a space, and how far below the rarest piece it scores an unknown character.
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
+_UNREACHED = -math.inf
 _ROWS_PER_DECODE = 1024
 
+# A piece that ends at some state, minus its length, its score, and the link to the next shorter one that ends there.
+_Output = tuple[str, int, float, "_Output | None"]
+
 
 class PieceTokenizer:
     """Column functions for the SentencePiece model in a file, by default `piece_bpe_32k.model` in TOKENIZER_DIR."""
@@ -46,6 +49,17 @@ class PieceTokenizer:
         model = self._model
         return map_texts(self._spark, lambda texts: _encoder(model.value).encode(texts), text, "array<int>")
 
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives, and `round_trip`: whether they decode to the very text."""
+        model = self._model
+
+        def verified(texts: pa.Array) -> pa.Array:
+            ids = _encoder(model.value).encode(texts)
+            round_trip = pc.equal(_decode(model.value, ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        return map_texts(self._spark, verified, text, "ids array<int>, round_trip boolean")
+
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids. A null list is empty, and a null or foreign id is the unknown piece.
 
@@ -62,15 +76,6 @@ class PieceTokenizer:
         return F.make_valid_utf8(decode(ids).cast("string"))
 
 
-class _Output(NamedTuple):
-    """A piece that ends at some state, and the link to the next shorter one that ends there too."""
-
-    piece: str
-    length: int
-    score: float
-    link: _Output | None
-
-
 class _Automaton:
     """A trie of the pieces with failure and output links; state 0 is its root."""
 
@@ -92,7 +97,7 @@ class _Automaton:
         while waiting:
             state = waiting.popleft()
             shorter, piece = self.outputs[self.failures[state]], ending.get(state)
-            self.outputs[state] = _Output(piece, len(piece), scores[piece], shorter) if piece else shorter
+            self.outputs[state] = (piece, -len(piece), scores[piece], shorter) if piece else shorter
             for char, following in self.moves[state].items():
                 self.failures[following] = self.step(self.failures[state], char)
                 waiting.append(following)
@@ -116,22 +121,30 @@ class _Encoder:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
         # Ranks are whole numbers, which log probabilities are not.
-        ranked = all(score.is_integer() for score in self._scores.values())
+        self._ranked = ranked = all(score.is_integer() for score in self._scores.values())
         self._automaton = _Automaton(dict.fromkeys(self._scores, 0.0) if ranked else self._scores)
         self._may_follow = lru_cache(1 << 18)(self._merges_into) if ranked else lambda *_: True
-        self._cache = WordCache(lambda words: pa.array(map(self._word_ids, words), pa.list_(pa.int32())))
+        self._cache = WordCache(self._word_ids, ids[-1])
+        # Two bytes that follow each other in no piece part two words, if the second begins a character.
+        self._parting = np.tile(np.arange(256) & 0xC0 != 0x80, 256) & bool(self._byte_ids)
+        self._parting[[one << 8 | other for piece in self._ids for one, other in pairwise(piece.encode())]] = False
+        probe = "  " + "".join(map(chr, range(1, 0x3100))) + "ﬁＡ  "
+        self._only_marks_spaces = source.normalize(probe) == f" {probe}".replace(" ", SPACE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, bounds = bytes_of(pa.array(map(self._model.normalize, texts.to_pylist()), pa.string()))
+        data, bounds = bytes_of(pa.array(map(self._normalized, texts.to_pylist()), pa.string()))
         cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = self._parting[data[:-1].astype(np.uint16) << 8 | data[1:]]
         if not self._pieces_span_words:
             first, second, third = SPACE.encode()
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
             cuts[spaces[np.diff(spaces, prepend=-1) != 3]] = True
         cuts[bounds] = True
-        starts = np.flatnonzero(cuts).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        return self._cache.encode(words, np.searchsorted(starts, bounds))
+        starts = np.flatnonzero(cuts)
+        return self._cache.encode(strings_of(data, starts), np.searchsorted(starts, bounds))
+
+    def _normalized(self, text: str) -> str:
+        return f" {text}".replace(" ", SPACE) if text and self._only_marks_spaces else self._model.normalize(text)
 
     def _word_ids(self, word: str) -> list[int]:
         """A character that no piece holds becomes its bytes, or, with its like next to it, one unknown piece."""
@@ -150,16 +163,19 @@ class _Encoder:
 
     def _last_pieces(self, word: str) -> list[str]:
         """For every prefix of the word, the last piece of its best segmentation."""
-        automaton, may_follow = self._automaton, self._may_follow
+        moves, outputs, step = self._automaton.moves, self._automaton.outputs, self._automaton.step
+        may_follow, one_path = self._may_follow, self._ranked
         best, last, state = [0.0], [""], 0
         for char in word:
-            state = automaton.moves[state].get(char) or automaton.step(state, char)
-            top, chosen = -math.inf if char in self._ids else best[-1] + self._unknown_score, char
-            output = automaton.outputs[state]
+            state = moves[state].get(char) or step(state, char)
+            top, chosen = _UNREACHED if char in self._ids else best[-1] + self._unknown_score, char
+            output = outputs[state]
             while output:
-                piece, length, score, output = output
-                if best[-length] + score > top and may_follow(last[-length], piece):
-                    top, chosen = best[-length] + score, piece
+                piece, back, score, output = output
+                if best[back] + score > top and may_follow(last[back], piece):
+                    top, chosen = best[back] + score, piece
+                    if one_path:
+                        break
             best.append(top)
             last.append(chosen)
         return last

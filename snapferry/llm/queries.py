@@ -11,7 +11,6 @@ from snapferry.llm.passages import remove_repeats
 from snapferry.llm.pieces import PieceTokenizer
 from snapferry.llm.quality import fit_references, judge_quality
 from snapferry.llm.suffix_tree import train_suffix_tree
-from snapferry.llm.tasks import safe_text
 from snapferry.llm.templates import deduce_templates, extract_main_text
 from snapferry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapferry.llm.vectors import similar_vectors
@@ -35,10 +34,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    tokenizer = PieceTokenizer(spark)
-    encoded = read_corpus_table(spark, folder, "documents").withColumn("ids", tokenizer.encode("text"))
-    round_trip = tokenizer.decode("ids") == safe_text()
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), round_trip.alias("round_trip"))
+    encoded = PieceTokenizer(spark).encode_and_verify("text").alias("encoded")
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", encoded)
+    return docs.select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_pieces"), "encoded.round_trip")
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:

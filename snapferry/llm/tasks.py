@@ -57,7 +57,9 @@ def map_blocks(
     """Apply `work` to blocks of rows that hold about `BLOCK_BYTES` in the column `text`."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (work(batch[block]) for batch in batches for block in blocks_of(batch[text]))
+        for batch in batches:
+            yield from (work(batch[block]) for block in blocks_of(batch[text]))
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -67,7 +69,9 @@ def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], text: C
     """A column of the type `result` that `work` computes from blocks of texts, none of them null."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[block]) for block in blocks_of(texts)])
+        results = pa.concat_arrays([work(texts[block]) for block in blocks_of(texts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     ship_package(spark)
     return F.arrow_udf(run, result)(safe_text(text))

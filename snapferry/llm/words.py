@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from snapferry.llm.tasks import list_array, offsets_of
+from snapferry.llm.tasks import list_array, offsets_of, ranges
 
 # The constants of the SplitMix64 generator: its increment and its two multipliers.
 _GOLDEN, _MIX_ONE, _MIX_TWO = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -29,8 +29,7 @@ class Words:
         self.starts, self.ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
-        places = offsets_of(self.ends - self.starts).astype(np.int32)
-        self.values = pa.StringArray.from_buffers(len(self), pa.py_buffer(places), pa.py_buffer(self.data[inside]))
+        self.values = strings_of(self.data[inside], offsets_of(self.ends - self.starts))
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -59,6 +58,11 @@ def bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """The inverse of `bytes_of`."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(strings))
@@ -86,30 +90,42 @@ def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return pc.fill_null(pc.index_in(values, pa.array(known)), -1).to_numpy()
 
 
+def joined_lists(lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each i, the lists that `codes[offsets[i]:offsets[i + 1]]` name, laid end to end."""
+    chosen = lists.take(codes)
+    return list_array(chosen.values, chosen.offsets.to_numpy()[offsets])
+
+
 class WordCache:
-    """Encodes texts word by word and remembers the words used last, up to about `capacity` bytes."""
+    """Encodes texts word by word, and remembers the ids of recent words in a table of fixed size.
+
+    A word's 64-bit hash is its key and picks its row. Words of more than `width` ids are not remembered.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 32 << 20):
-        self._encode_words = encode_words
-        self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_word: Callable[[str], list[int]], largest_id: int, rows: int = 1_999_993, width: int = 8):
+        self._encode_word = encode_word
+        self._keys, self._sizes = np.zeros(rows, np.uint64), np.zeros(rows, np.int8)
+        self._ids = np.zeros((rows, width), np.min_scalar_type(largest_id))
 
     def encode(self, words: pa.StringArray, offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text, whose words are `words[offsets[i]:offsets[i + 1]]`."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)]) if new_words else self._ids
-        codes = coded.indices[known:].to_numpy()
-        self._remember(coded.dictionary, ids, codes)
-        by_word = ids.take(codes)
-        return list_array(by_word.values, by_word.offsets.to_numpy()[offsets])
-
-    def _remember(self, words: pa.StringArray, ids: pa.ListArray, used: np.ndarray) -> None:
-        idle = np.ones(len(words), bool)
-        idle[used] = False
-        order = np.argsort(idle, kind="stable")
-        sizes = pc.binary_length(words).to_numpy() + 4 * ids.value_lengths().to_numpy() + 8
-        kept = order[np.cumsum(sizes[order]) <= self._capacity]
-        self._words, self._ids = words.take(kept), ids.take(kept)
+        coded, width = words.dictionary_encode(), self._ids.shape[1]
+        keys = hash_strings(coded.dictionary)
+        rows = (keys % np.uint64(len(self._keys))).astype(np.int64)
+        is_known = self._keys[rows] == keys
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        sizes = self._sizes[rows[known]]
+        recalled = list_array(self._ids.take(ranges(rows[known] * width, sizes)).astype(np.int32), offsets_of(sizes))
+        new_words = coded.dictionary.take(new).to_numpy(zero_copy_only=False)
+        encoded = pa.array(map(self._encode_word, new_words), pa.list_(pa.int32()))
+        self._remember(keys[new], rows[new], encoded)
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return joined_lists(pa.concat_arrays([recalled, encoded]), places[coded.indices.to_numpy()], offsets)
+
+    def _remember(self, keys: np.ndarray, rows: np.ndarray, ids: pa.ListArray) -> None:
+        sizes, width = ids.value_lengths().to_numpy(), self._ids.shape[1]
+        short = np.flatnonzero(sizes <= width)
+        rows, first = np.unique(rows[short], return_index=True)
+        kept = short[first]
+        self._keys[rows], self._sizes[rows] = keys[kept], sizes[kept]
+        self._ids.put(ranges(rows * width, sizes[kept]), ids.take(kept).flatten().to_numpy())
