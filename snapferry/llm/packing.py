@@ -8,6 +8,7 @@ by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter
 from functools import lru_cache
 from pathlib import Path
@@ -20,12 +21,15 @@ from tokenizers import Tokenizer
 
 from snapferry.llm.cutting_stock import Plan, plan_sequences
 from snapferry.llm.tasks import map_blocks, offsets_of, ranges, safe_text, ship_package
-from snapferry.llm.words import WordCache, Words
+from snapferry.llm.words import WordCache, Words, bytes_of, joined_lists, strings_of
 from snapferry.operators.numbering import number_rows
 
 CAPACITY = 4096
 END_ID = 1
 
+# The small letters of the Latin, Greek and Cyrillic scripts.
+_SMALL_LETTERS = [char for char in map(chr, range(0x530)) if unicodedata.category(char) == "Ll"]
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
@@ -118,7 +122,10 @@ class _Seating:
 
 
 class _Encoder:
-    """A tokenizer. One that drops white space sees each word on its own, so it need see each only once."""
+    """A tokenizer. One that drops white space sees each word on its own, so it need see each only once.
+
+    Each shortcut here is taken only if a probe shows that it changes no id with this tokenizer.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -126,17 +133,50 @@ class _Encoder:
         self._tokenizer.no_padding()
         spaced = " one\ttwo,\n\v3\f\r  é "
         by_word = self._ids(spaced) == [id_ for word in spaced.split() for id_ in self._ids(word)]
-        self._cache = WordCache(self._ids, max(self._tokenizer.get_vocab().values())) if by_word else None
+        self._cache = WordCache(self._word_ids, max(self._tokenizer.get_vocab().values())) if by_word else None
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        sees_stems = self._ids("It's Zqx. The, end") == self._ids("it's zqx . the , end")
+        self._sees_stems = sees_stems and not any(token[0].isalpha() or token[-1] in ".," for token in added)
+        spellings = {letter: self._spelling(letter) for letter in _SMALL_LETTERS if self._sees_stems}
+        self._plain_letters = {letter for letter, spelling in spellings.items() if spelling}
+        self._spellings, self._split_word = str.maketrans(spellings), self._tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
             return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
         words = Words(texts)
-        return self._cache.encode(words.values, words.offsets)
+        if not self._sees_stems:
+            return self._cache.encode(words.values, words.offsets)
+        return joined_lists(self._cache.encode(*_stems_and_marks(words.distinct)), words.codes, words.offsets)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _word_ids(self, word: str) -> list[int]:
+        """A word of plain letters goes straight to the model, which is three times as fast."""
+        if self._plain_letters.issuperset(word):
+            return [token.id for token in self._split_word(word.translate(self._spellings))]
+        return self._ids(word)
+
+    def _spelling(self, letter: str) -> str | None:
+        """What the model gets for a letter inside a word, unless the letter splits the word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(f"q{letter}q")) if normalizer and splitter else []
+        return parts[0][0][1:-1] if len(parts) == 1 and parts[0][0][0] == parts[0][0][-1] == "q" else None
+
+
+def _stems_and_marks(words: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The parts of the words, and each word's first part: far fewer distinct ones than there are words.
+
+    A first capital is lowered unless an accent may follow, and a full stop or comma after a letter is cut off.
+    """
+    data, bounds = bytes_of(words)
+    data, first, last = np.append(data, np.uint8(0)), bounds[:-1], bounds[1:] - 1
+    data[first[(data[first] >= ord("A")) & (data[first] <= ord("Z")) & (data[first + 1] < 0x80)]] += ord("a") - ord("A")
+    after_letter = (last > first) & (data[last - 1] >= ord("a")) & (data[last - 1] <= ord("z"))
+    cuts = np.sort(np.append(bounds, last[after_letter & np.isin(data[last], list(b".,"))]))
+    return strings_of(data, cuts), np.searchsorted(cuts, bounds)
+
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> _Encoder:
