@@ -7,10 +7,9 @@ judging a document needs no shuffle.
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from snapferry.operators.survivors import keep_best
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "other")
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is just U+0020 and U+0009 to U+000D.
+_WORD = r"\S++"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _PUNCTUATION = r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
@@ -119,21 +119,21 @@ def drop_low_quality(
 
 def jensen_shannon(one: Column, other: Column) -> Column:
     """The Jensen-Shannon distance, to base 2, of two arrays of shares that each add up to 1."""
+    return _distance(_total(F.zip_with(one, other, _overlap)))
 
-    def overlap(p: Column, q: Column) -> Column:
-        return F.when(p * q > 0.0, p * F.log1p(q / p) + q * F.log1p(p / q)).otherwise(0.0)
 
-    return F.sqrt(F.greatest(1 - _total(F.zip_with(one, other, overlap)) / math.log(4), F.lit(0.0)))
+def _overlap(p: Column, q: Column) -> Column:
+    """What two shares of one bin take off the greatest divergence. Bins that one side leaves empty take nothing."""
+    return F.when(p * q > 0.0, p * F.log1p(q / p) + q * F.log1p(p / q)).otherwise(0.0)
+
+
+def _distance(overlap: Column) -> Column:
+    return F.sqrt(F.greatest(1 - overlap / math.log(4), F.lit(0.0)))
 
 
 def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     """Each input row as the struct `row`, beside the struct `verdict`."""
     text, words, chars = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("chars")
-    known = F.from_json(
-        F.lit(json.dumps([asdict(reference) for reference in references])),
-        "array<struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>>",
-    )
-    vocabulary = sorted({word for reference in references for word in reference.words})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     measures = F.struct(
         F.size(words).cast("bigint").alias("n_words"),
@@ -141,8 +141,8 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
         chars.symbol.cast("bigint").alias("n_symbols"),
         _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
         _repeat_words(words, F.col("runs")).cast("bigint").alias("n_repeat_words"),
-        _class_distance(chars, known).alias("class_distance"),
-        _word_distance(words, known, vocabulary).alias("word_distance"),
+        _class_distance(chars, references).alias("class_distance"),
+        _word_distance(words, [one for one in references if one.words]).alias("word_distance"),
     )
 
     found = F.col("found")
@@ -216,32 +216,44 @@ def _share(chars: Column, name: str) -> Column:
     return chars[name] / chars.all
 
 
-def _class_distance(chars: Column, references: Column) -> Column:
+def _matrix(rows: Iterable[Iterable[float]]) -> Column:
+    lists = (", ".join(f"{value!r}D" for value in row) for row in rows)
+    return F.expr(f"array({', '.join(f'array({values})' for values in lists)})").cast("array<array<double>>")
+
+
+def _class_distance(chars: Column, references: Sequence[Reference]) -> Column:
     shares = F.array(*(_share(chars, name) for name in CHARACTER_CLASSES))
-    distances = F.transform(references, lambda reference: jensen_shannon(shares, reference.class_shares))
-    return F.when(chars.all > 0, F.array_min(distances))
+    usual = _matrix(reference.class_shares for reference in references)
+    return F.when(chars.all > 0, F.array_min(F.transform(usual, lambda usual: jensen_shannon(shares, usual))))
 
 
-def _word_distance(words: Column, references: Column, vocabulary: list[str]) -> Column:
+def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
     """Each histogram has a bin for every common word of the reference, and one for all other words."""
+    shares = [dict(zip(reference.words, reference.word_shares, strict=True)) for reference in references]
+    vocabulary = sorted(set().union(*shares))
+    usual = _matrix([of_language.get(word, 0.0) for of_language in shares] for word in vocabulary)
+    usual_rests = _matrix([[max(1 - sum(of_language.values()), 0.0) for of_language in shares]])[0]
+
+    def filled_bins(common: Column) -> Column:
+        def of_word(word: Column) -> Column:
+            share = (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
+            place = F.array_position(F.lit(vocabulary).cast("array<string>"), word).cast("int")
+            return F.struct(share.alias("share"), F.element_at(usual, place).alias("usual"))
 
-    def with_rest(shares: Column) -> Column:
-        return _let(shares, lambda shares: F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0))))
+        return F.transform(F.array_distinct(common), of_word)
 
-    def histogram(common: Column) -> Column:
-        def entry(word: Column) -> Column:
-            return F.struct(word, (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words))
+    def distances(bins: Column) -> Column:
+        def to_reference(usual_rest: Column, place: Column) -> Column:
+            def overlap(own: Column) -> Column:
+                listed = F.aggregate(own, F.lit(0.0), lambda total, one: total + _overlap(one.share, one.usual[place]))
+                return listed + _let(1 - _total(own.share), lambda rest: _overlap(rest, usual_rest))
 
-        return F.map_from_entries(F.transform(F.array_distinct(common), entry))
+            return _distance(_let(F.filter(bins, lambda one: one.usual[place] > 0.0), overlap))
 
-    def distance(found: Column, reference: Column) -> Column:
-        shares = F.transform(reference.words, lambda word: F.coalesce(F.try_element_at(found, word), F.lit(0.0)))
-        return jensen_shannon(with_rest(shares), with_rest(reference.word_shares))
+        return F.transform(usual_rests, to_reference)
 
-    references = F.filter(references, lambda reference: F.size(reference.words) > 0)
-    found = _let(F.filter(words, lambda word: word.isin(vocabulary)), histogram)
-    nearest = _let(found, lambda found: F.array_min(F.transform(references, lambda known: distance(found, known))))
-    return F.when(F.size(words) > 0, nearest)
+    common = F.filter(words, lambda word: word.isin(vocabulary))
+    return F.when(F.size(words) > 0, F.array_min(_let(_let(common, filled_bins), distances)))
 
 
 def _after(values: Column, skipped: int) -> Column:
@@ -251,7 +263,8 @@ def _after(values: Column, skipped: int) -> Column:
 def _sorted_runs(words: Column) -> Column:
     """For each run of three words, a number with its hash above its place; sorted, so equal runs are neighbours."""
     runs = F.arrays_zip(words, _after(words, 1), _after(words, 2))
-    return F.sort_array(F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), _PLACE_BITS) + place))
+    numbers = F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), _PLACE_BITS).bitwiseOR(place))
+    return F.sort_array(numbers)
 
 
 def _repeat_words(words: Column, runs: Column) -> Column:
@@ -260,21 +273,24 @@ def _repeat_words(words: Column, runs: Column) -> Column:
     The hashes find the few runs that may repeat. Those are then compared by their words, so the count is exact.
     """
 
-    def twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
-        pairs = F.zip_with(
-            ordered,
-            _after(ordered, 1),
-            lambda one, other: F.when(alike(one, other), F.array(one, other)).otherwise(F.array()),
-        )
-        return F.flatten(pairs)
+    def place(number: Column) -> Column:
+        return number.bitwiseAND(2**_PLACE_BITS - 1)
+
+    def both_places(one: Column, other: Column) -> Column:
+        same_hash = F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0
+        return F.call_function("if", same_hash, F.shiftleft(place(one), _PLACE_BITS) + place(other), F.lit(0))
 
     def spelled(number: Column) -> Column:
-        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
-        run = F.concat_ws(" ", F.get(words, place), F.get(words, place + 1), F.get(words, place + 2))
-        return F.struct(run.alias("run"), place.alias("place"))
-
-    suspects = F.array_distinct(twins(runs, lambda one, other: F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0))
-    in_order = F.sort_array(F.transform(suspects, spelled))
-    repeated = _let(in_order, lambda in_order: twins(in_order, lambda one, other: one.run == other.run))
-    covered = F.transform(F.array_distinct(repeated.place), lambda place: F.array(place, place + 1, place + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+        first = place(number).cast("int")
+        run = F.concat_ws(" ", F.get(words, first), F.get(words, first + 1), F.get(words, first + 2))
+        return F.struct(run.alias("run"), F.array(first, first + 1, first + 2).alias("places"))
+
+    def covered(in_order: Column) -> Column:
+        def if_equal(one: Column, other: Column) -> Column:
+            return F.when(one.run == other.run, F.concat(one.places, other.places)).otherwise(F.array())
+
+        return F.flatten(F.zip_with(in_order, _after(in_order, 1), if_equal))
+
+    pairs = F.array_remove(F.zip_with(runs, _after(runs, 1), both_places), 0)
+    suspects = F.flatten(F.transform(pairs, lambda pair: F.array(F.shiftright(pair, _PLACE_BITS), place(pair))))
+    return F.size(F.array_distinct(_let(F.sort_array(F.transform(F.array_distinct(suspects), spelled)), covered)))
