@@ -56,7 +56,9 @@ def remove_repeats(docs: DataFrame, rank: Column | str = "doc_id", min_words: in
         return _cut_texts(texts, spans, min_words)
 
     touched = F.when(F.col("spans").isNotNull(), safe_text("row.text"))
-    edited = lookup(ranked, repeats, ["rank", "checksum"]).select("row", cut(touched, "spans").alias("cut"))
+    # Otherwise a later filter on the result would get a copy of the function, and run it in a worker of its own.
+    cut_once = cut.asNondeterministic()
+    edited = lookup(ranked, repeats, ["rank", "checksum"]).select("row", cut_once(touched, "spans").alias("cut"))
     removed_chars = F.aggregate("cut.removed", F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     row = row.withField("removed", F.col("cut.removed")).withField("removed_chars", removed_chars)
