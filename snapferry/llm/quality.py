@@ -8,6 +8,7 @@ judging a document needs no shuffle.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "othe
 
 # In Java, white space is just U+0020 and U+0009 to U+000D.
 _WORD = r"\S++"
+# These two scan whole texts. They name each character, since Java looks such a list up faster than ranges.
+_BREAK = r"[\t\n\x0B\f\r]"
+_PLAIN = f"[{string.ascii_lowercase} ]+"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _PUNCTUATION = r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
@@ -140,7 +144,7 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
         (chars.all - chars.space).cast("bigint").alias("word_chars"),
         chars.symbol.cast("bigint").alias("n_symbols"),
         _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-        _repeat_words(words, F.col("runs")).cast("bigint").alias("n_repeat_words"),
+        _repeat_words(F.col("runs"), F.col("numbers")).cast("bigint").alias("n_repeat_words"),
         _class_distance(chars, references).alias("class_distance"),
         _word_distance(words, [one for one in references if one.words]).alias("word_distance"),
     )
@@ -156,7 +160,8 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
     return (
         docs.select(F.struct("*").alias("row"))
         .select("row", _once(_words(text)).alias("words"))
-        .withColumns({"chars": _character_counts(text), "runs": _sorted_runs(words)})
+        .withColumn("runs", _once(F.arrays_zip(words, _after(words, 1), _after(words, 2))))
+        .withColumns({"chars": _character_counts(text), "numbers": _run_numbers(F.col("runs"))})
         .select("row", _once(measures).alias("found"))
         .select("row", found.withField("base_failed", base_failed).withField("kept", kept).alias("verdict"))
     )
@@ -177,7 +182,7 @@ def _total(numbers: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, _BREAK, " "), " "), "")
 
 
 def _character_counts(text: Column) -> Column:
@@ -195,7 +200,7 @@ def _character_counts(text: Column) -> Column:
             F.length(text).alias("all"),
             F.length(rest).alias("rest"),
             plain_spaces.alias("plain_spaces"),
-            matching(rest, r"[\x09-\x0D]+").alias("breaks"),
+            matching(rest, _BREAK).alias("breaks"),
             matching(rest, r"[\p{Lu}\p{Lt}]+").alias("capital"),
             matching(rest, r"\p{N}+").alias("digit"),
             matching(rest, _PUNCTUATION).alias("punctuation"),
@@ -209,7 +214,7 @@ def _character_counts(text: Column) -> Column:
             .withField("other", found.rest - found.breaks - found.capital - found.digit - found.punctuation)
         )
 
-    return _let(_let(F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), _SMALL_LETTERS, ""), counts), completed)
+    return _let(_let(F.regexp_replace(F.regexp_replace(text, _PLAIN, ""), _SMALL_LETTERS, ""), counts), completed)
 
 
 def _share(chars: Column, name: str) -> Column:
@@ -260,14 +265,13 @@ def _after(values: Column, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
 
 
-def _sorted_runs(words: Column) -> Column:
+def _run_numbers(runs: Column) -> Column:
     """For each run of three words, a number with its hash above its place; sorted, so equal runs are neighbours."""
-    runs = F.arrays_zip(words, _after(words, 1), _after(words, 2))
     numbers = F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), _PLACE_BITS).bitwiseOR(place))
     return F.sort_array(numbers)
 
 
-def _repeat_words(words: Column, runs: Column) -> Column:
+def _repeat_words(runs: Column, numbers: Column) -> Column:
     """The number of words that lie in a run of three which occurs twice or more.
 
     The hashes find the few runs that may repeat. Those are then compared by their words, so the count is exact.
@@ -277,20 +281,22 @@ def _repeat_words(words: Column, runs: Column) -> Column:
         return number.bitwiseAND(2**_PLACE_BITS - 1)
 
     def both_places(one: Column, other: Column) -> Column:
-        same_hash = F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0
-        return F.call_function("if", same_hash, F.shiftleft(place(one), _PLACE_BITS) + place(other), F.lit(0))
+        may_be_equal = one.bitwiseXOR(other) < 2**_PLACE_BITS
+        return F.call_function("if", may_be_equal, F.shiftleft(place(one), _PLACE_BITS) + place(other), F.lit(0))
 
-    def spelled(number: Column) -> Column:
-        first = place(number).cast("int")
-        run = F.concat_ws(" ", F.get(words, first), F.get(words, first + 1), F.get(words, first + 2))
-        return F.struct(run.alias("run"), F.array(first, first + 1, first + 2).alias("places"))
+    def spelled(first: Column) -> Column:
+        return F.struct(F.get(runs, first.cast("int")).alias("run"), first.alias("first"))
 
-    def covered(in_order: Column) -> Column:
+    def repeated(in_order: Column) -> Column:
         def if_equal(one: Column, other: Column) -> Column:
-            return F.when(one.run == other.run, F.concat(one.places, other.places)).otherwise(F.array())
+            return F.when(one.run == other.run, F.array(one.first, other.first)).otherwise(F.array())
 
-        return F.flatten(F.zip_with(in_order, _after(in_order, 1), if_equal))
+        return F.array_distinct(F.flatten(F.zip_with(in_order, _after(in_order, 1), if_equal)))
 
-    pairs = F.array_remove(F.zip_with(runs, _after(runs, 1), both_places), 0)
+    def covered(firsts: Column) -> Column:
+        return _total(F.zip_with(firsts, _after(firsts, 1), lambda first, later: F.least(later - first, F.lit(3))))
+
+    pairs = F.array_remove(F.zip_with(numbers, _after(numbers, 1), both_places), 0)
     suspects = F.flatten(F.transform(pairs, lambda pair: F.array(F.shiftright(pair, _PLACE_BITS), place(pair))))
-    return F.size(F.array_distinct(_let(F.sort_array(F.transform(F.array_distinct(suspects), spelled)), covered)))
+    firsts = _let(F.sort_array(F.transform(F.array_distinct(suspects), spelled)), repeated)
+    return _let(F.sort_array(firsts), covered)
