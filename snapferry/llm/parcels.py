@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapferry.llm.tasks import offsets_of, run_starts
 
 PARCELS = "slot int, parcel binary"
 
+# How many records a relay repacks at once.
+_RELAY_RECORDS = 1_000_000
+
+# Makes parcels, addressed to the `waypoints` of a span, from the arrays of several others.
+Repack = Callable[[int, list[list[np.ndarray]]], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -36,6 +45,58 @@ class Layout:
         return [np.frombuffer(content[start:stop], kind) for (start, stop), kind in zip(ends, self.types, strict=True)]
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to one of `slots` slots, in hops on which no task sends to more than about `fan_out` addresses.
+
+    With a million slots, a block would otherwise need a parcel for each of its records. Records therefore go to
+    a run of slots first, where they are repacked with those of other blocks, and so on until the run is one slot.
+    """
+
+    slots: int
+    fan_out: int
+
+    @property
+    def spans(self) -> list[int]:
+        """The length of the runs that each hop tells apart; the last is 1."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.slots:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def relay(self, parcels: DataFrame, layout: Layout, repack: Repack) -> DataFrame:
+        """Take parcels that are addressed for the first hop to where `deliver` can make the last."""
+        for span in self.spans[1:]:
+            parcels = map_slots(deliver(parcels), partial(_repack_slot, layout, repack, span), PARCELS)
+        return parcels
+
+    def copy(self, parcels: DataFrame) -> DataFrame:
+        """A copy of each parcel for every slot from `slot` to `last`. Many copies are made by many tasks."""
+        for span in self.spans:
+            parcels = parcels.withColumn("slot", F.explode(F.sequence("slot", "last", F.lit(span))))
+            if span > 1:
+                parcels = parcels.withColumn("last", F.least("last", F.col("slot") + span - 1)).repartition("slot")
+        return parcels.drop("last")
+
+
+def waypoints(slots: np.ndarray, span: int) -> np.ndarray:
+    """Where this task sends records for these slots: to one place in their run, the same in every attempt."""
+    return slots if span == 1 else slots - slots % span + TaskContext.get().partitionId() % span
+
+
+def _repack_slot(
+    layout: Layout, repack: Repack, span: int, _: int, parcels: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
+    parts, waiting = [], 0
+    for parcel in parcels:
+        if waiting >= _RELAY_RECORDS:
+            yield repack(span, parts)
+            parts, waiting = [], 0
+        parts.append(layout.unpack(parcel))
+        waiting += len(parts[-1][0])
+    yield repack(span, parts)
+
+
 def parcel_rows(parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
     schema = pa.schema({"slot": pa.int32(), "parcel": pa.binary()})
     return pa.RecordBatch.from_pylist([{"slot": slot, "parcel": parcel} for slot, parcel in parcels], schema)
@@ -65,5 +126,6 @@ def map_slots(
 
 
 def deliver(parcels: DataFrame, *order: str) -> DataFrame:
-    """Bring the parcels of each slot together, in the given order."""
-    return parcels.repartition("slot").sortWithinPartitions("slot", *order)
+    """Bring the parcels of each slot together, in the given order. Slots are dealt out to the tasks in turn."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "slot").sortWithinPartitions("slot", *order)

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.llm.parcels import PARCELS, Layout, deliver, map_slots, parcel_rows, slot_runs
+from snapferry.llm.parcels import PARCELS, Layout, Route, deliver, map_slots, parcel_rows, slot_runs, waypoints
 from snapferry.llm.tasks import map_blocks, offsets_of, ranges, run_starts, safe_text
 from snapferry.llm.words import Words, hash_strings, places_in
 from snapferry.runtime import Scratch
@@ -49,6 +49,7 @@ class TreeSettings:
 
     It is retained if its count times its Kullback-Leibler divergence from its parent reaches `min_gain` nats. The
     divergence is estimated with each token left out of its own counts, so that memorizing them earns nothing.
+    `fan_out`, at least 2, is that of the `Route` to the slots, and changes no result.
     """
 
     max_depth: int = 4
@@ -56,16 +57,18 @@ class TreeSettings:
     min_count: int = 4
     min_gain: float = 3.0
     discount: float = 0.9
+    fan_out: int = 1024
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes, root first and parents before children, and the number of slots of each shard."""
+    """The nodes, root first and parents before children, the number of slots of each shard, and the way to them."""
 
     keys: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
     slots: np.ndarray
+    route: Route
 
     def slot_of(self, tokens: np.ndarray, salts: np.ndarray) -> np.ndarray:
         shards = (tokens % np.uint64(len(self.slots))).astype(np.int64)
@@ -108,12 +111,13 @@ class SuffixTreeModel:
         or have none are scored like any others, and other columns are ignored.
         """
         broadcast = docs.sparkSession.sparkContext.broadcast
-        tree = broadcast(self.tree)
+        tree, route = broadcast(self.tree), self.tree.contexts.route
         texts = docs.select(
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_DOC_ID)).alias("doc_id"), safe_text().alias("text")
         ).withColumn("checksum", F.hash("text"))
         requests = map_blocks(texts, partial(_request_scores, tree, broadcast(self.states)), PARCELS)
-        counts = map_slots(self.counts, partial(_copy_to_slots, tree), PARCELS)
+        requests = route.relay(requests, _REQUESTS, partial(_pack_requests, tree))
+        counts = route.copy(map_slots(self.counts, partial(_address_shard, tree), f"{PARCELS}, last int"))
         delivered = deliver(counts.withColumn("asks", F.lit(0)).union(requests.withColumn("asks", F.lit(1))), "asks")
         schema = "doc_id long, checksum int, copies long, n_tokens long, n_known long, base_score double, score double"
         answers = map_slots(delivered, partial(_answer_requests, tree), schema)
@@ -139,7 +143,8 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     contexts = _frequent_contexts(texts, settings, scratch)
     shared = broadcast(contexts)
     by_block = map_blocks(texts, partial(_count_block, shared), PARCELS)
-    by_slot = map_slots(deliver(by_block), partial(_sum_slot, shared), PARCELS)
+    relayed = contexts.route.relay(by_block, _COUNTS, partial(_pack_counts, shared))
+    by_slot = map_slots(deliver(relayed), partial(_sum_slot, shared), PARCELS)
     counts = scratch.save(map_slots(deliver(by_slot), partial(_sum_shard, shared), PARCELS))
 
     totals, kinds = _sum_by_node(counts, shared, 2, lambda shard: [shard.counts, np.ones(len(shard.counts))])
@@ -221,7 +226,8 @@ def _frequent_contexts(texts: DataFrame, settings: TreeSettings, scratch: Scratc
     load += (1 - load.sum()) / shards
     tasks = max(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     slots = np.maximum(np.round(load * tasks), 1).astype(np.int64)
-    return Contexts(keys.view(np.uint64), places_in(keys, parents), depths, slots)
+    route = Route(int(slots.sum()), settings.fan_out)
+    return Contexts(keys.view(np.uint64), places_in(keys, parents), depths, slots, route)
 
 
 def _added(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -240,11 +246,16 @@ def _count_block(shared: Broadcast[Contexts], block: pa.RecordBatch) -> pa.Recor
     """Count each token under the deepest node before it."""
     tokens = _Tokens(block["text"])
     pairs, counts = np.unique(tokens.ranks << 32 | tokens.deepest_nodes(shared.value), return_counts=True)
-    hashes, nodes = tokens.distinct[pairs >> 32], pairs & 0xFFFFFFFF
-    slots = shared.value.slot_of(hashes, nodes)
+    counted = [tokens.distinct[pairs >> 32], pairs & 0xFFFFFFFF, counts]
+    return _pack_counts(shared, shared.value.route.spans[0], [counted])
+
+
+def _pack_counts(shared: Broadcast[Contexts], span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    tokens, nodes, counts = parts[0] if len(parts) == 1 else _added(*_joined(parts))
+    slots = waypoints(shared.value.slot_of(tokens, nodes), span)
     order = np.argsort(slots, kind="stable")
     return parcel_rows(
-        (slot, _COUNTS.pack(*(column[order[run]] for column in (hashes, nodes, counts))))
+        (slot, _COUNTS.pack(*(column[order[run]] for column in (tokens, nodes, counts))))
         for slot, run in slot_runs(slots[order])
     )
 
@@ -337,26 +348,34 @@ def _sum_by_node(
 
 
 def _request_scores(tree: Broadcast[Tree], states: Broadcast[np.ndarray], block: pa.RecordBatch) -> pa.RecordBatch:
-    """Send each token, with the state before it, to a slot of its shard that depends only on its document."""
+    """Ask for the probability of each token in the state before it."""
     contexts, tokens = tree.value.contexts, _Tokens(block["text"])
-    doc_ids, checksums = block["doc_id"].to_numpy(), block["checksum"].to_numpy()
     docs = np.repeat(np.arange(len(block)), tokens.counts)
     hashes, before = tokens.distinct[tokens.ranks], states.value[tokens.deepest_nodes(contexts)]
-    slots = contexts.slot_of(hashes, (doc_ids + checksums)[docs])
-    order = np.argsort(slots << 32 | tokens.ranks)
+    asked = [hashes, before, docs, block["doc_id"].to_numpy(), block["checksum"].to_numpy()]
+    return _pack_requests(tree, contexts.route.spans[0], [asked])
+
+
+def _pack_requests(tree: Broadcast[Tree], span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Send each token towards a slot of its shard that depends only on its document."""
+    tokens, states, docs, doc_ids, checksums = _joined(parts)
+    n_tokens, n_docs = np.array([(len(part[0]), len(part[-1])) for part in parts]).T
+    docs = docs + np.repeat(offsets_of(n_docs)[:-1], n_tokens)
+    slots = waypoints(tree.value.contexts.slot_of(tokens, (doc_ids + checksums)[docs]), span)
+    order = np.argsort(slots << 32 | (tokens >> np.uint64(32)).view(np.int64))
 
     def request(chosen: np.ndarray) -> bytes:
-        present = np.bincount(docs[chosen], minlength=len(block)) > 0
-        places = (np.cumsum(present) - 1)[docs[chosen]]
-        return _REQUESTS.pack(hashes[chosen], before[chosen], places, doc_ids[present], checksums[present])
+        coded = pa.array(docs[chosen]).dictionary_encode()
+        places, present = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        return _REQUESTS.pack(tokens[chosen], states[chosen], places, doc_ids[present], checksums[present])
 
     return parcel_rows((slot, request(order[run])) for slot, run in slot_runs(slots[order]))
 
 
-def _copy_to_slots(tree: Broadcast[Tree], shard: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    counts = next(parcels)
-    for slot in range(*offsets_of(tree.value.contexts.slots)[shard : shard + 2]):
-        yield parcel_rows([(slot, counts)])
+def _address_shard(tree: Broadcast[Tree], shard: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    """A shard's counts with the first and the last of its slots."""
+    first, stop = offsets_of(tree.value.contexts.slots)[shard : shard + 2].tolist()
+    yield parcel_rows([(first, next(parcels))]).append_column("last", pa.array([stop - 1], pa.int32()))
 
 
 def _answer_requests(shared: Broadcast[Tree], _: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:

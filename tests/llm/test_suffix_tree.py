@@ -54,16 +54,18 @@ class PlainTree:
         return events.total(), known, self.counts[()].total(), base, score
 
 
-def test_scores_equal_those_of_the_plain_definition(uncoalesced):
+@pytest.mark.parametrize(("fan_out", "hops"), [(1024, 1), (5, 3)])
+def test_scores_equal_those_of_the_plain_definition(uncoalesced, fan_out, hops):
     chance = random.Random(1)
     phrases = ["a b c", "x B d", "a a a a", "É", *(f"w{number}" for number in range(40))]
     texts = [" ".join(chance.choices(phrases, [9] * 4 + [1] * 40, k=chance.randrange(30))) for _ in range(150)]
     texts += ODD_TEXTS
-    settings = TreeSettings(max_depth=3, min_share=2e-4)
+    settings = TreeSettings(max_depth=3, min_share=2e-4, fan_out=fan_out)
     plain = PlainTree(texts, settings)
     assert {("a", "b"), ("x", "b")} <= plain.retained
 
     model = train_suffix_tree(table(uncoalesced, "text string", zip(texts)).repartition(3), settings)
+    assert len(model.tree.contexts.route.spans) == hops
     rows = list(enumerate([*texts[140:], "a b d never seen", "x b d"]))
     rows += [(-1, "a b c"), (-1, "a b c"), (-1, "x"), (None, "b")]
     docs = table(uncoalesced, "doc_id bigint, text string", rows).withColumns({"score": F.lit(1), "slot": F.lit("")})
