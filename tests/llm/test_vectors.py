@@ -32,5 +32,11 @@ def test_odd_vectors_link_with_nothing(spark):
     assert similar_vectors(vectors.limit(0)).isEmpty()
 
 
+def test_a_huge_group_of_copies_is_compared_once(spark):
+    embedding = "CASE id WHEN 0 THEN array(1D, 0.1D) WHEN 1 THEN array(0D, 1D) ELSE array(1D, 0D) END AS embedding"
+    found = similar_vectors(spark.range(300_000).selectExpr("id AS vec_id", embedding))
+    assert bag(found.groupBy("n_links", "component_id").count()) == bag([(299_998, 0, 299_999), (0, 1, 1)])
+
+
 def test_the_query_matches_its_sql(spark, dataset):
     assert_matches_sql(embedding_duplicates, spark, dataset("sf0.01"))
