@@ -3,17 +3,20 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 TABLES is a folder with `documents.parquet` and `labels.parquet`. Each stage works on all that the one before has
-kept, and all but the last return the columns that they were given.
+kept, and all but the last return the columns that they were given. OUTPUT gets one row per sequence, with its
+token ids; `run` returns just the place and a checksum of each piece.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapferry.llm.minhash import MinHash, drop_near_duplicates
+from snapferry.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from snapferry.llm.passages import remove_repeats
 from snapferry.llm.quality import drop_low_quality, fit_references
 from snapferry.llm.queries import packing_index, read_corpus_table, toxicity_model
@@ -21,6 +24,8 @@ from snapferry.llm.toxicity import drop_toxic
 from snapferry.runtime import Scratch
 from snapferry.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the folder's labels finds toxic. Null texts are not."""
@@ -50,7 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_index(docs)
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("toxicity", filter_toxicity),
     ("quality", filter_quality),
     ("near_duplicates", filter_near_duplicates),
@@ -61,9 +66,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that `run` lays out, filled with their tokens: sequence_id, ids, doc_ids, offsets."""
+    return assemble_sequences(pack_pieces(cut_into_pieces(_apply(spark, STAGES[:-1], sf_dir))))
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = scratch.save(stage(spark, docs, sf_dir))
     return docs
 
@@ -71,9 +85,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    training_sequences(build_session(), arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
