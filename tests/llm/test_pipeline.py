@@ -1,6 +1,7 @@
 """The corpus here, with its insult, junk and copies, is made up."""
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,16 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert by_key(corpus_pipeline.pack(spark, docs, str(tmp_path))).keys() == left
 
 
+def test_the_sequences_hold_the_tokens_of_every_clean_document(spark, tmp_path):
+    chance = random.Random(3)
+    docs = write_corpus(spark, tmp_path, documents((doc_id, prose(chance, 400)) for doc_id in range(30)), [])
+    sequences = by_key(corpus_pipeline.training_sequences(spark, str(tmp_path)), "sequence_id")
+    pieces = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    assert sum(len(sequence.ids) for sequence in sequences.values()) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
