@@ -87,14 +87,20 @@ def waypoints(slots: np.ndarray, span: int) -> np.ndarray:
 def _repack_slot(
     layout: Layout, repack: Repack, span: int, _: int, parcels: Iterator[bytes]
 ) -> Iterator[pa.RecordBatch]:
+    return (repack(span, parts) for parts in unpacked(layout, parcels))
+
+
+def unpacked(layout: Layout, parcels: Iterable[bytes]) -> Iterator[list[list[np.ndarray]]]:
+    """The parcels' arrays, in lots of about `_RELAY_RECORDS` records."""
     parts, waiting = [], 0
     for parcel in parcels:
         if waiting >= _RELAY_RECORDS:
-            yield repack(span, parts)
+            yield parts
             parts, waiting = [], 0
         parts.append(layout.unpack(parcel))
         waiting += len(parts[-1][0])
-    yield repack(span, parts)
+    if parts:
+        yield parts
 
 
 def parcel_rows(parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:

@@ -1,11 +1,14 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), trained on and applied to whole corpora.
 
-A text's tokens are its words, with A-Z in lower case, and one end token. The tree's nodes are the contexts that
+A text's tokens are its words, with A-Z in lower case, and one end token. The tree's trunk is the contexts that
 precede at least a given share of all tokens, so their number has a bound whatever the corpus, and they are
 broadcast. What follows them has no bound: those counts stay in a table that is sharded by the following token.
 All that is needed to predict one token after any context thus lies in one shard, and texts are scored by
 sending their tokens there. Shards that hold very common tokens are spread over several slots.
 
+All rarer contexts form `branches`, which stay in a table that is sharded by context. Where one of them is retained,
+it corrects the trunk's score, so the result does not depend on where the trunk ends.
+
 The root predicts with add-one smoothing over the known tokens and one unknown. Every other node discounts its
 counts and leaves the freed mass to its parent, the context without its earliest word. A node is retained if its
 distribution diverges enough from its parent's, and a token is scored by the longest retained suffix before it.
@@ -16,7 +19,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +29,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.llm.parcels import PARCELS, Layout, Route, deliver, map_slots, parcel_rows, slot_runs, waypoints
+from snapferry.llm.branches import Branches, RetainedBranches, count_branches, longer_keys, smoothed
+from snapferry.llm.parcels import (
+    PARCELS,
+    Layout,
+    Route,
+    deliver,
+    map_slots,
+    parcel_rows,
+    slot_runs,
+    unpacked,
+    waypoints,
+)
+from snapferry.llm.sieves import Sieve, broadcast_sieve
 from snapferry.llm.tasks import map_blocks, offsets_of, ranges, run_starts, safe_text
 from snapferry.llm.words import Words, hash_strings, places_in
-from snapferry.runtime import Scratch
+from snapferry.runtime import Scratch, short_lived_shuffles
 
 # Tokens are 64-bit hashes. No word holds a line break, so its hash is free to stand for the end.
 _END = hash_strings(pa.array(["\n"]))[0]
 _KEY_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 _MIN_SHARDS = 32
 _TOKENS_PER_SHARD = 4_000_000
+_TOKENS_PER_BRANCH_SLOT = 1_000_000
+_SIEVE_ADDRESS_BITS = 25
 
 # Token, node and how often the one follows the other.
 _COUNTS = Layout(b"C", [np.uint64, np.int32, np.int64])
@@ -42,14 +60,25 @@ _COUNTS = Layout(b"C", [np.uint64, np.int32, np.int64])
 _REQUESTS = Layout(b"R", [np.uint64, np.int32, np.int32, np.int64, np.int32])
 _NO_DOC_ID = -(2**63)
 
+_BRANCHES = Layout(b"B", [np.int32, np.uint64, np.uint64, np.int32, np.int32, np.int32, np.int64, np.int64, np.int64])
+_RETAINED = Layout(b"K", [np.uint64, np.bool_, np.float64, np.uint64, np.float64])
+# The following records begin with the slot that they are bound for.
+# Stem, token, and the slot and place that want the token's probability there.
+_QUESTIONS = Layout(b"Q", [np.int32, np.int32, np.uint64, np.int32, np.int32])
+# Place, and the probability with no and with one occurrence left out.
+_REPLIES = Layout(b"P", [np.int32, np.int32, np.float64, np.float64])
+# Stem, token, doc_id, checksum, and what a branch adds to the log10 probability after the stem.
+_MATCHES = Layout(b"M", [np.int32, np.int32, np.uint64, np.int64, np.int32, np.float64])
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context of up to `max_depth` tokens is considered if it precedes `min_share` of all tokens, and `min_count`.
+    """A context of up to `max_depth` tokens is considered if it precedes `min_count` tokens.
 
     It is retained if its count times its Kullback-Leibler divergence from its parent reaches `min_gain` nats. The
     divergence is estimated with each token left out of its own counts, so that memorizing them earns nothing.
-    `fan_out`, at least 2, is that of the `Route` to the slots, and changes no result.
+    Contexts that precede `min_share` of all tokens are broadcast, and `fan_out`, at least 2, is that of the `Route`
+    to the slots. Neither changes a result.
     """
 
     max_depth: int = 4
@@ -62,7 +91,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes, root first and parents before children, the number of slots of each shard, and the way to them."""
+    """The trunk, root first and parents before children, the number of slots of each shard, and the way to them."""
 
     keys: np.ndarray
     parents: np.ndarray
@@ -94,14 +123,37 @@ class Tree:
         """The root's probability of a token that was never seen."""
         return 1 / (self.totals[0] + self.kinds[0] + 1)
 
+    @cached_property
+    def passed(self) -> np.ndarray:
+        """The log10 of the mass that each node and its suffixes leave to the root."""
+        passed = np.zeros(len(self.totals))
+        for level in self.contexts.levels(np.arange(len(passed))):
+            freed = self.discount * self.kinds[level] / self.totals[level]
+            passed[level] = passed[self.contexts.parents[level]] + np.log10(freed)
+        return passed
+
+
+@dataclass(frozen=True)
+class BranchSlots:
+    """The way to the slots among which the branches are dealt, for contexts of up to `max_depth` tokens."""
+
+    route: Route
+    max_depth: int
+
+    def layout(self, *of_document: type[np.generic]) -> Layout:
+        """Slot, stem, token, the words before the stem, and any columns of the token's document."""
+        return Layout(b"T", [np.int32, np.int32, *[np.uint64] * (1 + self.max_depth), *of_document])
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree, each node's longest retained suffix, and the sharded counts."""
+    """A trained tree, each node's longest retained suffix, the sharded counts, and the retained branches."""
 
     tree: Tree
     states: np.ndarray
     counts: DataFrame
+    branch_slots: BranchSlots
+    branches: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row: doc_id, n_tokens, n_known, train_tokens, base_score, score.
@@ -111,16 +163,16 @@ class SuffixTreeModel:
         or have none are scored like any others, and other columns are ignored.
         """
         broadcast = docs.sparkSession.sparkContext.broadcast
-        tree, route = broadcast(self.tree), self.tree.contexts.route
+        tree, states, route = broadcast(self.tree), broadcast(self.states), self.tree.contexts.route
         texts = docs.select(
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_DOC_ID)).alias("doc_id"), safe_text().alias("text")
         ).withColumn("checksum", F.hash("text"))
-        requests = map_blocks(texts, partial(_request_scores, tree, broadcast(self.states)), PARCELS)
+        requests = map_blocks(texts, partial(_request_scores, tree, states), PARCELS)
         requests = route.relay(requests, _REQUESTS, partial(_pack_requests, tree))
-        counts = route.copy(map_slots(self.counts, partial(_address_shard, tree), f"{PARCELS}, last int"))
-        delivered = deliver(counts.withColumn("asks", F.lit(0)).union(requests.withColumn("asks", F.lit(1))), "asks")
+        delivered = _after_table(_shard_copies(self.counts, tree), requests)
         schema = "doc_id long, checksum int, copies long, n_tokens long, n_known long, base_score double, score double"
         answers = map_slots(delivered, partial(_answer_requests, tree), schema)
+        answers = answers.unionByName(self._corrections(texts, tree, states), allowMissingColumns=True)
         sums = answers.groupBy("doc_id", "checksum").agg(*(F.sum(name).alias(name) for name in answers.columns[2:]))
         return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
             F.nullif("doc_id", F.lit(_NO_DOC_ID)).alias("doc_id"),
@@ -131,6 +183,20 @@ class SuffixTreeModel:
             F.expr("score / copies").alias("score"),
         )
 
+    def _corrections(self, texts: DataFrame, tree: Broadcast[Tree], states: Broadcast[np.ndarray]) -> DataFrame:
+        """What the retained branches add to the trunk's scores: doc_id, checksum, score."""
+        slots, layout = self.branch_slots, self.branch_slots.layout(np.int64, np.int32)
+        sieve = broadcast_sieve(map_slots(self.branches, _retained_keys, "key long"), "key", _SIEVE_ADDRESS_BITS)
+        tokens = map_blocks(texts, partial(_send_to_branches, tree, slots, layout, sieve), PARCELS)
+        delivered = _after_table(self.branches, _relayed(tokens, slots.route, layout))
+        matches = map_slots(delivered, partial(_match_branches, tree, layout), PARCELS)
+        matches = _relayed(matches, self.tree.contexts.route, _MATCHES)
+        delivered = _after_table(_shard_copies(self.counts, tree), matches)
+        found = map_slots(delivered, partial(_correct_scores, tree, states), "doc_id long, checksum int, score double")
+        with short_lived_shuffles(texts.sparkSession):
+            sums = found.groupBy("doc_id", "checksum").agg(F.sum("score").alias("score"))
+            return Scratch(texts.sparkSession, "corrections").save(sums)
+
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
     """Learn from every `text`; null is empty, and repeated rows count again. All counts are exact.
@@ -150,11 +216,29 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     totals, kinds = _sum_by_node(counts, shared, 2, lambda shard: [shard.counts, np.ones(len(shard.counts))])
     tree = broadcast(Tree(contexts, totals, kinds, settings.discount))
     (gains,) = _sum_by_node(counts, shared, 1, lambda shard: [shard.gains(tree.value)])
-    retained = (gains >= settings.min_gain) & (totals >= max(settings.min_count, settings.min_share * totals[0]))
+    retained = (gains >= settings.min_gain) & (totals >= settings.min_count)
     states = np.arange(len(totals))
     for level in contexts.levels(states):
         states[level] = np.where(retained[level], level, states[contexts.parents[level]])
-    return SuffixTreeModel(tree.value, states, counts)
+    with short_lived_shuffles(docs.sparkSession):
+        return SuffixTreeModel(tree.value, states, counts, *_train_branches(texts, counts, tree, settings, scratch))
+
+
+def _train_branches(
+    texts: DataFrame, counts: DataFrame, tree: Broadcast[Tree], settings: TreeSettings, scratch: Scratch
+) -> tuple[BranchSlots, DataFrame]:
+    """Count every context outside the trunk, ask the shards for the stems' probabilities, and prune."""
+    needed = math.ceil(tree.value.totals[0] / _TOKENS_PER_BRANCH_SLOT)
+    to_shards = tree.value.contexts.route
+    slots = BranchSlots(Route(max(needed, to_shards.slots), settings.fan_out), settings.max_depth)
+    route, layout = slots.route, slots.layout()
+    tokens = map_blocks(texts, partial(_send_to_branches, tree, slots, layout, None), PARCELS)
+    delivered = deliver(_relayed(tokens, route, layout))
+    counted = scratch.save(map_slots(delivered, partial(_count_branches, layout, settings), PARCELS))
+    questions = _relayed(map_slots(counted, partial(_ask_stems, tree), PARCELS), to_shards, _QUESTIONS)
+    delivered = _after_table(_shard_copies(counts, tree), questions)
+    replies = _relayed(map_slots(delivered, partial(_reply_for_stems, tree, route), PARCELS), route, _REPLIES)
+    return slots, scratch.save(map_slots(_after_table(counted, replies), partial(_prune_branches, settings), PARCELS))
 
 
 class _Tokens:
@@ -299,14 +383,10 @@ class _Shard:
 
     def probabilities(self, tree: Tree, left_out: int = 0) -> np.ndarray:
         """Each entry's smoothed probability, if need be with one of its occurrences left out of the counts."""
-        counts = self.counts - left_out
-        found = (counts + 1) * tree.unknown
+        found = (self.counts - left_out + 1) * tree.unknown
         for level in tree.contexts.levels(self.nodes):
-            nodes, inherited = self.nodes[level], found[self._above[level]]
-            freed = tree.discount * (tree.kinds[nodes] - (counts[level] == 0))
-            mass = np.maximum(counts[level] - tree.discount, 0) + freed * inherited
-            total = tree.totals[nodes] - left_out
-            found[level] = np.divide(mass, total, out=inherited, where=total > 0)
+            counted = self.counts[level], tree.totals[self.nodes[level]], tree.kinds[self.nodes[level]]
+            found[level] = smoothed(*counted, found[self._above[level]], tree.discount, left_out)
         return found
 
     def gains(self, tree: Tree) -> np.ndarray:
@@ -378,28 +458,161 @@ def _address_shard(tree: Broadcast[Tree], shard: int, parcels: Iterator[bytes])
     yield parcel_rows([(first, next(parcels))]).append_column("last", pa.array([stop - 1], pa.int32()))
 
 
-def _answer_requests(shared: Broadcast[Tree], _: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """Score the tokens of each request against the slot's counts, which come first, and add them up by document."""
-    tree, shard = shared.value, None
-    # The log10 of the mass that each node and its suffixes leave to the root.
-    passed = np.zeros(len(tree.totals))
-    for level in tree.contexts.levels(np.arange(len(passed))):
-        freed = tree.discount * tree.kinds[level] / tree.totals[level]
-        passed[level] = passed[tree.contexts.parents[level]] + np.log10(freed)
-    for parcel in parcels:
-        if parcel.startswith(_COUNTS.mark):
-            shard = _Shard(parcel, tree.contexts)
-            logs = np.log10(shard.probabilities(tree))
-            continue
-        tokens, states, docs, doc_ids, checksums = _REQUESTS.unpack(parcel)
+def _shard_copies(counts: DataFrame, tree: Broadcast[Tree]) -> DataFrame:
+    return tree.value.contexts.route.copy(map_slots(counts, partial(_address_shard, tree), f"{PARCELS}, last int"))
+
+
+def _after_table(table: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Deliver the parcels of each slot after its one row of the table, if it has one."""
+    return deliver(table.withColumn("asks", F.lit(0)).union(parcels.withColumn("asks", F.lit(1))), "asks")
+
+
+def _table_row(layout: Layout, parcels: Iterator[bytes]) -> tuple[bytes | None, Iterator[bytes]]:
+    """Part what `_after_table` delivers to a slot."""
+    first = next(parcels)
+    return (first, parcels) if first.startswith(layout.mark) else (None, chain([first], parcels))
+
+
+class _Scorer:
+    """Scores the tokens of one shard by the trunk. Without counts, all of them are unknown."""
+
+    def __init__(self, tree: Tree, counts: bytes | None):
+        self._tree, self._shard = tree, counts and _Shard(counts, tree.contexts)
+        self._logs = counts and np.log10(self._shard.probabilities(tree))
+
+    def __call__(self, tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens are known, and their log10 probabilities at the root and in their states."""
+        tree, shard, logs = self._tree, self._shard, self._logs
         known, base = np.zeros(len(tokens), bool), np.full(len(tokens), math.log10(tree.unknown))
-        score = base + passed[states]
+        score = base + tree.passed[states]
         if shard:
             known, at_root, longest = shard.entries(tokens, states, tree.contexts.parents)
             base[known] = logs[at_root]
-            score[known] = logs[longest] + passed[states[known]] - passed[shard.nodes[longest]]
+            score[known] = logs[longest] + tree.passed[states[known]] - tree.passed[shard.nodes[longest]]
+        return known, base, score
+
+
+def _answer_requests(shared: Broadcast[Tree], _: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    """Score the tokens of each request against the slot's counts, which come first, and add them up by document."""
+    counts, parcels = _table_row(_COUNTS, parcels)
+    scorer = _Scorer(shared.value, counts)
+    for parcel in parcels:
+        tokens, states, docs, doc_ids, checksums = _REQUESTS.unpack(parcel)
+        known, base, score = scorer(tokens, states)
         counted = (np.bincount(some, minlength=len(doc_ids)) for some in (docs[tokens == _END], docs, docs[known]))
         yield pa.record_batch(
             [doc_ids, checksums, *counted, np.bincount(docs, base), np.bincount(docs, score)],
             ["doc_id", "checksum", "copies", "n_tokens", "n_known", "base_score", "score"],
         )
+
+
+def _pack_records(layout: Layout, span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Send records towards the slots that their first column names."""
+    columns = parts[0] if len(parts) == 1 else _joined(parts)
+    slots = waypoints(columns[0], span)
+    order = np.argsort(slots.astype(np.min_scalar_type(slots.max(initial=0))), kind="stable")
+    return parcel_rows(
+        (slot, layout.pack(*(column[order[run]] for column in columns))) for slot, run in slot_runs(slots[order])
+    )
+
+
+def _relayed(parcels: DataFrame, route: Route, layout: Layout) -> DataFrame:
+    return route.relay(parcels, layout, partial(_pack_records, layout))
+
+
+def _send_to_branches(
+    tree: Broadcast[Tree],
+    slots: BranchSlots,
+    layout: Layout,
+    sieve: Broadcast[Sieve] | None,
+    block: pa.RecordBatch,
+) -> pa.RecordBatch:
+    """Send each token whose context leaves the trunk to its branch, unless the sieve shows that none is retained."""
+    contexts, tokens = tree.value.contexts, _Tokens(block["text"])
+    stems = tokens.deepest_nodes(contexts)
+    depths = contexts.depths[stems]
+    room = np.minimum(ranges(1, tokens.counts), slots.max_depth) - depths
+    # A common word goes by its node, which compresses better than its hash.
+    nodes = places_in(contexts.keys, tokens.distinct)
+    names = np.where(nodes > 0, nodes.astype(np.uint64), tokens.distinct)[tokens.ranks]
+    at = np.flatnonzero(room)
+    keys = longer_keys(stems[at], names[at - depths[at] - 1])
+    if sieve:
+        possible = sieve.value.passes(keys)
+        at, keys = at[possible], keys[possible]
+    before, room = at - depths[at] - 1, room[at]
+    words = [names.take(before - step, mode="wrap") * (step < room) for step in range(slots.max_depth)]
+    of_document = [np.repeat(column.to_numpy(), tokens.counts)[at] for column in block.drop_columns("text").columns]
+    bound_for = (keys % np.uint64(slots.route.slots)).astype(np.int32)
+    records = [bound_for, stems[at], tokens.distinct[tokens.ranks[at]], *words, *of_document]
+    return _pack_records(layout, slots.route.spans[0], [records])
+
+
+def _count_branches(
+    layout: Layout, settings: TreeSettings, slot: int, parcels: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
+    _, stems, tokens, *words = _joined([layout.unpack(parcel) for parcel in parcels])
+    branches = count_branches(stems, tokens, words, settings.min_count)
+    if len(branches.keys):
+        yield parcel_rows([(slot, _BRANCHES.pack(*branches))])
+
+
+def _ask_stems(tree: Broadcast[Tree], slot: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    contexts, (stems, tokens, *_) = tree.value.contexts, _BRANCHES.unpack(next(parcels))
+    home = np.full(len(stems), slot)
+    questions = [contexts.slot_of(tokens, home), stems, tokens, home, np.arange(len(stems))]
+    yield _pack_records(_QUESTIONS, contexts.route.spans[0], [questions])
+
+
+def _reply_for_stems(
+    shared: Broadcast[Tree], route: Route, _: int, parcels: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
+    """Every token that is asked for has followed its stem in training, so the slot's counts have its entry."""
+    tree = shared.value
+    shard = _Shard(next(parcels), tree.contexts)
+    plain, held_out = shard.probabilities(tree), shard.probabilities(tree, left_out=1)
+    for parts in unpacked(_QUESTIONS, parcels):
+        _, stems, tokens, home, places = _joined(parts)
+        entries = shard.entries(tokens, stems, tree.contexts.parents)[2]
+        yield _pack_records(_REPLIES, route.spans[0], [[home, places, plain[entries], held_out[entries]]])
+
+
+def _prune_branches(settings: TreeSettings, slot: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    branches = Branches(*_BRANCHES.unpack(next(parcels)))
+    at_stem = np.empty((2, len(branches.stems)))
+    for parcel in parcels:
+        _, places, *probabilities = _REPLIES.unpack(parcel)
+        at_stem[:, places] = probabilities
+    yield parcel_rows([(slot, _RETAINED.pack(*branches.pruned(at_stem, settings.discount, settings.min_gain)))])
+
+
+def _retained_keys(_: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"key": RetainedBranches(*_RETAINED.unpack(next(parcels))).keys.view(np.int64)})
+
+
+def _match_branches(
+    tree: Broadcast[Tree], layout: Layout, _: int, parcels: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
+    """Send the tokens that follow a retained context on to their shards."""
+    contexts, (retained, parcels) = tree.value.contexts, _table_row(_RETAINED, parcels)
+    if not retained:
+        return
+    branches = RetainedBranches(*_RETAINED.unpack(retained))
+    for parts in unpacked(layout, parcels):
+        _, stems, tokens, *words, doc_ids, checksums = _joined(parts)
+        at, ratios = branches.ratios(stems, tokens, words)
+        bound_for = contexts.slot_of(tokens[at], doc_ids[at] + checksums[at])
+        matches = [bound_for, stems[at], tokens[at], doc_ids[at], checksums[at], ratios]
+        yield _pack_records(_MATCHES, contexts.route.spans[0], [matches])
+
+
+def _correct_scores(
+    tree: Broadcast[Tree], states: Broadcast[np.ndarray], _: int, parcels: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
+    """Take back the trunk's score of each matched token, and give it that of its branch."""
+    counts, parcels = _table_row(_COUNTS, parcels)
+    scorer = _Scorer(tree.value, counts)
+    for parts in unpacked(_MATCHES, parcels):
+        _, stems, tokens, doc_ids, checksums, ratios = _joined(parts)
+        changes = ratios + scorer(tokens, stems)[2] - scorer(tokens, states.value[stems])[2]
+        yield pa.record_batch([doc_ids, checksums, changes], ["doc_id", "checksum", "score"])

@@ -22,7 +22,7 @@ class PlainTree:
             for context, token in self.events(text):
                 for start in range(len(context) + 1):
                     self.counts[context[start:]][token] += 1
-        least = max(settings.min_count, settings.min_share * self.counts[()].total())
+        least = settings.min_count
         frequent = [context for context, after in self.counts.items() if context and after.total() >= least]
         self.retained = {(), *(context for context in frequent if self.gain(context) >= settings.min_gain)}
 
@@ -76,6 +76,22 @@ def test_scores_equal_those_of_the_plain_definition(uncoalesced, fan_out, hops):
     assert model.score(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize(("min_share", "fan_out"), [(0.02, 7), (0.9, 1024)])
+def test_rare_contexts_count_however_few_are_broadcast(uncoalesced, min_share, fan_out):
+    chance = random.Random(2)
+    phrases = ["a b c", "x b d", "a", *(f"p{number} a b c q{number}" for number in range(30))]
+    texts = [" ".join(chance.choices(phrases, [20] * 3 + [1] * 30, k=chance.randrange(12))) for _ in range(200)]
+    settings = TreeSettings(min_share=min_share, fan_out=fan_out)
+    plain = PlainTree(texts[:170], settings)
+    rare = [one for one in plain.retained if plain.counts[one].total() < min_share / 2 * plain.counts[()].total()]
+    assert {1, 4} <= set(map(len, rare))
+
+    model = train_suffix_tree(table(uncoalesced, "text string", zip(texts[:170])).repartition(3), settings)
+    texts += ["p1 a b c unseen p2 a b c q3 p4 x", None]
+    found = sorted(model.score(table(uncoalesced, "doc_id bigint, text string", enumerate(texts))).collect())
+    assert [row[1:] for row in found] == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+
+
 def test_a_model_without_training_rows_knows_nothing(spark):
     docs = table(spark, "doc_id bigint, text string", [(1, "two words")])
     assert tuple(train_suffix_tree(docs.limit(0)).score(docs).first()) == (1, 3, 0, 0, 0, 0)
