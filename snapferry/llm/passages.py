@@ -4,29 +4,38 @@ Every line is a unit. Because passages are also pasted into the middle of paragr
 stretches of `STRETCH_WORDS` words are units too. Which stretches count depends only on their own words and
 their neighbours', so two copies of a passage choose the same ones: those that begin like a sentence, those that
 end like one, and the one with the smallest digest in every `PASSAGE_WORDS` words (winnowing; Schleimer et al.,
-2003). A repeat of `PASSAGE_WORDS` words is therefore always found. It goes whole if it consists of sentences
-or lines; otherwise at most `PASSAGE_WORDS - STRETCH_WORDS` words stay at either end.
+2003). Every run of `PASSAGE_WORDS` words is a unit as well, so a repeat of that length goes whole, wherever it
+starts and ends.
+
+Few of these passages need be shuffled. One can only repeat if its smallest stretch, its anchor, does, and a first
+pass finds the lines and stretches that recur. Neighbouring passages with one anchor form its surroundings. If those
+are the same wherever the anchor stands, they are sent as one unit in place of their passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapferry.llm.sieves import Sieve, broadcast_sieve
 from snapferry.llm.tasks import map_blocks, ranges, run_starts, safe_text
 from snapferry.llm.words import Words, hash_strings, span_hashes
 from snapferry.operators.relational import lookup
+from snapferry.runtime import short_lived_shuffles
 
 STRETCH_WORDS = 32
 PASSAGE_WORDS = 50
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _LAST_RANK = 2**63 - 1
+_SIEVE_ADDRESS_BITS = 27
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -71,26 +80,61 @@ def _repeated_units(texts: DataFrame) -> DataFrame:
     A unit that repeats inside its block is settled there and salted, so even the most common line sends just
     one row per block to the task that ranks its digest.
     """
-    units = map_blocks(texts, _block_units, "digest bigint, rank bigint, checksum int, span bigint, settled boolean")
+    schema = "digest bigint, rank bigint, checksum int, span bigint, settled boolean"
+    units = map_blocks(texts, partial(_block_units, _recurring(texts)), schema)
     salt = F.when(F.col("settled"), F.xxhash64("rank", "checksum", "span"))
     occurrences = Window.partitionBy("digest", salt).orderBy("rank", "checksum", "span")
     return units.withColumn("place", F.rank().over(occurrences)).where("settled OR place > 1")
 
 
-def _block_units(block: pa.RecordBatch) -> pa.RecordBatch:
+def _recurring(texts: DataFrame) -> Broadcast[Sieve]:
+    """Passes the digests that recur, and the complements of those whose surroundings vary."""
+    with short_lived_shuffles(texts.sparkSession):
+        digests = map_blocks(texts.select("text"), _block_digests, "digest bigint, uses bigint, around bigint")
+        varies = F.expr("min(around) != max(around) OR min(around) = 0").alias("varies")
+        # Nearly all digests are unique, so counting them before the shuffle would save nothing.
+        counted = digests.repartition("digest").groupBy("digest").agg(F.sum("uses").alias("uses"), varies)
+        marks = "explode(if(varies, array(digest, ~digest), array(digest))) AS mark"
+        return broadcast_sieve(counted.where("uses > 1").selectExpr(marks), "mark", _SIEVE_ADDRESS_BITS)
+
+
+def _block_digests(block: pa.RecordBatch) -> pa.RecordBatch:
+    """How often each line and chosen stretch occurs, and for an anchor its surroundings' digest, or 0 if they vary."""
+    words = Words(block["text"])
+    hashes = _caseless_hashes(words)
+    stretches = _Stretches(words, hashes)
+    digests, uses = np.unique(np.append(span_hashes(hashes, *_lines(words)), stretches.digests), return_counts=True)
+    first, stop = stretches.surroundings
+    # Longer surroundings hold their anchor twice, so their passages may repeat each other.
+    found = span_hashes(hashes, first, stop).view(np.int64) * (stop - first <= 2 * PASSAGE_WORDS - STRETCH_WORDS)
+    places = np.searchsorted(digests, stretches.anchors)
+    around, no_anchor = np.zeros(len(digests), np.int64), np.ones(len(digests), bool)
+    around[places], no_anchor[places] = found, False
+    around[places[around[places] != found]] = 0
+    return pa.record_batch({"digest": digests.view(np.int64), "uses": uses, "around": pa.array(around, mask=no_anchor)})
+
+
+def _block_units(recurring: Broadcast[Sieve], block: pa.RecordBatch) -> pa.RecordBatch:
     block = block.sort_by([("rank", "ascending"), ("checksum", "ascending")])
     block = block.filter(run_starts(block["rank"].to_numpy(), block["checksum"].to_numpy()))
     words = Words(block["text"])
-    hashes = hash_strings(pc.utf8_lower(words.distinct))[words.codes]
-    first, stop = np.hstack([_lines(words), _stretches(words, hashes)])
+    hashes = _caseless_hashes(words)
+    stretches = _Stretches(words, hashes)
+    short = np.hstack([_lines(words), [stretches.first, stretches.first + STRETCH_WORDS]])
+    recurs, varies = recurring.value.passes(stretches.anchors), recurring.value.passes(~stretches.anchors)
+    first, stop = stretches.surroundings[:, recurs & varies]
+    passages = ranges(first, stop - first - PASSAGE_WORDS + 1)
+    first, stop = np.hstack([short, stretches.surroundings[:, recurs & ~varies], [passages, passages + PASSAGE_WORDS]])
     digest = span_hashes(hashes, first, stop).view(np.int64)
+    possible = recurring.value.passes(digest) | (stop - first >= PASSAGE_WORDS)
+    digest, first, stop = digest[possible], first[possible], stop[possible]
     order = np.lexsort((first, digest))
     digest, first, stop = digest[order], first[order], stop[order]
     doc = np.repeat(np.arange(len(block)), words.counts)[first]
 
     # In periodic text a stretch recurs inside its own first occurrence, which must stay whole.
     leading = run_starts(digest, doc)
-    apart = leading | (first >= stop[leading][np.cumsum(leading) - 1])
+    apart = leading | (first >= np.minimum(stop, first + PASSAGE_WORDS)[leading][np.cumsum(leading) - 1])
     settled = ~run_starts(digest)
     chosen = np.flatnonzero(apart)[np.argsort(first[apart])]
     doc, first, stop = doc[chosen], first[chosen], stop[chosen]
@@ -110,26 +154,39 @@ def _block_units(block: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _caseless_hashes(words: Words) -> np.ndarray:
+    return hash_strings(pc.utf8_lower(words.distinct))[words.codes]
+
+
 def _lines(words: Words) -> np.ndarray:
     """The first word of each line that has one, above the word after its last."""
     breaks = np.unique(np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))))
     return np.stack([breaks[:-1], breaks[1:]])
 
 
-def _stretches(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """The first word of each chosen stretch, above the word after its last."""
-    first = ranges(words.offsets[:-1], np.maximum(words.counts - STRETCH_WORDS + 1, 0))
-    opens, closes = (
-        pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)[words.codes]
-        for pattern in (r"^\p{Lu}", r"[.!?]$")
-    )
-    smallest = _winnowed(span_hashes(hashes, first, first + STRETCH_WORDS), first)
-    first = first[opens[first] | closes[first + STRETCH_WORDS - 1] | smallest]
-    return np.stack([first, first + STRETCH_WORDS])
+class _Stretches:
+    """The chosen stretches, as `first` words and `digests`.
 
+    `anchors` has the digest of each anchor, and `surroundings` their first word above the word after their last.
+    """
 
-def _winnowed(digests: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Marks the stretches whose digest is the smallest in some `PASSAGE_WORDS` words of one text."""
+    def __init__(self, words: Words, hashes: np.ndarray):
+        first = ranges(words.offsets[:-1], np.maximum(words.counts - STRETCH_WORDS + 1, 0))
+        opens, closes = (
+            pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)[words.codes]
+            for pattern in (r"^\p{Lu}", r"[.!?]$")
+        )
+        digests = span_hashes(hashes, first, first + STRETCH_WORDS)
+        winnowed, passages, smallest = _winnowed(digests, first)
+        chosen = opens[first] | closes[first + STRETCH_WORDS - 1] | winnowed
+        self.first, self.digests = first[chosen], digests[chosen]
+        starts = run_starts(smallest, passages - np.arange(len(passages)))
+        self.anchors = smallest[starts]
+        self.surroundings = np.stack([passages[starts], passages[np.roll(starts, -1)] + PASSAGE_WORDS])
+
+
+def _winnowed(digests: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks the stretches whose digest is the smallest in some passage; each passage's first word, and that digest."""
     reach = PASSAGE_WORDS - STRETCH_WORDS
     windows = max(len(digests) - reach, 0)
     least = digests[:windows].copy()
@@ -139,7 +196,7 @@ def _winnowed(digests: np.ndarray, first: np.ndarray) -> np.ndarray:
     marked = np.zeros(len(digests), bool)
     for shift in range(reach + 1):
         marked[shift : shift + windows] |= in_one_text & (digests[shift : shift + windows] == least)
-    return marked
+    return marked, first[:windows][in_one_text], least[in_one_text]
 
 
 def _cut_texts(texts: pa.Array, spans: pa.ListArray, min_words: int) -> pa.StructArray:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapferry.llm.passages import PASSAGE_WORDS, STRETCH_WORDS, remove_repeats
@@ -50,6 +51,19 @@ def test_passages_pasted_into_lines_are_found(uncoalesced):
     assert all(STRETCH_WORDS <= count <= PASSAGE_WORDS + 2 for count in lost)
 
 
+@pytest.mark.parametrize("full_sieve", [False, True])
+def test_a_repeat_that_starts_and_ends_inside_sentences_goes_whole(uncoalesced, monkeypatch, full_sieve):
+    if full_sieve:
+        monkeypatch.setattr("snapferry.llm.passages._SIEVE_ADDRESS_BITS", 6)
+    chance, source = random.Random(8), [f"w{number}" for number in range(400)]
+    rows = [(0, " ".join(source))]
+    for n in range(1, 40):
+        start, length = chance.randrange(300), PASSAGE_WORDS + n - 1
+        rows.append((n, " ".join([f"before{n}", *source[start : start + length], f"after{n}"])))
+    found = remove_repeats(table(uncoalesced, SCHEMA, rows).repartition(4))
+    assert bag(found.select("doc_id", "text")) == bag([rows[0], *((n, f"before{n} after{n}") for n in range(1, 40))])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     twin = "these two rows are the very same"
     rows = [*enumerate(ODD_TEXTS), (9, twin), (9, twin), (None, twin)]
@@ -77,3 +91,14 @@ def test_only_what_an_earlier_place_holds_is_cut_and_no_long_repeat_survives(spa
         )
         assert not after & seen_passages
         seen_passages |= before
+
+
+def test_every_word_of_a_passage_that_an_earlier_document_holds_is_cut(spark, dataset):
+    found, seen = by_key(deduplicated_passages(spark, dataset("sf0.01"))), set()
+    for doc in sorted(read_corpus_table(spark, dataset("sf0.01"), "documents").collect()):
+        words = words_of(doc.text.lower())
+        passages = [hash(tuple(words[at : at + PASSAGE_WORDS])) for at in range(len(words) - PASSAGE_WORDS + 1)]
+        repeated = {at + step for at, one in enumerate(passages) if one in seen for step in range(PASSAGE_WORDS)}
+        cut = (range(*(len(words_of(doc.text[:edge])) for edge in span)) for span in found[doc.doc_id].removed)
+        assert not repeated.difference(*cut)
+        seen.update(passages)
