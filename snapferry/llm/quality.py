@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapferry.operators.survivors import keep_best
+from snapferry.runtime import Scratch, side_table
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "other")
 
@@ -27,9 +29,9 @@ _PLAIN = f"[{string.ascii_lowercase} ]+"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _PUNCTUATION = r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
-# The most common words of a language are short, so only words of up to this many characters are counted.
-_COMMON_WORD_CHARS = 5
 _COMMON_WORD_SPREAD = 0.4
+# Longer words are first counted in buckets. Neither number changes a result.
+_SHORT_WORD_CHARS, _BUCKETS = 5, 1 << 13
 # What the words of one text weigh together; whole numbers add up alike in any order.
 _TEXT_WEIGHT = 10**8
 _PLACE_BITS = 31
@@ -60,40 +62,62 @@ class QualityRules:
     word_min_words: int = 150
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 24, min_docs: int = 10, min_share: float = 0.001
-) -> list[Reference]:
-    """Measure a reference for each `lang` that has at least `min_docs` texts and `min_share` of all.
+def fit_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10) -> list[Reference]:
+    """Measure a reference for each `lang` that has at least `min_docs` texts.
 
-    There are thus at most 1 / `min_share` references. All texts count, each alike whatever its length. Class shares
-    are medians, and a common word must be in `_COMMON_WORD_SPREAD` of the texts, so neither one huge piece of junk
-    nor a large group of copies can make the rest look foreign.
+    All texts count, each alike whatever its length, and so do all words. Class shares are medians, and a common word
+    must be in `_COMMON_WORD_SPREAD` of the texts, so neither one huge piece of junk nor a large group of copies can
+    make the rest look foreign.
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where("text != ''")
     measured = texts.where("lang IS NOT NULL").select("lang", _once(_character_counts(F.col("text"))).alias("chars"))
     # Rounded shares take few values, so their exact median needs little memory.
     medians = F.array(*(F.median(F.round(_share(F.col("chars"), name), 3)) for name in CHARACTER_CLASSES))
     languages = measured.groupBy("lang").agg(F.count("*").alias("docs"), medians.alias("medians"))
-    languages = languages.where(F.col("docs") >= max(min_docs, min_share * docs.count())).collect()
+    languages = languages.where(F.col("docs") >= min_docs).collect()
 
     known = texts.where(F.col("lang").isin([language.lang for language in languages]))
     words = known.select("lang", _once(_words(F.col("text"))).alias("words")).where("size(words) > 0")
     lists = f"stack(2, words, {_TEXT_WEIGHT} div size(words), 0, array_distinct(words), 0L, 1) AS (list, uses, texts)"
     mentions = words.selectExpr("lang", lists).selectExpr("lang", "explode(list) AS word", "uses", "texts")
-    counts = mentions.where(F.length("word") <= _COMMON_WORD_CHARS).groupBy("lang", "word")
-    counts = counts.agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
-    plain = F.when(F.col("word").rlike(rf"^{_SMALL_LETTERS}\z"), F.col("texts")).otherwise(0)
-    leading = keep_best(counts.withColumn("texts", plain), ["lang"], [F.desc("texts"), "word"], common_words).collect()
+    sizes = side_table(docs.sparkSession, [language.asDict() for language in languages], "lang string, docs long")
+    leading = defaultdict(list)
+    for row in sorted(_leading_words(mentions, sizes, common_words)):
+        leading[row.lang].append(row)
 
     references = []
     for lang, size, medians in sorted(languages):
-        common = [row for row in sorted(leading) if row.lang == lang and row.texts >= _COMMON_WORD_SPREAD * size]
+        common = leading[lang]
         class_shares = [median / (sum(medians) or 1) for median in medians]
         word_shares = [row.uses / _TEXT_WEIGHT / size for row in common]
         references.append(Reference(lang, class_shares, [row.word for row in common], word_shares))
     return references
 
 
+def _leading_words(mentions: DataFrame, sizes: DataFrame, count: int) -> list[Row]:
+    """The `count` most widespread of each language's common words: lang, word, uses, texts.
+
+    Long words are many and seldom common. One can only be common if all that share its bucket are so together,
+    and just the words of such buckets are counted one by one, in a second pass.
+    """
+
+    def widespread(rows: DataFrame, *keys: Column) -> DataFrame:
+        counts = rows.groupBy("lang", *keys).agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
+        return counts.join(sizes, "lang").where(F.col("texts") >= _COMMON_WORD_SPREAD * F.col("docs")).drop("docs")
+
+    word = F.col("word")
+    long = F.length(word) > _SHORT_WORD_CHARS
+    bucket = F.when(long, F.hash(word).bitwiseAND(_BUCKETS - 1)).alias("bucket")
+    scratch = Scratch(mentions.sparkSession, "words")
+    rough = scratch.save(widespread(mentions, F.when(~long, word).alias("word"), bucket))
+    common, buckets = rough.where(word.isNotNull()).drop("bucket"), rough.where(word.isNull()).select("lang", "bucket")
+    if not buckets.isEmpty():
+        suspects = mentions.select("*", bucket).join(buckets, ["lang", "bucket"], "left_semi")
+        common = common.unionByName(widespread(suspects, word))
+    plain = common.where(word.rlike(rf"^{_SMALL_LETTERS}\z"))
+    return keep_best(plain, ["lang"], [F.desc("texts"), "word"], count).collect()
+
+
 def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
     """Every row with its measures and the verdict; the new columns replace any of the same name.
 

@@ -55,6 +55,23 @@ def test_divergent_texts_go_and_prose_stays(spark):
     assert bag(drop_low_quality(docs, fit_references(docs))) == bag((*row, 1, 1, 1, 1) for row in good)
 
 
+def test_a_language_with_a_tiny_share_of_the_rows_is_judged_by_its_words(spark):
+    chance = random.Random(19)
+    good = documents(((n, prose(chance, 200, "de")) for n in range(12)), "de")
+    junk = " ".join(word for word in prose(chance, 600, "de").split() if len(word) > 5)
+    others = documents((n, "the end") for n in range(100, 15_000))
+    docs = table(spark, DOCUMENTS, good + documents([(50, junk)], "de") + others)
+    references = fit_references(docs)
+    assert [reference.lang for reference in references] == ["de", "en"]
+    assert bag(drop_low_quality(docs, references)) == bag(good)
+
+
+def test_common_words_may_be_long(spark):
+    docs = table(spark, DOCUMENTS, documents(((n, f"ja kuitenkin esimerkiksi {n}") for n in range(10)), "fi"))
+    (reference,) = fit_references(docs)
+    assert (reference.words, reference.word_shares) == (["esimerkiksi", "ja", "kuitenkin"], [0.25] * 3)
+
+
 def test_a_third_of_all_rows_being_one_piece_of_junk_does_not_spoil_the_reference(spark):
     chance = random.Random(18)
     good = documents((n, prose(chance, 200)) for n in range(40))
