@@ -29,19 +29,20 @@ _TOKEN_FIELDS = ("token", "parent", "uses", "slot", "chars")
 # How much more a slot weighs if HTML calls it the article or the main part, and if a changing h1 fills it.
 _NAMED_WEIGHT, _TITLED_WEIGHT = 5, 3
 _MENU_LINK_SHARE = 0.8
+# A template of up to this many tokens goes to its host's pages whole. Of a larger one, each page looks up its part.
+_WHOLE_TEMPLATE_TOKENS = 1000
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
-    """The template of every host that has one: host, template (classes, and the mean text length of slots).
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """The classes of every host's template, one to a row: host, token (the first), inside, tokens, slots.
 
-    A class must be on `min_pages` of the host's pages and on `min_share` of them. A template thus has at most
-    1 / `min_share` times the tokens of a mean page, however many pages there are. Pages with the same content
-    count once. The result is written to the shared folder, so Spark knows its size.
+    `slots` has the mean text length of the class's elements. A class must be on `min_pages` of the host's pages,
+    however many others there are. Pages with the same content count once. The result is written to the shared
+    folder, so Spark knows its size.
     """
     scratch = Scratch(pages.sparkSession, "templates")
     hosted = pages.select(_host().alias("host"), safe_text("html").alias("html")).where("host != ''")
-    fields = ", ".join(f"{name}: long" for name in _TOKEN_FIELDS)
-    listed = map_blocks(hosted, _list_tokens, f"host string, page long, tokens array<struct<{fields}>>", "html")
+    listed = _with_tokens(hosted, "host string")
     distinct = scratch.save(keep_best(listed, ["page", "host"], [F.xxhash64("tokens")]))
     uses = distinct.select("host", "page", F.posexplode("tokens").alias("place", "use")).select("*", "use.*")
 
@@ -54,18 +55,16 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.min("slot").alias("slot"),
     )
     tokens = scratch.save(tokens)
-    hosts = tokens.where("token = 0").selectExpr("host", "pages AS host_pages")
-    frequent = lookup(tokens.where(F.col("pages") >= min_pages), hosts, "host", "inner")
-    frequent = scratch.save(frequent.where(F.col("pages") >= min_share * F.col("host_pages")))
+    frequent = scratch.save(tokens.where(F.col("pages") >= min_pages))
     classes = scratch.save(_valid_classes(uses, frequent))
 
-    fixed = classes.select("host", F.explode("tokens").alias("token"))
+    fixed = classes.select("host", F.col("token").alias("first"), F.explode("tokens").alias("token"))
     filling = tokens.where("slot IS NOT NULL").join(fixed, ["token", "host"], "left_anti")
     filled = filling.groupBy("host", F.col("slot").alias("token")).agg(F.sum("chars").alias("filled"))
-    slots = frequent.where("slot IS NULL").join(filled, ["token", "host"], "left").groupBy("host")
-    slots = slots.agg(F.collect_list(F.expr("struct(token, coalesce(filled, 0) / uses AS chars)")).alias("slots"))
-    nested = classes.groupBy("host").agg(F.collect_list(F.struct("inside", "tokens")).alias("classes"))
-    return scratch.save(nested.join(slots, "host").select("host", F.struct("classes", "slots").alias("template")))
+    slots = frequent.where("slot IS NULL").join(fixed, ["token", "host"]).join(filled, ["token", "host"], "left")
+    slots = slots.selectExpr("host", "first AS token", "struct(token, coalesce(filled, 0) / uses AS chars) AS slot")
+    slots = slots.groupBy("host", "token").agg(F.collect_list("slot").alias("slots"))
+    return scratch.save(classes.join(slots, ["host", "token"]))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -77,16 +76,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def extract(sources: pa.Array, hosts: pa.Array, found: pa.Array) -> pa.Array:
-        hosts = hosts.to_pylist()
-        by_host = {host: found[row].as_py() for host, row in {host: row for row, host in enumerate(hosts)}.items()}
-        texts = (_main_text(Page(source.as_py()), by_host[host]) for source, host in zip(sources, hosts, strict=True))
+    def extract(sources: pa.Array, keys: pa.Array, found: pa.Array) -> pa.Array:
+        keys = keys.to_pylist()
+        by_key = {key: found[row].as_py() or [] for key, row in {key: row for row, key in enumerate(keys)}.items()}
+        texts = (_main_text(Page(source.as_py()), by_key[key]) for source, key in zip(sources, keys, strict=True))
         return pa.array(texts, pa.string())
 
     ship_package(pages.sparkSession)
-    matched = lookup(pages.select(F.struct("*").alias("row"), _host().alias("host")), templates, "host")
-    row = F.col("row").withField("text", extract(safe_text("row.html"), "host", "template")).dropFields("html")
-    return matched.select(row.alias("row")).select("row.*")
+    keyed = pages.select(F.struct("*").alias("row"), _host().alias("host"), F.xxhash64("html").alias("digest"))
+    by_host, by_page = _gathered_classes(keyed.select("host", "digest", safe_text("row.html").alias("html")), templates)
+    matched = lookup(lookup(keyed, by_host, "host"), by_page, ["digest", "host"])
+    classes = F.coalesce("of_host", "of_page")
+    text = extract(safe_text("row.html"), F.xxhash64("host", classes["token"]), classes)
+    return matched.select(F.col("row").withField("text", text).dropFields("html").alias("row")).select("row.*")
+
+
+def _gathered_classes(pages: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classes of each host with a small template, and for each page of another, those that begin on it."""
+    scratch, found = Scratch(pages.sparkSession, "classes"), F.struct("token", "inside", "tokens", "slots")
+    sizes = templates.groupBy("host").agg(F.sum(F.size("tokens")).alias("size"))
+    large = scratch.save(sizes.where(F.col("size") > _WHOLE_TEMPLATE_TOKENS).select("host"))
+    by_host = lookup(templates, large, "host", "left_anti").groupBy("host").agg(F.collect_list(found).alias("of_host"))
+    listed = _with_tokens(lookup(pages, large, "host", "left_semi"), "host string, digest long")
+    uses = listed.select("host", "digest", F.explode("tokens.token").alias("token"))
+    by_page = lookup(uses, templates, ["token", "host"], "inner").groupBy("digest", "host")
+    return scratch.save(by_host), scratch.save(by_page.agg(F.collect_set(found).alias("of_page")))
 
 
 def _host() -> Column:
@@ -94,7 +108,7 @@ def _host() -> Column:
 
 
 def _valid_classes(uses: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The classes that hold an element and have one order on most of their pages: host, inside, tokens.
+    """The classes that hold an element and have one order on most of their pages: host, token, inside, tokens.
 
     `inside` is the element in which the class begins. A class of text alone is a passage that articles share.
     """
@@ -106,7 +120,14 @@ def _valid_classes(uses: DataFrame, frequent: DataFrame) -> DataFrame:
     orders = by_page.where("has_element").selectExpr(
         "host", "vector", "pages", "members[0].parent AS inside", "members.token AS tokens"
     )
-    return orders.groupBy(*orders.columns).count().where("2 * count > pages").select("host", "inside", "tokens")
+    valid = orders.groupBy(*orders.columns).count().where("2 * count > pages")
+    return valid.selectExpr("host", "tokens[0] AS token", "inside", "tokens")
+
+
+def _with_tokens(pages: DataFrame, others: str) -> DataFrame:
+    """Replace `html` by `page` and `tokens`. `others` is the schema of the remaining columns."""
+    fields = ", ".join(f"{name}: long" for name in _TOKEN_FIELDS)
+    return map_blocks(pages, _list_tokens, f"{others}, page long, tokens array<struct<{fields}>>", "html")
 
 
 def _list_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -127,7 +148,7 @@ def _list_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
         lists.append(list(map(tuple, listed.values())))
         contents.append(xxh3_64_intdigest(str([token for token, *_, chars in lists[-1] if chars]).encode()) >> 1)
     tokens = pa.array(lists, pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64()))))
-    return pa.record_batch({"host": block["host"], "page": contents, "tokens": tokens})
+    return block.drop_columns("html").append_column("page", pa.array(contents)).append_column("tokens", tokens)
 
 
 def _plain_chars(block: Block) -> int:
@@ -157,10 +178,9 @@ def _template_tokens(page: Page, classes: list[dict[str, Any]]) -> set[int]:
     return matched
 
 
-def _main_text(page: Page, template: dict[str, Any] | None) -> str:
-    template = template or {"classes": [], "slots": []}
-    fixed = _template_tokens(page, template["classes"])
-    usual = {slot["token"]: slot["chars"] for slot in template["slots"] if slot["token"] in fixed}
+def _main_text(page: Page, classes: list[dict[str, Any]]) -> str:
+    fixed = _template_tokens(page, classes)
+    usual = {slot["token"]: slot["chars"] for found in classes if found["token"] in fixed for slot in found["slots"]}
     blocks = [block for block in page.blocks if not block.parent.furniture and block.token not in fixed]
     regions = _article_regions(page, blocks, usual)
 

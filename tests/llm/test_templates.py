@@ -4,6 +4,7 @@ import html
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapferry.llm.queries import page_texts, read_corpus_table
@@ -53,6 +54,23 @@ def test_the_template_finds_the_article_where_markup_gives_no_hint(uncoalesced):
     assert bag(extracted(table(uncoalesced, PAGES, rows)).drop("url")) == bag(expected)
 
 
+@pytest.mark.parametrize("large_template", [False, True])
+def test_a_layout_on_few_of_its_hosts_pages_has_a_template(uncoalesced, monkeypatch, large_template):
+    if large_template:
+        monkeypatch.setattr("snapferry.llm.templates._WHOLE_TEMPLATE_TOKENS", 1)
+    chance = random.Random(13)
+    rows, expected = [], []
+    for layout, count in (("a", 60), ("b", 5), ("c", 4)):
+        legal = prose(chance, 300)
+        for _ in range(count):
+            article = [prose(chance, 20), prose(chance, 20)]
+            paragraphs = "".join(f"<p>{text}</p>" for text in [*article, f"Follow desk {layout} for more."])
+            source = f"<div class={layout}x>{legal}</div><div class={layout}y>{paragraphs}</div>"
+            rows.append((len(rows), f"https://one.example/{len(rows)}", source))
+            expected.append((len(expected), "\n".join(article)))
+    assert bag(extracted(table(uncoalesced, PAGES, rows + rows[-1:])).drop("url")) == bag(expected + expected[-1:])
+
+
 def test_odd_pages_and_copies_keep_their_text(spark):
     rows = [(n, None if n % 2 else f"http://{n}.example", source) for n, source in enumerate(SINGLE_PAGES)]
     rows += [(None, "http://copies.example/", "<p>The only article</p>")] * 6
