@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapferry.llm.frames import framed_sha256
+from snapferry.llm.infilling import fill_in_middle, restored_text, store_texts
 from snapferry.llm.minhash import MinHash, near_duplicates
 from snapferry.llm.packing import cut_into_pieces, pack_pieces
 from snapferry.llm.passages import remove_repeats
+from snapferry.llm.personal_data import find_personal_data, train_detector
 from snapferry.llm.pieces import PieceTokenizer
+from snapferry.llm.planting import planted_examples
 from snapferry.llm.quality import fit_references, judge_quality
 from snapferry.llm.suffix_tree import train_suffix_tree
 from snapferry.llm.templates import deduce_templates, extract_main_text
 from snapferry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapferry.llm.vectors import similar_vectors
+from snapferry.llm.whitening import fit_whitening, measure_moments, whiten
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +95,62 @@ def packing_index(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens, one row per piece."""
     return packing_index(read_corpus_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data as kind:start:end, with counts and a digest of the strict ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, folder, "documents")
+    found = find_personal_data(docs, train_detector(planted_examples(docs)))
+    return found.withColumn("strict", F.filter("spans", lambda span: span.strict)).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every usable embedding, taken in fixed point, one to a row.
+
+    `deviation` is the exact squared distance from the mean, times n squared; it is null if that exceeds 64 bits.
+    `identity_error` is measured on the whitened vectors.
+    """
+    fixed_point = "transform(embedding, c -> IF(abs(c) < 1e15, floor(1024 * double(c)) + 100000, NULL)) AS embedding"
+    vectors = read_corpus_table(spark, folder, "embeddings").selectExpr("vec_id", fixed_point)
+    whitening = fit_whitening(vectors, components=8)
+    whitened = whiten(vectors, whitening)
+
+    n, sums = F.lit(whitening.moments.count).cast("bigint"), F.lit(whitening.moments.sums.astype("int64"))
+    differences = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(differences, n * 0, lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+    entries = whitened.withColumn("deviation", deviation).select("*", F.posexplode("whitened").alias("place", "value"))
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(whitening.explained)[F.col("place")].alias("explained"),
+        F.lit(measure_moments(whitened, "whitened").identity_error).alias("identity_error"),
+    )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form and cuts for filling in the middle, with digests of the output and of its inverse."""
+    filled = fill_in_middle(store_texts(read_corpus_table(spark, folder, "documents").select("doc_id", "text")))
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        framed_sha256(spark, "text").alias("output_sha256"),
+        framed_sha256(spark, restored_text(filled)).alias("restored_sha256"),
+    )

@@ -44,6 +44,17 @@ def safe_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def distinct_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` distinct rows with the lowest hashes, in that order, whatever the partitioning.
+
+    Only a share of the hashes that should hold them several times over is shuffled, so the sample is smaller if
+    nearly all rows are copies.
+    """
+    rank = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    share = 4 * size / max(rows.count(), 1)
+    return rows.where(rank / 2.0**63 <= share).distinct().orderBy(rank).limit(size)
+
+
 def blocks_of(texts: pa.Array) -> list[slice]:
     """Runs of whole texts of about `BLOCK_BYTES` each; a run is longer only by its last text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
