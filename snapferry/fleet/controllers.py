@@ -47,7 +47,8 @@ SYNCED_COLUMNS = tuple(CONTROLLER.columns_except("unit_id", "date_created", "dat
 def with_manager(controllers: DataFrame, users: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
     """Add columns of the account that manages each device; they are null if there is none."""
     on = {"acc_manager_id": "user_id", **{column: column for column in within}}
-    return lookup(controllers, users.select(*within, "user_id", *columns), on)
+    own_key = [CONTROLLER.key] if CONTROLLER.key in controllers.columns else []
+    return lookup(controllers, users.select(*within, "user_id", *columns), on, spread_by=own_key)
 
 
 def _shared_columns(managed: DataFrame) -> dict[str, Column | str]:

@@ -24,6 +24,9 @@ JOIN {tgt_user} account ON account.user_id = given.user_id AND account.activated
 JOIN {tgt_controller} device ON device.unit_id = given.unit_id AND device.activated
 """
 
+# Added to either view of the grants, this makes its joins use the salts of `operators.salting`.
+SAME_SALTS = "WHERE account.user_salt = given.user_salt AND device.unit_salt = given.unit_salt"
+
 VIEWS = {
     "user_full_info": USER_FULL_INFO,
     "controller_user_permissions": CONTROLLER_USER_PERMISSIONS,

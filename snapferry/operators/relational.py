@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.session import warn_if_hot_keys_go_unsplit
+from snapferry.operators.salting import salted
+from snapferry.session import needs_salting
 
 
 def map_columns(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
@@ -43,7 +44,12 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str] | Mapping[str, str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where one key may be very frequent, to a table that has one row per key, or a few.
 
@@ -56,10 +62,14 @@ def lookup(
     groups or joins on the same key. Joining on a computed copy of the key, whose partitioning Spark cannot
     share with any other step, keeps the join splittable. A table that Spark finds small is still broadcast.
     Spark infers no filters across such a copy, so where the key of `rows` is unique, use a plain join.
+
+    In a session that would not split them, the hot keys are first measured, and then `salted` by `spread_by`.
     """
-    warn_if_hot_keys_go_unsplit(rows.sparkSession)
     if not isinstance(on, Mapping):
         on = {column: column for column in ([on] if isinstance(on, str) else on)}
+    if needs_salting(rows.sparkSession):
+        rows, table = salted(rows, table, on, "_lookup_salt", spread_by)
+        on = {**on, "_lookup_salt": "_lookup_salt"}
     copies = [f"_lookup_key_{position}" for position in range(len(on))]
 
     def copied(columns: Iterable[str]) -> list[str]:
@@ -70,7 +80,7 @@ def lookup(
         rows = rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in on))
     left = rows.selectExpr("*", *copied(on))
     right = table.selectExpr(*fetched, *copied(on.values()))
-    return left.join(right, copies, how).drop(*copies)
+    return left.join(right, copies, how).drop(*copies, "_lookup_salt")
 
 
 def with_child_counts(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from snapferry.fleet.schema import COMPANY, TARGET_TABLES, USER
-from snapferry.fleet.views import VIEWS
+from snapferry.fleet.schema import ASSIGNMENT, COMPANY, TARGET_TABLES, USER
+from snapferry.fleet.views import SAME_SALTS, VIEWS
 from snapferry.operators.references import orphans
+from snapferry.operators.salting import salted
 from snapferry.runtime import Scratch, concurrently
+from snapferry.session import needs_salting
 from snapferry.sources.named_views import refresh_views, show_in_session
 from snapferry.sources.parquet import table_path
 from snapferry.sources.store import Manifest, TableStore, Version
@@ -75,9 +77,21 @@ def enforce_manager_key(target: TableStore) -> None:
         draft.publish({MANAGER_KEY_NOTE: True})
 
 
+def read_view(version: Version, name: str) -> DataFrame:
+    """One of the target's views. Where the session would not split them, hot users and devices are salted."""
+    spark, sql = version.store.spark, version.manifest.views[name]
+    if f"{{{ASSIGNMENT.name}}}" not in sql or not needs_salting(spark):
+        return version.view(name)
+    grants, parents = version.read(ASSIGNMENT), {}
+    for key in ASSIGNMENT.foreign_keys:
+        parent, on = version.table(key.parent), {key.column: key.column}
+        grants, parents[key.parent] = salted(grants, parent, on, f"{key.role}_salt", [ASSIGNMENT.key])
+    return spark.sql(sql + SAME_SALTS, **parents, **{ASSIGNMENT.name: grants})
+
+
 def offer_views(target: TableStore, names: Iterable[str] = tuple(VIEWS)) -> None:
     """Register the stored views in the session by name. They follow every job that this process runs on the target."""
-    show_in_session(target.current(), names)
+    show_in_session(target.current(), names, read_view)
 
 
 def offer_catalog_views(target: TableStore, database: str) -> None:

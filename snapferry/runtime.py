@@ -85,6 +85,14 @@ class Scratch(FreshFolder):
         return self.spark.read.schema(rows.schema).parquet(path), measured
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for the given settings, which thus reach no query of another thread."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query built in here when it ends, not at a later garbage collection."""

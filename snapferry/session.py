@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.executorEnv.TZ": "UTC",
-    # Joins on foreign keys rely on adaptive execution to split the partitions of hot keys.
+    # Adaptive execution splits the partitions of hot keys, which spares joins on foreign keys a pass to find them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged on compressed bytes, and rows that share a key compress well.
@@ -32,11 +32,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def warn_if_hot_keys_go_unsplit(spark: SparkSession) -> None:
-    """Warn about a session that was built without those `SETTINGS` on which joins on hot keys rely."""
+def needs_salting(spark: SparkSession) -> bool:
+    """Whether the session lacks those `SETTINGS` by which Spark splits hot keys itself. If so, it is warned of."""
     setting = spark.conf.get
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     averaged = int(setting("spark.sql.shuffle.partitions")) > 2000
     hidden = averaged and float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0
-    if hidden or any(setting(switch).lower() != "true" for switch in switches):
-        warnings.warn("this session will not split hot keys; see snapferry.session.SETTINGS", stacklevel=2)
+    unsplit = hidden or any(setting(switch).lower() != "true" for switch in switches)
+    if unsplit:
+        advice = "joins in this session take another pass to salt hot keys; see snapferry.session.SETTINGS"
+        warnings.warn(advice, stacklevel=2)
+    return unsplit

@@ -5,26 +5,28 @@ A Spark view over Parquet names fixed folders, so it has to be defined again whe
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from string import Formatter
 from threading import Lock
 from typing import TYPE_CHECKING
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 if TYPE_CHECKING:
     from snapferry.sources.store import Version
 
-# For each session, the root of the store that each of its views shows.
-_shown: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+ReadView = Callable[["Version", str], DataFrame]
+
+# For each session, the root of the store that each of its views shows, and how the view is read.
+_shown: WeakKeyDictionary[SparkSession, dict[str, tuple[str, ReadView]]] = WeakKeyDictionary()
 _shown_lock = Lock()
 
 
-def show_in_session(version: Version, names: Iterable[str]) -> None:
+def show_in_session(version: Version, names: Iterable[str], read: ReadView) -> None:
     """Define temporary views that follow whatever this process publishes to the store."""
     with _shown_lock:
-        _shown.setdefault(version.store.spark, {}).update(dict.fromkeys(names, version.store.root))
+        _shown.setdefault(version.store.spark, {}).update(dict.fromkeys(names, (version.store.root, read)))
     refresh_views(version)
 
 
@@ -37,9 +39,10 @@ def refresh_views(version: Version) -> None:
         tables = {table for _, table, _, _ in Formatter().parse(sql) if table}
         if not tables <= manifest.folders.keys():
             continue
-        for session, roots in shown:
-            if roots.get(name) == version.store.root:
-                version.through(session).view(name).createOrReplaceTempView(name)
+        for session, views in shown:
+            root, read = views.get(name, (None, None))
+            if root == version.store.root:
+                read(version.through(session), name).createOrReplaceTempView(name)
         if manifest.view_database:
             scans = {table: f"({' UNION ALL '.join(map(_scan, version.paths(table)))})" for table in tables}
             version.store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {manifest.view_database}")
