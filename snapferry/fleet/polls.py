@@ -25,11 +25,14 @@ class Poll:
 
 
 def as_polled(rows: DataFrame, spec: TableSpec, poll: Poll) -> DataFrame:
-    """A source table as rows of its poll table.
+    """A source table as rows of its poll table."""
+    stamped = rows.withColumns({"poll_no": F.lit(poll.number), "polled_at": timestamp(poll.time)})
+    return with_declared_flags(stamped, spec)
 
-    All polls share one schema, so a flag of another type becomes the 1 or 0 that a sync would read it as.
-    """
-    values = {"poll_no": F.lit(poll.number), "polled_at": timestamp(poll.time)}
+
+def with_declared_flags(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Landed polls share one schema, so a flag of another type becomes the 1 or 0 that a sync would read it as."""
+    values = {}
     for field in spec.fields:
         if field.is_flag and rows.schema[field.name].dataType != field.type:
             flag = (strict_flag if field.name == "production" else lenient_flag)(rows, field.name)

@@ -91,6 +91,18 @@ POLL_USER = _polled("poll_user", SRC_USER, "logo", "jw_code", "is_phone_verified
 POLL_CONTROLLER = _polled("poll_controller", SRC_CONTROLLER)
 POLL_ASSIGNMENT = _polled("poll_assignment", SRC_ASSIGNMENT)
 
+# What a reader has sent for one slice of a poll, and the column with its distinct rows of each poll table.
+ANNOUNCED_IN = {
+    POLL_USER.name: "user_rows",
+    POLL_CONTROLLER.name: "controller_rows",
+    POLL_ASSIGNMENT.name: "assignment_rows",
+}
+SYNC_NOTICE = TableSpec(
+    "sync_notice",
+    key="notice_id",
+    fields=(Field("notice_id", BIGINT), POLL_NO, POLLED_AT, *(Field(name, BIGINT) for name in ANNOUNCED_IN.values())),
+)
+
 USER = TableSpec(
     "tgt_user",
     key="user_id",

@@ -32,9 +32,14 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def read_record(self, name: str) -> Record:
+        return json.loads(self.read_file(name))
+
+    def read_file(self, name: str, start: int = 0) -> bytes:
+        """A file's bytes from `start` to its end."""
         stream = self._files.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -117,3 +122,7 @@ class Journal:
     def read(self, schema: str) -> DataFrame:
         """All records as a table."""
         return self._spark.read.schema(schema).json([self._folder.path] if self.last_number() else [])
+
+    def stream(self, schema: str) -> DataFrame:
+        """The records as they are added. There has to be one already."""
+        return self._spark.readStream.schema(schema).json(self._folder.path)

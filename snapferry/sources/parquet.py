@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapferry.runtime import concurrently
+from snapferry.runtime import concurrently, side_session
 from snapferry.sources.files import Folder
 from snapferry.spec import TableSpec
 
 # Where a report finds its input: such a folder, or tables that are already open, by name.
 Tables = str | Mapping[str, DataFrame]
 
-BATCH_BYTES_PER_CORE = 256 << 20
-
 
 def table_path(folder: str, spec: TableSpec) -> str:
     return f"{str(folder).rstrip('/')}/{spec.name}.parquet"
@@ -45,16 +43,10 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet().limit(0)
 
 
-def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """Read one table's files as they appear, with its declared schema.
+def read_statistics(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Files opened so that a minimum, maximum or count comes from their footers, without reading a row.
 
-    A backlog comes in batches of `files_per_batch`, or else of `BATCH_BYTES_PER_CORE`, so a failure repeats little.
+    Only the second version of Spark's reader can do that, so the table belongs to a session of its own.
     """
-    # By default a file stream ignores files that are a week older than the newest one.
-    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # A file stream refuses a single file unless a pattern names it; this one matches a file or a folder.
-    return reader.parquet(f"{str(folder).rstrip('/')}/{{{spec.name}.parquet}}")
+    settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    return side_session(spark, settings).read.schema(schema).parquet(*paths)

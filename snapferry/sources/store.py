@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import islice
-from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapferry.operators.numbering import next_id
-from snapferry.runtime import write_measured
 from snapferry.sources.files import Folder, FreshFolder, Journal
+from snapferry.sources.layouts import PARTITION, Buckets, Partitions
 from snapferry.sources.named_views import refresh_views
-from snapferry.sources.parquet import empty_table
+from snapferry.sources.parquet import empty_table, read_statistics
 from snapferry.spec import TableSpec
 
 
@@ -36,7 +37,8 @@ class Manifest:
 
     `folders` are relative to the store, except for linked tables. `views` are SQL texts that name their
     tables as `{table}`; whoever publishes also defines them in the catalog's `view_database`, if there is one.
-    `notes` are whatever jobs must remember together with the tables.
+    `buckets` and `partitions` describe the tables that have such a layout. `notes` are whatever jobs must remember
+    together with the tables.
     """
 
     schemas: dict[str, str] = field(default_factory=dict)
@@ -44,6 +46,8 @@ class Manifest:
     views: dict[str, str] = field(default_factory=dict)
     view_database: str | None = None
     next_ids: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, dict[str, Any]] = field(default_factory=dict)
+    partitions: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -74,6 +78,39 @@ class Version:
         """For tables that come into being with their first rows."""
         return self.read(spec) if self.has(spec) else empty_table(self.store.spark, spec)
 
+    def buckets(self, spec: TableSpec) -> Buckets | None:
+        described = self.manifest.buckets.get(spec.name)
+        return Buckets(**described) if described else None
+
+    def read_buckets(self, spec: TableSpec) -> DataFrame:
+        """A table that has `buckets`, read so that Spark knows of them."""
+        (path,) = self.paths(spec.name)
+        return self.buckets(spec).read(self.store.spark, self.manifest.schemas[spec.name], path)
+
+    def partitions(self, spec: TableSpec) -> Partitions | None:
+        described = self.manifest.partitions.get(spec.name)
+        return Partitions(**described) if described else None
+
+    def read_partitions(self, spec: TableSpec, numbers: Collection[int]) -> DataFrame:
+        """Some of a table's `partitions`. The folders of the others are not even listed."""
+        paths = [path for path in self.paths(spec.name) if _partition_in(path) in numbers]
+        if not paths:
+            return empty_table(self.store.spark, spec)
+        return self.store.spark.read.schema(spec.schema).parquet(*paths)
+
+    def next_id(self, spec: TableSpec) -> int:
+        """The next free serial id: as recorded, or else from the largest keys that the files' footers note."""
+        if spec.name in self.manifest.next_ids:
+            return self.manifest.next_ids[spec.name]
+        footers = read_statistics(self.store.spark, self.manifest.schemas[spec.name], self.paths(spec.name))
+        try:
+            return footers.agg(next_id(spec.key)).first()[0]
+        except (Py4JJavaError, PySparkException) as error:
+            # Other tools may write files without statistics.
+            if "No min/max found" not in str(error):
+                raise
+            return self.read(spec).agg(next_id(spec.key)).first()[0]
+
     def through(self, session: SparkSession) -> Version:
         """The same version, read by another session."""
         return Version(TableStore(session, self.store.root), self.number, self.manifest)
@@ -99,34 +136,53 @@ class Draft(Version):
         self.folder = FreshFolder(self.store.spark, f"{self.store.root}/data", f"{self.number:010d}")
         self._abandoned = True
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Let the table hold just these rows, and return their number. A serial key's next id is recorded."""
-        folder, measured = self._write(spec, rows)
-        self._declare(spec, [folder])
+    def replace(self, spec: TableSpec, rows: DataFrame, layout: Buckets | Partitions | None = None) -> int:
+        """Let the table hold just these rows, and return their number. A serial key's next id is recorded.
+
+        The rows are written as they lie, so for a `layout` they should have been shuffled to suit it.
+        """
+        folders, measured = self._write(spec, rows, layout)
+        if not folders:
+            return self.replace(spec, empty_table(self.store.spark, spec))
+        self._declare(spec, folders, layout)
         if spec.is_serial:
             self.manifest.next_ids[spec.name] = measured["next_id"]
         return measured["rows"]
 
+    def replace_partitions(self, spec: TableSpec, numbers: Collection[int], rows: DataFrame) -> None:
+        """Put these rows, wherever they belong, in place of those of some partitions. The others keep their files."""
+        if not numbers:
+            return
+        layout = self.partitions(spec)
+        kept = [folder for folder in self.manifest.folders[spec.name] if _partition_in(folder) not in numbers]
+        if kept:
+            self._declare(spec, kept + self._write(spec, rows, layout)[0], layout)
+            self._record_next_id(spec)
+        else:
+            self.replace(spec, rows, layout)
+
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Add rows without rewriting the stored ones, and return their number. A next id is recorded too."""
+        """Add rows without rewriting the stored ones, and return their number. A next id is recorded too.
+
+        Partitions take the new rows in. Buckets cannot, so the table is read as a plain one until it is replaced.
+        """
         if not self.has(spec):
             return self.replace(spec, rows)
-        folder, measured = self._write(spec, rows)
+        layout = self.partitions(spec)
+        folders, measured = self._write(spec, layout.gathered(rows) if layout else rows, layout)
         if measured["rows"]:
-            self.manifest.folders[spec.name].append(folder)
-        if spec.is_serial:
-            self.manifest.next_ids[spec.name] = self.read(spec).agg(next_id(spec.key)).first()[0]
+            self._declare(spec, self.manifest.folders[spec.name] + folders, layout)
+        self._record_next_id(spec)
         return measured["rows"]
 
     def join_last_parts(self, spec: TableSpec, count: int) -> None:
-        """Rewrite the table's newest `count` folders as one."""
+        """Rewrite the newest `count` folders of a table without a layout as one."""
         rows = self.store.spark.read.schema(spec.schema).parquet(*self.paths(spec.name)[-count:])
-        self.manifest.folders[spec.name][-count:] = [self._write(spec, rows)[0]]
+        self.manifest.folders[spec.name][-count:] = self._write(spec, rows)[0]
 
     def link(self, spec: TableSpec, path: str) -> None:
         """Let the table be a copy-on-write copy of Parquet data elsewhere, which the store only ever reads."""
         self._declare(spec, [Folder(self.store.spark, path).uri()])
-        self.manifest.next_ids.pop(spec.name, None)
 
     def publish(self, notes: Mapping[str, Any] | None = None) -> None:
         """Make all changes and the notes visible at once."""
@@ -140,15 +196,39 @@ class Draft(Version):
             raise ConcurrentRun(f"{self.store.root} has changed since this run began") from error
         self.store.published(self)
 
-    def _declare(self, spec: TableSpec, folders: list[str]) -> None:
-        self.manifest.schemas[spec.name] = ", ".join(f"`{one.name}` {one.type.simpleString()}" for one in spec.fields)
-        self.manifest.folders[spec.name] = folders
+    def _declare(self, spec: TableSpec, folders: list[str], layout: Buckets | Partitions | None = None) -> None:
+        manifest = self.manifest
+        manifest.schemas[spec.name] = ", ".join(f"`{one.name}` {one.type.simpleString()}" for one in spec.fields)
+        manifest.folders[spec.name] = folders
+        for outdated in (manifest.next_ids, manifest.buckets, manifest.partitions):
+            outdated.pop(spec.name, None)
+        if layout:
+            (manifest.buckets if isinstance(layout, Buckets) else manifest.partitions)[spec.name] = asdict(layout)
+
+    def _record_next_id(self, spec: TableSpec) -> None:
+        if spec.is_serial:
+            self.manifest.next_ids[spec.name] = self.next_id(spec)
 
-    def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, dict[str, int]]:
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, layout: Buckets | Partitions | None = None
+    ) -> tuple[list[str], dict[str, Any]]:
+        """The new folders, of which partitions without rows have none, and what was measured in writing them."""
         folder = f"data/{self.folder.name}/{spec.name}-{uuid.uuid4().hex[:8]}"
         typed = rows.selectExpr(*(f"CAST(`{one.name}` AS {one.type.simpleString()})" for one in spec.fields))
-        measures = {"rows": F.count("*"), **({"next_id": next_id(spec.key)} if spec.is_serial else {})}
-        return folder, write_measured(typed, f"{self.store.root}/{folder}", **measures)
+        measures = [F.count("*").alias("rows")]
+        if spec.is_serial:
+            measures.append(next_id(spec.key).alias("next_id"))
+        if isinstance(layout, Partitions):
+            measures.append(F.collect_set(layout.number).alias("partitions"))
+        observed = typed.observe(observation := Observation(), *measures)
+        if layout:
+            layout.write(observed, f"{self.store.root}/{folder}")
+        else:
+            observed.write.parquet(f"{self.store.root}/{folder}")
+        measured = observation.get
+        if isinstance(layout, Partitions):
+            return [f"{folder}/{PARTITION}={number}" for number in sorted(measured["partitions"])], measured
+        return [folder], measured
 
     def __enter__(self) -> Draft:
         return self
@@ -191,7 +271,11 @@ class TableStore:
             return
         self._own_folders.append(draft.folder)
         kept = islice(self.versions.newest_first(), self._keep_versions)
-        in_use = {dirname(path) for record in kept for paths in record["folders"].values() for path in paths}
-        for folder in [folder for folder in self._own_folders if f"data/{folder.name}" not in in_use]:
+        in_use = {path.split("/")[1] for record in kept for paths in record["folders"].values() for path in paths}
+        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
             folder.remove()
             self._own_folders.remove(folder)
+
+
+def _partition_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

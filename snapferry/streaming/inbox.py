@@ -2,16 +2,14 @@
 
 Rows arrive as Parquet files below `<table>.parquet`, in any order, late and more than once. So the rows alone
 never show that a poll is complete. The sender therefore announces each poll, in poll order, with a notice that
-says how many distinct rows it has.
+says how many distinct rows it has: through `Inbox.announce`, or slice by slice in the table `sync_notice.parquet`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,31 +17,23 @@ from pyspark.sql import functions as F
 from snapferry.fleet.polls import Poll, as_polled
 from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES
 from snapferry.runtime import concurrently
-from snapferry.sources.files import Journal
 from snapferry.sources.parquet import table_path
 from snapferry.spec import TableSpec
-
-
-@dataclass(frozen=True)
-class Notice:
-    """A poll and its number of distinct rows, by table name."""
-
-    poll: Poll
-    rows: Mapping[str, int]
+from snapferry.streaming.notices import Notice, Notices
 
 
 class Inbox:
     """An inbox, for its sender or its reader.
 
     One without notices, such as a finished export, cannot tell which polls are complete. For it, `all_arrived`
-    is the caller's word that no more rows will come for the polls that it holds.
+    is the caller's word that no more rows will come for the polls that it holds. A table of notices is not read then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, all_arrived: bool = False):
         self.spark = spark
         self._all_arrived = all_arrived
         self.folder = str(folder).rstrip("/")
-        self._notices = Journal(spark, f"{self.folder}/notices")
+        self._notices = Notices(spark, f"{self.folder}/notices")
 
     def deliver(self, source: Mapping[str, DataFrame], polled_at: datetime) -> Poll:
         """Send one full read of the source tables as the next poll, and announce it.
@@ -51,9 +41,7 @@ class Inbox:
         The number is claimed first. If the delivery breaks off, its rows are never announced, and the next
         delivery does not mix with them.
         """
-        latest = next(self._notices.newest_first(), {"poll_no": 0})
-        poll = Poll(latest["poll_no"] + 1, polled_at)
-        self._notices.append({"poll_no": poll.number})
+        poll = Poll(self._notices.claim(), polled_at)
 
         def send(origin: TableSpec, polled: TableSpec) -> tuple[str, int]:
             sent = Observation()
@@ -67,18 +55,12 @@ class Inbox:
 
     def announce(self, notice: Notice) -> None:
         """Say how many rows a poll has. They may arrive before or after this."""
-        poll = notice.poll
-        self._notices.append({"poll_no": poll.number, "polled_at": poll.time.isoformat(), "rows": dict(notice.rows)})
+        self._notices.add(notice)
 
     def is_finished_export(self) -> bool:
-        """Whether every poll counts as complete. Where there are notices, they decide."""
-        return self._all_arrived and not self._notices.last_number()
+        """Whether every poll counts as complete. Once one has been announced here, the notices decide."""
+        return self._all_arrived and self._notices.last_number() is None
 
     def announced(self, after: int | None) -> list[Notice]:
         """The notices of the polls after the given one, ascending."""
-        recent = takewhile(lambda record: after is None or record["poll_no"] > after, self._notices.newest_first())
-        return [
-            Notice(Poll(record["poll_no"], datetime.fromisoformat(record["polled_at"])), record["rows"])
-            for record in reversed(list(recent))
-            if "rows" in record
-        ]
+        return self._notices.after(after)

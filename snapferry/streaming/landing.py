@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapferry.operators.relational import labelled
+from snapferry.fleet.polls import with_declared_flags
+from snapferry.operators.relational import labelled, union_all
 from snapferry.operators.survivors import keep_one
 from snapferry.runtime import concurrently
+from snapferry.sources.deliveries import read_files, stream_files
 from snapferry.sources.files import Folder, FreshFolder, Journal
-from snapferry.sources.parquet import empty_table, stream_table
+from snapferry.sources.parquet import empty_table
 from snapferry.spec import TableSpec
 
 
@@ -40,14 +42,21 @@ class Landing:
         self._own_deliveries: dict[int, list[FreshFolder]] = {}
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None, given_up: Sequence[str] = ()) -> None:
-        """Land the files that have arrived since the last call, but for those whose paths end as in `given_up`."""
+        """Land the files that have arrived since the last call, but for those whose paths end as in `given_up`.
+
+        Each file may have its flags as booleans, numbers or texts.
+        """
+
+        def land_files(spec: TableSpec, files: DataFrame, batch_id: int) -> None:
+            alike = (with_declared_flags(rows, spec) for rows in read_files(self.spark, inbox, spec, files))
+            self.land_batch(spec, union_all([empty_table(self.spark, spec), *alike]), batch_id)
 
         def land_table(spec: TableSpec) -> None:
             self._fix_columns(spec)
-            stream = stream_table(self.spark, inbox, spec, files_per_batch)
+            files = stream_files(self.spark, inbox, spec, files_per_batch)
             for ending in given_up:
-                stream = stream.where(~F.col("_metadata.file_path").endswith(ending))
-            drain(stream, partial(self.land_batch, spec), f"{self._folder.path}/_checkpoints/{spec.name}")
+                files = files.where(~F.col("uri").endswith(ending))
+            drain(files, partial(land_files, spec), f"{self._folder.path}/_checkpoints/{spec.name}")
 
         concurrently(self.spark, (partial(land_table, spec) for spec in self.tables))
 

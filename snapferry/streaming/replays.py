@@ -6,16 +6,21 @@ a throwaway place in the shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapferry.fleet.schema import POLL_TABLES, USER
+from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, IDENTITY, MFA_FACTOR, POLL_TABLES, USER
+from snapferry.operators.relational import union_all
 from snapferry.plans.target import adopt, reset, scratch_copy
 from snapferry.runtime import Scratch
 from snapferry.sources.store import TableStore
 from snapferry.spec import TableSpec
+from snapferry.streaming.deadlines import Deadlines
 from snapferry.streaming.devices import ControllerQuarantine, LastSeenControllers
 from snapferry.streaming.feeds import Feed, GrantChanges, PollViolations, SkippedGrants
 from snapferry.streaming.inbox import Inbox
@@ -26,6 +31,27 @@ from snapferry.streaming.sync import PollSync, into_store
 
 SomeFeed = TypeVar("SomeFeed", bound=Feed)
 
+_SIZES = {
+    USER: ["count(*) AS user_count"],
+    CONTROLLER: ["count(*) AS unit_count"],
+    ASSIGNMENT: ["count(*) AS grant_count", "max(updated_at) AS grants_updated_at"],
+    IDENTITY: ["count(*) AS identity_count"],
+    MFA_FACTOR: ["count(*) AS factor_count"],
+}
+_FLAG_COUNTS = {
+    USER: [
+        "count(*) AS user_count",
+        "count_if(activated) AS active_users",
+        "count_if(array_contains(roles, 'owner')) AS owner_users",
+    ],
+    CONTROLLER: ["count(*) AS unit_count", "count_if(activated) AS active_units"],
+    ASSIGNMENT: [
+        "count(*) AS grant_count",
+        "count_if(send_sms_alarm) AS sms_grants",
+        "count_if(send_email_alarm) AS email_grants",
+    ],
+}
+
 
 def continuous_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every poll to a copy of the target, in order, and read the permission view of the final state."""
@@ -44,6 +70,40 @@ def sync_status(spark: SparkSession, folder: str) -> DataFrame:
     return _sync_polls(folder, _new_target(spark, folder, [])).status_history()
 
 
+def sync_with_stuck_poll(spark: SparkSession, folder: str, wait_limit: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """Apply the polls that the folder's notices announce, giving up those that stay incomplete for `wait_limit`.
+
+    Returns the service's health and the target's sizes after each poll's turn, and while waiting for one in vain.
+    Each run is that of a new service, so every wait spans a restart.
+    """
+    target, run_log = scratch_copy(spark, folder), RunLog(spark, Scratch(spark, "run-log").path)
+    first_version, inbox = target.current().number, Inbox(spark, folder)
+    with Scratch(spark, "state") as state:
+        while True:
+            consumer = PollSync(into_store(target), run_log, raise_errors=True)
+            deadlines = Deadlines(spark, f"{state.path}/deadlines", wait_limit)
+            PollService(inbox, f"{state.path}/landing", [consumer], deadlines=deadlines).run_once()
+            if not run_log.status()["held_up"]:
+                break
+            time.sleep(wait_limit.total_seconds())
+    turns = run_log.turns().join(_after_each_sync(target, first_version, _SIZES), "sync_count")
+    health = ("status", "rows_missing", "last_sync_time", "sync_count", "last_error_poll")
+    sizes = ("user_count", "unit_count", "grant_count", "identity_count", "factor_count", "grants_updated_at")
+    return turns.select("poll_no", "phase", *health, *sizes)
+
+
+def flags_after_each_poll(folder: str, target: TableStore) -> DataFrame:
+    """Apply every poll to `target`: how each ended, and how many rows were stored then, and how many said yes.
+
+    A sender that changes the type of its flags should move none of these counts, but for a text `production`.
+    """
+    first_version = target.current().number
+    turns = _sync_polls(folder, target).turns()
+    flags = ("active_users", "active_units", "owner_users", "sms_grants", "email_grants")
+    counted = turns.join(_after_each_sync(target, first_version, _FLAG_COUNTS), "sync_count")
+    return counted.select("poll_no", "status", "user_count", "unit_count", "grant_count", *flags)
+
+
 def stream_poll_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the polls: per table and poll, the rows received and the rows landed."""
     landing = Landing(spark, Scratch(spark, "landing").path, POLL_TABLES)
@@ -79,6 +139,17 @@ def stream_last_seen_controllers(spark: SparkSession, folder: str) -> DataFrame:
     return devices.read()
 
 
+def _after_each_sync(target: TableStore, first_version: int, measures: Mapping[TableSpec, Sequence[str]]) -> DataFrame:
+    """The measures of each table by sync_count, where nothing but syncs has followed `first_version`."""
+    versions = map(target.version, range(first_version, target.current().number + 1))
+    measured = union_all(
+        version.read(spec).selectExpr(f"{count}L AS sync_count", *aggregates)
+        for count, version in enumerate(versions)
+        for spec, aggregates in measures.items()
+    )
+    return measured.groupBy("sync_count").agg(*(F.max(name).alias(name) for name in measured.columns[1:]))
+
+
 def _replay(spark: SparkSession, folder: str, consumer: PollConsumer) -> None:
     with Scratch(spark, "landing") as landing:
         PollService(Inbox(spark, folder, all_arrived=True), landing.path, [consumer]).run_once()

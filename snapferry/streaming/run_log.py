@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from snapferry.fleet.polls import Poll
 from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, USER
+from snapferry.operators.relational import labelled
 from snapferry.plans.sync import SyncOutcome
 from snapferry.runtime import utc_now
 from snapferry.sources.files import Journal
 
-RUNNING, OK, FAILED = "running", "ok", "failed"
+RUNNING, OK, FAILED, TIMED_OUT = "running", "ok", "failed", "timed_out"
+ENDINGS = (OK, FAILED, TIMED_OUT)
 # Entries that tell of no attempt, but of what keeps the service from making one, and of its end.
 HELD_UP, CLEARED = "held_up", "cleared"
 
@@ -23,7 +25,7 @@ _ATTEMPT_SCHEMA = """
     users_read bigint, users_kept bigint, users_deleted bigint, controllers_read bigint,
     grants_read bigint, grants_skipped bigint, grants_kept bigint"""
 _HEALTH_SCHEMA = """
-    status string,
+    status string, rows_missing bigint,
     health struct<poll_no: int, is_running: boolean, last_sync_time: timestamp_ntz, sync_count: bigint,
                   last_error_poll: int, last_error_table: string>"""
 _BEFORE_FIRST_RUN = {
@@ -48,30 +50,43 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._entries = Journal(spark, folder)
+        # A listener's thread writes these, so they cannot share the numbers of the entries.
+        self._stream_states = Journal(spark, f"{folder}/_stream")
 
     def status(self) -> dict[str, Any]:
         """Whether a run is active, when the last one started, the successes so far and the last error.
 
         An error stays visible while the next attempt runs, and a success clears it. `held_up` says what the service
-        is waiting for or stumbling over, and since when.
+        is waiting for or stumbling over, and since when. `stream` has the last word of the stream that triggers the
+        runs: whether it was alive, stopped or had died, of what cause, and when that was.
         """
-        return {**_BEFORE_FIRST_RUN, **next(self._entries.newest_first(), {}).get("health", {})}
+        return {**self._health(), "stream": next(self._stream_states.newest_first(), None)}
+
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        self._stream_states.append({"state": state, "cause": cause, "as_of": utc_now().isoformat()})
 
     def held_up(self, causes: Mapping[str, Any]) -> None:
-        """Log what keeps polls from being applied, if that has changed. A `landing_error` is the last error too."""
-        health = self.status()
+        """Log what keeps polls from being applied, if that has changed.
+
+        An awaited poll counts as the latest attempt, and a `landing_error` as the last error.
+        """
+        health, now = self._health(), utc_now().isoformat()
         before = dict(health["held_up"] or {})
-        since = before.pop("since", utc_now().isoformat())
-        if causes != before:
-            health["held_up"] = {**causes, "since": since} if causes else None
-            if "landing_error" in causes:
-                health.update(last_error_poll=None, last_error_table=None, last_error_message=causes["landing_error"])
-            entry = {"logged_at": utc_now().isoformat(), "status": HELD_UP if causes else CLEARED}
-            self._entries.append({**entry, "health": health})
+        since = before.pop("since", now)
+        if causes == before:
+            return
+        health["held_up"] = {**causes, "since": since} if causes else None
+        entry = {"logged_at": now, "status": HELD_UP if causes else CLEARED}
+        if "awaited_poll" in causes:
+            health.update(poll_no=causes["awaited_poll"], last_sync_time=causes["polled_at"])
+            entry["rows_missing"] = sum(causes["missing_rows"].values())
+        if "landing_error" in causes:
+            health.update(last_error_poll=None, last_error_table=None, last_error_message=causes["landing_error"])
+        self._entries.append({**entry, "health": health})
 
     def started(self, poll: Poll) -> None:
         """Log the start, unless it is the one that a stopped service had logged last."""
-        health = self.status()
+        health = self._health()
         if not (health["is_running"] and health["poll_no"] == poll.number):
             health.update(poll_no=poll.number, is_running=True, last_sync_time=poll.time.isoformat())
             self._append(poll, {"status": RUNNING}, health)
@@ -96,16 +111,35 @@ class RunLog:
         """Log an attempt that reached no outcome, for instance because the source could not be read."""
         self._ended(poll, error, None)
 
+    def timed_out(self, poll: Poll, rows_missing: int) -> None:
+        """Log that the awaited poll has been given up at the waiting limit."""
+        error = f"the poll still lacked {rows_missing} rows at the waiting limit"
+        self._ended(poll, error, None, status=TIMED_OUT, rows_missing=rows_missing)
+
     def attempts(self) -> DataFrame:
         """One row per finished attempt, with its outcome and row counts."""
-        return self._entries.read(_ATTEMPT_SCHEMA).where(F.col("status").isin(OK, FAILED))
+        return self._entries.read(_ATTEMPT_SCHEMA).where(F.col("status").isin(*ENDINGS))
 
     def status_history(self) -> DataFrame:
         """The status just after each attempt started and just after it ended."""
-        return self._entries.read(_HEALTH_SCHEMA).where(F.col("status").isin(RUNNING, OK, FAILED)).select("health.*")
+        return self._entries.read(_HEALTH_SCHEMA).where(F.col("status").isin(RUNNING, *ENDINGS)).select("health.*")
+
+    def turns(self) -> DataFrame:
+        """The health in the `phase` 'ended', just after each poll's turn, and 'waiting', just before it timed out."""
+        health = ("health.poll_no", "health.last_sync_time", "health.sync_count", "health.last_error_poll")
+        entries = self._entries.read(_HEALTH_SCHEMA).select("status", "rows_missing", *health)
+        timed_out = entries.where(F.col("status") == TIMED_OUT)
+        waits = entries.where(F.col("status") == HELD_UP).join(timed_out, ["poll_no", "rows_missing"], "left_semi")
+        ended = entries.where(F.col("status").isin(*ENDINGS)).fillna(0, "rows_missing")
+        last_waits = waits.groupBy("poll_no", "rows_missing", "last_sync_time", "sync_count")
+        waiting = last_waits.agg(F.max("last_error_poll").alias("last_error_poll"))
+        return labelled("phase", {"ended": ended, "waiting": waiting})
+
+    def _health(self) -> dict[str, Any]:
+        return {**_BEFORE_FIRST_RUN, **next(self._entries.newest_first(), {}).get("health", {})}
 
-    def _ended(self, poll: Poll, error: str | None, failed_table: str | None, **counts: int) -> None:
-        health = self.status()
+    def _ended(self, poll: Poll, error: str | None, failed_table: str | None, **details: int | str) -> None:
+        health = self._health()
         health.update(
             is_running=False,
             last_finished_poll=poll.number,
@@ -114,9 +148,11 @@ class RunLog:
             last_error_table=failed_table,
             last_error_message=error,
         )
-        entry = {"status": FAILED if error else OK, "failed_table": failed_table, "error_message": error, **counts}
+        entry = {"status": FAILED if error else OK, "failed_table": failed_table, "error_message": error, **details}
         self._append(poll, entry, health)
 
     def _append(self, poll: Poll, entry: dict[str, Any], health: dict[str, Any]) -> None:
+        if (health["held_up"] or {}).get("awaited_poll") == poll.number:
+            health["held_up"] = None
         times = {"started_at": poll.time.isoformat(), "logged_at": utc_now().isoformat()}
         self._entries.append({"poll_no": poll.number, **times, **entry, "health": health})

@@ -7,7 +7,7 @@ import re
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import groupby
 from typing import Any
 
@@ -22,14 +22,23 @@ from snapferry.runtime import Scratch
 from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import UnreadableSnapshot
 from snapferry.spec import TableSpec
+from snapferry.streaming.deadlines import Deadlines
 from snapferry.streaming.inbox import Inbox
 from snapferry.streaming.landing import Landing
+from snapferry.streaming.notices import Notices
 from snapferry.streaming.waivers import Waivers
+from snapferry.streaming.watch import StreamWatch
 
 log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "2 minutes"
 
+# How many rows a poll lacks of each table in which it is incomplete.
+Shortfall = Mapping[str, int]
+
+_LISTENER_SECONDS = 30
+_NAMES_A_FILE = r"\[\w*READ_FILE.*|UnreadableFile: .*"
+
 
 class Service(ABC):
     """Repeats `run_once` on the trigger of a streaming query, which never overlaps two batches."""
@@ -38,15 +47,21 @@ class Service(ABC):
         self.spark = spark
         self.stopping = threading.Event()
         self._query: StreamingQuery | None = None
+        self._watch: StreamWatch | None = None
 
     @abstractmethod
     def run_once(self) -> None:
         """Do the work that is due. All progress must be stored, since a restart remembers nothing else."""
 
+    @abstractmethod
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        """Hear that the stream which triggers the runs is alive, has stopped, or has died of this cause."""
+
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run at once, then every `interval`. A run that fails is logged, and the next one still happens."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = ticks.writeStream.foreachBatch(self._tick).trigger(processingTime=interval)
+        self._watch = StreamWatch(self.spark, self.stream_changed)
+        writer = ticks.writeStream.queryName(self._watch.name).foreachBatch(self._tick).trigger(processingTime=interval)
         self._query = writer.option("checkpointLocation", Scratch(self.spark, "ticks").path).start()
         return self._query
 
@@ -60,6 +75,7 @@ class Service(ABC):
         while self._query.status["isTriggerActive"] and self._last_finished_batch() == finished:
             time.sleep(0.05)
         self._query.stop()
+        self._watch.ended.wait(_LISTENER_SECONDS)
 
     def _last_finished_batch(self) -> int | None:
         progress = self._query.lastProgress
@@ -94,15 +110,29 @@ class PollConsumer(ABC):
         """Hear that the next poll has been given up."""
         log.warning("%s passes over %s", type(self).__name__, poll)
 
+    def time_out(self, poll: Poll, missing: Shortfall) -> None:
+        """Hear that the next poll has been given up at the waiting limit."""
+        self.pass_over(poll)
+
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        """Hear what `Service.stream_changed` does."""
+        if cause:
+            log.error("%s will get no more polls: %s", type(self).__name__, cause)
+
     def held_up(self, causes: Mapping[str, Any]) -> None:
         """Hear at the end of each run what, if anything, keeps further polls from coming."""
         if causes:
             log.warning("%s is held up: %s", type(self).__name__, causes)
 
 
+def awaiting(poll: Poll, missing: Shortfall) -> dict[str, Any]:
+    """An incomplete poll as a cause of being held up."""
+    return {"awaited_poll": poll.number, "polled_at": poll.time.isoformat(), "missing_rows": dict(missing)}
+
+
 def _cause_of(error: Exception) -> str:
     """One line about a failed landing; for a stream, the one that names an unreadable file if there is one."""
-    naming = isinstance(error, StreamingQueryException) and re.search(r"\[\w*READ_FILE.*", str(error))
+    naming = isinstance(error, StreamingQueryException) and re.search(_NAMES_A_FILE, str(error))
     return naming[0] if naming else f"{type(error).__name__}: {error}"
 
 
@@ -117,7 +147,9 @@ class PollService(Service):
     """Lands what arrives in an inbox, and hands each poll to the consumers once all of its rows are there.
 
     A poll that lacks rows holds back the later ones, and an unreadable file the later rows of its table. The
-    consumers are told of either, until it is mended or given up in `waivers`.
+    consumers are told of either, until it is mended or given up in `waivers`. With `deadlines`, the service gives a
+    poll up by itself, on the first run after the limit that has landed all files and still finds it incomplete. Rows
+    that come for it later change nothing.
 
     With `drop_applied`, it removes a poll that it has landed once every consumer has taken a later one.
     """
@@ -131,6 +163,7 @@ class PollService(Service):
         files_per_batch: int | None = None,
         drop_applied: bool = False,
         waivers: Waivers | None = None,
+        deadlines: Deadlines | None = None,
     ):
         super().__init__(inbox.spark)
         self.landing = Landing(inbox.spark, landing_folder, _needed_by(consumers))
@@ -139,6 +172,8 @@ class PollService(Service):
         self._files_per_batch = files_per_batch
         self._drop_applied = drop_applied
         self.waivers = waivers or Waivers(inbox.spark, f"{landing_folder}/_waivers")
+        self._streamed_notices = Notices(inbox.spark, f"{landing_folder}/_notices")
+        self._deadlines = deadlines
 
     def run_once(self) -> None:
         """Land the new rows and pass on the polls that are complete. A failed landing is raised after that."""
@@ -146,15 +181,20 @@ class PollService(Service):
         try:
             if finished:
                 self._require_whole_export()
+            else:
+                self._streamed_notices.catch_up(self._inbox.folder)
             self.landing.catch_up(self._inbox.folder, self._files_per_batch, self.waivers.files())
         except Exception as error:
             failure, causes = error, {"landing_error": _cause_of(error)}
+        shortfalls = {} if finished else self._shortfalls()
+        if self._deadlines and not failure:
+            self._enforce_deadlines(shortfalls)
         given_up = self.waivers.polls()
         for consumer in self._consumers:
             if finished:
                 polls, awaited = [] if failure else self._landed_polls(consumer), {}
             else:
-                polls, awaited = self._announced_polls(consumer, given_up)
+                polls, awaited = _ready_polls(consumer, shortfalls, given_up)
             self._hand_over(consumer, polls, given_up)
             consumer.held_up({**causes, **awaited})
         if failure:
@@ -162,16 +202,24 @@ class PollService(Service):
         if self._drop_applied and None not in (reached := [consumer.last_poll() for consumer in self._consumers]):
             self.landing.drop_before(min(reached))
 
-    def _hand_over(self, consumer: PollConsumer, polls: Sequence[Poll], given_up: set[int]) -> None:
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        for consumer in self._consumers:
+            consumer.stream_changed(state, cause)
+
+    def _hand_over(
+        self, consumer: PollConsumer, polls: Sequence[Poll], given_up: Mapping[int, Shortfall | None]
+    ) -> None:
         for passed_over, alike in groupby(polls, lambda poll: poll.number in given_up):
             alike, step = list(alike), 1 if passed_over else consumer.polls_at_once
             for start in range(0, len(alike), step):
                 if self.stopping.is_set():
                     return
-                if passed_over:
-                    consumer.pass_over(alike[start])
-                else:
+                if not passed_over:
                     consumer.consume(self.landing, alike[start : start + step])
+                elif missing := given_up[alike[start].number]:
+                    consumer.time_out(alike[start], missing)
+                else:
+                    consumer.pass_over(alike[start])
 
     def _require_whole_export(self) -> None:
         folder = self._inbox.folder
@@ -185,17 +233,37 @@ class PollService(Service):
         pending = F.lit(True) if after is None else F.col("poll_no") > after
         return find_polls(*(self.landing.read(spec).where(pending) for spec in consumer.tables))
 
-    def _announced_polls(self, consumer: PollConsumer, given_up: set[int]) -> tuple[list[Poll], dict[str, Any]]:
-        """The announced polls before the first that is still awaited, and what that one lacks."""
-        notices = self._inbox.announced(after=consumer.last_poll())
+    def _shortfalls(self) -> dict[Poll, Shortfall]:
+        """The announced polls that some consumer has yet to take, ascending, and what they lack."""
+        reached = [consumer.last_poll() for consumer in self._consumers]
+        after = None if None in reached else min(reached)
+        announced = (*self._streamed_notices.after(after), *self._inbox.announced(after))
+        notices = dict(sorted({notice.poll.number: notice for notice in announced}.items()))
         if not notices:
-            return [], {}
-        polls = [notice.poll for notice in notices]
-        contents = self.landing.contents(consumer.tables, [poll.number for poll in polls])
+            return {}
+        contents = self.landing.contents(self.landing.tables, list(notices))
         landed = {(row.table_name, row.poll_no): row.rows_landed for row in contents.collect()}
-        for place, notice in enumerate(notices):
-            number, names = notice.poll.number, (spec.name for spec in consumer.tables)
-            missing = {name: rows for name in names if (rows := notice.rows[name] - landed.get((name, number), 0)) > 0}
-            if missing and number not in given_up:
-                return polls[:place], {"awaited_poll": number, "missing_rows": missing}
-        return polls, {}
+        names = [spec.name for spec in self.landing.tables]
+        return {
+            notice.poll: {name: gap for name in names if (gap := notice.rows[name] - landed.get((name, number), 0)) > 0}
+            for number, notice in notices.items()
+        }
+
+    def _enforce_deadlines(self, shortfalls: Mapping[Poll, Shortfall]) -> None:
+        given_up = self.waivers.polls()
+        awaited = {poll.number: rows for poll, rows in shortfalls.items() if rows and poll.number not in given_up}
+        self._deadlines.watch(list(awaited), lambda number: self.waivers.time_out_poll(number, awaited[number]))
+
+
+def _ready_polls(
+    consumer: PollConsumer, shortfalls: Mapping[Poll, Shortfall], given_up: Collection[int]
+) -> tuple[list[Poll], dict[str, Any]]:
+    """The consumer's next polls before the first that is still awaited, and what that one lacks of its tables."""
+    after, ready = consumer.last_poll(), []
+    for poll, shortfall in shortfalls.items():
+        if after is None or poll.number > after:
+            missing = {spec.name: shortfall[spec.name] for spec in consumer.tables if spec.name in shortfall}
+            if missing and poll.number not in given_up:
+                return ready, awaiting(poll, missing)
+            ready.append(poll)
+    return ready, {}

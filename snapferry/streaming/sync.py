@@ -18,7 +18,7 @@ from snapferry.sources.snapshot import require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.streaming.landing import Landing
 from snapferry.streaming.run_log import RunLog
-from snapferry.streaming.service import PollConsumer, Service
+from snapferry.streaming.service import PollConsumer, Service, Shortfall, awaiting
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +84,17 @@ class PollSync(PollConsumer):
         self._run_log.started(poll)
         self._run_log.broke_off(poll, "the poll was given up")
 
+    def time_out(self, poll: Poll, missing: Shortfall) -> None:
+        # A poll that has waited behind another has not been logged as awaited yet.
+        self._run_log.held_up(awaiting(poll, missing))
+        self._run_log.timed_out(poll, sum(missing.values()))
+
     def held_up(self, causes: Mapping[str, Any]) -> None:
         self._run_log.held_up(causes)
 
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        self._run_log.stream_changed(state, cause)
+
 
 class DatabaseSync(Service):
     """A service that reads the source database in full on every run, and applies that as the next poll."""
@@ -101,6 +109,9 @@ class DatabaseSync(Service):
         poll = Poll((self._run_log.status()["last_finished_poll"] or 0) + 1, utc_now())
         _attempt(self._run_log, poll, lambda: self._extract_and_apply(poll))
 
+    def stream_changed(self, state: str, cause: str | None) -> None:
+        self._run_log.stream_changed(state, cause)
+
     def _extract_and_apply(self, poll: Poll) -> SyncOutcome:
         with Scratch(self.spark, "poll") as scratch:
             source = extract_source(self.spark, self._source, scratch.path)

@@ -1,13 +1,14 @@
-"""What a person has told a service to stop waiting for."""
+"""What a service has stopped waiting for, at a person's word or at its waiting limit."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import SparkSession
 
 from snapferry.runtime import utc_now
-from snapferry.sources.files import Journal
+from snapferry.sources.files import Journal, Record
 
 # The characters that Spark leaves as they are in the paths it reports.
 _UNESCAPED = "/=+,:;@!$&'()*"
@@ -18,18 +19,28 @@ class Waivers:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._entries = Journal(spark, folder)
+        self._read: list[Record] = []
 
     def give_up_poll(self, number: int) -> None:
         """Never apply this poll, and let the later ones pass it."""
         self._entries.append({"poll_no": number, "given_up_at": utc_now().isoformat()})
 
+    def time_out_poll(self, number: int, missing: Mapping[str, int]) -> None:
+        """Give up a poll that still lacks so many rows of each table at the waiting limit."""
+        self._entries.append({"poll_no": number, "missing_rows": dict(missing), "given_up_at": utc_now().isoformat()})
+
     def give_up_file(self, path: str) -> None:
         """Never read the file with this path, or end of a path. Its polls stay incomplete until its rows come anew."""
         ending = quote(unquote(urlparse(path).path), _UNESCAPED).lstrip("/")
         self._entries.append({"file": f"/{ending}", "given_up_at": utc_now().isoformat()})
 
-    def polls(self) -> set[int]:
-        return {entry["poll_no"] for entry in self._entries.newest_first() if "poll_no" in entry}
+    def polls(self) -> dict[int, dict[str, int] | None]:
+        """The polls given up, each with the rows that it lacked if it has timed out."""
+        return {entry["poll_no"]: entry.get("missing_rows") for entry in self._all() if "poll_no" in entry}
 
     def files(self) -> list[str]:
-        return [entry["file"] for entry in self._entries.newest_first() if "file" in entry]
+        return [entry["file"] for entry in self._all() if "file" in entry]
+
+    def _all(self) -> list[Record]:
+        self._read += map(self._entries.get, range(len(self._read) + 1, self._entries.last_number() + 1))
+        return self._read

@@ -28,8 +28,9 @@ from snapferry.streaming import feeds as feed_module
 from snapferry.streaming import replays
 from snapferry.streaming.devices import ControllerQuarantine, LastSeenControllers
 from snapferry.streaming.feeds import GrantChanges, PollViolations, SkippedGrants
-from snapferry.streaming.inbox import Inbox, Notice
+from snapferry.streaming.inbox import Inbox
 from snapferry.streaming.landing import Landing
+from snapferry.streaming.notices import Notice
 from snapferry.streaming.run_log import RunLog
 from snapferry.streaming.service import PollService
 from snapferry.streaming.sync import DatabaseSync, PollSync, into_store

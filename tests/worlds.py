@@ -1,4 +1,4 @@
-"""Small sets of all twelve tables, built from seeded random choices among awkward values.
+"""Small sets of all tables, built from seeded random choices among awkward values.
 
 Every name, email, phone number, password hash and secret here is made up for the tests.
 """
@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, TARGET_TABLES
+from snapferry.fleet.schema import ANNOUNCED_IN, POLL_TABLES, SOURCE_TABLES, SYNC_NOTICE, TARGET_TABLES
 from snapferry.spec import TableSpec
 
 Record = dict[str, Any]
 World = dict[str, list[Record]]
 
-ALL_TABLES = (*SOURCE_TABLES, *POLL_TABLES, *TARGET_TABLES)
+ALL_TABLES = (*SOURCE_TABLES, *POLL_TABLES, SYNC_NOTICE, *TARGET_TABLES)
 NOW = datetime(2025, 7, 1)
 TIMES = (None, datetime(2016, 2, 29, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), NOW + timedelta(minutes=9))
 FLAGS = (1, 1, 1, 0, 2, None)
@@ -36,7 +36,7 @@ def write_rows(path: Path, spec: TableSpec, records: list[Record]) -> None:
 
 
 def write_world(folder: Path, world: World) -> str:
-    """Write all twelve tables; those that the world omits are empty."""
+    """Write all tables; those that the world omits are empty."""
     for spec in ALL_TABLES:
         write_rows(folder / f"{spec.name}.parquet", spec, world.get(spec.name, []))
     return str(folder)
@@ -61,6 +61,17 @@ def polled(poll_no: int, records: list[Record]) -> list[Record]:
     return [{"poll_no": poll_no, "polled_at": NOW + timedelta(minutes=2 * poll_no), **record} for record in records]
 
 
+def with_notices(world: World, stuck: tuple[int, ...], unannounced: tuple[int, ...] = ()) -> World:
+    """Announce each poll in two slices. The `stuck` ones promise a device too many, and may have no rows at all."""
+    slices = []
+    for number in sorted({*POLL_NUMBERS, *stuck} - {*unannounced}):
+        keys = {spec: {row[spec.key] for row in world[spec.name] if row["poll_no"] == number} for spec in POLL_TABLES}
+        halves = [{ANNOUNCED_IN[spec.name]: (len(keys[spec]) + odd) // 2 for spec in POLL_TABLES} for odd in (0, 1)]
+        halves[0]["controller_rows"] += number in stuck
+        slices += polled(number, halves)
+    return {**world, SYNC_NOTICE.name: [{"notice_id": number, **one} for number, one in enumerate(slices)]}
+
+
 class _Generator(random.Random):
     """Ids include 0, negative ones and ones beyond 32 bits. Some are in no table, so references dangle."""
 
@@ -243,7 +254,8 @@ def dirty_world(seed: int = 1) -> World:
     """A sync of the source commits, though the migration stops. Two of the polls are refused."""
     generator = _Generator(seed)
     source = generator.source()
-    return {**source, **generator.target(source), **generator.polls(source, {3: "user", 8: "controller"})}
+    world = {**source, **generator.target(source), **generator.polls(source, {3: "user", 8: "controller"})}
+    return with_notices(world, stuck=(-1, 4, 5), unannounced=(20,))
 
 
 def spoiled_world(seed: int = 2) -> World:
