@@ -63,10 +63,3 @@ def flag_cascaded(stored: DataFrame, user_ids: DataFrame, unit_ids: DataFrame) -
     """Add `cascaded` to stored grants: whether their user or their device is gone."""
     marked = flag_known(flag_known(stored, "user_id", user_ids, "_has_user"), "unit_id", unit_ids, "_has_unit")
     return marked.withColumn("cascaded", ~(F.col("_has_user") & F.col("_has_unit"))).drop("_has_user", "_has_unit")
-
-
-def flag_cascaded_by(grants: DataFrame, missing_users: DataFrame, missing_units: DataFrame) -> DataFrame:
-    """Like `flag_cascaded`, from the ids that are gone instead of those that exist."""
-    marked = flag_known(flag_known(grants, "user_id", missing_users, "_no_user"), "unit_id", missing_units, "_no_unit")
-    cascaded = F.expr("_no_user OR _no_unit OR user_id IS NULL OR unit_id IS NULL")
-    return marked.withColumn("cascaded", cascaded).drop("_no_user", "_no_unit")

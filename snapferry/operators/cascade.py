@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -55,16 +55,32 @@ def cascade_delete(
     `specs` lists parents before their children. A parent's deleted keys are saved before its children use
     them: they are found once, and Spark sees whether they are few enough to spare the children a shuffle.
     """
+    return cascade_within(specs, lambda spec, _: tables[spec.name], doomed, now, scratch)
+
+
+def cascade_within(
+    specs: Sequence[TableSpec],
+    reach: Callable[[TableSpec, Mapping[str, DataFrame]], DataFrame],
+    doomed: Mapping[str, DataFrame],
+    now: datetime,
+    scratch: Scratch,
+) -> dict[str, Pruned]:
+    """Like `cascade_delete`, on just a part of each table.
+
+    `reach` gets a table and, by column, the keys that go. It returns at least the rows that hold any of them.
+    """
     parents = {key.parent for spec in specs for key in spec.enforced_keys}
     deleted_keys: dict[str, DataFrame] = {}
     pruned = {}
     for spec in specs:
-        marked = _mark_deleted(tables[spec.name], spec, doomed.get(spec.name), deleted_keys)
+        going = {key.column: deleted_keys[key.parent] for key in spec.enforced_keys if key.parent in deleted_keys}
+        rows = reach(spec, {**going, spec.key: doomed[spec.name]} if spec.name in doomed else going)
+        marked = _mark_deleted(rows, spec, doomed.get(spec.name), deleted_keys)
         deleted = marked.where("_deleted").select(spec.key, "deleted_with")
         if spec.name in parents:
             deleted = scratch.save(deleted)
             deleted_keys[spec.name] = deleted.select(spec.key)
-            remaining = tables[spec.name].join(deleted, spec.key, "left_anti")
+            remaining = rows.join(deleted, spec.key, "left_anti")
         else:
             remaining = marked.where("NOT _deleted")
         remaining = set_null_on_delete(remaining.select(*spec.columns), spec, deleted_keys, now)

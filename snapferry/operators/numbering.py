@@ -36,13 +36,17 @@ def next_id(key: str) -> Column:
     return F.coalesce(F.max(key), F.lit(0)) + 1
 
 
-def assign_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str], first_id: int | None = None
+) -> DataFrame:
     """Give new rows the table's kind of key: serial ids after the stored ones in `order`, or random UUIDs.
 
-    Either way the keys are fixed on return, so every read of the result sees the same ones.
+    Either way the keys are fixed on return, so every read of the result sees the same ones. A caller who knows
+    the next free id gives it as `first_id`, which spares reading the stored keys.
     """
     if spec.is_serial:
-        return number_rows(rows, order, spec.key, first=stored.agg(next_id(spec.key)).first()[0])
+        first = stored.agg(next_id(spec.key)).first()[0] if first_id is None else first_id
+        return number_rows(rows, order, spec.key, first)
     if spec[spec.key].default is Generated.UUID:
         return checkpointed(rows.withColumn(spec.key, F.expr("uuid()")))
     raise ValueError(f"{spec.name} does not generate its keys")

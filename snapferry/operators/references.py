@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapferry.operators.bloom import BloomFilter
 from snapferry.operators.relational import labelled, lookup
 from snapferry.runtime import Scratch
 
-# Up to this many missing keys are broadcast, which takes some 50 MB; more are shuffled.
+# Up to this many missing keys are broadcast, which takes some 50 MB. Of more, a Bloom filter is.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -71,16 +72,77 @@ def orphan_counts(rows: DataFrame, column: str, parents: DataFrame, weight: str
     )
 
 
+@dataclass(frozen=True)
+class MissingKeys:
+    """Keys that are referred to but have no parent: few enough to broadcast, or else behind a `screen`."""
+
+    keys: DataFrame
+    screen: BloomFilter | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame, count: int, scratch: Scratch) -> MissingKeys:
+        return cls(F.broadcast(keys)) if count <= BROADCAST_KEYS else cls(keys, BloomFilter.of(keys, count, scratch))
+
+
+def dangling(rows: DataFrame, missing: Mapping[str, MissingKeys]) -> DataFrame:
+    """The rows in which some named column is null or holds one of its missing keys.
+
+    No row is shuffled but for the suspects of a screen: those that dangle, and a few others.
+    """
+    suspects = _judged(rows, missing, exactly=False).where("_dangles")
+    return (_judged(suspects, missing).where("_dangles") if _screened(missing) else suspects).drop("_dangles")
+
+
+def drop_dangling(rows: DataFrame, missing: Mapping[str, MissingKeys]) -> DataFrame:
+    """The rows that are not `dangling`. Again only suspects are shuffled; for that, a screen reads the rows twice."""
+    judged = _judged(rows, missing, exactly=False)
+    if _screened(missing):
+        judged = judged.unionByName(_judged(judged.where("_dangles"), missing))
+    return judged.where("NOT _dangles").drop("_dangles")
+
+
+def flag_dangling(rows: DataFrame, key: str, missing: Mapping[str, MissingKeys], flag: str) -> DataFrame:
+    """Add `flag`: whether a row is `dangling`. Rows that are partitioned by their unique `key` stay where they are."""
+    if _screened(missing):
+        return flag_listed(rows, key, dangling(rows, missing).select(key), flag)
+    return _judged(rows, missing).withColumnRenamed("_dangles", flag)
+
+
+def _screened(missing: Mapping[str, MissingKeys]) -> bool:
+    return any(keys.screen for keys in missing.values())
+
+
+def _judged(rows: DataFrame, missing: Mapping[str, MissingKeys], *, exactly: bool = True) -> DataFrame:
+    """Set `_dangles`. Unless that is done `exactly`, it is true for all suspects of a screen."""
+    rows = rows.withColumn("_dangles", F.lit(False))
+    for column, gone in missing.items():
+        if gone.screen and not exactly:
+            rows = gone.screen.flag_suspects(rows, column, "_hit")
+        else:
+            rows = flag_known(rows, column, gone.keys, "_hit")
+        rows = rows.withColumn("_dangles", F.expr(f"_dangles OR _hit OR `{column}` IS NULL")).drop("_hit")
+    return rows
+
+
 @dataclass(frozen=True)
 class Census:
-    """A parent table's keys, the keys that are referred to but `missing`, and counts by referring table."""
+    """Every key of a parent table or its children, with counts of the parents, and by child of rows and orphans."""
 
-    parents: DataFrame
-    missing: DataFrame
+    keys: DataFrame
+    missing: MissingKeys
+    parent_count: int
     flagged_parents: int
     rows: dict[str, int]
     orphans: dict[str, int]
 
+    @property
+    def parents(self) -> DataFrame:
+        return self.keys.where("flag IS NOT NULL").select("key")
+
+    def missed_by(self, child: str) -> DataFrame:
+        """The missing keys to which this child refers."""
+        return self.keys.where(f"flag IS NULL AND `{child}` > 0").select("key")
+
 
 def take_census(flagged_parents: DataFrame, children: Mapping[str, DataFrame], scratch: Scratch) -> Census:
     """Hold several columns of references against their parents, which come with a flag to count, in one shuffle.
@@ -97,14 +159,15 @@ def take_census(flagged_parents: DataFrame, children: Mapping[str, DataFrame], s
     }
     keys, measured = scratch.save_measured(
         labelled("side", sides).groupBy("key").agg(F.max("flag").alias("flag"), *mentions),
+        parents=F.count("flag"),
         flagged=F.count_if("flag"),
         missing=F.count_if(F.col("flag").isNull()),
         **sums,
     )
-    missing = keys.where("flag IS NULL").select("key")
     return Census(
-        keys.where("flag IS NOT NULL").select("key"),
-        F.broadcast(missing) if measured["missing"] <= BROADCAST_KEYS else missing,
+        keys,
+        MissingKeys.of(keys.where("flag IS NULL").select("key"), measured["missing"], scratch),
+        measured["parents"],
         measured["flagged"],
         rows={name: measured[f"rows of {name}"] for name in children},
         orphans={name: measured[f"orphans of {name}"] for name in children},

@@ -42,7 +42,8 @@ def add_rows(
         parents = parent_keys(draft, spec)
         unseen = wanted.dropDuplicates(list(same_by)).join(stored.select(*same_by), list(same_by), "left_anti")
         unseen = keep_valid_refs(unseen, {key.column: parents[key.parent] for key in spec.enforced_keys})
-        added = apply_defaults(assign_keys(unseen, stored, spec, same_by), spec, now)
+        first_id = draft.next_id(spec) if spec.is_serial else None
+        added = apply_defaults(assign_keys(unseen, stored, spec, same_by, first_id), spec, now)
         if broken := added.where(breaks_any(value_rules(spec.fields))).count():
             raise Refused(f"{broken} new rows break a rule of {spec.name}")
         draft.append(spec, added)

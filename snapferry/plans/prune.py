@@ -1,4 +1,4 @@
-"""Deleting the users and devices that have left the source, without updating anything else."""
+"""Deleting users and devices with all that depends on them, without updating anything else."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from snapferry.fleet.schema import CONTROLLER, SRC_CONTROLLER, SRC_USER, USER
-from snapferry.operators.cascade import Pruned, cascade_delete
+from snapferry.fleet.schema import CONTROLLER, SRC_CONTROLLER, SRC_USER, TARGET_TABLES, USER, user_column
+from snapferry.operators.cascade import Pruned, cascade_within
+from snapferry.operators.references import keep_valid_refs
+from snapferry.operators.relational import union_all
 from snapferry.plans.target import rules_in_force
 from snapferry.runtime import Scratch, concurrently
-from snapferry.sources.store import TableStore
+from snapferry.sources.layouts import Partitions
+from snapferry.sources.store import Draft, TableStore, Version
 from snapferry.spec import TableSpec
 
 
@@ -23,16 +26,76 @@ def prune(
 
     Only the source tables that are given are compared, and emails play no part. `specs` are the tables to
     carry the deletes through, parents first; by default all of them, with the target's own foreign keys.
+    Of a partitioned table, only the partitions that change are rewritten, and `remaining` has just their rows.
     """
     with target.draft() as draft:
-        specs = specs or list(rules_in_force(draft).values())
         stale = {
             table.name: draft.keys(table).join(source[origin.name], table.key, "left_anti")
             for origin, table in ((SRC_USER, USER), (SRC_CONTROLLER, CONTROLLER))
             if origin.name in source
         }
-        stored = {spec.name: draft.read(spec) for spec in specs}
-        pruned = cascade_delete(specs, stored, stale, now, Scratch(target.spark, "prune"))
-        concurrently(target.spark, [partial(draft.replace, spec, pruned[spec.name].remaining) for spec in specs])
+        return _delete(draft, stale, now, specs)
+
+
+def erase_users(user_ids: DataFrame, target: TableStore, now: datetime) -> dict[str, Pruned]:
+    """Like `prune`, for a column of user ids. Repeated and unknown ones do no harm.
+
+    The next sync brings back any of these accounts that the source still has, though not their logins.
+    """
+    with target.draft() as draft:
+        return _delete(draft, {USER.name: user_ids.distinct()}, now)
+
+
+def partition_by_user(target: TableStore, count: int | None = None) -> None:
+    """Store every table in `count` partitions by the user that its rows name, or in as many as suit its size.
+
+    Deleting a few users then reads and writes only their partitions. A sync keeps the login tables that way, but
+    turns the three that it rewrites anyway into buckets.
+    """
+
+    def lay_out(spec: TableSpec) -> None:
+        rows, column = draft.base.read(spec), user_column(spec)
+        partitions = Partitions(column, count) if count else Partitions.for_rows(column, rows.count())
+        draft.replace(spec, partitions.gathered(rows), partitions)
+
+    with target.draft() as draft:
+        concurrently(target.spark, [partial(lay_out, spec) for spec in TARGET_TABLES])
         draft.publish()
+
+
+def _delete(
+    draft: Draft, doomed: Mapping[str, DataFrame], now: datetime, specs: Sequence[TableSpec] | None = None
+) -> dict[str, Pruned]:
+    specs, touched = specs or list(rules_in_force(draft).values()), {}
+
+    def reach(spec: TableSpec, keys: Mapping[str, DataFrame]) -> DataFrame:
+        if not draft.base.partitions(spec):
+            return draft.base.read(spec)
+        touched[spec.name] = _partitions_holding(draft.base, spec, keys)
+        return draft.base.read_partitions(spec, touched[spec.name])
+
+    def write(spec: TableSpec) -> None:
+        if spec.name in touched:
+            draft.replace_partitions(spec, touched[spec.name], pruned[spec.name].remaining)
+        else:
+            draft.replace(spec, pruned[spec.name].remaining)
+
+    pruned = cascade_within(specs, reach, doomed, now, Scratch(draft.store.spark, "prune"))
+    concurrently(draft.store.spark, [partial(write, spec) for spec in specs])
+    draft.publish()
     return pruned
+
+
+def _partitions_holding(version: Version, spec: TableSpec, keys: Mapping[str, DataFrame]) -> set[int]:
+    """The partitions with a row in which some column holds one of its keys.
+
+    Keys of the partitioning column tell where to look. Those of any other have to be sought in that column everywhere.
+    """
+    partitions, rows = version.partitions(spec), []
+    for column, sought in keys.items():
+        if column == partitions.column:
+            searched = version.read_partitions(spec, partitions.count_rows(sought.toDF(column)))
+        else:
+            searched = version.read_partitions(spec, ()) if sought.isEmpty() else version.read(spec)
+        rows.append(keep_valid_refs(searched, {column: sought}))
+    return set(partitions.count_rows(union_all(rows))) if rows else set()

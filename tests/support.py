@@ -42,6 +42,10 @@ def by_key(rows: DataFrame, key: str | None = None) -> dict[Any, Any]:
     return keyed
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection in which every Parquet table of the folder is a view."""
     connection = duckdb.connect()

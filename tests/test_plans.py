@@ -17,17 +17,13 @@ from snapferry.plans.sync import SyncRun
 from snapferry.plans.target import scratch_copy
 from snapferry.reports.sync_rules import access_from_source
 from snapferry.sources.snapshot import open_snapshot
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from tests.worlds import NOW
 
 ROWS = 60_000
 A_THIRD_IS_ONE = "IF(id % 3 = 0, 1, id)"
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def final_plan_of(rows):
     """The plan as adaptive execution has left it after reading every column."""
     checksum = rows.agg(F.max(F.xxhash64(*rows.columns)))
