@@ -90,6 +90,7 @@ REHEARSALS = _by_name(
     rehearsals.top_up_companies,
     rehearsals.migrate_all,
     rehearsals.migrate_resume,
+    rehearsals.restore_application_data,
     rehearsals.migrate_then_sync,
     rehearsals.sync_users,
     rehearsals.sync_controllers,
@@ -99,11 +100,13 @@ REHEARSALS = _by_name(
     rehearsals.sync_delete_limit,
     rehearsals.merge_duplicate_accounts,
     rehearsals.cascade_deletes,
+    rehearsals.erase_departed_users,
     rehearsals.clear_deleted_references,
     rehearsals.assign_grant_ids,
     replays.continuous_sync,
     replays.sync_run_log,
     replays.sync_status,
+    replays.sync_with_stuck_poll,
     replays.stream_poll_landing,
     replays.stream_poll_violations,
     replays.stream_skipped_grants,

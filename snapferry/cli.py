@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,8 @@ _PLACES = {
     "--target-db": "a JSON file that describes the target database",
     "--tables": "a folder with one Parquet file or folder per table",
     "--state": "the folder in which the service keeps its log and progress",
+    "--backup": "the folder of a backup",
+    "--ids": "a text file of user ids",
     "--rows": "Parquet data with some of the table's columns",
 }
 SOURCE, TARGET = ("--snapshot", "--source-db"), ("--target", "--target-db")
@@ -61,6 +63,12 @@ def _conflict(options: Namespace) -> str | None:
         return "--step sets no rows aside"
     if options.run is commands.serve and options.source_db and (options.feed or options.all_arrived):
         return "--feed and --all-arrived need --inbox"
+    if options.run is commands.serve and options.wait_limit is not None and (options.source_db or options.all_arrived):
+        return "--wait-limit needs an --inbox with notices"
+    if options.run is commands.migrate and options.backup and (options.step or options.resume):
+        return "--backup goes with the reset, which --step and --resume leave out"
+    if options.run is commands.restore and options.target_db and not options.set_aside:
+        return "--target-db needs --set-aside, since the database has no room for rows without a user"
     if options.run is commands.serve and options.target_db and options.shadow:
         return "--shadow needs --target"
     if options.run is commands.report and options.ids and options.name != "lookup_listed_managers":
@@ -78,6 +86,10 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="snapferry", description="Migrate and sync users, companies, devices and grants.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -110,11 +122,16 @@ def _parser() -> ArgumentParser:
     mode.add_argument("--step", choices=[step.name for step in STEPS], help="run only this load, without a reset")
     mode.add_argument("--resume", action="store_true", help="finish a stopped migration, setting bad rows aside")
     migrate.add_argument("--set-aside", metavar="PATH", help="resume at once, and copy the refused rows to this store")
+    migrate.add_argument("--backup", metavar="PATH", help="a new folder to back the target up to before the reset")
+    command(commands.back_up, TARGET, ["--backup"])
+    restore = command(commands.restore, ["--backup"], TARGET)
+    restore.add_argument("--set-aside", metavar="PATH", help="copy the rows whose user is gone to this store")
 
     sync = command(commands.sync, SOURCE, TARGET)
     sync.add_argument("--manager-key", action="store_true", help="in this run, delete companies with their managers")
     serve = command(commands.serve, ["--inbox", "--source-db"], TARGET, ["--state"])
     serve.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between runs (default: %(default)s)")
+    serve.add_argument("--wait-limit", type=_seconds, metavar="SECONDS", help="give up polls incomplete for so long")
     serve.add_argument("--feed", action="append", default=[], choices=commands.FEEDS, help="also keep this feed")
     serve.add_argument("--shadow", action="store_true", help="only log how syncs would fare, using a new --target")
     serve.add_argument("--keep-versions", type=int, help="remove this run's own table versions beyond these")
@@ -135,6 +152,9 @@ def _parser() -> ArgumentParser:
     merge = command(commands.merge_accounts, SOURCE, ["--target"])
     command(commands.poll, SOURCE, ["--inbox"])
     command(commands.prune, SOURCE, TARGET)
+    command(commands.erase, ["--ids"], TARGET)
+    partition = command(commands.partition, ["--target"])
+    partition.add_argument("--count", type=int, help="the partitions of each table; by default as its size suggests")
     command(commands.enforce_manager_key, ["--target"])
     command(commands.add_grants, ["--rows"], TARGET)
     command(commands.add_factors, ["--rows"], TARGET)

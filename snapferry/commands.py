@@ -8,6 +8,7 @@ import threading
 from argparse import Namespace
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapferry.catalog import REHEARSALS, REPORTS
 from snapferry.fleet.schema import POLL_TABLES, SOURCE_TABLES, SRC_CONTROLLER, SRC_USER, TARGET_BY_NAME, TARGET_TABLES
 from snapferry.operators.quarantine import quarantine_of
-from snapferry.plans import accounts, additions, database
+from snapferry.plans import accounts, additions, backup, database
 from snapferry.plans import target as targets
 from snapferry.plans.migrate import FAILED, STEPS, Migration
+from snapferry.plans.prune import erase_users, partition_by_user
 from snapferry.plans.prune import prune as prune_target
 from snapferry.plans.resume import load_repairs, resume
 from snapferry.plans.sync import sync as sync_target
@@ -29,6 +31,7 @@ from snapferry.sources.parquet import has_table
 from snapferry.sources.snapshot import open_snapshot, require_sound_keys
 from snapferry.sources.store import TableStore
 from snapferry.spec import TableSpec
+from snapferry.streaming.deadlines import Deadlines
 from snapferry.streaming.devices import ControllerQuarantine
 from snapferry.streaming.feeds import GrantChanges, PollViolations, SkippedGrants
 from snapferry.streaming.inbox import Inbox
@@ -79,6 +82,8 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
     hand_kept = spark.read.parquet(options.hand_kept) if options.hand_kept else None
     set_aside = TableStore(spark, options.set_aside) if options.set_aside else None
     with _source(spark, options, steps[options.step].reads if options.step else SOURCE_TABLES) as source:
+        if options.backup:
+            back_up(spark, options)
         if not options.step and not options.resume:
             reset(spark, options)
         with _target(spark, options, set_aside) as target:
@@ -98,6 +103,22 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
         raise Refused(f"the step '{failed.step_name}' was refused: {failed.violations}")
 
 
+def back_up(spark: SparkSession, options: Namespace) -> None:
+    """Copy the target's six tables to a new folder."""
+    with _target(spark, options) as target:
+        backup.back_up(target, options.backup)
+
+
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """After a new migration, put back a backup's logins, factors and application columns. Prints the counts as JSON."""
+    with _target(spark, options) as target:
+        outcomes = backup.restore(options.backup, target, _now(options))
+        if options.set_aside:
+            quarantines = [backup.unrestored_of(spec) for spec in backup.RESTORED_TABLES]
+            targets.copy_tables(target.current(), quarantines, TableStore(spark, options.set_aside))
+    print(json.dumps({name: asdict(outcome) for name, outcome in outcomes.items()}, indent=2))
+
+
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Upsert corrected rows into a table, and take them out of its quarantine."""
     with _target(spark, options) as target:
@@ -132,8 +153,15 @@ def serve(spark: SparkSession, options: Namespace) -> None:
         feeds = TableStore(spark, f"{options.state}/feeds", options.keep_versions)
         consumers = [PollSync(apply, run_log), *(FEEDS[name](feeds) for name in options.feed)]
         inbox = Inbox(spark, options.inbox, all_arrived=options.all_arrived)
-        landing, waivers = f"{options.state}/landing", _waivers(spark, options)
-        service = PollService(inbox, landing, consumers, drop_applied=options.drop_applied, waivers=waivers)
+        limit = options.wait_limit
+        service = PollService(
+            inbox,
+            f"{options.state}/landing",
+            consumers,
+            drop_applied=options.drop_applied,
+            waivers=_waivers(spark, options),
+            deadlines=None if limit is None else Deadlines(spark, f"{options.state}/deadlines", limit),
+        )
 
     if options.once or options.all_arrived:
         service.run_once()
@@ -166,6 +194,17 @@ def prune(spark: SparkSession, options: Namespace) -> None:
         prune_target(source, target, _now(options))
 
 
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Delete the listed users with their grants, logins and factors, and leave their devices without an owner."""
+    with _target(spark, options) as target:
+        erase_users(_listed_ids(spark, options), target, _now(options))
+
+
+def partition(spark: SparkSession, options: Namespace) -> None:
+    """Partition the target's tables by user, so that deleting a few users rewrites only their partitions."""
+    partition_by_user(_store(spark, options), options.count)
+
+
 def merge_accounts(spark: SparkSession, options: Namespace) -> None:
     """Fold stored accounts that share an email into one, which inherits their companies, devices, grants and logins."""
     with _source(spark, options, [SRC_USER]) as source:
@@ -198,7 +237,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
     if options.target:
         version = TableStore(spark, options.target).current()
         tables |= {spec.name: version.read(spec) for spec in TARGET_TABLES}
-    given = {"listed": spark.read.csv(options.ids, "user_id bigint", mode="FAILFAST")} if options.ids else {}
+    given = {"listed": _listed_ids(spark, options)} if options.ids else {}
     _deliver(REPORTS[options.name](spark, tables, **given), options.output)
 
 
@@ -211,7 +250,7 @@ def read(spark: SparkSession, options: Namespace) -> None:
     """Read a table or view of a store: the target's own, a violation report, a quarantine or a feed."""
     version = TableStore(spark, options.target).current()
     is_view = options.name in version.manifest.views
-    _deliver(version.view(options.name) if is_view else version.table(options.name), options.output)
+    _deliver(targets.read_view(version, options.name) if is_view else version.table(options.name), options.output)
 
 
 def _now(options: Namespace) -> datetime:
@@ -238,6 +277,10 @@ def _store(spark: SparkSession, options: Namespace) -> TableStore:
     return store
 
 
+def _listed_ids(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.csv(options.ids, "user_id bigint", mode="FAILFAST")
+
+
 def _waivers(spark: SparkSession, options: Namespace) -> Waivers:
     return Waivers(spark, f"{options.state}/waivers")
 

@@ -36,6 +36,9 @@ SYNCED_COLUMNS = (
     "last_login_time",
 )
 
+# The columns that the application keeps up once the migration has given them a first value.
+APPLICATION_COLUMNS = ("email_verified", "mobile_verified", "avatar", "mfa_enabled", "linked_providers")
+
 
 def with_email_key(users: DataFrame) -> DataFrame:
     """The accounts whose email is not blank, with its lower-cased, trimmed form as email_key."""

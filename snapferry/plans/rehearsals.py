@@ -28,20 +28,22 @@ from snapferry.fleet.schema import (
     USER,
     user_column,
 )
+from snapferry.fleet.users import APPLICATION_COLUMNS
 from snapferry.fleet.views import VIEWS
 from snapferry.operators.merge import STAYS
 from snapferry.operators.quarantine import quarantine_of
-from snapferry.operators.references import flag_orphans
+from snapferry.operators.references import flag_listed, flag_orphans
 from snapferry.operators.relational import labelled, lookup, union_all, with_child_counts
 from snapferry.operators.rules import repeated_values
 from snapferry.plans.accounts import merge_accounts
 from snapferry.plans.additions import add_grants
+from snapferry.plans.backup import back_up, restore
 from snapferry.plans.migrate import ASSIGNMENTS, COMPANIES, CONTROLLERS, STEPS, USERS, Migration, Step, parent_keys
-from snapferry.plans.prune import prune
+from snapferry.plans.prune import erase_users, partition_by_user, prune
 from snapferry.plans.resume import resume
 from snapferry.plans.sync import SyncOutcome, SyncRun, TableOutcome, sync
 from snapferry.plans.target import offer_views, reset, scratch_copy
-from snapferry.runtime import small_table
+from snapferry.runtime import Scratch, small_table
 from snapferry.sources.parquet import read_table
 from snapferry.sources.snapshot import open_snapshot
 from snapferry.sources.store import TableStore, Version
@@ -163,6 +165,24 @@ def migrate_resume(spark: SparkSession, folder: str, now: datetime = REHEARSAL_T
     )
 
 
+def restore_application_data(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
+    """Back the target up, migrate it anew and restore: each user's own columns and logins, and whether they changed."""
+    target, backup = scratch_copy(spark, folder), Scratch(spark, "backup").path
+    back_up(target, backup)
+    migration = Migration(open_snapshot(spark, folder, SOURCE_TABLES), target, now, read_table(spark, folder, COMPANY))
+    migration.run()
+    resume(migration)
+    own = F.struct(*APPLICATION_COLUMNS)
+    migrated = target.current().read(USER).select("user_id", own.alias("migrated"))
+    restore(backup, TableStore(spark, target.root), now)
+
+    final = target.current()
+    users = flag_listed(final.read(USER), "user_id", read_table(spark, backup, USER).select("user_id"), "in_backup")
+    changed = (~own.eqNullSafe(F.col("migrated"))).alias("changed")
+    users = users.join(migrated, "user_id").select("user_id", "in_backup", changed, *APPLICATION_COLUMNS, "updated_at")
+    return with_holdings(users, final.read, ("identity_count", "factor_count"))
+
+
 def migrate_then_sync(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
     """The cut-over: migrate, sync what that left, and read the user view with each user's devices and grants."""
     migration = _migration(spark, folder, SOURCE_TABLES, now)
@@ -281,6 +301,22 @@ def clear_deleted_references(spark: SparkSession, folder: str, now: datetime = R
     return pruned[CONTROLLER.name].remaining.select("unit_id", "owner_id", "company_id", "touched", "date_last_updated")
 
 
+def erase_departed_users(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
+    """Partition the target by user and erase those who have left the source: every row left, with user and stamp."""
+    target = scratch_copy(spark, folder)
+    partition_by_user(target)
+    departed = target.current().keys(USER).join(read_table(spark, folder, SRC_USER), "user_id", "left_anti")
+    erase_users(departed, target, now)
+    after = target.current()
+    listed = {
+        spec.name: after.read(spec).selectExpr(
+            f"string({spec.key}) AS row_key", f"{user_column(spec)} AS user_id", f"{spec.stamp or 'NULL'} AS updated_at"
+        )
+        for spec in TARGET_TABLES
+    }
+    return labelled("table_name", listed)
+
+
 def assign_grant_ids(spark: SparkSession, folder: str, now: datetime = REHEARSAL_TIME) -> DataFrame:
     """Add the source's user and device pairs that the target lacks as new grants with serial ids."""
     target = scratch_copy(spark, folder, [USER, CONTROLLER, ASSIGNMENT])
