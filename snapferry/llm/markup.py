@@ -24,14 +24,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
-_TEXT_ONLY = frozenset("p h1 h2 h3 h4 h5 h6".split())
-# Words in a class, id or role by which authors name what surrounds an article.
-_FURNITURE_NAMES = frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_ONLY, _TITLES = HEADINGS | {"p"}, HEADINGS | {"hgroup"}
+# Words by which authors name what surrounds an article, and those that add nothing to them, as in `cookie-bar`.
+FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+_FILLER_NAMES = frozenset(
+    "area articles bar block body bottom box buttons container form inline item left links list main page posts "
+    "reader right section signup site slot stories top unit user wrap wrapper".split()
+)
+# Inside a line, names mostly say what a word means. Only these say that it is not part of the text.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement sponsored".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -41,6 +48,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{9,};?")
 
 
@@ -48,7 +56,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{9,};?")
 class Element:
     """A block element. Its `token` stands for its path from the root, and so for its role on the site's pages.
 
-    The counts and `headline` (whether there is an h1 or a main element) cover everything inside it.
+    The counts, `headline` (an h1) and `main` (a main element, or an article with an h1) cover everything inside it.
     """
 
     tag: str
@@ -61,6 +69,7 @@ class Element:
     link_chars: int = 0
     links: int = 0
     headline: bool = False
+    main: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -74,9 +83,13 @@ class Block:
 
 
 class Page:
-    """`nodes` holds all elements and blocks in page order, the root first."""
+    """`nodes` holds all elements and blocks in page order, the root first.
+
+    An element is furniture by its tag, by being hidden, or by a class, id or role that is wholly made of `names`.
+    """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, names: frozenset[str] = FURNITURE_NAMES):
+        self._names, self._inline_names = names, names & _ADVERT_NAMES
         self.root = Element("body", "", 0, None, furniture=False)
         self.nodes: list[Element | Block] = [self.root]
         self._current, self._open = self.root, Counter()
@@ -105,7 +118,7 @@ class Page:
             self._end_block()
             while self._current.tag in _TEXT_ONLY or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
-            name, furniture = _described(attributes)
+            name, furniture = _described(attributes, self._names)
             furniture |= tag in _FURNITURE
             element = Element(tag, name, _token(f"<{tag} {name}", self._current), self._current, furniture)
             self._current.children.append(element)
@@ -120,7 +133,7 @@ class Page:
             self._in_link = "href" in attributes.lower()
             self._current.links += self._in_link
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _FURNITURE or _described(attributes)[1]:
+            if tag in _FURNITURE or _described(attributes, self._inline_names)[1]:
                 self._muted, self._muted_depth = tag, 1
 
     def _end(self, tag: str) -> None:
@@ -157,19 +170,22 @@ class Page:
     def _mark_furniture(self) -> None:
         """Add up the counts, and pass `furniture` down to everything inside.
 
-        Two kinds of element only look like it: a wrapper around the headline and most of the page's text, and the
+        Two kinds of element only look like it: a wrapper around the main part, or a form around the headline, and the
         header of an article, of which the headings count.
         """
         for element in reversed(self.elements[1:]):
-            element.headline |= element.tag in ("h1", "main")
+            element.headline |= element.tag == "h1"
+            element.main |= element.tag == "main" or (element.tag == "article" and element.headline)
+            element.parent.main |= element.main
             element.parent.headline |= element.headline
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
         for element in self.elements[1:]:
             parent = element.parent
-            wrapper = element.headline and element.tag != "header" and 2 * element.chars > self.root.chars
-            title = parent.tag == "header" and parent.parent.tag == "article" and element.tag in ("h1", "h2", "hgroup")
+            wrapper = element.main and element.tag not in _FURNITURE
+            wrapper |= element.tag == "form" and (element.main or element.headline)
+            title = parent.tag == "header" and parent.parent.tag in ("article", "main") and element.tag in _TITLES
             element.furniture = (element.furniture and not wrapper) or (parent.parent if title else parent).furniture
 
 
@@ -178,10 +194,11 @@ def _token(text: str, parent: Element) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _described(attributes: str) -> tuple[str, bool]:
+def _described(attributes: str, furniture_names: frozenset[str]) -> tuple[str, bool]:
     """An element's first class or its id, without digits, and whether it is hidden or named as furniture."""
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return re.sub(r"\d+", "", "".join(names.split()[:1])), hidden or not _FURNITURE_NAMES.isdisjoint(words)
+    meanings = ({word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_NAMES for name in names)
+    named = any(words and words <= furniture_names for words in meanings)
+    return re.sub(r"\d+", "", "".join(names[:1])), hidden or named

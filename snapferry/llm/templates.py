@@ -4,12 +4,13 @@ A page's tokens are its elements and its blocks of text, each told apart by its
 often on every page of a host form an equivalence class. A class is valid if it is frequent, holds an element, and
 keeps its order. Valid classes nest, each inside an element of another, into the template. Their text is the
 site's own; all other text fills the template's slots, and the slot that is fullest across the host is the article.
-What HTML itself marks as menus, adverts and the like is left out beforehand, which also serves hosts with too few
-pages for a template.
+All tokens take part in this. A template cannot tell a changing advert from a paragraph, so what the markup itself
+calls an advert, a menu or the like is left out afterwards. That also serves hosts with too few pages for a template.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from typing import Any
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from snapferry.llm.markup import PROSE, Block, Element, Page
+from snapferry.llm.markup import FURNITURE_NAMES, HEADINGS, PROSE, Block, Element, Page
 from snapferry.llm.tasks import map_blocks, safe_text, ship_package
 from snapferry.operators.relational import lookup
 from snapferry.operators.survivors import keep_best
@@ -29,6 +30,9 @@ _TOKEN_FIELDS = ("token", "parent", "uses", "slot", "chars")
 # How much more a slot weighs if HTML calls it the article or the main part, and if a changing h1 fills it.
 _NAMED_WEIGHT, _TITLED_WEIGHT = 5, 3
 _MENU_LINK_SHARE = 0.8
+# Shorter blocks, such as counters, dates and greetings, do not tell two pages apart.
+_SENTENCE_WORDS = 8
+_NUMBER = re.compile(r"[0-9]+")
 # A template of up to this many tokens goes to its host's pages whole. Of a larger one, each page looks up its part.
 _WHOLE_TEMPLATE_TOKENS = 1000
 
@@ -37,8 +41,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     """The classes of every host's template, one to a row: host, token (the first), inside, tokens, slots.
 
     `slots` has the mean text length of the class's elements. A class must be on `min_pages` of the host's pages,
-    however many others there are. Pages with the same content count once. The result is written to the shared
-    folder, so Spark knows its size.
+    however many others there are. Copies and near copies of a page count once, so their article is no template. No
+    pages give no classes. The result is written to the shared folder, so Spark knows its size.
     """
     scratch = Scratch(pages.sparkSession, "templates")
     hosted = pages.select(_host().alias("host"), safe_text("html").alias("html")).where("host != ''")
@@ -67,20 +71,21 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     return scratch.save(classes.join(slots, ["host", "token"]))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame, names: frozenset[str] = FURNITURE_NAMES) -> DataFrame:
     """Every row, without `html` and with `text`, which replaces any column of that name.
 
     The text is the article's blocks in page order, joined by line breaks, with character references decoded and
     single spaces. It is empty if there is none or `html` is null. A page whose `url` is null, or whose host has no
-    template, is judged on its own.
+    template, is judged on its own. Of slots that are equally full, the first is taken. Repeated rows get the same
+    text, and no rows give no rows. `names` are the class names that mark adverts, comments and the like.
     """
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array, keys: pa.Array, found: pa.Array) -> pa.Array:
         keys = keys.to_pylist()
         by_key = {key: found[row].as_py() or [] for key, row in {key: row for row, key in enumerate(keys)}.items()}
-        texts = (_main_text(Page(source.as_py()), by_key[key]) for source, key in zip(sources, keys, strict=True))
-        return pa.array(texts, pa.string())
+        parsed = (Page(source.as_py(), names) for source in sources)
+        return pa.array((_main_text(page, by_key[key]) for page, key in zip(parsed, keys, strict=True)), pa.string())
 
     ship_package(pages.sparkSession)
     keyed = pages.select(F.struct("*").alias("row"), _host().alias("host"), F.xxhash64("html").alias("digest"))
@@ -131,7 +136,7 @@ def _with_tokens(pages: DataFrame, others: str) -> DataFrame:
 
 
 def _list_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Each page's distinct tokens, and a hash of its content."""
+    """Each page's distinct tokens, and a hash that its near copies share."""
     contents, lists = [], []
     for source in block["html"].to_pylist():
         page = Page(source)
@@ -140,20 +145,27 @@ def _list_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
         for node in page.nodes:
             if isinstance(node, Element):
                 entry = [node.token, node.parent and node.parent.token, 0, None, 0]
-            elif chars := _plain_chars(node):
-                entry = [node.token, node.parent.token, 0, slots[node.parent].token, chars]
             else:
-                continue
+                entry = [node.token, node.parent.token, 0, slots[node.parent].token, _plain_chars(node)]
             listed.setdefault(node.token, entry)[2] += 1
         lists.append(list(map(tuple, listed.values())))
-        contents.append(xxh3_64_intdigest(str([token for token, *_, chars in lists[-1] if chars]).encode()) >> 1)
+        contents.append(xxh3_64_intdigest(_gist(page, slots).encode(errors="replace")) >> 1)
     tokens = pa.array(lists, pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64()))))
     return block.drop_columns("html").append_column("page", pa.array(contents)).append_column("tokens", tokens)
 
 
+def _gist(page: Page, slots: dict[Element, Element]) -> str:
+    """What near copies have in common: the last headline and its longest sentence, or else all their sentences."""
+    sentences = [block for block in page.blocks if block.text.count(" ") + 1 >= _SENTENCE_WORDS]
+    headline = next((block for block in reversed(page.blocks) if block.parent.tag == "h1"), None)
+    if below := headline and [block for block in sentences if slots[block.parent] is slots[headline.parent]]:
+        return headline.text + _NUMBER.sub("", max(below, key=_plain_chars).text)
+    return _NUMBER.sub("", "\n".join(block.text for block in sentences or page.blocks))
+
+
 def _plain_chars(block: Block) -> int:
     """How much of a block speaks for its slot being the article."""
-    return 0 if block.parent.furniture else len(block.text) - block.link_chars
+    return len(block.text) - block.link_chars
 
 
 def _slots(page: Page) -> dict[Element, Element]:
@@ -181,29 +193,58 @@ def _template_tokens(page: Page, classes: list[dict[str, Any]]) -> set[int]:
 def _main_text(page: Page, classes: list[dict[str, Any]]) -> str:
     fixed = _template_tokens(page, classes)
     usual = {slot["token"]: slot["chars"] for found in classes if found["token"] in fixed for slot in found["slots"]}
-    blocks = [block for block in page.blocks if not block.parent.furniture and block.token not in fixed]
-    regions = _article_regions(page, blocks, usual)
+    slots, blocks = _slots(page), [block for block in page.blocks if not block.parent.furniture]
+    regions = _article_regions(page, slots, [block for block in blocks if block.token not in fixed], usual)
 
-    # Within the article, lists of links are menus, and minor regions under a caption of the site's are its boxes.
-    slots, size = _slots(page), sum(region.chars for region in regions)
-    captioned = {slots[block.parent] for block in page.blocks if block.token in fixed}
     inside = set(regions)
     for element in page.elements:
         menu = element.tag != "p" and element.links > 1 and element.link_chars >= _MENU_LINK_SHARE * element.chars
-        box = element in captioned and not element.headline and 2 * element.chars < size
-        if element.parent in inside and not menu and not box:
+        if element.parent in inside and not menu:
             inside.add(element)
+    article = _without_template([block for block in blocks if block.parent in inside], fixed, slots, regions)
+
+    has_title = any(block.parent.tag == "h1" for block in article)
+    if article and not has_title and not (regions[0].tag == "article" and article[0].parent.tag in HEADINGS):
+        before = (block for block in blocks[: blocks.index(article[0])] if block.token not in fixed)
+        article = [block for block in before if block.parent.tag == "h1" and _plain_chars(block)][-1:] + article
+    return "\n".join(block.text for block in article)
 
-    chosen = [place for place, block in enumerate(blocks) if block.parent in inside]
-    if chosen and not any(blocks[place].parent.tag == "h1" for place in chosen):
-        before = enumerate(blocks[: chosen[0]])
-        chosen = [place for place, block in before if block.parent.tag == "h1" and _plain_chars(block)][-1:] + chosen
-    return "\n".join(blocks[place].text for place in chosen)
 
+def _without_template(
+    blocks: list[Block], fixed: set[int], slots: dict[Element, Element], regions: list[Element]
+) -> list[Block]:
+    """The article's changing text, with the template's captions for it but not its sentences.
+
+    If even the title is fixed, the pages that share it are versions of one article, and all of it stays. Where the
+    markup does not say how far the article reaches, a sentence of the template after its last own block ends it,
+    provided that what follows opens with template text too.
+    """
+    changing = [place for place, block in enumerate(blocks) if block.token not in fixed]
+    headings = {place for place, block in enumerate(blocks) if block.parent.tag in HEADINGS}
+    if not changing or (0 in headings and headings.isdisjoint(changing)):
+        return blocks
+
+    def is_notice(place: int) -> bool:
+        return blocks[place].token in fixed and place not in headings and blocks[place].text.endswith((".", "!"))
 
-def _article_regions(page: Page, blocks: list[Block], usual: dict[int, float]) -> list[Element]:
-    """The slot that is usually fullest, or else fullest here, widened to its article or to its like siblings."""
-    slots, here = _slots(page), Counter()
+    def is_own(place: int) -> bool:
+        return slots[blocks[place].parent].token == regions[0].token or slots[blocks[place].parent].tag == "section"
+
+    first, last = changing[0] if changing[0] in headings else max(changing[0] - 1, 0), changing[-1]
+    own = max(filter(is_own, set(changing) - headings), default=last)
+    if regions[0].tag != "article" and own < last and is_notice(own + 1) and blocks[own + 2].token in fixed:
+        last = own
+    return [blocks[place] for place in range(first, last + 1) if not is_notice(place)]
+
+
+def _article_regions(
+    page: Page, slots: dict[Element, Element], blocks: list[Block], usual: dict[int, float]
+) -> list[Element]:
+    """The slot that is usually fullest, or else fullest here, widened to its article, headline or like siblings.
+
+    If an article element holds the headline, only the slots inside that compete.
+    """
+    here = Counter()
     for block in blocks:
         here[slots[block.parent]] += _plain_chars(block)
     titled = {slots[block.parent] for block in blocks if block.parent.tag == "h1"} - {page.root}
@@ -213,13 +254,17 @@ def _article_regions(page: Page, blocks: list[Block], usual: dict[int, float]) -
         if element.tag in ("article", "main") or element.parent in named:
             named.add(element)
 
-    def weight(slot: Element) -> tuple[float, int, bool]:
+    def weight(slot: Element) -> tuple[bool, float, int, bool]:
         factor = (_NAMED_WEIGHT if slot in named else 1) * (_TITLED_WEIGHT if slot in titled else 1)
-        return usual.get(slot.token, here[slot]) * factor, here[slot], slot in named
+        declared = articles[slot] is not None and articles[slot].headline
+        return declared, usual.get(slot.token, here[slot]) * factor, here[slot], slot in named
 
     best = max((slot for slot in page.elements if slots[slot] is slot and not slot.furniture), key=weight)
     if articles[best]:
         return [articles[best]]
-    if best.name or best.tag == "section":
+    if best.tag == "section":
+        sections = [sibling for sibling in best.parent.children if sibling.tag == "section"]
+        return [best.parent] if best.parent in titled else sections
+    if best.name:
         return [sibling for sibling in best.parent.children if sibling.token == best.token]
     return [best]

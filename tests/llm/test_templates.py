@@ -3,10 +3,12 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from snapferry.llm.markup import Page
 from snapferry.llm.queries import page_texts, read_corpus_table
 from snapferry.llm.templates import deduce_templates, extract_main_text
 from tests.llm.support import prose
@@ -87,3 +89,60 @@ def test_every_page_gives_the_blocks_of_its_article_element(spark, dataset):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert bag(page_texts(spark, dataset("sf0.01"))) == bag(expected)
+
+    pages = read_corpus_table(spark, dataset("sf0.01"), "pages")
+    without_names = extract_main_text(pages, deduce_templates(pages), names=frozenset())
+    assert bag(without_names) == bag(row[:3] for row in expected)
+
+
+def test_no_part_of_an_article_is_taken_for_the_template_or_for_furniture(spark):
+    chance = random.Random(14)
+    story = [prose(chance, 40) for _ in range(3)]
+    told = "".join(f"<p>{text}</p>" for text in story)
+
+    def sections():
+        parts = (f"<section><h2>{name}</h2><p>{prose(chance, 30)}</p></section>" for name in ("Signs", "Cause", "Cure"))
+        return f"<h1>{prose(chance, 3)}</h1>{''.join(parts)}"
+
+    def unmarked_advert():
+        return f"<div class=z>{prose(chance, 12)}</div>"
+
+    # For each host, its pages as what stands before the article, the article, and what follows it.
+    sites = {
+        "sections": [("<div>Health</div><article>", sections(), "<p>Share this!</p></article>") for _ in range(8)],
+        "bare-sections": [("<div class=a>", sections(), f"</div>{unmarked_advert()}") for _ in range(8)],
+        "counter": [("<article>", told, f"</article><div class=v>Viewed {n} times</div>") for n in range(5)],
+        "counter-inside": [("<article>", f"<h1>News</h1>{told}<p>Viewed {n} times</p>", "") for n in range(5)],
+        "adverts": [("<div class=a>", f"<h1>News</h1>{told}", f"</div>{unmarked_advert()}") for _ in range(5)],
+        "versions": [("<article>", f"<h1>News</h1>{told}<p>{prose(chance, 60)}</p>", "") for _ in range(5)],
+        "tagged": [('<h1>Blog</h1><article class="post tag-social-media">', f"<h2>News</h2>{told}", "</article>")],
+        "paper": [("<article>", f'{told}<section id="related-work">{told}</section>', "<div id=relatedPosts>More")],
+        "price": [("<article>", '<p>It closed at <span class="share-price">41 dollars</span> today.</p>', "")],
+    }
+    pages = [(f"https://{host}.example/", parts) for host, of_host in sites.items() for parts in of_host]
+    rows = [(number, url, "".join(parts)) for number, (url, parts) in enumerate(pages)]
+    texts = ["\n".join(filter(None, re.split("<.*?>", re.sub("</?span.*?>", "", parts[1])))) for _, parts in pages]
+    assert [row.text for row in sorted(extracted(table(spark, PAGES, rows)).collect())] == texts
+
+
+def test_the_classes_equal_those_of_a_plain_deduction(uncoalesced):
+    chance, rows, vectors, elements = random.Random(15), [], defaultdict(Counter), set()
+    for number in range(40):
+        host = f"{number % 2}.example"
+        box = "<aside><h3>Weather</h3><p>Always fine</p></aside>" * (chance.random() < 0.5)
+        rare = "<div class=rare>Seldom seen</div>" * (number < 6)
+        replies = "".join(f"<div class=k>Reply<p>{prose(chance, 9)}</p></div>" for _ in range(chance.randrange(3)))
+        source = f"<nav><a href=/>Home</a></nav>{box}{rare}<div><p>{prose(chance, 30)}</div>{replies}<footer>{host}"
+        rows.append((number, f"https://{host}/{number}", source))
+        page = Page(source)
+        elements.update(element.token for element in page.elements)
+        for node in page.nodes:
+            vectors[host, node.token][number] += 1
+
+    classes = defaultdict(list)
+    for (host, token), vector in vectors.items():
+        if len(vector) >= 4:
+            classes[host, frozenset(vector.items())].append(token)
+    expected = [(host, tokens) for (host, _), tokens in classes.items() if elements.intersection(tokens)]
+    assert len(expected) == 6
+    assert bag(deduce_templates(table(uncoalesced, PAGES, rows)).select("host", "tokens")) == bag(expected)
