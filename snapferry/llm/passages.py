@@ -1,15 +1,13 @@
 """Removing repeated lines and passages from a corpus by hashing units of text.
 
-Every line is a unit. Because passages are also pasted into the middle of paragraphs, where no line repeats,
-stretches of `STRETCH_WORDS` words are units too. Which stretches count depends only on their own words and
-their neighbours', so two copies of a passage choose the same ones: those that begin like a sentence, those that
-end like one, and the one with the smallest digest in every `PASSAGE_WORDS` words (winnowing; Schleimer et al.,
-2003). Every run of `PASSAGE_WORDS` words is a unit as well, so a repeat of that length goes whole, wherever it
-starts and ends.
-
-Few of these passages need be shuffled. One can only repeat if its smallest stretch, its anchor, does, and a first
-pass finds the lines and stretches that recur. Neighbouring passages with one anchor form its surroundings. If those
-are the same wherever the anchor stands, they are sent as one unit in place of their passages.
+Every line is a unit. Because passages are also pasted into the middle of paragraphs, where no line repeats, every
+run of `PASSAGE_WORDS` words is a unit too. So a repeat of that length goes whole, wherever it starts and ends, and a
+shorter one goes only if it is a whole line.
+
+Few of these passages need be shuffled. One can only repeat if its anchor does: the stretch of `STRETCH_WORDS` words
+in it that has the smallest digest (winnowing; Schleimer et al., 2003). A first pass finds the lines and anchors that
+recur. Neighbouring passages with one anchor form its surroundings. If those are the same wherever the anchor stands,
+they are sent as one unit in place of their passages.
 """
 
 from __future__ import annotations
@@ -28,14 +26,15 @@ from snapferry.llm.sieves import Sieve, broadcast_sieve
 from snapferry.llm.tasks import map_blocks, ranges, run_starts, safe_text
 from snapferry.llm.words import Words, hash_strings, span_hashes
 from snapferry.operators.relational import lookup
-from snapferry.runtime import short_lived_shuffles
+from snapferry.runtime import Scratch, short_lived_shuffles
 
 STRETCH_WORDS = 32
 PASSAGE_WORDS = 50
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _LAST_RANK = 2**63 - 1
-_SIEVE_ADDRESS_BITS = 27
+# The sieve has this many bits for each digest that recurs, within 16 and 256 MB. A fuller one only shuffles more.
+_BITS_PER_MARK, _FEWEST_ADDRESS_BITS, _SIEVE_ADDRESS_BITS = 16, 27, 31
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -50,7 +49,7 @@ def remove_repeats(docs: DataFrame, rank: Column | str = "doc_id", min_words: in
     Every row is returned with all its columns and with two more, which replace any of the same name: `removed`
     lists the spans cut, as start and end in code points of the original text, and `removed_chars` is their
     total. Null and empty texts stay as they are, and a text that repeats wholly becomes empty. Rows equal in
-    rank and text are one occurrence and get the same result.
+    rank and text are one occurrence and get the same result. No rows give no rows.
     """
     ranked = docs.select(
         F.struct("*").alias("row"),
@@ -89,25 +88,28 @@ def _repeated_units(texts: DataFrame) -> DataFrame:
 
 def _recurring(texts: DataFrame) -> Broadcast[Sieve]:
     """Passes the digests that recur, and the complements of those whose surroundings vary."""
-    with short_lived_shuffles(texts.sparkSession):
+    with short_lived_shuffles(texts.sparkSession), Scratch(texts.sparkSession, "marks") as scratch:
         digests = map_blocks(texts.select("text"), _block_digests, "digest bigint, uses bigint, around bigint")
         varies = F.expr("min(around) != max(around) OR min(around) = 0").alias("varies")
         # Nearly all digests are unique, so counting them before the shuffle would save nothing.
         counted = digests.repartition("digest").groupBy("digest").agg(F.sum("uses").alias("uses"), varies)
         marks = "explode(if(varies, array(digest, ~digest), array(digest))) AS mark"
-        return broadcast_sieve(counted.where("uses > 1").selectExpr(marks), "mark", _SIEVE_ADDRESS_BITS)
+        recurring, measured = scratch.save_measured(counted.where("uses > 1").selectExpr(marks), marks=F.count("*"))
+        address_bits = max((_BITS_PER_MARK * measured["marks"]).bit_length(), _FEWEST_ADDRESS_BITS)
+        return broadcast_sieve(recurring, "mark", min(address_bits, _SIEVE_ADDRESS_BITS))
 
 
 def _block_digests(block: pa.RecordBatch) -> pa.RecordBatch:
-    """How often each line and chosen stretch occurs, and for an anchor its surroundings' digest, or 0 if they vary."""
+    """How often each line and anchor occurs, and for an anchor its surroundings' digest, or 0 if they vary."""
     words = Words(block["text"])
     hashes = _caseless_hashes(words)
-    stretches = _Stretches(words, hashes)
-    digests, uses = np.unique(np.append(span_hashes(hashes, *_lines(words)), stretches.digests), return_counts=True)
-    first, stop = stretches.surroundings
+    anchors, (first, stop) = _anchors(words, hashes)
     # Longer surroundings hold their anchor twice, so their passages may repeat each other.
-    found = span_hashes(hashes, first, stop).view(np.int64) * (stop - first <= 2 * PASSAGE_WORDS - STRETCH_WORDS)
-    places = np.searchsorted(digests, stretches.anchors)
+    twice = stop - first > 2 * PASSAGE_WORDS - STRETCH_WORDS
+    mentions = np.concatenate([span_hashes(hashes, *_lines(words)), anchors, anchors[twice]])
+    digests, uses = np.unique(mentions, return_counts=True)
+    found = span_hashes(hashes, first, stop).view(np.int64) * ~twice
+    places = np.searchsorted(digests, anchors)
     around, no_anchor = np.zeros(len(digests), np.int64), np.ones(len(digests), bool)
     around[places], no_anchor[places] = found, False
     around[places[around[places] != found]] = 0
@@ -119,12 +121,11 @@ def _block_units(recurring: Broadcast[Sieve], block: pa.RecordBatch) -> pa.Recor
     block = block.filter(run_starts(block["rank"].to_numpy(), block["checksum"].to_numpy()))
     words = Words(block["text"])
     hashes = _caseless_hashes(words)
-    stretches = _Stretches(words, hashes)
-    short = np.hstack([_lines(words), [stretches.first, stretches.first + STRETCH_WORDS]])
-    recurs, varies = recurring.value.passes(stretches.anchors), recurring.value.passes(~stretches.anchors)
-    first, stop = stretches.surroundings[:, recurs & varies]
+    anchors, surroundings = _anchors(words, hashes)
+    recurs, varies = recurring.value.passes(anchors), recurring.value.passes(~anchors)
+    first, stop = surroundings[:, recurs & varies]
     passages = ranges(first, stop - first - PASSAGE_WORDS + 1)
-    first, stop = np.hstack([short, stretches.surroundings[:, recurs & ~varies], [passages, passages + PASSAGE_WORDS]])
+    first, stop = np.hstack([_lines(words), surroundings[:, recurs & ~varies], [passages, passages + PASSAGE_WORDS]])
     digest = span_hashes(hashes, first, stop).view(np.int64)
     possible = recurring.value.passes(digest) | (stop - first >= PASSAGE_WORDS)
     digest, first, stop = digest[possible], first[possible], stop[possible]
@@ -132,7 +133,7 @@ def _block_units(recurring: Broadcast[Sieve], block: pa.RecordBatch) -> pa.Recor
     digest, first, stop = digest[order], first[order], stop[order]
     doc = np.repeat(np.arange(len(block)), words.counts)[first]
 
-    # In periodic text a stretch recurs inside its own first occurrence, which must stay whole.
+    # In periodic text a passage recurs inside its own first occurrence, which must stay whole.
     leading = run_starts(digest, doc)
     apart = leading | (first >= np.minimum(stop, first + PASSAGE_WORDS)[leading][np.cumsum(leading) - 1])
     settled = ~run_starts(digest)
@@ -164,39 +165,17 @@ def _lines(words: Words) -> np.ndarray:
     return np.stack([breaks[:-1], breaks[1:]])
 
 
-class _Stretches:
-    """The chosen stretches, as `first` words and `digests`.
-
-    `anchors` has the digest of each anchor, and `surroundings` their first word above the word after their last.
-    """
-
-    def __init__(self, words: Words, hashes: np.ndarray):
-        first = ranges(words.offsets[:-1], np.maximum(words.counts - STRETCH_WORDS + 1, 0))
-        opens, closes = (
-            pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)[words.codes]
-            for pattern in (r"^\p{Lu}", r"[.!?]$")
-        )
-        digests = span_hashes(hashes, first, first + STRETCH_WORDS)
-        winnowed, passages, smallest = _winnowed(digests, first)
-        chosen = opens[first] | closes[first + STRETCH_WORDS - 1] | winnowed
-        self.first, self.digests = first[chosen], digests[chosen]
-        starts = run_starts(smallest, passages - np.arange(len(passages)))
-        self.anchors = smallest[starts]
-        self.surroundings = np.stack([passages[starts], passages[np.roll(starts, -1)] + PASSAGE_WORDS])
-
-
-def _winnowed(digests: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marks the stretches whose digest is the smallest in some passage; each passage's first word, and that digest."""
-    reach = PASSAGE_WORDS - STRETCH_WORDS
-    windows = max(len(digests) - reach, 0)
-    least = digests[:windows].copy()
-    for shift in range(1, reach + 1):
-        np.minimum(least, digests[shift : shift + windows], out=least)
-    in_one_text = first[reach:] - first[:windows] == reach
-    marked = np.zeros(len(digests), bool)
-    for shift in range(reach + 1):
-        marked[shift : shift + windows] |= in_one_text & (digests[shift : shift + windows] == least)
-    return marked, first[:windows][in_one_text], least[in_one_text]
+def _anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The digest of each anchor, and the first word of its surroundings above the word after their last."""
+    passages = ranges(words.offsets[:-1], np.maximum(words.counts - PASSAGE_WORDS + 1, 0))
+    first = np.arange(max(len(words) - STRETCH_WORDS + 1, 0))
+    digests = span_hashes(hashes, first, first + STRETCH_WORDS)
+    least = digests.copy()
+    for shift in range(1, PASSAGE_WORDS - STRETCH_WORDS + 1):
+        np.minimum(least[:-shift], digests[shift:], out=least[:-shift])
+    smallest = least[passages]
+    starts = run_starts(smallest, passages - np.arange(len(passages)))
+    return smallest[starts], np.stack([passages[starts], passages[np.roll(starts, -1)] + PASSAGE_WORDS])
 
 
 def _cut_texts(texts: pa.Array, spans: pa.ListArray, min_words: int) -> pa.StructArray:

@@ -1,9 +1,10 @@
 import random
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from snapferry.llm.passages import PASSAGE_WORDS, STRETCH_WORDS, remove_repeats
+from snapferry.llm.passages import PASSAGE_WORDS, remove_repeats
 from snapferry.llm.queries import deduplicated_passages, read_corpus_table
 from tests.llm.support import ODD_TEXTS, prose, words_of
 from tests.support import bag, by_key, table
@@ -48,7 +49,7 @@ def test_passages_pasted_into_lines_are_found(uncoalesced):
     assert all(found[n].text == rows[n][1] for n in [0, *range(40, 80)])
     assert all(found[n].text.count(" ") in range(87, 90) and sentences[:40] not in found[n].text for n in range(1, 40))
     lost = [len(words_of(rows[n][1])) - len(words_of(found[n].text)) for n in range(80, 120)]
-    assert all(STRETCH_WORDS <= count <= PASSAGE_WORDS + 2 for count in lost)
+    assert all(PASSAGE_WORDS <= count <= PASSAGE_WORDS + 2 for count in lost)
 
 
 @pytest.mark.parametrize("full_sieve", [False, True])
@@ -64,12 +65,38 @@ def test_a_repeat_that_starts_and_ends_inside_sentences_goes_whole(uncoalesced,
     assert bag(found.select("doc_id", "text")) == bag([rows[0], *((n, f"before{n} after{n}") for n in range(1, 40))])
 
 
+@pytest.mark.parametrize("min_words", [1, 5])
+def test_exactly_the_spans_of_the_plain_definition_are_cut(uncoalesced, min_words):
+    chance = random.Random(9)
+    source, lines = prose(chance, 3000).split(), [prose(chance, size) for size in (1, 2, 4, 5, 9, 70)]
+
+    def part():
+        start = chance.randrange(2900)
+        pasted = " ".join(source[start : start + chance.choice((20, 35, 49, 50, 51, 90))])
+        return chance.choice((f" {pasted} ", f" {pasted} ", f"\n{chance.choice(lines)}\n")) + prose(chance, 12)
+
+    texts, seen, expected = ["".join(part() for _ in range(5)) for _ in range(60)], set(), []
+    for text in texts:
+        words, cut = words_of(text.lower()), set()
+        line_ends = accumulate((len(words_of(line)) for line in text.split("\n")), initial=0)
+        passages = ((at, at + PASSAGE_WORDS) for at in range(len(words) - PASSAGE_WORDS + 1))
+        for start, end in sorted({*pairwise(line_ends), *passages}):
+            cut.update(range(start, end) if (unit := tuple(words[start:end])) in seen else ())
+            seen.add(unit)
+        runs = (list(run) for is_cut, run in groupby(range(len(words)), cut.__contains__) if is_cut)
+        expected.append([[run[0], run[-1] + 1] for run in runs if len(run) >= min_words])
+
+    found = sorted(remove_repeats(table(uncoalesced, SCHEMA, enumerate(texts)), min_words=min_words).collect())
+    spans = [[[len(words_of(texts[n][:edge])) for edge in span] for span in removed] for n, _, removed, _ in found]
+    assert spans == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     twin = "these two rows are the very same"
     rows = [*enumerate(ODD_TEXTS), (9, twin), (9, twin), (None, twin)]
     docs = table(spark, SCHEMA, rows).withColumns({name: F.lit("mine") for name in ("rank", "spans", "row", "removed")})
     found = remove_repeats(docs)
-    periodic = " ".join(["word"] * STRETCH_WORDS)
+    periodic = " ".join(["word"] * PASSAGE_WORDS)
     expected = [(doc_id, {5: periodic, None: ""}.get(doc_id, text), *["mine"] * 3) for doc_id, text in rows]
     assert found.columns == [*docs.columns, "removed_chars"]
     assert bag(found.drop("removed", "removed_chars")) == bag(expected)
