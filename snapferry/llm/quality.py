@@ -7,10 +7,11 @@ judging a document needs no shuffle.
 
 from __future__ import annotations
 
+import json
 import math
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -51,7 +52,9 @@ class Reference:
 class QualityRules:
     """When a document is rejected. Distances lie between 0 and 1.
 
-    Short texts diverge by chance, so each distance counts only from a minimum length on.
+    Short texts diverge by chance, so each distance counts only from a minimum length on. A text whose `lang` is null
+    or has no reference is held against the nearest one. That also rejects good prose in a language too rare to have
+    a reference, unless `spare_unknown_languages` exempts such texts from the test of their words.
     """
 
     min_words: int = 50
@@ -60,6 +63,7 @@ class QualityRules:
     class_min_chars: int = 200
     max_word_distance: float = 0.3
     word_min_words: int = 150
+    spare_unknown_languages: bool = False
 
 
 def fit_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10) -> list[Reference]:
@@ -67,7 +71,7 @@ def fit_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10)
 
     All texts count, each alike whatever its length, and so do all words. Class shares are medians, and a common word
     must be in `_COMMON_WORD_SPREAD` of the texts, so neither one huge piece of junk nor a large group of copies can
-    make the rest look foreign.
+    make the rest look foreign. Equally widespread words rank alphabetically, and no rows give no references.
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where("text != ''")
     measured = texts.where("lang IS NOT NULL").select("lang", _once(_character_counts(F.col("text"))).alias("chars"))
@@ -125,11 +129,12 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
     - n_dup_lines: lines that have a word and equal an earlier line
     - n_repeat_words: words in a run of three that occurs more than once
     - base_failed: too few words, or too many repeated ones
-    - class_distance, word_distance: the distance to the nearest reference, so a wrong `lang` does no harm
+    - class_distance, word_distance: the distance to the reference of the text's `lang` if that is within the rules'
+      limit, else to the nearest one, so a wrong `lang` does no harm
     - kept: neither base_failed nor, where the text is long enough to tell, too distant
 
-    A null text is empty, and so fails. A text whose `lang` has no common words is not judged by its words, and
-    without references both distances are null. Rows are judged one by one, repeated ones alike.
+    A null text is empty, and so fails. Without references both distances are null. Rows are judged one by one,
+    repeated ones alike, and no rows give no rows.
     """
     judged = _judged(docs, references, rules)
     row = F.col("row")
@@ -162,6 +167,7 @@ def _distance(overlap: Column) -> Column:
 def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRules) -> DataFrame:
     """Each input row as the struct `row`, beside the struct `verdict`."""
     text, words, chars = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("chars")
+    lang, worded = F.col("row.lang").cast("string"), [one for one in references if one.words]
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     measures = F.struct(
         F.size(words).cast("bigint").alias("n_words"),
@@ -169,8 +175,8 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
         chars.symbol.cast("bigint").alias("n_symbols"),
         _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
         _repeat_words(F.col("runs"), F.col("numbers")).cast("bigint").alias("n_repeat_words"),
-        _class_distance(chars, references).alias("class_distance"),
-        _word_distance(words, [one for one in references if one.words]).alias("word_distance"),
+        _class_distance(chars, lang, references, rules.max_class_distance).alias("class_distance"),
+        _word_distance(words, lang, worded, rules.max_word_distance).alias("word_distance"),
     )
 
     found = F.col("found")
@@ -179,8 +185,9 @@ def _judged(docs: DataFrame, references: Sequence[Reference], rules: QualityRule
     )
     odd_classes = (found.word_chars >= rules.class_min_chars) & (found.class_distance > rules.max_class_distance)
     odd_words = (found.n_words >= rules.word_min_words) & (found.word_distance > rules.max_word_distance)
-    has_reference = F.col("row.lang").cast("string").isin([one.lang for one in references if one.words])
-    kept = ~F.coalesce(base_failed | odd_classes | (odd_words & has_reference), F.lit(False))
+    if rules.spare_unknown_languages:
+        odd_words &= lang.isin([one.lang for one in worded])
+    kept = ~F.coalesce(base_failed | odd_classes | odd_words, F.lit(False))
     return (
         docs.select(F.struct("*").alias("row"))
         .select("row", _once(_words(text)).alias("words"))
@@ -245,44 +252,50 @@ def _share(chars: Column, name: str) -> Column:
     return chars[name] / chars.all
 
 
-def _matrix(rows: Iterable[Iterable[float]]) -> Column:
-    lists = (", ".join(f"{value!r}D" for value in row) for row in rows)
-    return F.expr(f"array({', '.join(f'array({values})' for values in lists)})").cast("array<array<double>>")
+def _constant(value: object, data_type: str) -> Column:
+    """A nested value as one literal, so that the plan does not grow with it."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _class_distance(chars: Column, references: Sequence[Reference]) -> Column:
+def _own_or_nearest(usual: Column, lang: Column, limit: float, distance: Callable[[Column], Column]) -> Column:
+    """The `distance` to the entry of `lang` in the map `usual`. Only beyond the limit are the others tried."""
+    own = _let(F.try_element_at(usual, lang), lambda entry: F.when(entry.isNotNull(), distance(entry)))
+    nearest = F.array_min(F.transform(F.map_values(usual), lambda entry: distance(entry)))
+    return _let(own, lambda own: F.when(own <= limit, own).otherwise(nearest))
+
+
+def _class_distance(chars: Column, lang: Column, references: Sequence[Reference], limit: float) -> Column:
     shares = F.array(*(_share(chars, name) for name in CHARACTER_CLASSES))
-    usual = _matrix(reference.class_shares for reference in references)
-    return F.when(chars.all > 0, F.array_min(F.transform(usual, lambda usual: jensen_shannon(shares, usual))))
+    usual = _constant({one.lang: one.class_shares for one in references}, "map<string, array<double>>")
+    return F.when(chars.all > 0, _own_or_nearest(usual, lang, limit, lambda entry: jensen_shannon(shares, entry)))
 
 
-def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
+def _word_distance(words: Column, lang: Column, references: Sequence[Reference], limit: float) -> Column:
     """Each histogram has a bin for every common word of the reference, and one for all other words."""
-    shares = [dict(zip(reference.words, reference.word_shares, strict=True)) for reference in references]
-    vocabulary = sorted(set().union(*shares))
-    usual = _matrix([of_language.get(word, 0.0) for of_language in shares] for word in vocabulary)
-    usual_rests = _matrix([[max(1 - sum(of_language.values()), 0.0) for of_language in shares]])[0]
+    entries = {
+        one.lang: {"shares": dict(zip(one.words, one.word_shares, strict=True)), "rest": 1 - sum(one.word_shares)}
+        for one in references
+    }
+    usual = _constant(entries, "map<string, struct<shares: map<string, double>, rest: double>>")
 
     def filled_bins(common: Column) -> Column:
         def of_word(word: Column) -> Column:
             share = (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
-            place = F.array_position(F.lit(vocabulary).cast("array<string>"), word).cast("int")
-            return F.struct(share.alias("share"), F.element_at(usual, place).alias("usual"))
+            return F.struct(word.alias("word"), share.alias("share"))
 
         return F.transform(F.array_distinct(common), of_word)
 
-    def distances(bins: Column) -> Column:
-        def to_reference(usual_rest: Column, place: Column) -> Column:
-            def overlap(own: Column) -> Column:
-                listed = F.aggregate(own, F.lit(0.0), lambda total, one: total + _overlap(one.share, one.usual[place]))
-                return listed + _let(1 - _total(own.share), lambda rest: _overlap(rest, usual_rest))
-
-            return _distance(_let(F.filter(bins, lambda one: one.usual[place] > 0.0), overlap))
+    def distance(bins: Column, entry: Column) -> Column:
+        def overlap(own: Column) -> Column:
+            listed = _total(F.transform(own, lambda one: _overlap(one.share, F.element_at(entry.shares, one.word))))
+            return listed + _let(1 - _total(own.share), lambda rest: _overlap(rest, F.greatest(entry.rest, F.lit(0.0))))
 
-        return F.transform(usual_rests, to_reference)
+        return _distance(_let(F.filter(bins, lambda one: F.map_contains_key(entry.shares, one.word)), overlap))
 
-    common = F.filter(words, lambda word: word.isin(vocabulary))
-    return F.when(F.size(words) > 0, F.array_min(_let(_let(common, filled_bins), distances)))
+    vocabulary = sorted({word for one in references for word in one.words})
+    bins = _let(F.filter(words, lambda word: word.isin(vocabulary)), filled_bins)
+    found = _let(bins, lambda bins: _own_or_nearest(usual, lang, limit, lambda entry: distance(bins, entry)))
+    return F.when(F.size(words) > 0, found)
 
 
 def _after(values: Column, skipped: int) -> Column:

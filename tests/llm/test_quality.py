@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from snapferry.llm.quality import drop_low_quality, fit_references, jensen_shannon, judge_quality
+from snapferry.llm.quality import QualityRules, drop_low_quality, fit_references, jensen_shannon, judge_quality
 from snapferry.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
 from tests.support import bag, table
@@ -52,7 +52,38 @@ def test_divergent_texts_go_and_prose_stays(spark):
     junk = [None, text.upper(), text.replace(" ", "### "), " ".join(word for word in text.split() if len(word) > 5)]
     clashing = {name: F.lit(1) for name in ("words", "row", "verdict", "kept")}
     docs = table(spark, DOCUMENTS, good + documents(enumerate(junk, 100))).withColumns(clashing)
-    assert bag(drop_low_quality(docs, fit_references(docs))) == bag((*row, 1, 1, 1, 1) for row in good)
+    references, sparing = fit_references(docs), QualityRules(spare_unknown_languages=True)
+    assert bag(drop_low_quality(docs, references, sparing)) == bag((*row, 1, 1, 1, 1) for row in good)
+    assert bag(drop_low_quality(docs, references)) == bag((*row, 1, 1, 1, 1) for row in good if row[2] != "xx")
+
+
+def test_distances_and_verdicts_equal_plain_ones_whatever_the_label(spark):
+    def distance(one, other):
+        parts = (a * math.log2(2 * a / (a + b)) / 2 for a, b in zip(one + other, other + one, strict=True) if a > 0)
+        return math.sqrt(sum(parts))
+
+    def class_distance(text, reference):
+        tests = (str.isspace, str.islower, str.isupper, str.isdigit, ".".__eq__, "#".__eq__)
+        return distance([sum(map(test, text)) / len(text) for test in tests], reference.class_shares)
+
+    def word_distance(text, reference):
+        shares = [text.split().count(word) / len(text.split()) for word in reference.words]
+        return distance([*shares, 1 - sum(shares)], [*reference.word_shares, 1 - sum(reference.word_shares)])
+
+    def judged(measure, limit, text, lang):
+        found = {reference.lang: measure(text, reference) for reference in references}
+        return found[lang] if found.get(lang, 1) <= limit else min(found.values())
+
+    chance = random.Random(11)
+    good = [row for lang in ("en", "de") for row in documents([(n, prose(chance, 200, lang)) for n in range(12)], lang)]
+    references, text = fit_references(table(spark, DOCUMENTS, good)), prose(chance, 600)
+    long_words = [word for word in text.split() if len(word) > 5]
+    texts = [text, text.upper(), text.replace(" ", "#7 "), " ".join(long_words), " ".join(long_words[:100])]
+    rows = [row for lang in ("en", "de", "zz", None) for row in documents(enumerate(texts), lang)]
+    for row in judge_quality(table(spark, DOCUMENTS, rows), references).collect():
+        assert row.class_distance == pytest.approx(judged(class_distance, 0.2, row.text, row.lang), abs=1e-6)
+        assert row.word_distance == pytest.approx(judged(word_distance, 0.3, row.text, row.lang), abs=1e-6)
+        assert row.kept == (row.doc_id in (0, 4))
 
 
 def test_a_language_with_a_tiny_share_of_the_rows_is_judged_by_its_words(spark):
