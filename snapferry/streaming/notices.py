@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapferry.fleet.polls import Poll
 from snapferry.fleet.schema import ANNOUNCED_IN, SYNC_NOTICE
-from snapferry.sources.deliveries import stream_table
+from snapferry.sources.deliveries import UnreadableFile, stream_table
 from snapferry.sources.files import Journal
 from snapferry.sources.parquet import has_table
 from snapferry.streaming.landing import drain
@@ -68,8 +68,11 @@ class Notices:
 
     def _add_slices(self, slices: DataFrame, _batch_id: int) -> None:
         totals = [F.sum(column).alias(table) for table, column in ANNOUNCED_IN.items()]
-        polls = slices.distinct().groupBy("poll_no").agg(F.max("polled_at").alias("polled_at"), *totals)
+        whole = F.expr(f"count(*) = count({', '.join(SYNC_NOTICE.columns)}) AS whole")
+        polls = slices.distinct().groupBy("poll_no").agg(F.max("polled_at").alias("time"), whole, *totals).collect()
+        if not all(row.whole for row in polls):
+            raise UnreadableFile(f"{SYNC_NOTICE.name} has nulls, which would announce too few rows")
         last = self.last_number()
-        for row in sorted(polls.collect()):
+        for row in sorted(polls):
             if last is None or row.poll_no > last:
-                self.add(Notice(Poll(row.poll_no, row.polled_at), {table: row[table] for table in ANNOUNCED_IN}))
+                self.add(Notice(Poll(row.poll_no, row.time), {table: row[table] for table in ANNOUNCED_IN}))

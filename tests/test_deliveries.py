@@ -116,6 +116,15 @@ def test_a_file_that_lacks_a_column_is_named_and_times_no_poll_out(site):
     assert site.outcomes() == []
 
 
+def test_a_notice_without_a_count_announces_nothing(site):
+    site.deliver("first", POLL_USER, polled(1, [account(1)]))
+    site.announce("first", (1, 1, 0, 0), (1, None, 0, 0))
+    with pytest.raises(StreamingQueryException):
+        site.service().run_once()
+    assert "sync_notice has nulls" in site.run_log.status()["held_up"]["landing_error"]
+    assert site.outcomes() == []
+
+
 def test_a_stuck_poll_times_out_across_restarts_and_its_late_rows_change_nothing(site, monkeypatch):
     site.deliver("first", POLL_USER, [*polled(1, [account(1), account(1), account(1)]), *polled(2, [account(2)])])
     for name in ("first", "repeated"):

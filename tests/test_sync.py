@@ -84,10 +84,10 @@ def test_one_bad_value_leaves_all_tables_as_they_were(spark, target, accounts, d
 def test_a_run_that_stops_midway_can_be_repeated(spark, target, monkeypatch):
     source, before, write = source_of(spark, ACCOUNTS[:2], DEVICES, GRANTS), target.current().number, Draft.replace
 
-    def fail_on_factors(draft, spec, rows):
+    def fail_on_factors(draft, spec, *arguments):
         if spec is MFA_FACTOR:
             raise OSError("executor lost")
-        return write(draft, spec, rows)
+        return write(draft, spec, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="executor lost"):
         patch.setattr(Draft, "replace", fail_on_factors)
