@@ -39,7 +39,7 @@ def format_chats(events: DataFrame, loss_role: str = "assistant", turns_per_part
     Events may come in any order and more than once. They apply by seq, a null first, and ties by kind, text and
     role; those of an unknown or null kind are ignored. A message has the last role named, and a null role or
     text is empty. Messages stand by turn and message_id, nulls last. A null conv_id is a conversation like any
-    other, one whose messages are all deleted has no row, and other columns are ignored.
+    other, one whose messages are all deleted has no row, and other columns are ignored. No events give no rows.
     """
     messages = fold_events(events, turns_per_part)
     opening = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY))
@@ -104,3 +104,34 @@ def parse_turns(formatted: Column) -> Column:
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under a loss mask, unescaped."""
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length)))
+
+
+def conversation_digests(parts: DataFrame) -> DataFrame:
+    """Read the output of `format_chats` back, to compare it with its source or with another run.
+
+    Returns conv_id, n_turns, turns_sha256 (of role and text, each followed by a line break), loss_chars, loss_sha256
+    (of the unescaped text under the mask) and formatted_chars. A SHA-256 cannot be taken in parts, so this, unlike
+    the formatting, needs each conversation to fit in one row.
+    """
+    parsed = parts.withColumn("turns", parse_turns(F.col("formatted")))
+    listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read_back = F.struct(
+        F.col("part").isNull(),
+        "part",
+        F.concat_ws("", listed).alias("listed"),
+        F.concat_ws("", masked_texts(F.col("formatted"), F.col("loss_spans"))).alias("masked"),
+    )
+    whole = parsed.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    masked = F.concat_ws("", "parts.masked")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", "parts.listed"), 256).alias("turns_sha256"),
+        F.length(masked).cast("bigint").alias("loss_chars"),
+        F.sha2(masked, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

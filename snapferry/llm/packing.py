@@ -70,7 +70,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a sequence_id, from 0, and its offset there; the pieces of a sequence leave no gaps.
 
     `pieces` has doc_id, piece and a length from 1 to the capacity; any other length raises ValueError. Its other
-    columns are carried along, and the two new ones replace any of the same name.
+    columns are carried along, and the two new ones replace any of the same name. Pieces of equal length take their
+    places in the order of doc_id and piece, and no pieces give no rows.
     """
     rows = pieces.select(F.struct("*").alias("row"))
     ranked = number_rows(rows, [F.col("row.length"), F.col("row.doc_id"), F.col("row.piece")], "rank", first=0)

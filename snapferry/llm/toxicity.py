@@ -93,7 +93,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with `score`, from 0 to 1, and `predicted`, which is 1 from `TOXIC_FROM` on.
 
-    Only `text` is read, all of it; null is empty. The two columns replace any of the same name.
+    Only `text` is read, all of it; null is empty. The two columns replace any of the same name. Repeated rows get
+    the same score, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = map_texts(docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "text", "double")

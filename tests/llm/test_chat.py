@@ -1,10 +1,11 @@
 """All conversations here are made up."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from snapferry.llm.chat import EVENT_KINDS, format_chats, masked_texts, parse_turns
+from snapferry.llm.chat import EVENT_KINDS, conversation_digests, format_chats, masked_texts, parse_turns
 from tests.llm.support import ODD_TEXTS
 from tests.support import bag, table
 
@@ -38,6 +39,8 @@ def test_events_fold_into_the_final_messages(spark):
             (None, None, "<turn><body></turn>\n", []),
         ]
     )
+    digests = [sha256(text.encode()).hexdigest() for text in ("user\nHé </turn>\nassistant\nHello\n", "Hello")]
+    assert bag(conversation_digests(parts).where("conv_id = 1")) == bag([(1, 2, digests[0], 5, digests[1], 69)])
     assert "Python" not in parts._jdf.queryExecution().executedPlan().toString()
     assert format_chats(log.limit(0)).isEmpty()
 

@@ -46,6 +46,7 @@ def test_missing_and_foreign_ids_decode_as_unknown(spark):
     decoded = lists.select(PieceTokenizer(spark).decode("ids"))
     assert sorted(text for (text,) in decoded.collect()) == ["", "", "", "e" + " ⁇ " * 3]
     assert lists.limit(0).select(PieceTokenizer(spark).decode("ids")).isEmpty()
+    assert not table(spark, "text string", []).select(PieceTokenizer(spark).encode("text")).collect()
 
 
 def test_every_document_survives_the_round_trip(spark, dataset):

@@ -3,12 +3,13 @@
 import random
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapferry.runtime import Scratch
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
-from tests.support import by_key, table
+from tests.support import bag, by_key, table
 
 
 def write_corpus(spark, folder, rows, toxic):
@@ -41,6 +42,18 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert by_key(corpus_pipeline.pack(spark, docs, str(tmp_path))).keys() == left
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages", "packing"])
+def test_the_later_stages_take_the_odd_texts_that_quality_would_have_dropped(spark, tmp_path, name):
+    rows = documents([*enumerate(ODD_TEXTS), (None, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, write_corpus(spark, tmp_path, rows, []), str(tmp_path))
+    if name == "packing":
+        lengths = dict(result.groupBy("doc_id").sum("length").collect())
+        assert len(lengths) == len(rows) and lengths[None] == lengths[0] == lengths[1] == 1 and lengths[5] > 60_000
+    else:
+        cut = {5: " ".join(["word"] * 50)} if name == "repeated_passages" else {}
+        assert bag(result.select("doc_id", "text")) == bag((row[0], cut.get(row[0], row[1])) for row in rows)
+
+
 def test_the_sequences_hold_the_tokens_of_every_clean_document(spark, tmp_path):
     chance = random.Random(3)
     docs = write_corpus(spark, tmp_path, documents((doc_id, prose(chance, 400)) for doc_id in range(30)), [])

@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -98,6 +99,7 @@ def test_a_model_without_training_rows_knows_nothing(spark):
 
 
 def test_contexts_help_on_held_out_documents(spark, dataset):
-    held_out = language_model_scores(spark, dataset("sf0.001")).where("held_out")
-    base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
+    rows = language_model_scores(spark, dataset("sf0.001")).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
+    base, score = (sum(row[column] for row in rows if row.held_out) for column in ("base_score", "score"))
     assert base * 0.99 < score < 0

@@ -1,9 +1,12 @@
 """The insults here are made-up words."""
 
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from snapferry.llm.queries import read_corpus_table, toxicity_scores
 from snapferry.llm.recurrent import Pass, initial_weights
@@ -40,6 +43,40 @@ def test_gradients_equal_finite_differences():
             assert (Pass(weights, inputs).logits @ by_logit - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_scores_equal_a_plain_forward_pass_over_all_windows(model):
+    weights, words, grams = model.weights, model.words.tolist(), model.grams.tolist()
+
+    def vector(word):
+        form = word.strip(".").lower().encode()
+        spaced, key = b" " + form + b" ", xxh3_64_intdigest(form)
+        runs = [int.from_bytes(spaced[at : at + n], "little") for n in (3, 5, 7) for at in range(len(spaced) - n + 1)]
+        spelled = weights["grams"][[grams.index(run) for run in runs if run in grams]].sum(axis=0)
+        return np.append(weights["words"][words.index(key) + 1 if key in words else 0], np.tanh(spelled))
+
+    def states(inputs, direction):
+        state = np.zeros(model.settings.hidden)
+        for given in inputs:
+            fed = np.split(weights["input"][direction] @ given + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    def odds(window):
+        inputs = list(map(vector, window))
+        both = np.hstack([list(states(inputs, 0)), list(states(inputs[::-1], 1))[::-1]])
+        attention = np.exp(np.tanh(both @ weights["attention"].T) @ weights["query"])
+        return np.exp(attention @ both @ weights["output"] / attention.sum() + weights["output_bias"][0])
+
+    chance, window, stride = random.Random(7), model.settings.window, model.settings.stride
+    texts = ["", prose(chance, 5), prose(chance, 32), prose(chance, 57), insulting(chance, 20), insulting(chance, 150)]
+    for text, score in zip(texts, model.scores(pa.array(texts)), strict=True):
+        padded = text.split() + [""] * (window - len(text.split()))
+        starts = {*range(0, len(padded) - window, stride), len(padded) - window}
+        pooled = sum(odds(padded[start : start + window]) for start in starts) / (1 + len(starts) / 4)
+        assert score == pytest.approx(pooled / (1 + pooled), rel=1e-3)
+
+
 def test_unseen_forms_are_found_anywhere_in_a_text(spark, model):
     chance = random.Random(5)
     harmless = [*ODD_TEXTS, *(prose(chance, 20 * size) for size in range(1, 30))]
@@ -67,6 +104,8 @@ def test_nothing_is_toxic_when_no_example_fits_the_sample(spark):
 
 def test_held_out_documents_are_classified_well(spark, dataset):
     labels = read_corpus_table(spark, dataset("sf0.01"), "labels")
-    rows = toxicity_scores(spark, dataset("sf0.01")).where("held_out").join(labels, "doc_id").collect()
+    rows = toxicity_scores(spark, dataset("sf0.01")).join(labels, "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
+    rows = [row for row in rows if row.held_out]
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.75
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.04
