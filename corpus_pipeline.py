@@ -28,22 +28,35 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network trained on the folder's labels finds toxic. Null texts are not."""
+    """Drop the documents that a network trained on the folder's labels finds toxic.
+
+    Null and empty texts are not toxic. Repeated rows stay or go together, and no rows give no rows.
+    """
     return drop_toxic(docs, toxicity_model(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short (null and empty ones too), repetitive, or unlike any of their languages."""
+    """Drop the documents that are short (null and empty ones too), repetitive, or unlike any of their languages.
+
+    Repeated rows stay or go together, and no rows give no rows.
+    """
     return drop_low_quality(docs, fit_references(docs))
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near duplicates, and one of the rows that repeat."""
+    """Keep the lowest doc_id of each group of near duplicates, and one of the rows that repeat.
+
+    Null and empty texts, and rows without a doc_id, are duplicates of nothing and stay. No rows give no rows.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines and passages, and bring n_chars up to date. A document that loses all its text goes."""
+    """Cut out repeated lines and passages, and bring n_chars up to date. A document that loses all its text goes.
+
+    Null and empty texts stay as they are. A null doc_id ranks last, repeated rows are cut alike, and no rows give no
+    rows.
+    """
     cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     n_chars = F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -51,7 +64,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 4096; a null text has just its end token."""
+    """Place every row's tokens in sequences of at most 4096; a null or empty text has just its end token.
+
+    Repeated rows are each placed, and no rows give no rows.
+    """
     return packing_index(docs)
 
 
