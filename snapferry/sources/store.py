@@ -142,7 +142,8 @@ class Draft(Version):
         The rows are written as they lie, so for a `layout` they should have been shuffled to suit it.
         """
         folders, measured = self._write(spec, rows, layout)
-        if not folders:
+        if layout and not measured["rows"]:
+            # Only a plain write leaves a file with the schema when there are no rows.
             return self.replace(spec, empty_table(self.store.spark, spec))
         self._declare(spec, folders, layout)
         if spec.is_serial:
