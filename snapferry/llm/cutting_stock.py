@@ -2,9 +2,10 @@
 
 A pattern is a way to fill one sequence. The program asks how often to use each pattern so that every length's
 demand is covered by the fewest sequences. It has far too many patterns to list, so it is solved by multiplicative
-weights: each length has a price that falls exponentially as its demand gets covered, and the next pattern is the
-most valuable one at these prices, which is a knapsack problem. The work depends on the capacity, not on the
-number of pieces.
+weights. Each length has a price, at first its tokens. A round covers the demand with the most valuable patterns at
+these prices, each found as a knapsack problem. Lengths that were left to poor patterns then have their prices
+multiplied up, and the others down. Any prices also prove a lower bound, so the rounds stop once the best cover is
+close to it. The work depends on the capacity, not on the number of pieces.
 """
 
 from __future__ import annotations
@@ -22,22 +23,41 @@ Plan = Counter[Pattern]
 _PHASES = 4
 # The fractional solution is found in multiples of one over this.
 _RESOLUTION = 2
-# A length's price per token falls by the factor exp(-_PRICE_FALL) while its demand gets covered.
+# Within a round, a length's price falls by the factor exp(-_PRICE_FALL) while its demand gets covered.
 _PRICE_FALL = 0.02
 _REPRICINGS = 6
+# The rounds end within this share of the bound, or one sequence. Their number is limited, and so is their work.
+_TOLERANCE, _MOST_ROUNDS, _MOST_LENGTH_ROUNDS = 0.002, 60, 20_000
+_LEARNING_RATE = 2.0
 
 
 def plan_sequences(demand: np.ndarray) -> Plan:
     """Patterns that hold exactly `demand[n]` pieces of each length n from 1 up to the capacity, the last index.
 
-    The fractional solution is rounded down, and what this leaves is covered in whole steps at renewed prices.
+    The fractional solution is rounded down, and what this leaves is covered in whole steps at its prices.
     """
-    fractional = _cover(demand * _RESOLUTION)
+    fractional, prices, _ = solve_program(demand * _RESOLUTION)
     plan = +Counter({pattern: amount // _RESOLUTION for pattern, amount in fractional.items()})
-    plan += _cover(demand - pieces_in(plan, len(demand) - 1))
+    plan += _cover(demand - pieces_in(plan, len(demand) - 1), prices)
     return min(plan, *(_tightened(plan, len(demand) - 1, donors) for donors in (0, 1, 4)), key=Counter.total)
 
 
+def solve_program(demand: np.ndarray, rate: float = _LEARNING_RATE) -> tuple[Plan, np.ndarray, float]:
+    """The best cover that the rounds find, its prices, and a lower bound on the program's optimum."""
+    prices, covers, bound = np.arange(len(demand), dtype=float), [], 0.0
+    for _ in range(min(_MOST_ROUNDS, _MOST_LENGTH_ROUNDS // (np.count_nonzero(demand) + 1) + 1)):
+        covers.append((plan := _cover(demand, prices), prices))
+        best = _Knapsack(np.where(demand > 0, prices, -np.inf)).solve() or 1.0
+        bound = max(bound, demand @ prices / best)
+        if min(cover.total() for cover, _ in covers) <= (1 + _TOLERANCE) * bound + _RESOLUTION:
+            break
+        shortfalls = np.zeros(len(demand))
+        for pattern, amount in plan.items():
+            np.add.at(shortfalls, list(pattern), amount * (1 - prices[list(pattern)].sum() / best))
+        prices = prices * np.exp(rate / np.sqrt(len(covers)) * shortfalls / np.maximum(demand, 1))
+    return *min(covers, key=lambda cover: cover[0].total()), bound
+
+
 def pieces_in(plan: Plan, capacity: int) -> np.ndarray:
     counts = [0] * (capacity + 1)
     for pattern, amount in plan.items():
@@ -89,10 +109,10 @@ def _tightened(plan: Plan, capacity: int, donors: int) -> Plan:
     return plan - loose + best_fit(pieces_in(loose, capacity))
 
 
-def _cover(demand: np.ndarray) -> Plan:
+def _cover(demand: np.ndarray, prices: np.ndarray) -> Plan:
     """Cover the demand exactly, in whole amounts. In each phase, every length catches up, the longest first."""
     left, lengths = demand.tolist(), np.flatnonzero(demand)[::-1].tolist()
-    knapsack, plan = _Knapsack(np.where(demand > 0, np.arange(len(demand)), -np.inf)), Counter()
+    knapsack, plan = _Knapsack(np.where(demand > 0, prices, -np.inf)), Counter()
     steps = (-(-demand // _PHASES)).tolist()
     for phase in reversed(range(_PHASES if lengths else 0)):
         knapsack.solve()
@@ -105,7 +125,8 @@ def _cover(demand: np.ndarray) -> Plan:
                 for length, count in counts.items():
                     left[length] -= amount * count
                     covered = 1 - left[length] / demand[length]
-                    knapsack.prices[length] = length * np.exp(-_PRICE_FALL * covered) if left[length] else -np.inf
+                    fallen = prices[length] * np.exp(-_PRICE_FALL * covered)
+                    knapsack.prices[length] = fallen if left[length] else -np.inf
     return plan
 
 
@@ -118,11 +139,17 @@ class _Knapsack:
 
     def __init__(self, prices: np.ndarray):
         self.prices = prices
+        self._opening = prices.tolist()
         self._values = np.zeros(len(prices))
 
-    def solve(self) -> None:
+    def solve(self) -> float:
+        """Fill the whole table, and return the value of the best pattern."""
         for room in range(1, len(self.prices)):
             self._best_length(room)
+        return self._values[-1]
+
+    def _worth(self, lengths: list[int]) -> float:
+        return sum(map(self._opening.__getitem__, lengths))
 
     def _best_length(self, room: int) -> int:
         """The longest piece that begins a best filling of the room, or 0 if none fits."""
@@ -135,9 +162,9 @@ class _Knapsack:
         """A most valuable pattern that holds the anchor, and no length more often than it is available."""
         best = self._trace(anchor, available)
         for _ in range(_REPRICINGS):
-            if sum(best) == len(self.prices) - 1 or sum(best) - anchor >= self._values[-1 - anchor]:
+            if sum(best) == len(self.prices) - 1 or self._worth(best[1:]) >= self._values[-1 - anchor]:
                 break
-            best = max(best, self._trace(anchor, available), key=sum)
+            best = max(best, self._trace(anchor, available), key=self._worth)
         return tuple(sorted(best, reverse=True))
 
     def _trace(self, length: int, available: list[int]) -> list[int]:

@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapferry.llm.cutting_stock import best_fit, pieces_in, plan_sequences
+from snapferry.llm.cutting_stock import best_fit, pieces_in, plan_sequences, solve_program
 from snapferry.llm.packing import CAPACITY, assemble_sequences, cut_into_pieces, pack_pieces
 from snapferry.llm.queries import packed_documents, read_corpus_table
 from tests.llm.support import ODD_TEXTS, prose
@@ -36,6 +37,50 @@ def test_a_plan_holds_exactly_the_demand(counts):
     assert all(sum(pattern) <= len(counts) and amount > 0 for pattern, amount in plan.items())
 
 
+def random_histograms(count, most_pieces, most_lengths):
+    """Each with the demand of its lengths, and with all their patterns as counts of each."""
+    chance = random.Random(21)
+    for _ in range(count):
+        demand = np.zeros(61, np.int64)
+        lengths = sorted(chance.sample(range(8, 45), chance.randint(3, most_lengths)))
+        demand[lengths] = [chance.randint(most_pieces // 10 + 1, most_pieces) for _ in lengths]
+        counts = np.array(list(product(*(range(60 // length + 1) for length in lengths))))[1:]
+        yield demand, demand[lengths], counts[counts @ lengths <= 60]
+
+
+def exact_optimum(wanted, patterns):
+    """The program's value, from its dual by the simplex method with Bland's rule."""
+    tableau = np.block([[patterns, np.eye(len(patterns)), np.ones((len(patterns), 1))]])
+    gains, basis = np.append(wanted, np.zeros(len(patterns) + 1)), len(wanted) + np.arange(len(patterns))
+    while (gains > 1e-6).any():
+        column = np.argmax(gains > 1e-6)
+        rows = np.flatnonzero(tableau[:, column] > 1e-9)
+        row = min(rows, key=lambda row: (round(tableau[row, -1] / tableau[row, column], 9), basis[row]))
+        pivot = tableau[row] / tableau[row, column]
+        tableau -= np.outer(tableau[:, column], pivot)
+        tableau[row], gains, basis[row] = pivot, gains - gains[column] * pivot, column
+    return -gains[-1]
+
+
+def test_the_weights_bring_the_cover_close_to_the_exact_optimum_of_the_program():
+    gaps = []
+    for demand, wanted, patterns in random_histograms(40, 100_000, 7):
+        (cover, _, bound), optimum = solve_program(demand), exact_optimum(wanted, patterns)
+        assert bound - 1e-6 <= optimum <= cover.total() + 1e-6
+        gaps.append([plan.total() / optimum - 1 for plan in (cover, solve_program(demand, rate=0)[0])])
+    with_weights, without = np.max(gaps, axis=0)
+    assert with_weights < 0.005 and without > 0.1
+
+
+def test_the_rounded_plan_needs_at_most_one_sequence_more_than_the_best_possible():
+    for demand, wanted, patterns in random_histograms(40, 5, 4):
+        fewest, states = 0, {tuple(wanted)}
+        while (0,) * len(wanted) not in states:
+            states = {tuple(left) for state in states for left in np.maximum(state - patterns, 0).tolist()}
+            fewest += 1
+        assert fewest <= plan_sequences(demand).total() <= fewest + 1
+
+
 def test_the_plan_is_optimal_where_best_fit_is_at_its_worst():
     demand = np.zeros(101, np.int64)
     demand[[51, 27, 26, 23]] = [6000, 6000, 6000, 12000]
