@@ -56,7 +56,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{9,};?")
 class Element:
     """A block element. Its `token` stands for its path from the root, and so for its role on the site's pages.
 
-    The counts, `headline` (an h1) and `main` (a main element, or an article with an h1) cover everything inside it.
+    The counts, among them of `headlines` (h1), and whether there is a `main` or an `article`, cover all inside it.
     """
 
     tag: str
@@ -68,8 +68,9 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    headline: bool = False
+    headlines: int = 0
     main: bool = False
+    article: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -170,21 +171,23 @@ class Page:
     def _mark_furniture(self) -> None:
         """Add up the counts, and pass `furniture` down to everything inside.
 
-        Two kinds of element only look like it: a wrapper around the main part, or a form around the headline, and the
-        header of an article, of which the headings count.
+        Some elements only look like it: a wrapper around the main part, an article with a headline, a form or a wrapper
+        of an article that has all the page's headlines, and the header of an article, of which the headings count.
         """
         for element in reversed(self.elements[1:]):
-            element.headline |= element.tag == "h1"
-            element.main |= element.tag == "main" or (element.tag == "article" and element.headline)
+            element.headlines += element.tag == "h1"
+            element.main |= element.tag == "main"
+            element.article |= element.tag == "article"
+            element.parent.headlines += element.headlines
             element.parent.main |= element.main
-            element.parent.headline |= element.headline
+            element.parent.article |= element.article
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
         for element in self.elements[1:]:
             parent = element.parent
-            wrapper = element.main and element.tag not in _FURNITURE
-            wrapper |= element.tag == "form" and (element.main or element.headline)
+            sole = element.headlines == self.root.headlines and (element.article or element.tag == "form")
+            wrapper = element.main or (element.headlines > 0 and (sole or element.tag == "article"))
             title = parent.tag == "header" and parent.parent.tag in ("article", "main") and element.tag in _TITLES
             element.furniture = (element.furniture and not wrapper) or (parent.parent if title else parent).furniture
 

@@ -256,7 +256,7 @@ def _article_regions(
 
     def weight(slot: Element) -> tuple[bool, float, int, bool]:
         factor = (_NAMED_WEIGHT if slot in named else 1) * (_TITLED_WEIGHT if slot in titled else 1)
-        declared = articles[slot] is not None and articles[slot].headline
+        declared = articles[slot] is not None and articles[slot].headlines > 0
         return declared, usual.get(slot.token, here[slot]) * factor, here[slot], slot in named
 
     best = max((slot for slot in page.elements if slots[slot] is slot and not slot.furniture), key=weight)

@@ -26,6 +26,8 @@ SINGLE_PAGES = {
     "<article><header><h1>Title</h1><p>by me</p></header><p>Text<span hidden>no</span><button>Go</button></p>"
     "<div class='ad-slot'>Buy</div><p><a href=x>A link</a></p><form>Sign up</form></article>": "Title\nText\nA link",
     "<form><div class='with-sidebar'><main><p>Wrapped text</p></main><aside>side</aside></div></form>": "Wrapped text",
+    "<nav><a href=/>Never closed</a><article><h1>Title</h1><p>Text</p></article>": "Title\nText",
+    "<div><h1>Title</h1><p>Text</p></div><div class=related><article><h1>A teaser</h1></article></div>": "Title\nText",
     "<div>" * 5000 + "deep": "deep",
     "<p>" + "long " * 100_000 + "<a <a " * 20_000: ("long " * 100_000).strip(),
 }
