@@ -9,6 +9,8 @@
 3. First every tile meets the first tile of its home, which joins a group of near copies of any size in linear
    work. Then the tiles that still share a band key between unconnected documents meet, so that no candidate
    is left out.
+4. A band key that many tiles hold comes from boilerplate, and would have them all meet. Its documents go by their
+   rarest shingles instead, of which any two that reach the threshold must share one (Xiao and others, 2008).
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from snapferry.llm.tasks import blocks_of, list_array, map_blocks, matrix_of, offsets_of, ranges, run_starts, safe_text
 from snapferry.llm.words import Words, mix, span_hashes
+from snapferry.operators.bloom import BloomFilter
 from snapferry.operators.graph import connected_components
 from snapferry.operators.relational import lookup
 from snapferry.operators.survivors import keep_best
@@ -37,6 +40,8 @@ from snapferry.runtime import Scratch
 _SCREEN_ERRORS = 5.5
 # What a document weighs in a tile besides its shingles; this bounds the number of documents there.
 _DOCUMENT_WEIGHT = 500
+# A band key in more tiles than this is common. The number changes no result.
+_FEW_TILES = 3
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     blank texts have none and link with nothing. Two documents are linked if the Jaccard similarity of their
     full sets reaches the threshold. component_id is the lowest doc_id that links lead to, and kept says whether
     it is the row's own. Rows that share a doc_id share its links. A row without a doc_id links with nothing,
-    has no component_id and is kept. Other columns are ignored.
+    has no component_id and is kept. Other columns are ignored, and no rows give no rows.
     """
     return _groups(docs, method).drop("checksum")
 
@@ -163,6 +168,10 @@ def _sketch_block(method: MinHash, block: pa.RecordBatch) -> pa.RecordBatch:
 def _similar_links(sketches: DataFrame, texts: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     """Links (doc_id, label) that connect exactly the documents that confirmed candidates connect."""
     placed = _tiles(sketches, method, scratch).join(sketches.drop("digest"), "doc_id")
+    placed, counted = scratch.save_measured(placed, docs=F.count("*"))
+    # Most documents have no candidate, and their texts need not be shuffled.
+    screen = BloomFilter.of(placed.select("doc_id"), counted["docs"], scratch)
+    texts = screen.flag_suspects(texts, "doc_id", "suspect").where("suspect").drop("suspect")
     suspects = scratch.save(texts.dropDuplicates(["checksum", "doc_id"]).join(placed, ["checksum", "doc_id"]))
 
     # The first tile of a home visits all of its tiles, and comes first there so that they adopt its labels.
@@ -174,14 +183,24 @@ def _similar_links(sketches: DataFrame, texts: DataFrame, method: MinHash, scrat
     own_labels = at_home.groupBy("doc_id").agg(F.min("label").alias("label"))
     labelled = scratch.save(suspects.select("doc_id", "tile", "bands").join(own_labels, "doc_id"))
 
-    errands = scratch.save(_unsettled(labelled))
+    keys = labelled.selectExpr("doc_id", "tile", "label", "explode(bands) AS key", "true AS `leading`")
+    keys, counted = scratch.save_measured(_open_keys(keys), most_tiles=F.max("tiles"))
+    if counted["most_tiles"] is None:
+        return at_home
+    if counted["most_tiles"] > _FEW_TILES:
+        common = F.col("tiles") > _FEW_TILES
+        crowded = suspects.join(keys.where(common).select("doc_id", "label").distinct(), "doc_id")
+        rarest = scratch.save(_rarest_shingles(crowded, method))
+        keys = keys.where(~common).unionByName(scratch.save(_open_keys(rarest)))
+
+    errands = scratch.save(_unsettled(keys))
     if errands.isEmpty():
         return at_home
     visits = suspects.join(errands, ["doc_id", "tile"]).withColumn("other", F.explode("others"))
     visits = visits.withColumns(
         {"meeting": F.array(F.least("tile", "other"), F.greatest("tile", "other")), "side": F.expr("tile > other")}
     )
-    return at_home.union(_meet(visits, method, within_sides=False))
+    return at_home.union(scratch.save(_meet(visits, method, within_sides=False)))
 
 
 def _tiles(sketches: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
@@ -196,23 +215,60 @@ def _tiles(sketches: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     return lookup(homes, sizes, "home", "inner").select("doc_id", tile.alias("tile"), "slices")
 
 
-def _unsettled(labelled: DataFrame) -> DataFrame:
+def _open_keys(keys: DataFrame) -> DataFrame:
+    """The rows whose key lies in several tiles and under several labels, with the number of those `tiles`."""
+    spread = _presence(keys).groupBy("key").agg(F.count("*").alias("tiles"), F.expr("min(low) < max(high) AS mixed"))
+    return lookup(keys, spread.where("mixed AND tiles > 1").drop("mixed"), "key", "inner")
+
+
+def _presence(keys: DataFrame) -> DataFrame:
+    """For each key and tile, the lowest and highest label that has the key there, and whether it leads for any."""
+    measures = F.min("label").alias("low"), F.max("label").alias("high"), F.max("leading").alias("leads")
+    return keys.groupBy("key", "tile").agg(*measures)
+
+
+def _rarest_shingles(docs: DataFrame, method: MinHash) -> DataFrame:
+    """Keys of which any two of these documents that link share one that is `leading` for at least one of them.
+
+    With the rarest shingles first, the first that two sets have in common lies within the share of each that the
+    threshold lets differ. That share is smaller for the smaller set. Shingles that occur once take up room in it but
+    are no keys, so a text with enough words of its own has none.
+    """
+
+    def with_sets(block: pa.RecordBatch) -> pa.RecordBatch:
+        sets = method.shingle_sets(block["text"])
+        shingles = list_array(np.concatenate(sets).view(np.int64), offsets_of([len(one) for one in sets]))
+        return block.drop_columns("text").append_column("shingles", shingles)
+
+    texts = docs.select("doc_id", "checksum", "text")
+    sets = map_blocks(texts, with_sets, "doc_id long, checksum long, shingles array<long>")
+    uses = sets.select("doc_id", "checksum", F.explode("shingles").alias("key"))
+    shared = lookup(uses, uses.groupBy("key").count().where("count > 1"), "key", "inner")
+    ranked = shared.groupBy("doc_id", "checksum").agg(F.expr("sort_array(collect_list((count, key))).key AS shared"))
+
+    def room(least_overlap: float) -> Column:
+        return F.greatest(F.size("shared") - F.ceil(least_overlap * F.col("n_shingles") - 1e-6) + 1, F.lit(0))
+
+    listed = F.posexplode(F.slice("shared", 1, room(method.threshold).cast("int"))).alias("place", "key")
+    leading = F.col("place") < room(2 * method.threshold / (1 + method.threshold))
+    keys = docs.join(ranked, ["doc_id", "checksum"]).select("*", listed)
+    return keys.select("doc_id", "tile", "label", "key", leading.alias("leading"))
+
+
+def _unsettled(keys: DataFrame) -> DataFrame:
     """The tiles that each document has yet to meet: doc_id, tile, label, others.
 
-    These are the tiles, apart from those met at home, that hold one of its band keys under another label.
+    These are the tiles, apart from those met at home, that hold one of its keys under another label. They are first
+    found for each tile as a whole, so that a document gets only a short list to choose from.
     """
-    members = labelled.select("doc_id", "tile", "label", F.explode("bands").alias("band"))
-    present = members.groupBy("band", "tile").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    spread = present.groupBy("band").agg(
-        F.collect_list(F.struct("tile", "low", "high")).alias("present"), (F.min("low") < F.max("high")).alias("mixed")
-    )
-    unmet = F.expr(
-        """filter(present, there -> (there.low != label OR there.high != label) AND NOT (
-            there.tile.home = tile.home AND (there.tile.slice IN (0, tile.slice) OR tile.slice = 0))).tile"""
-    )
-    open_keys = lookup(members, spread.where("mixed AND size(present) > 1"), "band", "inner")
-    others = F.array_distinct(F.flatten(F.collect_list(unmet)))
-    return open_keys.groupBy("doc_id", "tile", "label").agg(others.alias("others")).where("size(others) > 0")
+    present = _presence(keys)
+    everywhere = present.groupBy("key").agg(F.collect_list(F.struct("tile", "low", "high", "leads")).alias("places"))
+    unmet = """filter(places, there -> least(low, there.low) < greatest(high, there.high) AND (leads OR there.leads)
+        AND NOT (there.tile.home = tile.home AND (there.tile.slice IN (0, tile.slice) OR tile.slice = 0))) AS unmet"""
+    by_tile = lookup(present, everywhere, "key", "inner").selectExpr("key", "tile", unmet).where("size(unmet) > 0")
+    own = "filter(unmet, there -> (there.low != label OR there.high != label) AND (`leading` OR there.leads)).tile"
+    visits = lookup(keys, by_tile, ["key", "tile"], "inner").withColumn("other", F.explode(F.expr(own)))
+    return visits.groupBy("doc_id", "tile", "label").agg(F.collect_set("other").alias("others"))
 
 
 def _meet(visits: DataFrame, method: MinHash, *, within_sides: bool) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from snapferry.llm import minhash
 from snapferry.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from snapferry.llm.queries import document_duplicates
 from tests.llm.support import ODD_TEXTS, components, prose, words_of
@@ -56,6 +57,31 @@ def test_groups_equal_brute_force_when_they_span_many_tiles(uncoalesced):
     assert bag(near_duplicates(table(uncoalesced, SCHEMA, rows), method)) == bag(expected)
 
 
+def test_shared_boilerplate_sends_only_real_near_copies_on_further_visits(spark, monkeypatch):
+    def own_words(number):
+        return " ".join(f"w{number}x{place}" for place in range(35))
+
+    boilerplate, meet, visitors = own_words("a") + own_words("b") + own_words("c") + own_words("d"), minhash._meet, []
+    rows = [(number, f"{boilerplate} {own_words(number)}") for number in range(600)]
+    rows += [(1000 + number, edited(random.Random(number), text, 6)) for number, text in rows[:20]]
+
+    def counted_meet(visits, method, *, within_sides):
+        visitors.extend([] if within_sides else visits.select("doc_id").collect())
+        return meet(visits, method, within_sides=within_sides)
+
+    monkeypatch.setattr(minhash, "_meet", counted_meet)
+    found = near_duplicates(table(spark, SCHEMA, rows), MinHash(shingle_words=2, tile_shingles=15_000))
+    assert bag(found.select("doc_id", "component_id")) == bag((doc_id, doc_id % 1000) for doc_id, _ in rows)
+    assert 0 < len(visitors) < 100
+
+
+def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):
+    sizes = {1: ("a", 100), 2: ("a", 80), 3: ("b", 100), 4: ("b", 79)}
+    rows = [(n, " ".join(f"{stem}{place}" for place in range(size + 1))) for n, (stem, size) in sizes.items()]
+    found = near_duplicates(table(spark, SCHEMA, rows), MinHash(shingle_words=2))
+    assert bag(found.select("doc_id", "component_id")) == bag([(1, 1), (2, 1), (3, 3), (4, 4)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     chance = random.Random(15)
     text = prose(chance, 300)
