@@ -8,7 +8,6 @@ changed nothing, and published files are never altered.
 from __future__ import annotations
 
 import copy
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import islice
@@ -134,6 +133,7 @@ class Draft(Version):
         super().__init__(base.store, base.number + 1, copy.deepcopy(base.manifest))
         self.base = base
         self.folder = FreshFolder(self.store.spark, f"{self.store.root}/data", f"{self.number:010d}")
+        self.table_folders: list[FreshFolder] = []
         self._abandoned = True
 
     def replace(self, spec: TableSpec, rows: DataFrame, layout: Buckets | Partitions | None = None) -> int:
@@ -214,7 +214,9 @@ class Draft(Version):
         self, spec: TableSpec, rows: DataFrame, layout: Buckets | Partitions | None = None
     ) -> tuple[list[str], dict[str, Any]]:
         """The new folders, of which partitions without rows have none, and what was measured in writing them."""
-        folder = f"data/{self.folder.name}/{spec.name}-{uuid.uuid4().hex[:8]}"
+        own = FreshFolder(self.store.spark, self.folder.path, spec.name)
+        self.table_folders.append(own)
+        folder = f"data/{self.folder.name}/{own.name}"
         typed = rows.selectExpr(*(f"CAST(`{one.name}` AS {one.type.simpleString()})" for one in spec.fields))
         measures = [F.count("*").alias("rows")]
         if spec.is_serial:
@@ -223,9 +225,9 @@ class Draft(Version):
             measures.append(F.collect_set(layout.number).alias("partitions"))
         observed = typed.observe(observation := Observation(), *measures)
         if layout:
-            layout.write(observed, f"{self.store.root}/{folder}")
+            layout.write(observed, own.path)
         else:
-            observed.write.parquet(f"{self.store.root}/{folder}")
+            observed.write.parquet(own.path)
         measured = observation.get
         if isinstance(layout, Partitions):
             return [f"{folder}/{PARTITION}={number}" for number in sorted(measured["partitions"])], measured
@@ -270,9 +272,11 @@ class TableStore:
         refresh_views(draft)
         if self._keep_versions is None:
             return
-        self._own_folders.append(draft.folder)
+        # A partition may stay in use for long, which must not keep the other tables of its run.
+        self._own_folders += [*draft.table_folders, draft.folder]
         kept = islice(self.versions.newest_first(), self._keep_versions)
-        in_use = {path.split("/")[1] for record in kept for paths in record["folders"].values() for path in paths}
+        paths = (path for record in kept for folders in record["folders"].values() for path in folders)
+        in_use = {name for path in paths for name in path.split("/")}
         for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
             folder.remove()
             self._own_folders.remove(folder)

@@ -8,12 +8,15 @@ import pytest
 from snapferry.cli import main
 from snapferry.fleet.schema import IDENTITY, MFA_FACTOR, USER
 from snapferry.plans import backup
+from snapferry.plans.additions import add_factors
 from snapferry.plans.backup import Restored, back_up, restore, unrestored_of
-from snapferry.plans.migrate import Migration
+from snapferry.plans.database import live_target, reset_database
+from snapferry.plans.migrate import USERS, Migration
 from snapferry.plans.target import scratch_copy
 from snapferry.sources import snapshot
+from snapferry.sources.jdbc import read_database_table
 from snapferry.sources.snapshot import UnreadableSnapshot
-from tests.support import bag, source_of, state_of
+from tests.support import bag, source_of, state_of, table
 from tests.worlds import NOW, account, write_world
 
 EARLIER = datetime(2020, 1, 1)
@@ -79,3 +82,17 @@ def test_the_reset_waits_for_a_complete_backup(spark, tmp_path, monkeypatch, cap
     assert state_of(scratch_copy(spark, str(tmp_path / "backup")).current().read) == before
     assert main(["restore", "--backup", str(tmp_path / "backup"), "--target", target.root], spark) == 0
     assert json.loads(capsys.readouterr().out)[IDENTITY.name] == {"restored": 2, "already_stored": 0, "set_aside": 1}
+
+
+def test_factors_return_to_a_live_database(spark, new_database, tmp_path):
+    database, folder = new_database(), str(tmp_path / "backup")
+    reset_database(spark, database)
+    with live_target(spark, database) as target:
+        Migration(source_of(spark, [account(1), account(2)]), target, NOW).load(USERS)
+        factors = add_factors(target, table(spark, "user_id bigint, factor_type string", [(1, "sms"), (2, "sms")]), NOW)
+        back_up(target, folder)
+    reset_database(spark, database)
+    with live_target(spark, database) as target:
+        Migration(source_of(spark, [account(1)]), target, NOW).load(USERS)
+        assert restore(folder, target, NOW)[MFA_FACTOR.name] == Restored(1, 0, 1)
+    assert bag(read_database_table(spark, database, MFA_FACTOR)) == bag(factors.where("user_id = 1"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import DoubleType
 
+from snapferry.cli import main
 from snapferry.fleet.schema import (
     ASSIGNMENT,
     BIGINT,
@@ -150,6 +151,14 @@ def test_a_stuck_poll_times_out_across_restarts_and_its_late_rows_change_nothing
     assert site.run_log.status()["held_up"] is None
 
 
+def test_the_command_line_takes_the_waiting_limit(spark, site):
+    site.announce("first", (1, 1, 0, 0))
+    places = ["--inbox", str(site.folder / "inbox"), "--target", site.target.root, "--state", str(site.folder)]
+    for _ in range(2):
+        assert main(["serve", *places, "--once", "--wait-limit", "0"], spark) == 0
+    assert RunLog(spark, str(site.folder / "run_log")).attempts().first().status == "timed_out"
+
+
 def test_each_poll_has_a_timer_of_its_own_which_completing_makes_harmless(spark, tmp_path):
     def given_up(minute, incomplete, then=None):
         numbers, clock = [], lambda: NOW + timedelta(minutes=minute)

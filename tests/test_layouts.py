@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from snapferry.cli import main
 from snapferry.fleet.schema import ASSIGNMENT, CONTROLLER, IDENTITY, MFA_FACTOR, SOURCE_TABLES, TARGET_TABLES, USER
 from snapferry.operators import references
 from snapferry.operators.numbering import next_id
 from snapferry.plans.additions import add_factors, add_grants
-from snapferry.plans.prune import erase_users, partition_by_user, prune
+from snapferry.plans.prune import partition_by_user, prune
 from snapferry.plans.sync import SUPPLIED, SyncRun, sync
 from snapferry.plans.target import reset, scratch_copy
 from snapferry.sources import layouts
@@ -140,12 +141,13 @@ def test_logins_are_checked_in_full_again_after_any_other_job(uncoalesced, targe
     assert target.current().read(IDENTITY).isEmpty()
 
 
-def test_erasing_a_user_opens_only_their_partition_of_each_table(uncoalesced, target):
+def test_erasing_a_user_opens_only_their_partition_of_each_table(uncoalesced, target, tmp_path):
     add_factors(target, table(uncoalesced, "user_id bigint, factor_type string", ((n, "totp") for n in USERS)), NOW)
-    partition_by_user(target, 5)
+    assert main(["partition", "--target", target.root, "--count", "5"], uncoalesced) == 0
+    (tmp_path / "ids.txt").write_text("40\n40\n")
     before, reached = target.current(), (USER, CONTROLLER, IDENTITY, MFA_FACTOR)
     mend = spoil([path for spec in reached for path in apart_from(before, spec, user_id=40)])
-    erase_users(table(uncoalesced, "user_id int", [(40,), (40,)]), target, NOW)
+    assert main(["erase", "--ids", str(tmp_path / "ids.txt"), "--target", target.root], uncoalesced) == 0
     mend()
 
     after = target.current()

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 from snapferry.fleet.schema import SOURCE_TABLES, SRC_ASSIGNMENT, SRC_USER
 from snapferry.runtime import Scratch, concurrently, shared_folder
 from snapferry.sources.files import Journal
+from snapferry.sources.layouts import Partitions
 from snapferry.sources.snapshot import UnreadableSnapshot, land_snapshot, open_snapshot
 from snapferry.sources.store import ConcurrentRun, TableStore
 from snapferry.spec import Field, Generated, TableSpec
@@ -74,6 +75,19 @@ def test_a_run_removes_only_its_own_folders_and_only_when_no_kept_version_needs_
     assert sorted(int(path.name[:10]) for path in (tmp_path / "a store" / "data").iterdir()) == [1, 2, 4, 5]
 
 
+def test_a_partition_that_stays_in_use_does_not_keep_the_other_tables_of_its_run(spark, store):
+    service = TableStore(spark, store.root, keep_versions=1)
+    with service.draft() as first:
+        first.replace(LEFT, spark.range(5))
+        first.replace(RIGHT, spark.range(9), Partitions("id", 3))
+        first.publish()
+    with service.draft() as second:
+        second.replace(LEFT, spark.range(6))
+        second.publish()
+    assert sizes(store.current()) == [6, 9]
+    assert not Path(first.paths(LEFT.name)[0].removeprefix("file:")).exists()
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(LookupError, match="no table left"):
         TableStore(spark, str(tmp_path)).current().read(LEFT)
