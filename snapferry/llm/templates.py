@@ -59,7 +59,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
         F.min("slot").alias("slot"),
     )
     tokens = scratch.save(tokens)
-    frequent = scratch.save(tokens.where(F.col("pages") >= min_pages))
+    # A class of text alone is a passage that articles share, or a chance word in a menu.
+    frequent = tokens.where(F.col("pages") >= min_pages)
+    with_element = frequent.where("slot IS NULL").select("vector", "host").distinct()
+    frequent = scratch.save(frequent.join(with_element, ["vector", "host"], "left_semi"))
     classes = scratch.save(_valid_classes(uses, frequent))
 
     fixed = classes.select("host", F.col("token").alias("first"), F.explode("tokens").alias("token"))
@@ -113,18 +116,14 @@ def _host() -> Column:
 
 
 def _valid_classes(uses: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The classes that hold an element and have one order on most of their pages: host, token, inside, tokens.
+    """The classes that have one order on most of their pages: host, token, inside, tokens.
 
-    `inside` is the element in which the class begins. A class of text alone is a passage that articles share.
+    `inside` is the element in which the class begins.
     """
     members = lookup(uses, frequent.select("token", "host", "vector", "pages"), ["token", "host"], "inner")
     in_order = F.sort_array(F.collect_list(F.struct("place", "token", "parent")))
-    by_page = members.groupBy("page", "host", "vector", "pages").agg(
-        in_order.alias("members"), F.bool_or(F.col("slot").isNull()).alias("has_element")
-    )
-    orders = by_page.where("has_element").selectExpr(
-        "host", "vector", "pages", "members[0].parent AS inside", "members.token AS tokens"
-    )
+    by_page = members.groupBy("page", "host", "vector", "pages").agg(in_order.alias("members"))
+    orders = by_page.selectExpr("host", "vector", "pages", "members[0].parent AS inside", "members.token AS tokens")
     valid = orders.groupBy(*orders.columns).count().where("2 * count > pages")
     return valid.selectExpr("host", "tokens[0] AS token", "inside", "tokens")
 
