@@ -25,7 +25,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "1", "25", "0256", "1.2", "+4", " ", "-", "(", "\n", "😀", "4111 1111 ", "1" * 8]
+FRAGMENTS = "a|_|@|b.c|.|1|25|0256|1.2|+4| |-|(|\n|😀|4111 1111 |11111111".split("|")
 
 # Written by hand, not by the planter.
 REDACTIONS = {

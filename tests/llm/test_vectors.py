@@ -1,15 +1,28 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from snapferry.llm.cells import CellIndex, planted_pairs, share_a_cell
 from snapferry.llm.queries import embedding_duplicates
 from snapferry.llm.vectors import similar_vectors
 from tests.llm.support import components
 from tests.support import assert_matches_sql, bag, table
 
 
-def test_links_equal_brute_force(uncoalesced):
+@pytest.mark.parametrize(("cells", "most_probes"), [(75, 6), (300, 6), (1200, 8), (1_000_000, 33)])
+def test_copies_stay_few_and_recall_high_as_the_cells_multiply(cells, most_probes):
+    index = CellIndex.with_recall(64, cells, threshold=0.9, recall=0.99)
+    one, other = planted_pairs(np.random.default_rng(7), 3000, 64, 0.9)
+    np.testing.assert_allclose((one * other).sum(axis=1), 0.9)
+    assert index.probes <= most_probes
+    assert share_a_cell(index.cells(one), index.cells(other)).mean() > 0.98
+    assert share_a_cell(index.cells(one[1:]), index.cells(one[:-1])).mean() < 10 * index.probes**2 / cells
+
+
+@pytest.mark.parametrize("recall", [0.99, 1])
+def test_links_equal_brute_force(uncoalesced, recall):
     chance = np.random.default_rng(8)
     centres = chance.normal(size=(900, 24)) * np.linspace(4, 1, 24)
     near = centres[chance.integers(0, 60, 500)] + chance.normal(size=(500, 24)) * chance.uniform(0, 1.5, (500, 1))
@@ -20,7 +33,7 @@ def test_links_equal_brute_force(uncoalesced):
 
     rows = table(uncoalesced, "vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
     expected = [(n, int(linked[n].sum()), low, low == n) for n, low in lowest.items()]
-    assert bag(similar_vectors(rows, tile_rows=600)) == bag(expected)
+    assert bag(similar_vectors(rows, tile_rows=600, recall=recall)) == bag(expected)
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -32,6 +45,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert similar_vectors(vectors.limit(0)).isEmpty()
 
 
+def test_a_cosine_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9 - 1e-9, -3.0, -3.0, -1.0])]
+    found = similar_vectors(table(spark, "vec_id bigint, embedding array<double>", rows))
+    assert bag(found) == bag([(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_a_huge_group_of_copies_is_compared_once(spark):
     embedding = "CASE id WHEN 0 THEN array(1D, 0.1D) WHEN 1 THEN array(0D, 1D) ELSE array(1D, 0D) END AS embedding"
     found = similar_vectors(spark.range(300_000).selectExpr("id AS vec_id", embedding))
