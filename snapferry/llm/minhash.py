@@ -9,8 +9,9 @@
 3. First every tile meets the first tile of its home, which joins a group of near copies of any size in linear
    work. Then the tiles that still share a band key between unconnected documents meet, so that no candidate
    is left out.
-4. A band key that many tiles hold comes from boilerplate, and would have them all meet. Its documents go by their
-   rarest shingles instead, of which any two that reach the threshold must share one (Xiao and others, 2008).
+4. A band key of many tiles, most of whose documents are still unlinked, comes from boilerplate and would have all
+   those tiles meet. Its documents go by their rarest shingles instead, of which any two that reach the threshold must
+   share one (Xiao and others, 2008). Near copies share those as well, so their bands would gain nothing by it.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ from snapferry.runtime import Scratch
 _SCREEN_ERRORS = 5.5
 # What a document weighs in a tile besides its shingles; this bounds the number of documents there.
 _DOCUMENT_WEIGHT = 500
-# A band key in more tiles than this is common. The number changes no result.
+# Only a band key in more tiles than this is taken for boilerplate. The number changes no result.
 _FEW_TILES = 3
+# Shingles in more documents than this all rank last, by their hashes, so that they need not be looked up.
+_RARE_USES = 20
 
 
 @dataclass(frozen=True)
@@ -184,14 +187,13 @@ def _similar_links(sketches: DataFrame, texts: DataFrame, method: MinHash, scrat
     labelled = scratch.save(suspects.select("doc_id", "tile", "bands").join(own_labels, "doc_id"))
 
     keys = labelled.selectExpr("doc_id", "tile", "label", "explode(bands) AS key", "true AS `leading`")
-    keys, counted = scratch.save_measured(_open_keys(keys), most_tiles=F.max("tiles"))
-    if counted["most_tiles"] is None:
+    keys, counted = scratch.save_measured(_open_keys(keys), keys=F.count("*"), boilerplate=F.count_if("boilerplate"))
+    if not counted["keys"]:
         return at_home
-    if counted["most_tiles"] > _FEW_TILES:
-        common = F.col("tiles") > _FEW_TILES
-        crowded = suspects.join(keys.where(common).select("doc_id", "label").distinct(), "doc_id")
-        rarest = scratch.save(_rarest_shingles(crowded, method))
-        keys = keys.where(~common).unionByName(scratch.save(_open_keys(rarest)))
+    if counted["boilerplate"]:
+        crowded = suspects.join(keys.where("boilerplate").select("doc_id", "label").distinct(), "doc_id")
+        rarest = scratch.save(_rarest_shingles(crowded, method, scratch))
+        keys = keys.where("NOT boilerplate").unionByName(scratch.save(_open_keys(rarest)))
 
     errands = scratch.save(_unsettled(keys))
     if errands.isEmpty():
@@ -216,23 +218,31 @@ def _tiles(sketches: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
 
 
 def _open_keys(keys: DataFrame) -> DataFrame:
-    """The rows whose key lies in several tiles and under several labels, with the number of those `tiles`."""
-    spread = _presence(keys).groupBy("key").agg(F.count("*").alias("tiles"), F.expr("min(low) < max(high) AS mixed"))
-    return lookup(keys, spread.where("mixed AND tiles > 1").drop("mixed"), "key", "inner")
+    """The rows whose key lies in several tiles and under several labels, and whether it looks like `boilerplate`."""
+    spread = _presence(keys).groupBy("key").agg(
+        F.expr("count(*) > 1 AND min(low) < max(high) AS mixed"),
+        F.expr(f"count(*) > {_FEW_TILES} AND sum(unlinked) > sum(linked) AS boilerplate"),
+    )
+    return lookup(keys, spread.where("mixed").drop("mixed"), "key", "inner")
 
 
 def _presence(keys: DataFrame) -> DataFrame:
-    """For each key and tile, the lowest and highest label that has the key there, and whether it leads for any."""
-    measures = F.min("label").alias("low"), F.max("label").alias("high"), F.max("leading").alias("leads")
-    return keys.groupBy("key", "tile").agg(*measures)
+    """For each key and tile: its lowest and highest label, whether it leads, and its documents with another's label."""
+    return keys.groupBy("key", "tile").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.max("leading").alias("leads"),
+        F.expr("count_if(label != doc_id) AS linked"),
+        F.expr("count_if(label = doc_id) AS unlinked"),
+    )
 
 
-def _rarest_shingles(docs: DataFrame, method: MinHash) -> DataFrame:
+def _rarest_shingles(docs: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     """Keys of which any two of these documents that link share one that is `leading` for at least one of them.
 
     With the rarest shingles first, the first that two sets have in common lies within the share of each that the
     threshold lets differ. That share is smaller for the smaller set. Shingles that occur once take up room in it but
-    are no keys, so a text with enough words of its own has none.
+    are no keys, so a text with enough words of its own has none, and its other shingles need no ranking.
     """
 
     def with_sets(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -240,18 +250,29 @@ def _rarest_shingles(docs: DataFrame, method: MinHash) -> DataFrame:
         shingles = list_array(np.concatenate(sets).view(np.int64), offsets_of([len(one) for one in sets]))
         return block.drop_columns("text").append_column("shingles", shingles)
 
-    texts = docs.select("doc_id", "checksum", "text")
-    sets = map_blocks(texts, with_sets, "doc_id long, checksum long, shingles array<long>")
-    uses = sets.select("doc_id", "checksum", F.explode("shingles").alias("key"))
-    shared = lookup(uses, uses.groupBy("key").count().where("count > 1"), "key", "inner")
-    ranked = shared.groupBy("doc_id", "checksum").agg(F.expr("sort_array(collect_list((count, key))).key AS shared"))
+    def sets_of(texts: DataFrame) -> DataFrame:
+        schema = "doc_id long, checksum long, shingles array<long>"
+        return map_blocks(texts.select(*identity, "text"), with_sets, schema)
+
+    identity, use = ["doc_id", "checksum"], F.explode("shingles").alias("key")
+    holder = (F.min(column).alias(column) for column in identity)
+    counts = scratch.save(sets_of(docs).select(*identity, use).groupBy("key").agg(F.count("*").alias("uses"), *holder))
+    own = counts.where("uses = 1").groupBy(*identity).agg(F.count("*").alias("own"))
+    linkable = f"n_shingles - coalesce(own, 0) >= {method.threshold} * n_shingles - 1e-6"
+    sets = scratch.save(sets_of(docs.join(own, identity, "left").where(linkable)))
+
+    rare = lookup(sets.select(*identity, use), counts.where(f"uses <= {_RARE_USES}").drop(*identity), "key", "inner")
+    rare = rare.groupBy(*identity).agg(F.expr("sort_array(collect_list((uses, key))) AS rare"))
+    in_order = "filter(rare, one -> one.uses > 1).key || sort_array(array_except(shingles, rare.key)) AS shared"
+    ranked = sets.join(rare, identity, "left").withColumn("rare", F.coalesce("rare", F.array()))
+    ranked = ranked.selectExpr(*identity, in_order)
 
     def room(least_overlap: float) -> Column:
         return F.greatest(F.size("shared") - F.ceil(least_overlap * F.col("n_shingles") - 1e-6) + 1, F.lit(0))
 
     listed = F.posexplode(F.slice("shared", 1, room(method.threshold).cast("int"))).alias("place", "key")
     leading = F.col("place") < room(2 * method.threshold / (1 + method.threshold))
-    keys = docs.join(ranked, ["doc_id", "checksum"]).select("*", listed)
+    keys = docs.join(ranked, identity).select("*", listed)
     return keys.select("doc_id", "tile", "label", "key", leading.alias("leading"))
 
 
@@ -267,8 +288,8 @@ def _unsettled(keys: DataFrame) -> DataFrame:
         AND NOT (there.tile.home = tile.home AND (there.tile.slice IN (0, tile.slice) OR tile.slice = 0))) AS unmet"""
     by_tile = lookup(present, everywhere, "key", "inner").selectExpr("key", "tile", unmet).where("size(unmet) > 0")
     own = "filter(unmet, there -> (there.low != label OR there.high != label) AND (`leading` OR there.leads)).tile"
-    visits = lookup(keys, by_tile, ["key", "tile"], "inner").withColumn("other", F.explode(F.expr(own)))
-    return visits.groupBy("doc_id", "tile", "label").agg(F.collect_set("other").alias("others"))
+    by_document = lookup(keys, by_tile, ["key", "tile"], "inner").groupBy("doc_id", "tile", "label")
+    return by_document.agg(F.expr(f"array_distinct(flatten(collect_set({own}))) AS others")).where("size(others) > 0")
 
 
 def _meet(visits: DataFrame, method: MinHash, *, within_sides: bool) -> DataFrame:
