@@ -206,9 +206,7 @@ class PollService(Service):
         for consumer in self._consumers:
             consumer.stream_changed(state, cause)
 
-    def _hand_over(
-        self, consumer: PollConsumer, polls: Sequence[Poll], given_up: Mapping[int, Shortfall | None]
-    ) -> None:
+    def _hand_over(self, consumer: PollConsumer, polls: Sequence[Poll], given_up: set[int]) -> None:
         for passed_over, alike in groupby(polls, lambda poll: poll.number in given_up):
             alike, step = list(alike), 1 if passed_over else consumer.polls_at_once
             for start in range(0, len(alike), step):
@@ -216,7 +214,7 @@ class PollService(Service):
                     return
                 if not passed_over:
                     consumer.consume(self.landing, alike[start : start + step])
-                elif missing := given_up[alike[start].number]:
+                elif missing := self.waivers.timed_out().get(alike[start].number):
                     consumer.time_out(alike[start], missing)
                 else:
                     consumer.pass_over(alike[start])

@@ -34,9 +34,12 @@ class Waivers:
         ending = quote(unquote(urlparse(path).path), _UNESCAPED).lstrip("/")
         self._entries.append({"file": f"/{ending}", "given_up_at": utc_now().isoformat()})
 
-    def polls(self) -> dict[int, dict[str, int] | None]:
-        """The polls given up, each with the rows that it lacked if it has timed out."""
-        return {entry["poll_no"]: entry.get("missing_rows") for entry in self._all() if "poll_no" in entry}
+    def polls(self) -> set[int]:
+        return {entry["poll_no"] for entry in self._all() if "poll_no" in entry}
+
+    def timed_out(self) -> dict[int, dict[str, int]]:
+        """Those of the `polls` that were given up at the waiting limit, with the rows that they lacked."""
+        return {entry["poll_no"]: entry["missing_rows"] for entry in self._all() if "missing_rows" in entry}
 
     def files(self) -> list[str]:
         return [entry["file"] for entry in self._all() if "file" in entry]
