@@ -22,6 +22,8 @@ from snapferry.sources.files import FreshFolder
 T = TypeVar("T")
 
 BROADCAST_RECORDS = 100_000
+# With this setting, Spark frees the shuffle files of a query when it ends, not at a later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def utc_now() -> datetime:
@@ -96,13 +98,12 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query built in here when it ends, not at a later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
