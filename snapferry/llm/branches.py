@@ -1,145 +1,114 @@
-"""The rare contexts of a suffix tree, which are too many to broadcast.
+"""Smoothing and pruning the contexts of a suffix tree.
 
-A token's stem is the longest frequent context before it. One more word makes a rare context, which forms a branch
-with all longer ones that end in it. Few tokens follow a branch, so one task can count and prune it. From the rest
-of the tree it needs only their probabilities after its stem.
-
-`words[k]` is, for each token, the word that stands k + 1 places before its stem, or 0 if the context ends earlier.
+A branch is a context outside the trunk with all longer ones that end in it. Few tokens follow a branch, so one task
+can count, prune and apply it. From the rest of the tree it needs only their probabilities after its stem.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
+
+from snapferry.llm.token_blocks import NO_WORD, longer_keys
 
-from snapferry.llm.tasks import offsets_of
-from snapferry.llm.words import mix, places_in
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """A context of up to `max_depth` tokens is considered if it precedes `min_count` tokens.
 
-class RetainedBranches(NamedTuple):
-    """The retained contexts and their suffixes, with the log10 of the mass that each leaves to its stem.
+    It is retained if its count times its Kullback-Leibler divergence from its parent reaches `min_gain` nats. The
+    divergence is estimated with each token left out of its own counts, so that memorizing them earns nothing.
 
-    A token after a context is one of `pairs`. Its lift is the log10 of how much likelier it is than by that mass.
+    The rest changes no result. A task holds about `group_tokens` tokens at once, and up to `max_trunk` contexts are
+    broadcast so that their tokens can be spread. The tokens are shuffled in up to `passes` parts, one after the
+    other: more passes take less disk and more time.
     """
 
-    keys: np.ndarray
-    retained: np.ndarray
-    passed: np.ndarray
-    pairs: np.ndarray
-    lifts: np.ndarray
-
-    def ratios(self, stems: np.ndarray, tokens: np.ndarray, words: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """The tokens after a retained context, and their log10 probability there less that after their stem."""
-        at, keys = np.arange(len(stems)), stems
-        lifts, ratios, matched = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at), bool)
-        for word in words:
-            keys = longer_keys(keys, word[at])
-            nodes = places_in(self.keys, keys)
-            at, keys, nodes = at[nodes >= 0], keys[nodes >= 0], nodes[nodes >= 0]
-            entries = places_in(self.pairs, longer_keys(keys, tokens[at]))
-            lifts[at[entries >= 0]] = self.lifts[entries[entries >= 0]]
-            retained = self.retained[nodes]
-            ratios[at[retained]] = lifts[at[retained]] + self.passed[nodes[retained]]
-            matched[at[retained]] = True
-        return np.flatnonzero(matched), ratios[matched]
-
-
-class Branches(NamedTuple):
-    """Contexts (`keys`, `parents`) and an entry for each token after them (`nodes`, `above`, `counts`), by level.
-
-    A parent of -1 is a stem. `above` is the same token's entry in the parent, counted after the stems' own entries,
-    which are `stems` and `tokens`.
+    max_depth: int = 4
+    min_count: int = 4
+    min_gain: float = 3.0
+    discount: float = 0.9
+    group_tokens: int = 500_000
+    max_trunk: int = 4_000_000
+    passes: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.max_depth, self.min_count, self.group_tokens, self.passes) < 1 or not 0 < self.discount <= 1:
+            raise ValueError("depth, counts and passes must be positive, and the discount above 0 and at most 1")
+
+
+class Followers(NamedTuple):
+    """For some tokens: how often each follows its context, how many do in all, and how many different ones."""
+
+    counts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+    discount: float
+
+    def smoothed(self, inherited: np.ndarray) -> np.ndarray:
+        """The tokens' probabilities, given those after the parents. A context without counts has its parent's."""
+        mass = np.maximum(self.counts - self.discount, 0) + self.discount * self.kinds * inherited
+        return np.divide(mass, self.totals, out=inherited.copy(), where=self.totals > 0)
+
+    def one_left_out(self) -> Followers:
+        """As if each token, where it was seen at all, had been seen once less."""
+        seen = self.counts > 0
+        return Followers(self.counts - seen, self.totals - seen, self.kinds - (self.counts == 1), self.discount)
+
+
+class Level(NamedTuple):
+    """The tokens `at` that have a context of some length, with a number for it (`nodes`) and for both (`entries`).
+
+    Each entry has a probability (`plain`), and another with one of its occurrences left out.
     """
 
-    stems: np.ndarray
-    tokens: np.ndarray
-    keys: np.ndarray
-    parents: np.ndarray
+    at: np.ndarray
     nodes: np.ndarray
-    above: np.ndarray
-    counts: np.ndarray
-    level_nodes: np.ndarray
-    level_entries: np.ndarray
-
-    def pruned(self, at_stem: Sequence[np.ndarray], discount: float, min_gain: float) -> RetainedBranches:
-        """Apply the divergence test, given the stems' probabilities with no and with one occurrence left out."""
-        nodes, base, size = self.nodes, len(self.stems), len(self.keys)
-        totals, kinds = np.bincount(nodes, self.counts, size), np.bincount(nodes, minlength=size)
-        plain, held_out = (np.append(known, np.zeros(len(nodes))) for known in at_stem)
-        origins = np.arange(len(plain))
-        for level in _slices(self.level_entries):
-            origins[base:][level] = origins[self.above[level]]
-            counted = self.counts[level], totals[nodes[level]], kinds[nodes[level]]
-            for left_out, found in enumerate((plain, held_out)):
-                found[base:][level] = smoothed(*counted, found[self.above[level]], discount, left_out)
-        logs = np.log(held_out)
-        retained = np.bincount(nodes, self.counts * (logs[base:] - logs[self.above]), size) >= min_gain
-
-        # The last place stands for the stems.
-        passed, needed = np.zeros(size + 1), np.append(retained, False)
-        for level in _slices(self.level_nodes):
-            passed[level] = passed[self.parents[level]] + np.log10(discount * kinds[level] / totals[level])
-        for level in reversed(_slices(self.level_nodes)):
-            needed[self.parents[level][needed[level]]] = True
-        kept, entries = np.flatnonzero(needed[:size]), np.flatnonzero(needed[nodes])
-        nodes, origins = nodes[entries], origins[base + entries]
-        lifts = np.log10(plain[base + entries] / plain[origins]) - passed[nodes]
-        pairs = longer_keys(self.keys[nodes], self.tokens[origins])
-        return RetainedBranches(self.keys[kept], retained[kept], passed[kept], pairs, lifts)
-
-
-def count_branches(stems: np.ndarray, tokens: np.ndarray, words: Sequence[np.ndarray], min_count: int) -> Branches:
-    """Every context that precedes `min_count` of these tokens, which must be all that follow their branches."""
-    at, keys, admitted = np.arange(len(stems)), stems, []
-    for word in words:
-        possible = word[at] != 0
-        at = at[possible]
-        keys = longer_keys(keys[possible], word[at])
-        codes, _ = _numbered(keys)
-        enough = np.bincount(codes)[codes] >= min_count
-        at, keys = at[enough], keys[enough]
-        admitted.append((at, keys))
-
-    at = admitted[0][0]
-    node_of, entry_of = np.full(len(stems), -1), np.zeros(len(stems), np.int64)
-    entry_of[at], examples = _numbered(longer_keys(stems[at], tokens[at]))
-    own, levels, n_nodes, n_entries = at[examples], [], 0, len(examples)
-    for at, keys in admitted:
-        nodes, of_node = _numbered(keys)
-        entries, of_entry = _numbered(nodes << 32 | entry_of[at])
-        contexts = keys[of_node], node_of[at[of_node]]
-        counted = n_nodes + nodes[of_entry], entry_of[at[of_entry]], np.bincount(entries)
-        levels.append([*contexts, *counted, [len(of_node)], [len(of_entry)]])
-        node_of[at], entry_of[at] = n_nodes + nodes, n_entries + entries
-        n_nodes, n_entries = n_nodes + len(of_node), n_entries + len(of_entry)
-    return Branches(stems[own], tokens[own], *map(np.concatenate, zip(*levels, strict=True)))
-
-
-def longer_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of stems, or of rare contexts, with one more word each."""
-    return mix(keys.astype(np.uint64, copy=False)) + words
-
-
-def smoothed(
-    counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, inherited: np.ndarray, discount: float, left_out: int
+    entries: np.ndarray
+    plain: np.ndarray
+    left_out: np.ndarray
+
+    def deeper(self, words: np.ndarray, learned: np.ndarray, settings: TreeSettings) -> tuple[Level, np.ndarray]:
+        """The level of the contexts with one more word that are frequent enough, and which of them are retained."""
+        longer = np.flatnonzero(words[self.at] != NO_WORD)
+        at = self.at[longer]
+        nodes, _ = pd.factorize(longer_keys(self.nodes[longer], words[at]))
+        totals = np.bincount(nodes, learned[at])
+        enough = np.flatnonzero(totals[nodes] >= settings.min_count)
+        at, nodes, above = at[enough], nodes[enough], self.entries[longer[enough]]
+
+        entries, examples = numbered(longer_keys(nodes, above))
+        owners, above = nodes[examples], above[examples]
+        counts, inherited = np.bincount(entries, learned[at]), self.left_out[above]
+        followers = Followers(counts, totals[owners], np.bincount(owners, counts > 0)[owners], settings.discount)
+        plain, left_out = followers.smoothed(self.plain[above]), followers.one_left_out().smoothed(inherited)
+        gains = np.bincount(owners, counts * np.log(left_out / inherited))
+        return Level(at, nodes, entries, plain, left_out), gains >= settings.min_gain
+
+
+def longest_retained(
+    stems: Level, by_trunk: np.ndarray, words: Iterable[np.ndarray], learned: np.ndarray, settings: TreeSettings
 ) -> np.ndarray:
-    """The probabilities of tokens after contexts, given those after their parents, which are overwritten."""
-    counts, totals = counts - left_out, totals - left_out
-    mass = np.maximum(counts - discount, 0) + discount * (kinds - (counts == 0)) * inherited
-    return np.divide(mass, totals, out=inherited, where=totals > 0)
+    """Each token's probability after the longest retained context of its branch, or else `by_trunk`.
+
+    The tokens must be all that follow their branches, and those marked `learned` are counted. `words` gives, for
+    each of them, the word before its stem, then the one before that, and so on.
+    """
+    level, found = stems, by_trunk.copy()
+    for earlier in words:
+        level, retained = level.deeper(earlier, learned, settings)
+        chosen = np.flatnonzero(retained[level.nodes])
+        found[level.at[chosen]] = level.plain[level.entries[chosen]]
+    return found
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct ones, and for each of those a place where it stands."""
-    coded = pa.array(values).dictionary_encode()
-    codes, examples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+    codes, distinct = pd.factorize(values)
+    examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     return codes, examples
-
-
-def _slices(sizes: np.ndarray) -> list[slice]:
-    return [slice(*ends) for ends in pairwise(offsets_of(sizes))]

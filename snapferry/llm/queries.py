@@ -14,7 +14,7 @@ from snapferry.llm.personal_data import find_personal_data, train_detector
 from snapferry.llm.pieces import PieceTokenizer
 from snapferry.llm.planting import planted_examples
 from snapferry.llm.quality import fit_references, judge_quality
-from snapferry.llm.suffix_tree import train_suffix_tree
+from snapferry.llm.suffix_tree import score_by_suffix_tree
 from snapferry.llm.templates import deduce_templates, extract_main_text
 from snapferry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapferry.llm.vectors import similar_vectors
@@ -33,7 +33,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree that has learned from six sevenths of them."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(7, 2)
-    scored = train_suffix_tree(docs.where(~held_out)).score(docs)
+    scored = score_by_suffix_tree(docs, learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

@@ -1,618 +1,167 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), trained on and applied to whole corpora.
-
-A text's tokens are its words, with A-Z in lower case, and one end token. The tree's trunk is the contexts that
-precede at least a given share of all tokens, so their number has a bound whatever the corpus, and they are
-broadcast. What follows them has no bound: those counts stay in a table that is sharded by the following token.
-All that is needed to predict one token after any context thus lies in one shard, and texts are scored by
-sending their tokens there. Shards that hold very common tokens are spread over several slots.
-
-All rarer contexts form `branches`, which stay in a table that is sharded by context. Where one of them is retained,
-it corrects the trunk's score, so the result does not depend on where the trunk ends.
+"""Scoring a corpus by a probabilistic suffix tree over its words (Ron, Singer and Tishby, 1996).
 
 The root predicts with add-one smoothing over the known tokens and one unknown. Every other node discounts its
 counts and leaves the freed mass to its parent, the context without its earliest word. A node is retained if its
 distribution diverges enough from its parent's, and a token is scored by the longest retained suffix before it.
+
+The tree is as large as the corpus, so it is never held in one place:
+
+1. The texts are split once, into `token_blocks`.
+2. Spark counts what follows the few contexts of the `trunk`.
+3. All tokens are grouped by their context outside the trunk, which spreads a common word over many groups. Each
+   group is joined to the trunk's counts for its own tokens, grows and prunes its `branches`, and scores the tokens.
+4. The scores are added up for each text.
+
+A token is thus shuffled once, for learning and scoring together. Those that go from one block to one group share a
+row, with an array for each column, which spares Spark its cost per row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from snapferry.llm.branches import Branches, RetainedBranches, count_branches, longer_keys, smoothed
-from snapferry.llm.parcels import (
-    PARCELS,
-    Layout,
-    Route,
-    deliver,
-    map_slots,
-    parcel_rows,
-    slot_runs,
-    unpacked,
-    waypoints,
-)
-from snapferry.llm.sieves import Sieve, broadcast_sieve
-from snapferry.llm.tasks import map_blocks, offsets_of, ranges, run_starts, safe_text
-from snapferry.llm.words import Words, hash_strings, places_in
-from snapferry.runtime import Scratch, short_lived_shuffles
-
-# Tokens are 64-bit hashes. No word holds a line break, so its hash is free to stand for the end.
-_END = hash_strings(pa.array(["\n"]))[0]
-_KEY_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
-_MIN_SHARDS = 32
-_TOKENS_PER_SHARD = 4_000_000
-_TOKENS_PER_BRANCH_SLOT = 1_000_000
-_SIEVE_ADDRESS_BITS = 25
-
-# Token, node and how often the one follows the other.
-_COUNTS = Layout(b"C", [np.uint64, np.int32, np.int64])
-# Token, the state before it and its document's place among the doc_ids and checksums that follow.
-_REQUESTS = Layout(b"R", [np.uint64, np.int32, np.int32, np.int64, np.int32])
-_NO_DOC_ID = -(2**63)
-
-_BRANCHES = Layout(b"B", [np.int32, np.uint64, np.uint64, np.int32, np.int32, np.int32, np.int64, np.int64, np.int64])
-_RETAINED = Layout(b"K", [np.uint64, np.bool_, np.float64, np.uint64, np.float64])
-# The following records begin with the slot that they are bound for.
-# Stem, token, and the slot and place that want the token's probability there.
-_QUESTIONS = Layout(b"Q", [np.int32, np.int32, np.uint64, np.int32, np.int32])
-# Place, and the probability with no and with one occurrence left out.
-_REPLIES = Layout(b"P", [np.int32, np.int32, np.float64, np.float64])
-# Stem, token, doc_id, checksum, and what a branch adds to the log10 probability after the stem.
-_MATCHES = Layout(b"M", [np.int32, np.int32, np.uint64, np.int64, np.int32, np.float64])
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """A context of up to `max_depth` tokens is considered if it precedes `min_count` tokens.
-
-    It is retained if its count times its Kullback-Leibler divergence from its parent reaches `min_gain` nats. The
-    divergence is estimated with each token left out of its own counts, so that memorizing them earns nothing.
-    Contexts that precede `min_share` of all tokens are broadcast, and `fan_out`, at least 2, is that of the `Route`
-    to the slots. Neither changes a result.
-    """
+from snapferry.llm.branches import Level, TreeSettings, longest_retained, numbered
+from snapferry.llm.tasks import list_array, run_starts, safe_text
+from snapferry.llm.token_blocks import NO_WORD, TokenBlock, map_token_blocks, store_token_blocks, stored_texts
+from snapferry.llm.trunk import ROOT, TrunkModel, find_trunk, fit_trunk, sample_rate
+from snapferry.operators.relational import union_all
+from snapferry.runtime import SHUFFLE_CLEANUP, Scratch, side_session
 
-    max_depth: int = 4
-    min_share: float = 1e-5
-    min_count: int = 4
-    min_gain: float = 3.0
-    discount: float = 0.9
-    fan_out: int = 1024
-
-
-@dataclass(frozen=True)
-class Contexts:
-    """The trunk, root first and parents before children, the number of slots of each shard, and the way to them."""
-
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    slots: np.ndarray
-    route: Route
-
-    def slot_of(self, tokens: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        shards = (tokens % np.uint64(len(self.slots))).astype(np.int64)
-        return offsets_of(self.slots)[shards] + salts % self.slots[shards]
-
-    def levels(self, nodes: np.ndarray) -> Iterator[np.ndarray]:
-        """The places of the nodes of depth 1, then of depth 2 and so on."""
-        depths = self.depths[nodes]
-        return (np.flatnonzero(depths == depth) for depth in range(1, self.depths[-1] + 1))
-
-
-@dataclass(frozen=True)
-class Tree:
-    """For each context, how many tokens follow it in all (`totals`) and how many different ones (`kinds`)."""
-
-    contexts: Contexts
-    totals: np.ndarray
-    kinds: np.ndarray
-    discount: float
-
-    @property
-    def unknown(self) -> float:
-        """The root's probability of a token that was never seen."""
-        return 1 / (self.totals[0] + self.kinds[0] + 1)
-
-    @cached_property
-    def passed(self) -> np.ndarray:
-        """The log10 of the mass that each node and its suffixes leave to the root."""
-        passed = np.zeros(len(self.totals))
-        for level in self.contexts.levels(np.arange(len(passed))):
-            freed = self.discount * self.kinds[level] / self.totals[level]
-            passed[level] = passed[self.contexts.parents[level]] + np.log10(freed)
-        return passed
-
-
-@dataclass(frozen=True)
-class BranchSlots:
-    """The way to the slots among which the branches are dealt, for contexts of up to `max_depth` tokens."""
-
-    route: Route
-    max_depth: int
-
-    def layout(self, *of_document: type[np.generic]) -> Layout:
-        """Slot, stem, token, the words before the stem, and any columns of the token's document."""
-        return Layout(b"T", [np.int32, np.int32, *[np.uint64] * (1 + self.max_depth), *of_document])
-
-
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """A trained tree, each node's longest retained suffix, the sharded counts, and the retained branches."""
-
-    tree: Tree
-    states: np.ndarray
-    counts: DataFrame
-    branch_slots: BranchSlots
-    branches: DataFrame
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Score every row: doc_id, n_tokens, n_known, train_tokens, base_score, score.
-
-        n_known counts the tokens seen in training. score is the text's log10 probability, and base_score that
-        under the root alone. A null text is empty, and so consists of its end token. Rows that repeat a doc_id
-        or have none are scored like any others, and other columns are ignored.
-        """
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        tree, states, route = broadcast(self.tree), broadcast(self.states), self.tree.contexts.route
-        texts = docs.select(
-            F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_DOC_ID)).alias("doc_id"), safe_text().alias("text")
-        ).withColumn("checksum", F.hash("text"))
-        requests = map_blocks(texts, partial(_request_scores, tree, states), PARCELS)
-        requests = route.relay(requests, _REQUESTS, partial(_pack_requests, tree))
-        delivered = _after_table(_shard_copies(self.counts, tree), requests)
-        schema = "doc_id long, checksum int, copies long, n_tokens long, n_known long, base_score double, score double"
-        answers = map_slots(delivered, partial(_answer_requests, tree), schema)
-        answers = answers.unionByName(self._corrections(texts, tree, states), allowMissingColumns=True)
-        sums = answers.groupBy("doc_id", "checksum").agg(*(F.sum(name).alias(name) for name in answers.columns[2:]))
-        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-            F.nullif("doc_id", F.lit(_NO_DOC_ID)).alias("doc_id"),
-            F.expr("n_tokens div copies").alias("n_tokens"),
-            F.expr("n_known div copies").alias("n_known"),
-            F.lit(int(self.tree.totals[0])).cast("bigint").alias("train_tokens"),
-            F.expr("base_score / copies").alias("base_score"),
-            F.expr("score / copies").alias("score"),
-        )
-
-    def _corrections(self, texts: DataFrame, tree: Broadcast[Tree], states: Broadcast[np.ndarray]) -> DataFrame:
-        """What the retained branches add to the trunk's scores: doc_id, checksum, score."""
-        slots, layout = self.branch_slots, self.branch_slots.layout(np.int64, np.int32)
-        sieve = broadcast_sieve(map_slots(self.branches, _retained_keys, "key long"), "key", _SIEVE_ADDRESS_BITS)
-        tokens = map_blocks(texts, partial(_send_to_branches, tree, slots, layout, sieve), PARCELS)
-        delivered = _after_table(self.branches, _relayed(tokens, slots.route, layout))
-        matches = map_slots(delivered, partial(_match_branches, tree, layout), PARCELS)
-        matches = _relayed(matches, self.tree.contexts.route, _MATCHES)
-        delivered = _after_table(_shard_copies(self.counts, tree), matches)
-        found = map_slots(delivered, partial(_correct_scores, tree, states), "doc_id long, checksum int, score double")
-        with short_lived_shuffles(texts.sparkSession):
-            sums = found.groupBy("doc_id", "checksum").agg(F.sum("score").alias("score"))
-            return Scratch(texts.sparkSession, "corrections").save(sums)
-
-
-def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
-    """Learn from every `text`; null is empty, and repeated rows count again. All counts are exact.
-
-    Without any rows, the model knows no token and gives every text the probability 1.
-    """
-    scratch = Scratch(docs.sparkSession, "suffix-tree")
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    texts = docs.select(safe_text().alias("text"))
-    contexts = _frequent_contexts(texts, settings, scratch)
-    shared = broadcast(contexts)
-    by_block = map_blocks(texts, partial(_count_block, shared), PARCELS)
-    relayed = contexts.route.relay(by_block, _COUNTS, partial(_pack_counts, shared))
-    by_slot = map_slots(deliver(relayed), partial(_sum_slot, shared), PARCELS)
-    counts = scratch.save(map_slots(deliver(by_slot), partial(_sum_shard, shared), PARCELS))
-
-    totals, kinds = _sum_by_node(counts, shared, 2, lambda shard: [shard.counts, np.ones(len(shard.counts))])
-    tree = broadcast(Tree(contexts, totals, kinds, settings.discount))
-    (gains,) = _sum_by_node(counts, shared, 1, lambda shard: [shard.gains(tree.value)])
-    retained = (gains >= settings.min_gain) & (totals >= settings.min_count)
-    states = np.arange(len(totals))
-    for level in contexts.levels(states):
-        states[level] = np.where(retained[level], level, states[contexts.parents[level]])
-    with short_lived_shuffles(docs.sparkSession):
-        return SuffixTreeModel(tree.value, states, counts, *_train_branches(texts, counts, tree, settings, scratch))
-
-
-def _train_branches(
-    texts: DataFrame, counts: DataFrame, tree: Broadcast[Tree], settings: TreeSettings, scratch: Scratch
-) -> tuple[BranchSlots, DataFrame]:
-    """Count every context outside the trunk, ask the shards for the stems' probabilities, and prune."""
-    needed = math.ceil(tree.value.totals[0] / _TOKENS_PER_BRANCH_SLOT)
-    to_shards = tree.value.contexts.route
-    slots = BranchSlots(Route(max(needed, to_shards.slots), settings.fan_out), settings.max_depth)
-    route, layout = slots.route, slots.layout()
-    tokens = map_blocks(texts, partial(_send_to_branches, tree, slots, layout, None), PARCELS)
-    delivered = deliver(_relayed(tokens, route, layout))
-    counted = scratch.save(map_slots(delivered, partial(_count_branches, layout, settings), PARCELS))
-    questions = _relayed(map_slots(counted, partial(_ask_stems, tree), PARCELS), to_shards, _QUESTIONS)
-    delivered = _after_table(_shard_copies(counts, tree), questions)
-    replies = _relayed(map_slots(delivered, partial(_reply_for_stems, tree, route), PARCELS), route, _REPLIES)
-    return slots, scratch.save(map_slots(_after_table(counted, replies), partial(_prune_branches, settings), PARCELS))
-
-
-class _Tokens:
-    """The tokens of a block. `distinct` is sorted, and the end token also stands before each text."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(pc.ascii_lower(texts))
-        self.distinct, ranks = np.unique(np.append(hash_strings(words.distinct), _END), return_inverse=True)
-        self.ranks = ranks[np.insert(words.codes, words.offsets[1:], -1)]
-        self.counts = words.counts + 1
-        self._places = ranges(0, self.counts)
-
-    def __len__(self) -> int:
-        return len(self.ranks)
-
-    def lengthen(self, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the places `at`, those whose contexts `keys` can grow to `depth`, with their old and new keys."""
-        possible = self._places[at] >= depth - 1
-        at, keys = at[possible], keys[possible]
-        return at, keys, keys * _KEY_MULTIPLIER + self.distinct[self.ranks[at - depth]]
-
-    def deepest_nodes(self, contexts: Contexts) -> np.ndarray:
-        at, keys, nodes = np.arange(len(self)), np.zeros(len(self), np.uint64), np.zeros(len(self), np.int32)
-        for depth in range(1, contexts.depths[-1] + 1):
-            at, _, keys = self.lengthen(at, keys, depth)
-            found = places_in(contexts.keys, keys)
-            at, keys = at[found > 0], keys[found > 0]
-            nodes[at] = found[found > 0]
-        return nodes
-
-
-def _frequent_contexts(texts: DataFrame, settings: TreeSettings, scratch: Scratch) -> Contexts:
-    """All contexts that are frequent enough, among at most 2 / `min_share` of each depth.
-
-    A block reports only by how much a context exceeds half of `min_share` there. These excesses fall short of the
-    true count by at most that half, so no frequent context is lost, and the countless rare ones are never sent.
-    """
-    slack = settings.min_share / 2
-
-    def excesses(block: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = _Tokens(block["text"])
-        at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        found = [pa.record_batch({"key": [0], "parent": [0], "depth": [0], "excess": [float(len(tokens))]})]
-        for depth in range(1, settings.max_depth + 1):
-            at, parents, keys = tokens.lengthen(at, keys, depth)
-            codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-            excess = np.bincount(codes) - slack * len(tokens)
-            example = np.empty(len(excess), np.int64)
-            example[codes] = np.arange(len(codes))
-            example = example[excess > 0]
-            columns = [keys[example].view(np.int64), parents[example].view(np.int64), np.full(len(example), depth)]
-            found.append(pa.record_batch([*columns, excess[excess > 0]], found[0].schema))
-            at, keys = at[excess[codes] > 0], keys[excess[codes] > 0]
-        return pa.concat_batches(found)
-
-    reported = map_blocks(texts, excesses, "key long, parent long, depth long, excess double")
-    summed = reported.groupBy("key", "parent", "depth").agg(F.sum("excess").alias("excess"))
-    summed, measured = scratch.save_measured(summed, tokens=F.max("excess"))
-    tokens = measured["tokens"] or 1
-    least = (max(settings.min_count, settings.min_share * tokens) - slack * tokens) * (1 - 1e-9)
-    nodes = summed.where((F.col("depth") > 0) & (F.col("excess") >= least)).toArrow()
-    nodes = nodes.sort_by([("depth", "ascending"), ("key", "ascending")])
-    keys, parents, depths, excess = (np.append(0, column.to_numpy()) for column in nodes.columns)
-
-    # A context of depth 1 has its token as its key, so these also tell which shards will be busy.
-    shards = max(_MIN_SHARDS, math.ceil(tokens / _TOKENS_PER_SHARD))
-    common = (keys.view(np.uint64)[depths == 1] % np.uint64(shards)).astype(np.int64)
-    load = np.bincount(common, excess[depths == 1], shards) / tokens
-    load += (1 - load.sum()) / shards
-    tasks = max(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slots = np.maximum(np.round(load * tasks), 1).astype(np.int64)
-    route = Route(int(slots.sum()), settings.fan_out)
-    return Contexts(keys.view(np.uint64), places_in(keys, parents), depths, slots, route)
-
-
-def _added(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The counts added up, and sorted, by token and node."""
-    pairs = np.unique(tokens, return_inverse=True)[1] << 32 | nodes
-    order = np.argsort(pairs)
-    starts = np.flatnonzero(run_starts(pairs[order]))
-    return [tokens[order[starts]], nodes[order[starts]], np.add.reduceat(counts[order], starts)]
-
-
-def _joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parts, strict=True)]
-
-
-def _count_block(shared: Broadcast[Contexts], block: pa.RecordBatch) -> pa.RecordBatch:
-    """Count each token under the deepest node before it."""
-    tokens = _Tokens(block["text"])
-    pairs, counts = np.unique(tokens.ranks << 32 | tokens.deepest_nodes(shared.value), return_counts=True)
-    counted = [tokens.distinct[pairs >> 32], pairs & 0xFFFFFFFF, counts]
-    return _pack_counts(shared, shared.value.route.spans[0], [counted])
-
-
-def _pack_counts(shared: Broadcast[Contexts], span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    tokens, nodes, counts = parts[0] if len(parts) == 1 else _added(*_joined(parts))
-    slots = waypoints(shared.value.slot_of(tokens, nodes), span)
-    order = np.argsort(slots, kind="stable")
-    return parcel_rows(
-        (slot, _COUNTS.pack(*(column[order[run]] for column in (tokens, nodes, counts))))
-        for slot, run in slot_runs(slots[order])
-    )
+_MEASURES = ("n_known", "base_score", "score")
+_PARTIAL_SUMS = "block long, places array<int>, n_known array<int>, base_score array<double>, score array<double>"
+_SUMS = "block long, place int, n_known long, base_score double, score double"
 
 
-def _sum_slot(shared: Broadcast[Contexts], slot: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    parts, waiting = [], 0
-    for parcel in parcels:
-        parts.append(_COUNTS.unpack(parcel))
-        waiting += len(parts[-1][0])
-        if waiting > _TOKENS_PER_SHARD // 2:
-            parts, waiting = [_added(*_joined(parts))], 0
-    shard = int(np.searchsorted(offsets_of(shared.value.slots), slot, "right")) - 1
-    yield parcel_rows([(shard, _COUNTS.pack(*_added(*_joined(parts))))])
-
-
-def _sum_shard(shared: Broadcast[Contexts], shard: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """Join a shard's slots, and add what follows each context to all of its suffixes."""
-    contexts = shared.value
-    deepest = _joined([_COUNTS.unpack(parcel) for parcel in parcels])
-    depths = contexts.depths[deepest[1]]
-    levels, inherited = [], []
-    for depth in range(depths.max(), -1, -1):
-        tokens, nodes, counts = _added(*_joined([[column[depths == depth] for column in deepest], *inherited]))
-        levels.insert(0, [tokens, nodes, counts])
-        inherited = [[tokens, contexts.parents[nodes], counts]]
-    columns = _joined(levels)
-    order = np.argsort(columns[0], kind="stable")
-    yield parcel_rows([(shard, _COUNTS.pack(*(column[order] for column in columns)))])
-
-
-class _Shard:
-    """The counts of some tokens: one entry for each node that such a token follows, sorted by token and node."""
-
-    def __init__(self, parcel: bytes, contexts: Contexts):
-        tokens, self.nodes, self.counts = _COUNTS.unpack(parcel)
-        self._roots = np.flatnonzero(self.nodes == 0)
-        self._tokens = tokens[self._roots]
-        ranks = np.cumsum(self.nodes == 0) - 1 << 32
-        self._pairs = ranks | self.nodes
-        self._above = np.searchsorted(self._pairs, ranks | contexts.parents[self.nodes])
-
-    def probabilities(self, tree: Tree, left_out: int = 0) -> np.ndarray:
-        """Each entry's smoothed probability, if need be with one of its occurrences left out of the counts."""
-        found = (self.counts - left_out + 1) * tree.unknown
-        for level in tree.contexts.levels(self.nodes):
-            counted = self.counts[level], tree.totals[self.nodes[level]], tree.kinds[self.nodes[level]]
-            found[level] = smoothed(*counted, found[self._above[level]], tree.discount, left_out)
-        return found
-
-    def gains(self, tree: Tree) -> np.ndarray:
-        """What each entry adds to its node's count times its divergence from the parent."""
-        logs = np.log(self.probabilities(tree, left_out=1))
-        return self.counts * (logs - logs[self._above])
-
-    def entries(self, tokens: np.ndarray, states: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which tokens are known; their entries at the root, and at the longest suffix of their state that has one."""
-        ranks = np.minimum(np.searchsorted(self._tokens, tokens), len(self._tokens) - 1)
-        known = self._tokens[ranks] == tokens
-        ranks, nodes = ranks[known], states[known]
-        found, at = self._roots[ranks], np.flatnonzero(nodes)
-        while len(at):
-            wanted = ranks[at] << 32 | nodes[at]
-            nearest = np.minimum(np.searchsorted(self._pairs, wanted), len(self._pairs) - 1)
-            present = self._pairs[nearest] == wanted
-            found[at[present]] = nearest[present]
-            nodes[at] = parents[nodes[at]]
-            at = at[~present & (nodes[at] > 0)]
-        return known, self._roots[ranks], found
-
-
-def _sum_by_node(
-    counts: DataFrame, shared: Broadcast[Contexts], width: int, measures: Callable[[_Shard], list[np.ndarray]]
-) -> list[np.ndarray]:
-    """Add up `width` measures of all shards' entries, for each node."""
-    names = [f"measure_{number}" for number in range(width)]
-
-    def add(_: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard(next(parcels), shared.value)
-        nodes = np.flatnonzero(np.bincount(shard.nodes))
-        sums = [np.bincount(shard.nodes, values)[nodes] for values in measures(shard)]
-        yield pa.record_batch([nodes, *sums], ["node", *names])
-
-    by_shard = map_slots(counts, add, ", ".join(["node long", *(f"{name} double" for name in names)]))
-    nodes, *sums = (column.to_numpy() for column in by_shard.groupBy("node").sum(*names).toArrow().columns)
-    return [np.bincount(nodes, values, len(shared.value.keys)) for values in sums]
-
-
-def _request_scores(tree: Broadcast[Tree], states: Broadcast[np.ndarray], block: pa.RecordBatch) -> pa.RecordBatch:
-    """Ask for the probability of each token in the state before it."""
-    contexts, tokens = tree.value.contexts, _Tokens(block["text"])
-    docs = np.repeat(np.arange(len(block)), tokens.counts)
-    hashes, before = tokens.distinct[tokens.ranks], states.value[tokens.deepest_nodes(contexts)]
-    asked = [hashes, before, docs, block["doc_id"].to_numpy(), block["checksum"].to_numpy()]
-    return _pack_requests(tree, contexts.route.spans[0], [asked])
-
-
-def _pack_requests(tree: Broadcast[Tree], span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    """Send each token towards a slot of its shard that depends only on its document."""
-    tokens, states, docs, doc_ids, checksums = _joined(parts)
-    n_tokens, n_docs = np.array([(len(part[0]), len(part[-1])) for part in parts]).T
-    docs = docs + np.repeat(offsets_of(n_docs)[:-1], n_tokens)
-    slots = waypoints(tree.value.contexts.slot_of(tokens, (doc_ids + checksums)[docs]), span)
-    order = np.argsort(slots << 32 | (tokens >> np.uint64(32)).view(np.int64))
-
-    def request(chosen: np.ndarray) -> bytes:
-        coded = pa.array(docs[chosen]).dictionary_encode()
-        places, present = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-        return _REQUESTS.pack(tokens[chosen], states[chosen], places, doc_ids[present], checksums[present])
-
-    return parcel_rows((slot, request(order[run])) for slot, run in slot_runs(slots[order]))
-
-
-def _address_shard(tree: Broadcast[Tree], shard: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """A shard's counts with the first and the last of its slots."""
-    first, stop = offsets_of(tree.value.contexts.slots)[shard : shard + 2].tolist()
-    yield parcel_rows([(first, next(parcels))]).append_column("last", pa.array([stop - 1], pa.int32()))
-
-
-def _shard_copies(counts: DataFrame, tree: Broadcast[Tree]) -> DataFrame:
-    return tree.value.contexts.route.copy(map_slots(counts, partial(_address_shard, tree), f"{PARCELS}, last int"))
-
-
-def _after_table(table: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Deliver the parcels of each slot after its one row of the table, if it has one."""
-    return deliver(table.withColumn("asks", F.lit(0)).union(parcels.withColumn("asks", F.lit(1))), "asks")
-
-
-def _table_row(layout: Layout, parcels: Iterator[bytes]) -> tuple[bytes | None, Iterator[bytes]]:
-    """Part what `_after_table` delivers to a slot."""
-    first = next(parcels)
-    return (first, parcels) if first.startswith(layout.mark) else (None, chain([first], parcels))
-
-
-class _Scorer:
-    """Scores the tokens of one shard by the trunk. Without counts, all of them are unknown."""
-
-    def __init__(self, tree: Tree, counts: bytes | None):
-        self._tree, self._shard = tree, counts and _Shard(counts, tree.contexts)
-        self._logs = counts and np.log10(self._shard.probabilities(tree))
-
-    def __call__(self, tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which tokens are known, and their log10 probabilities at the root and in their states."""
-        tree, shard, logs = self._tree, self._shard, self._logs
-        known, base = np.zeros(len(tokens), bool), np.full(len(tokens), math.log10(tree.unknown))
-        score = base + tree.passed[states]
-        if shard:
-            known, at_root, longest = shard.entries(tokens, states, tree.contexts.parents)
-            base[known] = logs[at_root]
-            score[known] = logs[longest] + tree.passed[states[known]] - tree.passed[shard.nodes[longest]]
-        return known, base, score
-
-
-def _answer_requests(shared: Broadcast[Tree], _: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """Score the tokens of each request against the slot's counts, which come first, and add them up by document."""
-    counts, parcels = _table_row(_COUNTS, parcels)
-    scorer = _Scorer(shared.value, counts)
-    for parcel in parcels:
-        tokens, states, docs, doc_ids, checksums = _REQUESTS.unpack(parcel)
-        known, base, score = scorer(tokens, states)
-        counted = (np.bincount(some, minlength=len(doc_ids)) for some in (docs[tokens == _END], docs, docs[known]))
-        yield pa.record_batch(
-            [doc_ids, checksums, *counted, np.bincount(docs, base), np.bincount(docs, score)],
-            ["doc_id", "checksum", "copies", "n_tokens", "n_known", "base_score", "score"],
-        )
-
-
-def _pack_records(layout: Layout, span: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    """Send records towards the slots that their first column names."""
-    columns = parts[0] if len(parts) == 1 else _joined(parts)
-    slots = waypoints(columns[0], span)
-    order = np.argsort(slots.astype(np.min_scalar_type(slots.max(initial=0))), kind="stable")
-    return parcel_rows(
-        (slot, layout.pack(*(column[order[run]] for column in columns))) for slot, run in slot_runs(slots[order])
-    )
+def score_by_suffix_tree(
+    docs: DataFrame, learn_from: Column | bool = True, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Learn a tree from the rows where `learn_from` is true, with exact counts, and score the `text` of every row.
 
+    Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. n_known counts the tokens seen in training.
+    score is the text's log10 probability, and base_score that under the root alone. To score one corpus by another,
+    pass their union and a column that tells them apart.
 
-def _relayed(parcels: DataFrame, route: Route, layout: Layout) -> DataFrame:
-    return route.relay(parcels, layout, partial(_pack_records, layout))
-
-
-def _send_to_branches(
-    tree: Broadcast[Tree],
-    slots: BranchSlots,
-    layout: Layout,
-    sieve: Broadcast[Sieve] | None,
-    block: pa.RecordBatch,
-) -> pa.RecordBatch:
-    """Send each token whose context leaves the trunk to its branch, unless the sieve shows that none is retained."""
-    contexts, tokens = tree.value.contexts, _Tokens(block["text"])
-    stems = tokens.deepest_nodes(contexts)
-    depths = contexts.depths[stems]
-    room = np.minimum(ranges(1, tokens.counts), slots.max_depth) - depths
-    # A common word goes by its node, which compresses better than its hash.
-    nodes = places_in(contexts.keys, tokens.distinct)
-    names = np.where(nodes > 0, nodes.astype(np.uint64), tokens.distinct)[tokens.ranks]
-    at = np.flatnonzero(room)
-    keys = longer_keys(stems[at], names[at - depths[at] - 1])
-    if sieve:
-        possible = sieve.value.passes(keys)
-        at, keys = at[possible], keys[possible]
-    before, room = at - depths[at] - 1, room[at]
-    words = [names.take(before - step, mode="wrap") * (step < room) for step in range(slots.max_depth)]
-    of_document = [np.repeat(column.to_numpy(), tokens.counts)[at] for column in block.drop_columns("text").columns]
-    bound_for = (keys % np.uint64(slots.route.slots)).astype(np.int32)
-    records = [bound_for, stems[at], tokens.distinct[tokens.ranks[at]], *words, *of_document]
-    return _pack_records(layout, slots.route.spans[0], [records])
-
-
-def _count_branches(
-    layout: Layout, settings: TreeSettings, slot: int, parcels: Iterator[bytes]
-) -> Iterator[pa.RecordBatch]:
-    _, stems, tokens, *words = _joined([layout.unpack(parcel) for parcel in parcels])
-    branches = count_branches(stems, tokens, words, settings.min_count)
-    if len(branches.keys):
-        yield parcel_rows([(slot, _BRANCHES.pack(*branches))])
-
-
-def _ask_stems(tree: Broadcast[Tree], slot: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    contexts, (stems, tokens, *_) = tree.value.contexts, _BRANCHES.unpack(next(parcels))
-    home = np.full(len(stems), slot)
-    questions = [contexts.slot_of(tokens, home), stems, tokens, home, np.arange(len(stems))]
-    yield _pack_records(_QUESTIONS, contexts.route.spans[0], [questions])
-
-
-def _reply_for_stems(
-    shared: Broadcast[Tree], route: Route, _: int, parcels: Iterator[bytes]
-) -> Iterator[pa.RecordBatch]:
-    """Every token that is asked for has followed its stem in training, so the slot's counts have its entry."""
-    tree = shared.value
-    shard = _Shard(next(parcels), tree.contexts)
-    plain, held_out = shard.probabilities(tree), shard.probabilities(tree, left_out=1)
-    for parts in unpacked(_QUESTIONS, parcels):
-        _, stems, tokens, home, places = _joined(parts)
-        entries = shard.entries(tokens, stems, tree.contexts.parents)[2]
-        yield _pack_records(_REPLIES, route.spans[0], [[home, places, plain[entries], held_out[entries]]])
-
-
-def _prune_branches(settings: TreeSettings, slot: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    branches = Branches(*_BRANCHES.unpack(next(parcels)))
-    at_stem = np.empty((2, len(branches.stems)))
-    for parcel in parcels:
-        _, places, *probabilities = _REPLIES.unpack(parcel)
-        at_stem[:, places] = probabilities
-    yield parcel_rows([(slot, _RETAINED.pack(*branches.pruned(at_stem, settings.discount, settings.min_gain)))])
-
-
-def _retained_keys(_: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"key": RetainedBranches(*_RETAINED.unpack(next(parcels))).keys.view(np.int64)})
-
-
-def _match_branches(
-    tree: Broadcast[Tree], layout: Layout, _: int, parcels: Iterator[bytes]
-) -> Iterator[pa.RecordBatch]:
-    """Send the tokens that follow a retained context on to their shards."""
-    contexts, (retained, parcels) = tree.value.contexts, _table_row(_RETAINED, parcels)
-    if not retained:
-        return
-    branches = RetainedBranches(*_RETAINED.unpack(retained))
-    for parts in unpacked(layout, parcels):
-        _, stems, tokens, *words, doc_ids, checksums = _joined(parts)
-        at, ratios = branches.ratios(stems, tokens, words)
-        bound_for = contexts.slot_of(tokens[at], doc_ids[at] + checksums[at])
-        matches = [bound_for, stems[at], tokens[at], doc_ids[at], checksums[at], ratios]
-        yield _pack_records(_MATCHES, contexts.route.spans[0], [matches])
-
-
-def _correct_scores(
-    tree: Broadcast[Tree], states: Broadcast[np.ndarray], _: int, parcels: Iterator[bytes]
-) -> Iterator[pa.RecordBatch]:
-    """Take back the trunk's score of each matched token, and give it that of its branch."""
-    counts, parcels = _table_row(_COUNTS, parcels)
-    scorer = _Scorer(tree.value, counts)
-    for parts in unpacked(_MATCHES, parcels):
-        _, stems, tokens, doc_ids, checksums, ratios = _joined(parts)
-        changes = ratios + scorer(tokens, stems)[2] - scorer(tokens, states.value[stems])[2]
-        yield pa.record_batch([doc_ids, checksums, changes], ["doc_id", "checksum", "score"])
+    A null text is empty, and so consists of its end token. Rows that repeat a doc_id or have none are learned from
+    and scored like any others, and other columns are ignored. A context exactly at a threshold is retained. A tree
+    that learned from no row knows no token and gives every text the probability 1. No rows give no rows.
+    """
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), safe_text().alias("text"), F.lit(learn_from).eqNullSafe(True).alias("learned")
+    )
+    spark = side_session(docs.sparkSession, {SHUFFLE_CLEANUP: "true"})
+    with Scratch(spark, "suffix-tree") as scratch:
+        blocks = store_token_blocks(texts, scratch, sample_rate(settings), settings.max_depth)
+        model, counts = fit_trunk(blocks, find_trunk(blocks, settings), settings, scratch)
+        shared, groups = spark.sparkContext.broadcast(model), range(model.trunk.n_groups)
+        at_once = max(math.ceil(len(groups) / settings.passes), spark.sparkContext.defaultParallelism)
+        passes = [groups[first : first + at_once] for first in groups[::at_once]]
+        parts = [scratch.save(_score_groups(blocks, counts, shared, chosen)) for chosen in passes]
+        by_text = union_all([stored_texts(blocks), *parts]).groupBy("block", "place")
+        sums = by_text.agg(F.max("doc_id").alias("doc_id"), *(F.sum(one).alias(one) for one in ("n_tokens", *_MEASURES)))
+        train_tokens = F.lit(int(model.totals[ROOT])).cast("bigint").alias("train_tokens")
+        scores = sums.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
+        return Scratch(docs.sparkSession, "tree-scores").save(scores)
+
+
+def grouped_tokens(blocks: DataFrame, model: Broadcast[TrunkModel], groups: range) -> GroupedData:
+    """The tokens of these groups with their contexts, one group to a partition."""
+    words = ", ".join(f"{name} array<long>" for name in ("tokens", *_word_columns(model.value.settings)))
+    schema = f"group int, block long, places array<int>, learned array<boolean>, stems array<int>, {words}"
+    tokens = map_token_blocks(blocks, partial(_tokens_by_group, model, groups), schema)
+    return tokens.repartitionById(len(groups), "group").groupBy("group")
+
+
+def _score_groups(blocks: DataFrame, counts: DataFrame, model: Broadcast[TrunkModel], groups: range) -> DataFrame:
+    """What the tokens of these groups add to each text: block, place and the `_MEASURES`."""
+
+    def ask(tokens: pa.Table) -> pa.Table:
+        entries = pd.unique(model.value.trunk.entries(_flat(tokens, "stems"), _flat(tokens, "tokens")))
+        return pa.table({"group": pa.repeat(tokens["group"][0], len(entries)), "entry": entries})
+
+    def score(tokens: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_group(model.value, tokens, answers)
+
+    tokens = grouped_tokens(blocks, model, groups)
+    # At most the whole trunk, which has a bound.
+    nodes = blocks.sparkSession.createDataFrame(pa.table({"node": model.value.trunk.nodes_for(groups)}))
+    needed = counts.join(F.broadcast(nodes), "node", "left_semi").select("entry", "count")
+    answers = tokens.applyInArrow(ask, "group int, entry long").join(needed, "entry")
+    scored = tokens.cogroup(answers.repartitionById(len(groups), "group").groupBy("group"))
+    return scored.applyInArrow(score, _PARTIAL_SUMS).groupBy("block").applyInArrow(_add_by_text, _SUMS)
+
+
+def _word_columns(settings: TreeSettings) -> list[str]:
+    return [f"words_{step}" for step in range(1, settings.max_depth + 1)]
+
+
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    """The arrays of a column, laid end to end."""
+    return pc.list_flatten(rows[name]).to_numpy()
+
+
+def _tokens_by_group(model: Broadcast[TrunkModel], wanted: range, number: int, block: TokenBlock) -> pa.RecordBatch:
+    """The block's tokens in the wanted groups, which are numbered from 0, with the words before their stems."""
+    trunk, settings = model.value.trunk, model.value.settings
+
+    def is_wanted(groups: np.ndarray) -> np.ndarray:
+        return (groups >= wanted.start) & (groups < wanted.stop)
+
+    # After a word outside the trunk, that word alone decides the group.
+    possible = (trunk.nodes_of(block.words) > ROOT) | is_wanted(trunk.groups(ROOT, block.words))
+    at = np.flatnonzero(np.roll(possible.take(block.codes), 1))
+    stems = trunk.stems(block, at)
+    depths = trunk.depths[stems]
+    branches = _before_stems(block, at, depths + 1, settings)
+    # Where a context ends inside the trunk there is nothing to count, so any group of its stem will do.
+    loose = np.flatnonzero(branches == NO_WORD)
+    branches[loose] = np.random.default_rng(number).integers(2**32, size=len(loose))
+    groups = trunk.groups(stems, branches)
+
+    chosen = np.flatnonzero(is_wanted(groups))
+    chosen = np.sort(groups[chosen].astype(np.int64) << 32 | chosen) & 0xFFFFFFFF
+    at, stems, depths, groups = at[chosen], stems[chosen], depths[chosen], groups[chosen] - wanted.start
+    places = block.texts[at]
+    lists = {"places": places, "learned": block.learned[places], "stems": stems, "tokens": block.before(at, 0)}
+    for step, name in enumerate(_word_columns(settings), 1):
+        lists[name] = _before_stems(block, at, depths + step, settings)
+    starts = np.flatnonzero(run_starts(groups))
+    lists = {name: list_array(values, np.append(starts, len(at))) for name, values in lists.items()}
+    return pa.record_batch({"group": groups[starts], "block": np.full(len(starts), number), **lists})
+
+
+def _before_stems(block: TokenBlock, at: np.ndarray, distances: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    return np.where(distances <= settings.max_depth, block.before(at, distances), NO_WORD)
+
+
+def _score_group(model: TrunkModel, rows: pa.Table, counts: pa.Table) -> pa.Table:
+    """Score a group's tokens. For each block, list its texts that have any, with their sums."""
+    stems, tokens, places = (_flat(rows, name) for name in ("stems", "tokens", "places"))
+    entries, examples = numbered(tokens ^ stems)
+    by_trunk = model.predict(stems[examples], tokens[examples], counts)
+    level = Level(np.arange(len(tokens)), stems, entries, by_trunk.at_stem, by_trunk.left_out)
+    words, learned = (_flat(rows, name) for name in _word_columns(model.settings)), _flat(rows, "learned")
+    found = longest_retained(level, by_trunk.at_longest_retained[entries], words, learned, model.settings)
+    measures = by_trunk.known[entries].astype(np.int32), np.log10(by_trunk.at_root)[entries], np.log10(found)
+
+    blocks = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["places"]).to_numpy())
+    starts = np.flatnonzero(run_starts(blocks, places))
+    lists = [places[starts], *(np.add.reduceat(values, starts, dtype=values.dtype) for values in measures)]
+    offsets = np.searchsorted(blocks[starts], np.arange(len(rows) + 1))
+    return pa.table([rows["block"], *(list_array(one, offsets) for one in lists)], ["block", "places", *_MEASURES])
+
+
+def _add_by_text(sums: pa.Table) -> pa.Table:
+    """Add up what the groups found for the texts of one block."""
+    codes, places = pd.factorize(_flat(sums, "places"))
+    known, base_score, score = (np.bincount(codes, _flat(sums, name)) for name in _MEASURES)
+    block = pa.repeat(sums["block"][0], len(places))
+    return pa.table([block, places, known.astype(np.int64), base_score, score], ["block", "place", *_MEASURES])

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapferry.llm.queries import language_model_scores
-from snapferry.llm.suffix_tree import TreeSettings, train_suffix_tree
+from snapferry.llm.suffix_tree import TreeSettings, grouped_tokens, score_by_suffix_tree
+from snapferry.llm.token_blocks import store_token_blocks
+from snapferry.llm.trunk import find_trunk, fit_trunk, sample_rate
+from snapferry.runtime import Scratch
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import table
 
 END = "\n"
+TRAINING_ID = -99
 
 
 class PlainTree:
@@ -55,47 +59,76 @@ class PlainTree:
         return events.total(), known, self.counts[()].total(), base, score
 
 
-@pytest.mark.parametrize(("fan_out", "hops"), [(1024, 1), (5, 3)])
-def test_scores_equal_those_of_the_plain_definition(uncoalesced, fan_out, hops):
+def scored(spark, training, rows, settings):
+    """The scores of rows of doc_id and text under a tree that has learned from other rows."""
+    both = [(TRAINING_ID, text) for text in training] + list(rows)
+    docs = table(spark, "doc_id bigint, text string", both).repartition(3)
+    docs = docs.withColumns({"score": F.lit(1), "block": F.lit(""), "learned": F.lit(True)})
+    found = score_by_suffix_tree(docs, F.col("doc_id") == TRAINING_ID, settings).collect()
+    assert len(found) == len(both)
+    return [row for row in found if row.doc_id != TRAINING_ID]
+
+
+@pytest.mark.parametrize("group_tokens", [500_000, 5_000])
+def test_scores_equal_those_of_the_plain_definition(uncoalesced, group_tokens):
     chance = random.Random(1)
     phrases = ["a b c", "x B d", "a a a a", "É", *(f"w{number}" for number in range(40))]
     texts = [" ".join(chance.choices(phrases, [9] * 4 + [1] * 40, k=chance.randrange(30))) for _ in range(150)]
     texts += ODD_TEXTS
-    settings = TreeSettings(max_depth=3, min_share=2e-4, fan_out=fan_out)
+    settings = TreeSettings(max_depth=3, group_tokens=group_tokens, passes=2)
     plain = PlainTree(texts, settings)
     assert {("a", "b"), ("x", "b")} <= plain.retained
 
-    model = train_suffix_tree(table(uncoalesced, "text string", zip(texts)).repartition(3), settings)
-    assert len(model.tree.contexts.route.spans) == hops
     rows = list(enumerate([*texts[140:], "a b d never seen", "x b d"]))
     rows += [(-1, "a b c"), (-1, "a b c"), (-1, "x"), (None, "b")]
-    docs = table(uncoalesced, "doc_id bigint, text string", rows).withColumns({"score": F.lit(1), "slot": F.lit("")})
-    found = sorted(model.score(docs).collect(), key=lambda row: (str(row.doc_id), row.n_tokens))
+    found = sorted(scored(uncoalesced, texts, rows, settings), key=lambda row: (str(row.doc_id), row.n_tokens))
     expected = sorted(((doc_id, *plain.scores(text)) for doc_id, text in rows), key=lambda row: (str(row[0]), row[1]))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4:] for row in found] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
-    assert model.score(docs.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize(("min_share", "fan_out"), [(0.02, 7), (0.9, 1024)])
-def test_rare_contexts_count_however_few_are_broadcast(uncoalesced, min_share, fan_out):
+@pytest.mark.parametrize(("group_tokens", "max_trunk"), [(200, 1000), (600, 3), (500_000, 0)])
+def test_rare_contexts_count_however_few_are_broadcast(uncoalesced, group_tokens, max_trunk):
     chance = random.Random(2)
     phrases = ["a b c", "x b d", "a", *(f"p{number} a b c q{number}" for number in range(30))]
     texts = [" ".join(chance.choices(phrases, [20] * 3 + [1] * 30, k=chance.randrange(12))) for _ in range(200)]
-    settings = TreeSettings(min_share=min_share, fan_out=fan_out)
+    settings = TreeSettings(group_tokens=group_tokens, max_trunk=max_trunk, passes=3)
     plain = PlainTree(texts[:170], settings)
-    rare = [one for one in plain.retained if plain.counts[one].total() < min_share / 2 * plain.counts[()].total()]
+    rare = [one for one in plain.retained if plain.counts[one].total() < 0.01 * plain.counts[()].total()]
     assert {1, 4} <= set(map(len, rare))
 
-    model = train_suffix_tree(table(uncoalesced, "text string", zip(texts[:170])).repartition(3), settings)
-    texts += ["p1 a b c unseen p2 a b c q3 p4 x", None]
-    found = sorted(model.score(table(uncoalesced, "doc_id bigint, text string", enumerate(texts))).collect())
+    texts += ["p1 a b c unseen p2 a b c q3 p4 x", None, "common but never learned " * 60]
+    found = sorted(scored(uncoalesced, texts[:170], enumerate(texts), settings))
     assert [row[1:] for row in found] == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
 
 
+def test_a_common_word_and_a_common_text_are_spread_over_groups(spark):
+    chance, settings = random.Random(3), TreeSettings(group_tokens=2_000)
+    texts = [" ".join(f"the w{chance.randrange(5_000)}" for _ in range(50)) for _ in range(400)]
+    texts += ["one text with many copies"] * 4_000
+    rows = table(spark, "doc_id bigint, text string", enumerate(texts)).withColumn("learned", F.lit(True))
+    with Scratch(spark, "blocks") as scratch:
+        blocks = store_token_blocks(rows, scratch, sample_rate(settings), settings.max_depth)
+        model, _ = fit_trunk(blocks, find_trunk(blocks, settings), settings, scratch)
+        tokens = grouped_tokens(blocks, spark.sparkContext.broadcast(model), range(model.trunk.n_groups))
+        sizes = [size for _, size in tokens.agg(F.sum(F.size("tokens"))).collect()]
+    assert sum(sizes) == 400 * 101 + 4_000 * 6
+    assert max(sizes) < 1.5 * settings.group_tokens
+
+
 def test_a_model_without_training_rows_knows_nothing(spark):
     docs = table(spark, "doc_id bigint, text string", [(1, "two words")])
-    assert tuple(train_suffix_tree(docs.limit(0)).score(docs).first()) == (1, 3, 0, 0, 0, 0)
+    assert tuple(score_by_suffix_tree(docs, learn_from=False).first()) == (1, 3, 0, 0, 0, 0)
+
+
+def test_no_rows_give_no_rows(spark):
+    assert score_by_suffix_tree(table(spark, "doc_id bigint, text string", [])).isEmpty()
+
+
+@pytest.mark.parametrize("wrong", [{"max_depth": 0}, {"min_count": 0}, {"passes": 0}, {"discount": 0}])
+def test_senseless_settings_are_refused(wrong):
+    with pytest.raises(ValueError, match="must be positive"):
+        TreeSettings(**wrong)
 
 
 def test_contexts_help_on_held_out_documents(spark, dataset):
