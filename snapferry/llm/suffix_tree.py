@@ -66,7 +66,8 @@ def score_by_suffix_tree(
         passes = [groups[first : first + at_once] for first in groups[::at_once]]
         parts = [scratch.save(_score_groups(blocks, counts, shared, chosen)) for chosen in passes]
         by_text = union_all([stored_texts(blocks), *parts]).groupBy("block", "place")
-        sums = by_text.agg(F.max("doc_id").alias("doc_id"), *(F.sum(one).alias(one) for one in ("n_tokens", *_MEASURES)))
+        totals = (F.sum(name).alias(name) for name in ("n_tokens", *_MEASURES))
+        sums = by_text.agg(F.max("doc_id").alias("doc_id"), *totals)
         train_tokens = F.lit(int(model.totals[ROOT])).cast("bigint").alias("train_tokens")
         scores = sums.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
         return Scratch(docs.sparkSession, "tree-scores").save(scores)

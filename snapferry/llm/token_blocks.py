@@ -21,8 +21,9 @@ NO_WORD = 0
 _KEY_MULTIPLIER = np.int64(0x51342543DE82EF95)
 # Parquet readers load many rows at once, however large they are.
 _BLOCKS_PER_FILE = 8
-_LISTS = (
-    "words array<long>, codes array<int>, sizes array<int>, learned array<boolean>, doc_ids array<long>, "
+# Spark copies arrays value by value, so the two long ones, which every pass reads, are kept as their bytes.
+_BLOCKS = (
+    "words binary, codes binary, sizes array<int>, learned array<boolean>, doc_ids array<long>, "
     "sample array<struct<key: long, parent: long, depth: long>>"
 )
 
@@ -73,9 +74,9 @@ def store_token_blocks(texts: DataFrame, scratch: Scratch, sample_rate: float, m
 
     Each also has a `sample`: all contexts of up to `max_depth` words before a share `sample_rate` of its tokens.
     """
-    blocks = map_blocks(texts, partial(_block_row, sample_rate, max_depth), _LISTS)
+    blocks = map_blocks(texts, partial(_block_row, sample_rate, max_depth), _BLOCKS)
     blocks, path = blocks.withColumn("block", F.monotonically_increasing_id()), f"{scratch.path}/blocks"
-    blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(path)
+    blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(path, compression="zstd")
     return scratch.spark.read.schema(blocks.schema).parquet(path)
 
 
@@ -84,8 +85,10 @@ def map_token_blocks(blocks: DataFrame, work: Callable[[int, TokenBlock], pa.Rec
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, *lists in zip(*batch.columns, strict=True):
-                yield work(number.as_py(), TokenBlock(*(one.values.to_numpy(zero_copy_only=False) for one in lists)))
+            for number, words, codes, *lists in zip(*batch.columns, strict=True):
+                tokens = np.frombuffer(words.as_py(), np.int64), np.frombuffer(codes.as_py(), np.int32)
+                of_texts = (one.values.to_numpy(zero_copy_only=False) for one in lists)
+                yield work(number.as_py(), TokenBlock(*tokens, *of_texts))
         pa.default_memory_pool().release_unused()
 
     return blocks.select("block", "words", "codes", "sizes", "learned").mapInArrow(run, schema)
@@ -107,6 +110,6 @@ def _block_row(sample_rate: float, max_depth: int, texts: pa.RecordBatch) -> pa.
         at, parents, words = (column[words != NO_WORD] for column in (at, keys, words))
         keys = longer_keys(parents, words)
         sample.append(pa.StructArray.from_arrays([keys, parents, np.full(len(at), depth)], ["key", "parent", "depth"]))
-    lists = {"words": block.words, "codes": block.codes, "sizes": block.sizes, "learned": block.learned}
-    lists |= {"doc_ids": texts["doc_id"], "sample": pa.concat_arrays(sample)}
-    return pa.record_batch({name: list_array(values, [0, len(values)]) for name, values in lists.items()})
+    lists = block.sizes, block.learned, texts["doc_id"], pa.concat_arrays(sample)
+    columns = [[block.words.tobytes()], [block.codes.tobytes()], *(list_array(one, [0, len(one)]) for one in lists)]
+    return pa.record_batch(columns, ["words", "codes", "sizes", "learned", "doc_ids", "sample"])
