@@ -13,7 +13,7 @@ The tree is as large as the corpus, so it is never held in one place:
 4. The scores are added up for each text.
 
 A token is thus shuffled once, for learning and scoring together. Those that go from one block to one group share a
-row, with an array for each column, which spares Spark its cost per row.
+row, in which each column holds the bytes of a NumPy array. That spares Spark its cost per row and per value.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from snapferry.llm.branches import Level, TreeSettings, longest_retained, number
 from snapferry.llm.tasks import list_array, run_starts, safe_text
 from snapferry.llm.token_blocks import NO_WORD, TokenBlock, map_token_blocks, store_token_blocks, stored_texts
 from snapferry.llm.trunk import ROOT, TrunkModel, find_trunk, fit_trunk, sample_rate
+from snapferry.llm.words import bytes_of, strings_of
 from snapferry.operators.relational import union_all
 from snapferry.runtime import SHUFFLE_CLEANUP, Scratch, side_session
 
@@ -75,8 +76,8 @@ def score_by_suffix_tree(
 
 def grouped_tokens(blocks: DataFrame, model: Broadcast[TrunkModel], groups: range) -> GroupedData:
     """The tokens of these groups with their contexts, one group to a partition."""
-    words = ", ".join(f"{name} array<long>" for name in ("tokens", *_word_columns(model.value.settings)))
-    schema = f"group int, block long, places array<int>, learned array<boolean>, stems array<int>, {words}"
+    vectors = ["places", "learned", "stems", "tokens", *_word_columns(model.value.settings)]
+    schema = ", ".join(["group int", "block long", *(f"{name} binary" for name in vectors)])
     tokens = map_token_blocks(blocks, partial(_tokens_by_group, model, groups), schema)
     return tokens.repartitionById(len(groups), "group").groupBy("group")
 
@@ -85,7 +86,7 @@ def _score_groups(blocks: DataFrame, counts: DataFrame, model: Broadcast[TrunkMo
     """What the tokens of these groups add to each text: block, place and the `_MEASURES`."""
 
     def ask(tokens: pa.Table) -> pa.Table:
-        entries = pd.unique(model.value.trunk.entries(_flat(tokens, "stems"), _flat(tokens, "tokens")))
+        entries = pd.unique(model.value.trunk.entries(_vector(tokens, "stems", np.int32), _vector(tokens, "tokens")))
         return pa.table({"group": pa.repeat(tokens["group"][0], len(entries)), "entry": entries})
 
     def score(tokens: pa.Table, answers: pa.Table) -> pa.Table:
@@ -109,6 +110,16 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each run of values."""
+    return strings_of(values.view(np.uint8), offsets * values.itemsize).view(pa.binary())
+
+
+def _vector(rows: pa.Table, name: str, kind: type[np.generic] = np.int64) -> np.ndarray:
+    """The values of a column made by `_as_bytes`, laid end to end."""
+    return np.concatenate([bytes_of(chunk)[0] for chunk in rows[name].chunks]).view(kind)
+
+
 def _tokens_by_group(model: Broadcast[TrunkModel], wanted: range, number: int, block: TokenBlock) -> pa.RecordBatch:
     """The block's tokens in the wanted groups, which are numbered from 0, with the words before their stems."""
     trunk, settings = model.value.trunk, model.value.settings
@@ -135,7 +146,7 @@ def _tokens_by_group(model: Broadcast[TrunkModel], wanted: range, number: int, b
     for step, name in enumerate(_word_columns(settings), 1):
         lists[name] = _before_stems(block, at, depths + step, settings)
     starts = np.flatnonzero(run_starts(groups))
-    lists = {name: list_array(values, np.append(starts, len(at))) for name, values in lists.items()}
+    lists = {name: _as_bytes(values, np.append(starts, len(at))) for name, values in lists.items()}
     return pa.record_batch({"group": groups[starts], "block": np.full(len(starts), number), **lists})
 
 
@@ -145,15 +156,15 @@ def _before_stems(block: TokenBlock, at: np.ndarray, distances: np.ndarray, sett
 
 def _score_group(model: TrunkModel, rows: pa.Table, counts: pa.Table) -> pa.Table:
     """Score a group's tokens. For each block, list its texts that have any, with their sums."""
-    stems, tokens, places = (_flat(rows, name) for name in ("stems", "tokens", "places"))
+    stems, places, tokens = _vector(rows, "stems", np.int32), _vector(rows, "places", np.int32), _vector(rows, "tokens")
     entries, examples = numbered(tokens ^ stems)
     by_trunk = model.predict(stems[examples], tokens[examples], counts)
     level = Level(np.arange(len(tokens)), stems, entries, by_trunk.at_stem, by_trunk.left_out)
-    words, learned = (_flat(rows, name) for name in _word_columns(model.settings)), _flat(rows, "learned")
+    words, learned = (_vector(rows, name) for name in _word_columns(model.settings)), _vector(rows, "learned", np.bool_)
     found = longest_retained(level, by_trunk.at_longest_retained[entries], words, learned, model.settings)
     measures = by_trunk.known[entries].astype(np.int32), np.log10(by_trunk.at_root)[entries], np.log10(found)
 
-    blocks = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["places"]).to_numpy())
+    blocks = np.repeat(np.arange(len(rows)), pc.binary_length(rows["places"]).to_numpy() // places.itemsize)
     starts = np.flatnonzero(run_starts(blocks, places))
     lists = [places[starts], *(np.add.reduceat(values, starts, dtype=values.dtype) for values in measures)]
     offsets = np.searchsorted(blocks[starts], np.arange(len(rows) + 1))

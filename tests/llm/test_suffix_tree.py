@@ -111,7 +111,7 @@ def test_a_common_word_and_a_common_text_are_spread_over_groups(spark):
         blocks = store_token_blocks(rows, scratch, sample_rate(settings), settings.max_depth)
         model, _ = fit_trunk(blocks, find_trunk(blocks, settings), settings, scratch)
         tokens = grouped_tokens(blocks, spark.sparkContext.broadcast(model), range(model.trunk.n_groups))
-        sizes = [size for _, size in tokens.agg(F.sum(F.size("tokens"))).collect()]
+        sizes = [size for _, size in tokens.agg(F.sum(F.length("tokens") / 8)).collect()]
     assert sum(sizes) == 400 * 101 + 4_000 * 6
     assert max(sizes) < 1.5 * settings.group_tokens
 
