@@ -3,8 +3,8 @@
 A rotation leaves cosines as they are, and the one onto the principal axes moves as much of each product as
 possible into the leading dimensions. After some of them, the rest can add at most the product of the two
 suffix norms, so nearly all pairs are given up early. Equal vectors are compared once, with their number as a
-weight. The distinct ones go to a few `cells` each, whose number grows with theirs. Most cells are one tile; a
-crowded one is cut into several, which all meet. A meeting returns link counts and a spanning forest, never its pairs.
+weight. The distinct ones are cut into tiles, which all meet, unless the caller asks for an index of `cells`; then
+only the tiles of each cell do. A meeting returns link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -17,27 +17,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapferry.llm.cells import FEWEST_PROBES, CellIndex, share_a_cell
+from snapferry.llm.cells import CellIndex, share_a_cell
 from snapferry.llm.tasks import list_array, matrix_of, ship_package
 from snapferry.operators.graph import connected_components
 from snapferry.operators.relational import lookup, union_all
-from snapferry.runtime import Scratch
+from snapferry.runtime import Scratch, short_lived_shuffles
 
 # Rows on either side of one matrix product; its result fits a processor's cache.
 _PANEL_ROWS = 512
 _STAGES = 4
 # Below this share of a panel's pairs, following them one by one is cheaper than another matrix product.
 _SPARSE_SHARE = 0.004
+# The meetings that a tile has in one shuffle, and so the copies of a cell that are on disk at once.
+_MEETINGS_AT_ONCE = 6
 
 
 def similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 8192, recall: float = 0.99
+    vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 8192, recall: float = 0.99, cells: int = 1
 ) -> DataFrame:
     """Link rows whose `embedding`s have a cosine of at least `threshold`: vec_id, n_links, component_id, kept.
 
-    There is one row per input row, and every link is decided in double precision. A pair exactly at the threshold
-    is found with a probability of at least `recall`, and a closer one more surely. With a recall of 1 every link is
-    found, but all tiles meet, so the work grows with the square of the rows.
+    There is one row per input row. Every link is found, however many rows there are, and decided in double
+    precision. All tiles meet, so the work grows with the square of the distinct vectors; `tile_rows` only divides it.
+
+    More `cells` than one, with a `recall` under 1, trade links for time: a pair exactly at the threshold is then found
+    with a probability of about `recall`, and a closer one more surely. Which pairs are missed does not depend on the
+    other rows. About a dozen cells for each tile's worth of vectors keep a cell within one tile.
 
     n_links counts the other rows linked directly, component_id is the lowest vec_id that links lead to, and kept says
     whether it is the row's own. Vectors that are null, empty or zero, that hold a null or non-finite component, or
@@ -58,10 +63,8 @@ def similar_vectors(
     distinct = scratch.save(distinct.withColumn("width", F.size("embedding")))
 
     parts = [distinct.selectExpr("digest", "vec_id", "copies - 1 AS n_links", "vec_id AS root")]
-    for width, count in distinct.groupBy("width").count().where("count > 1").collect():
-        # Cells vary in size, so on average they fill only half a tile.
-        cells = 2 * FEWEST_PROBES * count // tile_rows if recall < 1 and count > tile_rows else 1
-        index = CellIndex.with_recall(width, cells, threshold, recall)
+    for width, _ in distinct.groupBy("width").count().where("count > 1").collect():
+        index = CellIndex.with_recall(width, cells if recall < 1 else 1, threshold, recall)
         parts.append(_compare(distinct.where(F.col("width") == width), index, threshold, tile_rows, scratch))
     found = union_all(parts)
     totals = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"), F.min("vec_id").alias("root"))
@@ -104,11 +107,23 @@ def _compare(vectors: DataFrame, index: CellIndex, threshold: float, tile_rows:
 
     members = scratch.save(vectors.withColumn("cells", cells_of("embedding"))).withColumn("cell", F.explode("cells"))
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    tiled = lookup(members, scratch.save(sizes.where("tiles > 1")), "cell").fillna(1, "tiles")
-    visits = tiled.selectExpr("*", "pmod(xxhash64(digest), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS other")
-    visits = visits.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    meetings = visits.drop("width", "tiles", "other").groupBy("cell", "low", "high")
-    return scratch.save(meetings.applyInArrow(meet, "digest binary, vec_id bigint, n_links bigint, root bigint"))
+    crowded = scratch.save(sizes.where("tiles > 1"))
+    tiled = lookup(members, crowded, "cell").fillna(1, "tiles").selectExpr("*", "pmod(xxhash64(digest), tiles) AS tile")
+    schema, found = "digest binary, vec_id bigint, n_links bigint, root bigint", []
+    with short_lived_shuffles(vectors.sparkSession):
+        for first in range(0, crowded.agg(F.max("tiles")).first()[0] or 1, _MEETINGS_AT_ONCE):
+            meetings = _visits(tiled, first).groupBy("cell", "low", "high")
+            found.append(scratch.save(meetings.applyInArrow(meet, schema)))
+    return union_all(found)
+
+
+def _visits(tiled: DataFrame, first: int) -> DataFrame:
+    """A row for each meeting of its tile in some turns from `first` on. Tiles a and b meet in turn (a + b) % tiles."""
+    turns = f"sequence({first}L, least({first + _MEETINGS_AT_ONCE}L, tiles) - 1)"
+    visits = tiled.where(F.col("tiles") > first).selectExpr("*", f"explode({turns}) AS turn")
+    other = F.pmod(F.col("turn") - F.col("tile"), "tiles")
+    ends = {"low": F.least("tile", other), "high": F.greatest("tile", other)}
+    return visits.withColumns(ends).drop("width", "tiles", "turn")
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -122,30 +137,28 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 class _Panel:
-    """Some rows, rotated and cut into stages of dimensions, with the norm of what follows each stage."""
+    """Some rows, rotated. Each stage holds more of their leading dimensions, and then the norm of the rest.
+
+    So the product of two rows of a stage is an upper bound of their cosine, and in the last stage the cosine itself.
+    """
 
     def __init__(self, rows: np.ndarray, vectors: np.ndarray, axes: np.ndarray):
         self.rows = rows
         rotated = (_units(vectors[rows]) @ axes).astype(np.float32)
-        self.stages = [np.ascontiguousarray(stage) for stage in np.array_split(rotated, _STAGES, axis=1)]
-        ends = np.cumsum([stage.shape[1] for stage in self.stages])
-        self.suffix_norms = [np.linalg.norm(rotated[:, end:], axis=1) for end in ends]
+        ends = np.cumsum([stage.shape[1] for stage in np.array_split(rotated, _STAGES, axis=1)])
+        self.stages = [np.column_stack([rotated[:, :end], np.linalg.norm(rotated[:, end:], axis=1)]) for end in ends]
 
     def within_reach(self, other: _Panel, least: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows of both panels that are in a pair whose bound never falls below `least`."""
-        stages = zip(self.stages, other.stages, self.suffix_norms, other.suffix_norms, strict=True)
-        products = np.zeros((len(self.rows), len(other.rows)), np.float32)
-        for mine, theirs, my_rest, their_rest in stages:
-            products += mine @ theirs.T
-            alive = products + np.outer(my_rest, their_rest) >= least
+        stages = zip(self.stages, other.stages, strict=True)
+        for mine, theirs in stages:
+            alive = mine @ theirs.T >= least
             if np.count_nonzero(alive) < _SPARSE_SHARE * alive.size:
                 break
         left, right = np.divmod(np.flatnonzero(alive), len(other.rows))
-        products = products[left, right]
-        for mine, theirs, my_rest, their_rest in stages:
-            products += np.einsum("ij,ij->i", mine[left], theirs[right])
-            alive = products + my_rest[left] * their_rest[right] >= least
-            left, right, products = left[alive], right[alive], products[alive]
+        for mine, theirs in stages:
+            alive = np.einsum("ij,ij->i", mine[left], theirs[right]) >= least
+            left, right = left[alive], right[alive]
         return self.rows[np.unique(left)], other.rows[np.unique(right)]
 
 

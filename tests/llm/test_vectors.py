@@ -34,6 +34,27 @@ def test_links_equal_brute_force(uncoalesced, recall):
     rows = table(uncoalesced, "vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
     expected = [(n, int(linked[n].sum()), low, low == n) for n, low in lowest.items()]
     assert bag(similar_vectors(rows, tile_rows=600, recall=recall)) == bag(expected)
+    assert bag(similar_vectors(rows, tile_rows=600, recall=recall, cells=28)) == bag(expected)
+
+
+def barely_linked_pairs(spark, count):
+    """Rows 2n and 2n + 1 have a cosine just over 0.9, and are far from all others."""
+    pairs = np.stack(planted_pairs(np.random.default_rng(9), count, 64, 0.900001), axis=1)
+    return table(spark, "vec_id bigint, embedding array<double>", enumerate(pairs.reshape(-1, 64).tolist()))
+
+
+@pytest.mark.parametrize("count", [50, 1500])
+def test_no_link_is_lost_whether_the_rows_fill_one_tile_or_many(spark, count):
+    found = similar_vectors(barely_linked_pairs(spark, count), tile_rows=120)
+    assert bag(found) == bag((n, 1, n - n % 2, n % 2 == 0) for n in range(2 * count))
+
+
+def test_what_an_index_finds_does_not_depend_on_unrelated_rows_or_on_tiles(spark):
+    rows = barely_linked_pairs(spark, 1500)
+    alone = similar_vectors(rows.where("vec_id < 1600"), cells=300)
+    among_others = similar_vectors(rows, tile_rows=60, cells=300).where("vec_id < 1600")
+    assert bag(alone) == bag(among_others)
+    assert alone.where("n_links = 1").count() > 0.98 * 1600
 
 
 def test_odd_vectors_link_with_nothing(spark):
